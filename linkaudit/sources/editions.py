@@ -1,0 +1,66 @@
+"""Outputs that are replaced all at once.
+
+Each run writes a new numbered edition into the output's folder and marks it complete as its last
+step. The output *is* its newest complete edition. A rerun therefore replaces everything at one
+stroke, a stopped run changes nothing, and no job has to delete or overwrite a file.
+"""
+
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linkaudit.sources.filesystem import Location, escape_glob
+from linkaudit.sources.workspace import save_parquet
+
+_EDITION = re.compile(r"edition-([0-9]+)")
+_STARTED = "_STARTED"
+_COMPLETE = "_COMPLETE"
+
+
+def _numbered(spark: SparkSession, folder: str) -> dict[int, Location]:
+    names = ((_EDITION.fullmatch(c.name), c) for c in Location(spark, folder).children())
+    return {int(match[1]): child for match, child in names if match}
+
+
+def complete_editions(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths of the complete editions, newest first."""
+    editions = _numbered(spark, folder)
+    for number in sorted(editions, reverse=True):
+        if (editions[number] / _COMPLETE).exists():
+            yield f"{folder}/{editions[number].name}"
+
+
+def latest_edition(spark: SparkSession, folder: str) -> str | None:
+    """The path of the current output, or None if no run has finished."""
+    return next(complete_editions(spark, folder), None)
+
+
+@contextmanager
+def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a new folder to write into; it becomes the current output if the block succeeds."""
+    numbers = count(max(_numbered(spark, folder), default=0) + 1)
+    candidates = (Location(spark, f"{folder}/edition-{number:06d}") for number in numbers)
+    edition = next(candidate for candidate in candidates if (candidate / _STARTED).create())
+    yield edition.path
+    (edition / _COMPLETE).create()
+
+
+def save_table(df: DataFrame, folder: str) -> DataFrame:
+    """Publish `df` as the new edition of a Parquet table and return the stored rows."""
+    with new_edition(df.sparkSession, folder) as edition:
+        return save_parquet(df, f"{edition}/rows")
+
+
+def load_table(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The current rows of a saved table, or None if it was never saved in full."""
+    edition = latest_edition(spark, folder)
+    return spark.read.parquet(escape_glob(f"{edition}/rows")) if edition else None
+
+
+def cached_table(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Reuse the saved table if there is a complete one; else build and save it."""
+    saved = load_table(spark, folder)
+    return save_table(build(), folder) if saved is None else saved

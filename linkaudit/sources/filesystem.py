@@ -1,0 +1,89 @@
+"""Paths on any file system that Spark can reach: local, HDFS or an object store."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+from linkaudit.errors import InputError
+
+_HIDDEN_PREFIXES = ("_", ".")
+
+
+def escape_glob(path: str) -> str:
+    """Protect a literal path from the pattern matching that Spark's readers apply."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Location:
+    """A file or folder, accessed with the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+        self._configuration = spark._jsc.hadoopConfiguration()
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
+        self._fs = self._path.getFileSystem(self._configuration)
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers need it."""
+        return escape_glob(self.path)
+
+    @property
+    def uri(self) -> str:
+        """The path as a scan reports it in `_metadata.file_path`."""
+        return Location(self.spark, self._fs.makeQualified(self._path))._path.toUri().toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
+    def children(self) -> list["Location"]:
+        """The entries of a folder in order of name; none if it does not exist."""
+        if not self.exists():
+            return []
+        paths = sorted(status.getPath().toString() for status in self._fs.listStatus(self._path))
+        return [Location(self.spark, path) for path in paths]
+
+    def data_files(self) -> list["Location"]:
+        """The file itself, or the visible files of a folder in order of name."""
+        if not self.exists():
+            raise InputError(f"no such input: {self.path}")
+        if self.is_folder():
+            visible = (c for c in self.children() if not c.name.startswith(_HIDDEN_PREFIXES))
+            return [child for child in visible if not child.is_folder()]
+        if self.name.startswith(_HIDDEN_PREFIXES):
+            raise InputError(f"Spark skips files whose name starts with _ or a dot: {self.path}")
+        return [self]
+
+    def first_line(self, encoding: str) -> str:
+        """The first line that is not empty, decompressed if need be; '' for an empty file."""
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._configuration).getCodec(self._path)
+        stream = self._fs.open(self._path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            decoded = self._java("java.io.InputStreamReader")(stream, encoding)
+            lines = iter(self._java("java.io.BufferedReader")(decoded).readLine, None)
+            return next(filter(None, (line.removeprefix("\N{BOM}") for line in lines)), "")
+        finally:
+            stream.close()
+
+    def create(self) -> bool:
+        """Create an empty file and its parents; false if the file was there already."""
+        return self._fs.createNewFile(self._path)
+
+    def delete_on_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

@@ -1,0 +1,66 @@
+"""A stored table with one row per key, into which batches are merged."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from linkaudit.sources.editions import complete_editions, new_edition
+from linkaudit.sources.filesystem import Location, escape_glob
+
+
+class MergedTable:
+    """Upserts on plain Parquet, at a cost that follows the batch rather than the table.
+
+    `combine` reduces rows to one per key. It must not depend on how rows are ordered, grouped or
+    repeated, as with `max` or `max_by`; late and replayed batches are then harmless. A batch is
+    stored as an edition of `changes`, and every `fold_every`-th edition holds all `rows` again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        combine: Callable[[DataFrame], DataFrame],
+        fold_every: int = 8,
+    ):
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+        self.combine = combine
+        self.fold_every = fold_every
+
+    def merge(self, batch: DataFrame, label: str | None = None) -> None:
+        """Insert and update from `batch`, all at once. The label is kept for `has_merged`."""
+        parts = self._parts()
+        folding = len(parts) >= self.fold_every
+        rows = self._scan(parts).unionByName(batch) if folding else batch
+        with new_edition(self.spark, self.folder) as edition:
+            name = "rows" if folding or not parts else "changes"
+            self.combine(rows).write.parquet(f"{edition}/{name}")
+            if label:
+                self._receipt(edition, label).create()
+
+    def has_merged(self, label: str) -> bool:
+        editions = complete_editions(self.spark, self.folder)
+        return any(self._receipt(edition, label).exists() for edition in editions)
+
+    def read(self) -> DataFrame:
+        """The table as of its last complete merge."""
+        parts = self._parts()
+        return self.combine(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
+
+    def _parts(self) -> list[str]:
+        parts = []
+        for edition in complete_editions(self.spark, self.folder):
+            if Location(self.spark, f"{edition}/rows").exists():
+                return [*parts, f"{edition}/rows"]
+            parts.append(f"{edition}/changes")
+        return parts
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(escape_glob, parts))
+
+    def _receipt(self, edition: str, label: str) -> Location:
+        return Location(self.spark, f"{edition}/_MERGED-{label}")

@@ -1,0 +1,47 @@
+"""Working space in the cluster's shared checkpoint folder."""
+
+import tempfile
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linkaudit.errors import InputError
+from linkaudit.functions.text import literal_column
+from linkaudit.sources.filesystem import Location, escape_glob
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in `spark.checkpoint.dir`. Only a local session may do without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise InputError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="linkaudit-"))
+    return context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_folder(spark).rstrip('/')}/linkaudit-{label}-{uuid.uuid4().hex}"
+
+
+def save_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new Parquet table and return it as read back, with the columns in their order."""
+    df.write.partitionBy(*partition_by).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
+    return stored.select(*map(literal_column, df.columns)) if partition_by else stored
+
+
+def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `df` once for several consumers and cut its lineage.
+
+    The rows go to a new table in the shared folder, where they outlive any executor and keep
+    column pruning and size statistics. That table is removed when the application ends.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    stored = save_parquet(df, path, partition_by)
+    Location(df.sparkSession, path).delete_on_exit()
+    return stored
