@@ -1,10 +1,16 @@
-"""Validation jobs: judge whether each link is plausible, and write the result for review."""
+"""Validation jobs: judge whether each link is plausible, and write the result for review.
 
+`validate_any_switches` takes every setting; the other jobs that write are presets of it.
+"""
+
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkaudit.functions.decisions import AUTO
+from linkaudit.functions.similarity import DISTANCE_LIMIT
 from linkaudit.operators import validation
 from linkaudit.operators.lookups import summarize_scope
 from linkaudit.operators.records import Records
@@ -44,66 +50,82 @@ def validate_any_switches(
     table per `queue`. With `from_harvest`, the registry records come from the extract saved under
     `output`, which is made from the harvest first if need be. `name` names the output.
     """
-    tables = Catalog(spark, inputs)
-    decisions = tables.open("decisions", _NEEDED_IN_REPORTS)
-    registry = None
-    if from_harvest and rules.has("records"):
-        tables.require("local_records")
-        registry = union_tables(*(saved_extract(tables, s, output) for s in rules.record_sets))
-    records = load_records(tables, rules, registry)
-    validated = validation.validate_alignments(decisions, rules, records, tables.inputs.repository)
-    rows = validation.explain(validated, rules.limit)
-    if split:
-        rows = validation.route_suspects(rows, rules.limit)
-    rows = rows.drop(*({*validation.EVIDENCE, *validation.EXPLANATION} - set(_SHOWN_EVIDENCE)))
-
-    with publishing(spark, output, name) as edition:
-        rows = write_and_keep(rows, f"{edition}/rows", file_format, ["queue"] if split else [])
-    if rules.has("author_title") and not split:
-        log.info("%d links needed a registry lookup", rows.where("needs_lookup").count())
-    return rows
+    return _validate(Catalog(spark, inputs), rules, output, name, file_format, split, from_harvest)
 
 
 def validate_body_links(
-    spark: SparkSession, inputs: InputsOrFolder, output: str | None = None, **settings
+    spark: SparkSession,
+    inputs: InputsOrFolder,
+    output: str | None = None,
+    *,
+    limit: float = DISTANCE_LIMIT,
+    decisions: Sequence[str] = (AUTO,),
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Judge links of corporate bodies and meetings from their full records.
-
-    Like the other presets of `validate_any_switches`, it takes the `settings` `limit`,
-    `decisions` and `file_format`, and writes the whole annotated report.
-    """
-    rows = _preset(spark, inputs, output, BODY_RULES, name="validation-bodies", **settings)
+    """Judge links of corporate bodies and meetings from their full records."""
+    rules = replace(BODY_RULES, limit=limit, decisions=decisions)
+    rows = _validate(Catalog(spark, inputs), rules, output, "validation-bodies", file_format)
     return rows.select(*_VERDICT_COLUMNS, "score")
 
 
 def validate_from_harvest(
-    spark: SparkSession, inputs: InputsOrFolder, output: str | None = None, **settings
+    spark: SparkSession,
+    inputs: InputsOrFolder,
+    output: str | None = None,
+    *,
+    limit: float = DISTANCE_LIMIT,
+    decisions: Sequence[str] = (AUTO,),
+    file_format: str = "parquet",
 ) -> DataFrame:
     """`validate_body_links` from a cold start, with the registry extract made from the harvest."""
-    return validate_body_links(spark, inputs, output, from_harvest=True, **settings)
+    rules = replace(BODY_RULES, limit=limit, decisions=decisions)
+    tables = Catalog(spark, inputs)
+    rows = _validate(tables, rules, output, "validation-bodies", file_format, from_harvest=True)
+    return rows.select(*_VERDICT_COLUMNS, "score")
 
 
 def validate_person_links(
-    spark: SparkSession, inputs: InputsOrFolder, output: str | None = None, **settings
+    spark: SparkSession,
+    inputs: InputsOrFolder,
+    output: str | None = None,
+    *,
+    limit: float = DISTANCE_LIMIT,
+    decisions: Sequence[str] = (AUTO,),
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Judge links by names, life dates, professions and saved lookups."""
-    rows = _preset(spark, inputs, output, PERSON_RULES, name="validation-persons", **settings)
+    rules = replace(PERSON_RULES, limit=limit, decisions=decisions)
+    rows = _validate(Catalog(spark, inputs), rules, output, "validation-persons", file_format)
     return rows.select(*_VERDICT_COLUMNS)
 
 
 def validate_headings_only(
-    spark: SparkSession, inputs: InputsOrFolder, output: str | None = None, **settings
+    spark: SparkSession,
+    inputs: InputsOrFolder,
+    output: str | None = None,
+    *,
+    limit: float = DISTANCE_LIMIT,
+    decisions: Sequence[str] = (AUTO,),
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Judge links by the dates and spelling of their two headings, when no records are at hand."""
-    rows = _preset(spark, inputs, output, HEADING_RULES, name="validation-headings", **settings)
+    rules = replace(HEADING_RULES, limit=limit, decisions=decisions)
+    rows = _validate(Catalog(spark, inputs), rules, output, "validation-headings", file_format)
     return rows.select(*_VERDICT_COLUMNS)
 
 
 def suspect_queues(
-    spark: SparkSession, inputs: InputsOrFolder, output: str | None = None, **settings
+    spark: SparkSession,
+    inputs: InputsOrFolder,
+    output: str | None = None,
+    *,
+    limit: float = DISTANCE_LIMIT,
+    decisions: Sequence[str] = (AUTO,),
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Route suspect person links to the work lists `dates`, `forms`, `types` and `errors`."""
-    rows = _preset(spark, inputs, output, PERSON_RULES, name="suspects", split=True, **settings)
+    rules = replace(PERSON_RULES, limit=limit, decisions=decisions)
+    rows = _validate(Catalog(spark, inputs), rules, output, "suspects", file_format, split=True)
     return rows.select("seq", "queue", "source_id", "target_id", "source_heading", "target_heading")
 
 
@@ -149,8 +171,29 @@ def load_records(tables: Catalog, rules: Rules, registry: DataFrame | None = Non
     return validation.prepare_records(rules, local, registry, responses)
 
 
-def _preset(
-    spark: SparkSession, inputs: InputsOrFolder, output: str | None, rules: Rules, **settings
+def _validate(
+    tables: Catalog,
+    rules: Rules,
+    output: str | None,
+    name: str,
+    file_format: str,
+    split: bool = False,
+    from_harvest: bool = False,
 ) -> DataFrame:
-    changes = {name: settings.pop(name) for name in ("limit", "decisions") if name in settings}
-    return validate_any_switches(spark, inputs, output, rules=replace(rules, **changes), **settings)
+    decisions = tables.open("decisions", _NEEDED_IN_REPORTS)
+    registry = None
+    if from_harvest and rules.has("records"):
+        tables.require("local_records")
+        registry = union_tables(*(saved_extract(tables, s, output) for s in rules.record_sets))
+    records = load_records(tables, rules, registry)
+    validated = validation.validate_alignments(decisions, rules, records, tables.inputs.repository)
+    rows = validation.explain(validated, rules.limit)
+    if split:
+        rows = validation.route_suspects(rows, rules.limit)
+    rows = rows.drop(*({*validation.EVIDENCE, *validation.EXPLANATION} - set(_SHOWN_EVIDENCE)))
+
+    with publishing(tables.spark, output, name) as edition:
+        rows = write_and_keep(rows, f"{edition}/rows", file_format, ["queue"] if split else [])
+    if rules.has("author_title") and not split:
+        log.info("%d links needed a registry lookup", rows.where("needs_lookup").count())
+    return rows
