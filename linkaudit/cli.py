@@ -15,17 +15,23 @@ from pyspark.sql import DataFrame
 from linkaudit import plans
 from linkaudit.errors import InputError, require_known
 from linkaudit.operators.validation import Rules
-from linkaudit.plans.benchmark import Results
 from linkaudit.plans.publishing import publishing
 from linkaudit.session import build_session
+from linkaudit.sinks.result_sets import Results
+from linkaudit.sinks.tables import FORMATS, write_review_tables
 from linkaudit.sources.catalog import Inputs
 from linkaudit.sources.delimited import ReadOptions
-from linkaudit.sources.sinks import FORMATS, write_and_keep
 from linkaudit.streaming import jobs as streams
 from linkaudit.streaming.runner import Pace
 
 # Tables in the settings that stand for an object rather than a mapping.
-_SECTIONS = {"inputs": Inputs, "read": ReadOptions, "rules": Rules, "results": Results, "pace": Pace}
+_SECTIONS = {
+    "inputs": Inputs,
+    "read": ReadOptions,
+    "rules": Rules,
+    "results": Results,
+    "pace": Pace,
+}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -66,11 +72,11 @@ def _parameters(function: Callable) -> list[str]:
 
 
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
-    summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs.items()}
     parser = argparse.ArgumentParser(
         prog="linkaudit",
         description="Run a job and show the first rows of its result.",
-        epilog="jobs:\n" + "\n".join(summaries),
+        epilog="jobs:\n" + "\n".join(f"  {name}\n      {text}" for name, text in purposes.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", help="one of the jobs listed below")
@@ -96,8 +102,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         spark = build_session()
         result = job(spark, **{name: settings[name] for name in settings.keys() & _parameters(job)})
         if options.save:
-            with publishing(spark, output, options.job) as edition:
-                result = write_and_keep(result, f"{edition}/rows", options.save)
+            with publishing(spark, output, f"{options.job}-result") as edition:
+                result = write_review_tables(result, f"{edition}/rows", options.save)
     except InputError as error:
         print(f"linkaudit: {error}", file=sys.stderr)
         return 2

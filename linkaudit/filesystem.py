@@ -1,8 +1,11 @@
-"""Paths on any file system that Spark can reach: local, HDFS or an object store."""
+"""Paths on any file system that Spark can reach: local, HDFS or an object store.
+
+PySpark has no Python interface for this, so this is the one module that calls into the JVM.
+"""
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linkaudit.errors import InputError
 
@@ -14,6 +17,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of all the files that `df` reads, from the listing that Spark has made already."""
+    scans = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
+
+
 class Location:
     """A file or folder, accessed with the session's Hadoop configuration."""
 

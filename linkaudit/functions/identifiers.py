@@ -39,6 +39,12 @@ def clean_id(text: ColumnOrName) -> Column:
     return strip(F.regexp_replace(text, PASTED_PUNCTUATION, ""))
 
 
+def join_key(*ids: ColumnOrName) -> Column:
+    """One text that is equal exactly when all the ids are, null counting as a value."""
+    parts = (F.concat(F.octet_length(each), F.lit(":"), each) for each in ids)
+    return F.concat(*(F.coalesce(part, F.lit("-")) for part in parts))
+
+
 def is_exactly(text: ColumnOrName, pattern: str) -> Column:
     """Whether the whole text has the given format; false for null."""
     return F.coalesce(F.regexp_like(text, F.lit(rf"\A{pattern}\z")), F.lit(False))

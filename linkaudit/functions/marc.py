@@ -1,10 +1,10 @@
-"""Registry records: MARCXML from the harvest and JSON from the lookup service."""
+"""Registry records as the harvest delivers them, in MARCXML."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linkaudit.functions.subfields import VALUE_SEPARATOR
-from linkaudit.functions.text import ColumnOrName, non_empty, strip
+from linkaudit.functions.text import ColumnOrName, as_column, non_empty, strip
 
 # Columns of the flat extract, each named `f` + MARC tag + subfield code.
 PERSON_FIELDS = ("f100a", "f100b", "f100c", "f100d")
@@ -17,7 +17,6 @@ RECORD_SETS = {"person": PERSON_FIELDS, "body": BODY_FIELDS}
 
 ID_TAG = "001"
 PERSON_TAG = "100"
-AUTHOR_TITLE_TAG = "240"
 ID_PREFIX = "(REG)"
 
 _RECORD = (
@@ -79,6 +78,10 @@ def deleted_id(document: Column) -> Column:
     return F.when(header["_status"] == "deleted", strip(identifier))
 
 
+def has_tag(fields: ColumnOrName, tag: str) -> Column:
+    return F.array_contains(as_column(fields)["_tag"], tag)
+
+
 def tagged(fields: ColumnOrName, tag: str) -> Column:
     return F.filter(fields, lambda field: field["_tag"] == tag)
 
@@ -100,19 +103,10 @@ def body_fields(datafields: ColumnOrName) -> dict[str, Column]:
     def values(tag: str, code: str) -> Column:
         subfields = F.flatten(F.array_compact(tagged(datafields, tag)["subfield"]))
         texts = F.transform(_coded(subfields, code), subfield_text)
-        return non_empty(F.array_join(texts, VALUE_SEPARATOR))
+        return non_empty(F.when(has_tag(datafields, tag), F.array_join(texts, VALUE_SEPARATOR)))
 
     return {name: values(name[1:-1], name[-1]) for name in BODY_FIELDS}
 
 
 def _coded(subfields: Column, code: str) -> Column:
     return F.filter(subfields, lambda subfield: subfield["_code"] == code)
-
-
-def response_has_tag(body: ColumnOrName, tag: str = AUTHOR_TITLE_TAG) -> Column:
-    """Whether a lookup response is valid JSON with a datafield of this tag, as number or text."""
-    # The JSON parser ignores text after the first value; inside brackets, that text is an error.
-    document = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    fields = F.try_variant_get(document, "$[0].record.datafield", "array<variant>")
-    found = F.exists(fields, lambda field: F.try_variant_get(field, "$.tag", "string") == tag)
-    return F.coalesce(found, F.lit(False))

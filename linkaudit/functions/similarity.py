@@ -21,28 +21,52 @@ def edit_ratio(source: ColumnOrName, target: ColumnOrName) -> Column:
     return F.try_divide(edits(source, target), F.length(source))
 
 
-def leading_parts(terms: Column) -> Column:
+def edit_budget(length: Column, limit: float) -> Column:
+    """The most edits whose ratio to `length` stays within the limit; null for a length of 0."""
+    # The product alone can fall just short of a whole number, so the ratio has the last word.
+    nearest = F.rint(length * limit).cast("int")
+    return nearest - (F.try_divide(nearest, length) > limit).cast("int")
+
+
+def edits_within(source: ColumnOrName, target: ColumnOrName, budget: ColumnOrName) -> Column:
+    """The Levenshtein distance, or -1 as soon as it is certain to exceed the budget."""
+    return F.call_function("levenshtein", *map(as_column, (source, target, budget)))
+
+
+def leading_parts(terms: ColumnOrName) -> Column:
     """Each term up to its first comma, where qualifiers such as the country begin."""
     return F.transform(terms, lambda term: strip(F.substring_index(term, ",", 1)))
 
 
-def min_edit_ratio(sources: Column, targets: Column) -> Column:
+def min_edit_ratio(sources: ColumnOrName, targets: ColumnOrName) -> Column:
     """The smallest edit ratio between the leading parts of two lists; null without a pair."""
-    candidates = F.array_distinct(leading_parts(targets))
 
     def nearest(source: Column) -> Column:
-        distances = F.transform(candidates, lambda target: F.levenshtein(source, target))
+        distances = F.transform(leading_parts(targets), lambda term: F.levenshtein(source, term))
         return F.try_divide(F.array_min(distances), F.length(source))
 
-    return F.array_min(F.transform(leading_parts(sources), nearest))
+    ours = F.array_remove(leading_parts(sources), "")
+    shared = F.arrays_overlap(ours, leading_parts(targets))
+    return F.when(shared, 0.0).otherwise(F.array_min(F.transform(ours, nearest)))
+
+
+def terms_overlap(sources: ColumnOrName, targets: ColumnOrName, limit: float) -> Column:
+    """Whether `min_edit_ratio` is within the limit, found without measuring every pair in full."""
+
+    def has_close_target(source: Column) -> Column:
+        budget = edit_budget(F.length(source), limit)
+        close = F.exists(leading_parts(targets), lambda t: edits_within(source, t, budget) >= 0)
+        return (source != "") & close
+
+    return F.coalesce(F.exists(leading_parts(sources), has_close_target), F.lit(False))
 
 
-def numbers_overlap(sources: Column, targets: Column) -> Column:
+def numbers_overlap(sources: ColumnOrName, targets: ColumnOrName) -> Column:
     """Whether two lists share an integer: `03` equals `3`, and `IV` or `3e` is skipped."""
     return F.coalesce(F.arrays_overlap(_integers(sources), _integers(targets)), F.lit(False))
 
 
-def _integers(terms: Column) -> Column:
+def _integers(terms: ColumnOrName) -> Column:
     # Kept as text without leading zeros, so that no length of number can overflow.
     digits = F.transform(terms, lambda term: F.regexp_extract(strip(term), r"\A0*([0-9]+)\z", 1))
     return F.array_remove(digits, "")

@@ -1,17 +1,16 @@
 """Audit of manual and imported decisions against a yardstick: the matcher, or a consensus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkaudit.functions.decisions import is_auto, is_auto_match
+from linkaudit.functions.decisions import PLACEHOLDER_TARGET, is_auto, is_auto_match
 from linkaudit.functions.identifiers import clean_id
 from linkaudit.functions.rates import percent
 from linkaudit.operators.skew import balanced_join, lookup
 from linkaudit.operators.tables import union_tables
+from linkaudit.operators.truth import LINK
 
-# The target, quotes included, that a review names when a record stays in the local file.
-PLACEHOLDER_TARGET = '"local-auth-file"'
-
+YARDSTICKS = ("matcher", "consensus")
 FINDING_COUNTS = {
     "n_confirmed": "confirmed",
     "n_contradicted": "contradicted",
@@ -64,16 +63,23 @@ def audit_sides(reviews: DataFrame, yardstick: DataFrame, name: str) -> tuple[Da
     return reviewed, yardstick.withColumnsRenamed(renamed)
 
 
-def label_findings(pairs: DataFrame, name: str) -> DataFrame:
-    """Give joined `audit_sides` their `finding`."""
-    finding = (
+def _finding(review_target: str, yardstick_target: str) -> Column:
+    return (
         F.when(F.col("review_kind") == "no_match", "contested_no_match")
-        .when(F.col("review_target") == F.col(f"{name}_target"), "confirmed")
+        .when(F.col(review_target) == F.col(yardstick_target), "confirmed")
         .otherwise("contradicted")
     )
+
+
+def _finding_counts() -> list[Column]:
+    return [F.count_if(F.col("finding") == label).alias(n) for n, label in FINDING_COUNTS.items()]
+
+
+def label_findings(pairs: DataFrame, name: str) -> DataFrame:
+    """Give joined `audit_sides` their `finding`."""
     return pairs.select(
         *("review_seq", "decision_seq", "source_id"),
-        finding.alias("finding"),
+        _finding("review_target", f"{name}_target").alias("finding"),
         *("review_target", f"{name}_target"),
         *("source_heading", f"{name}_heading", "review_heading", "decision", "reviewer"),
     )
@@ -87,40 +93,81 @@ def audit_reviews(reviews: DataFrame, yardstick: DataFrame, name: str) -> DataFr
     return label_findings(balanced_join(*audit_sides(reviews, yardstick, name), "source_id"), name)
 
 
-def summarize_audit(findings: DataFrame, reviews: DataFrame, name: str) -> DataFrame:
-    """One row with the audit's counts and rates.
-
-    Confirmed and contradicted links are shares of the audited matches; contested ones are a share
-    of all reviewed non-matches.
-    """
-    kind, finding = F.col("review_kind"), F.col("finding")
+def summarize_findings(findings: DataFrame, reviews: DataFrame, name: str) -> DataFrame:
+    """One row with the counts and rates of an audit whose findings are at hand."""
+    kind = F.col("review_kind")
     counts = union_tables(reviews.select("review_kind"), findings.select("finding")).agg(
+        F.lit(name).alias("yardstick"),
         F.count_if(kind == "match").alias("n_review_match"),
         F.count_if(kind == "no_match").alias("n_review_no_match"),
-        *(F.count_if(finding == label).alias(count) for count, label in FINDING_COUNTS.items()),
+        *_finding_counts(),
     )
-    audited = F.col("n_confirmed") + F.col("n_contradicted")
-    return counts.select(
-        F.lit(name).alias("yardstick"),
-        "*",
-        percent("n_confirmed", audited).alias("confirmed_pct"),
-        percent("n_contradicted", audited).alias("contradicted_pct"),
-        percent("n_contested", "n_review_no_match").alias("contested_pct"),
+    return _with_rates(counts)
+
+
+def summarize_audits(reviews: DataFrame, decisions: DataFrame, agency: DataFrame) -> DataFrame:
+    """The counts and rates for both `YARDSTICKS`, given split reviews and merged agency links.
+
+    Rows are counted per link and per source and the counts multiplied, so no pair is ever built.
+    """
+    matches = decisions.where(is_auto_match()).dropna(subset="source_id")
+    rows = union_tables(
+        reviews.select(*LINK, F.col("review_kind").alias("origin")),
+        matches.select(*LINK, F.lit("matcher").alias("origin")),
+        agency.select(*LINK, F.lit("agency").alias("origin")),
     )
+    origins = ("match", "no_match", "matcher", "agency")
+    match, no_match = F.col("match"), F.col("no_match")
+    per_source = (
+        rows.groupBy(*LINK)
+        .agg(*(F.count_if(F.col("origin") == origin).alias(origin) for origin in origins))
+        .withColumn("consensus", F.col("matcher") * F.col("agency"))
+        .groupBy("source_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("match", "no_match", *YARDSTICKS)),
+            *(F.sum(match * F.col(name)).alias(f"{name}_confirms") for name in YARDSTICKS),
+        )
+    )
+
+    def totals(name: str) -> Column:
+        links, confirmed = F.col(name), F.col(f"{name}_confirms")
+        counts = {
+            "n_review_match": match,
+            "n_review_no_match": no_match,
+            "n_confirmed": confirmed,
+            "n_contradicted": match * links - confirmed,
+            "n_contested": no_match * links,
+        }
+        sums = (F.zeroifnull(F.sum(count)).alias(n) for n, count in counts.items())
+        return F.struct(F.lit(name).alias("yardstick"), *sums)
+
+    both = per_source.agg(F.array(*map(totals, YARDSTICKS)).alias("audits"))
+    return _with_rates(both.select(F.inline("audits")))
 
 
-def score_reviewers(findings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per reviewer: decisions made, how many got each finding, and the share in dispute."""
-    judged = findings.select("reviewer", "review_seq", "finding").distinct()
-    finding = F.col("finding")
+def _with_rates(counts: DataFrame) -> DataFrame:
+    """Add shares of the audited matches, and the contested share of all reviewed non-matches."""
+    audited = F.col("n_confirmed") + F.col("n_contradicted")
+    rates = {
+        "confirmed_pct": percent("n_confirmed", audited),
+        "contradicted_pct": percent("n_contradicted", audited),
+        "contested_pct": percent("n_contested", "n_review_no_match"),
+    }
+    return counts.withColumns(rates)
+
+
+def score_reviewers(reviews: DataFrame, consensus: DataFrame) -> DataFrame:
+    """Per `reviewer`: decisions made, how many got each finding, and the share in dispute."""
+    # The consensus names one target per source, however often the matcher repeated the link.
+    targets = consensus.groupBy("source_id").agg(F.min(F.struct("target_id")).alias("agreed"))
+    signed = reviews.dropna(subset="reviewer").select("seq", "reviewer", "review_kind", *LINK)
+    finding = F.when(F.col("agreed").isNotNull(), _finding("target_id", "agreed.target_id"))
     counts = (
-        union_tables(reviews.select("reviewer"), judged)
-        .dropna(subset="reviewer")
+        lookup(signed, targets, "source_id")
+        .withColumn("finding", finding)
         .groupBy("reviewer")
-        .agg(
-            F.count_if(finding.isNull()).alias("n_reviews"),
-            *(F.count_if(finding == label).alias(count) for count, label in FINDING_COUNTS.items()),
-        )
+        .agg(F.count("*").alias("n_reviews"), *_finding_counts())
     )
     disputed = F.col("n_contradicted") + F.col("n_contested")
-    return counts.withColumn("dispute_rate", F.try_divide(disputed, disputed + F.col("n_confirmed")))
+    judged = disputed + F.col("n_confirmed")
+    return counts.withColumn("dispute_rate", F.try_divide(disputed, judged))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from linkaudit.functions.decisions import decision_state
 from linkaudit.functions.rates import percent
-from linkaudit.operators.skew import balanced_join
-from linkaudit.operators.tables import union_tables
+from linkaudit.operators.skew import balanced_join, lookup
+from linkaudit.operators.tables import keep_columns, union_tables
 
 # Outcomes by the set they belong to. Two missing targets both agree and diverge.
 SOURCE_OVERLAP = ("agree", "diverge", "both_null")
@@ -41,6 +41,7 @@ OUTCOME_SETS = {
 }
 EXCEPTIONS = {
     "divergences": ("divergences", "false_matches"),
+    "false_non_matches": ("false_non_matches",),
     "missed": ("missed_matches", "missed_non_matches"),
 }
 
@@ -76,13 +77,24 @@ class TruthSet:
         return set(self.scored) <= set(NON_MATCH_OUTCOMES)
 
 
+def outcomes_of(*set_names: str) -> tuple[str, ...]:
+    """The outcomes that make up one or several of the `OUTCOME_SETS`."""
+    return tuple(outcome for name in set_names for outcome in OUTCOME_SETS[name])
+
+
+def belongs_to(*set_names: str) -> Column:
+    """Whether a classified row is in one of the `OUTCOME_SETS`, such as `agreements`."""
+    return F.col("outcome").isin(*outcomes_of(*set_names))
+
+
 def report_entries(decisions: DataFrame, undecided: DataFrame | None = None) -> DataFrame:
     """Decided and pending entries as one table with a `state`."""
     entries = decisions.withColumn("state", decision_state()).withColumnsRenamed(REPORT_NAMES)
     if undecided is None:
         return entries
-    pending = undecided.drop(*REPORT_NAMES, "target_heading").withColumn("state", F.lit("pending"))
-    return union_tables(entries, pending)
+    pending = keep_columns(undecided, "source_id", "source_heading", "line_no")
+    pending = pending.withColumnRenamed("line_no", "pending_line_no")
+    return union_tables(entries, pending.withColumn("state", F.lit("pending")))
 
 
 def truth_column_names(truth: TruthSet, entries: DataFrame) -> dict[str, str]:
@@ -141,14 +153,25 @@ def _outcome() -> Column:
     )
 
 
-def outcome_set(outcomes: DataFrame, *names: str) -> DataFrame:
-    """The rows of one or several of the `OUTCOME_SETS`, such as `agreements` or `leftovers`."""
-    return outcomes.where(F.col("outcome").isin([o for name in names for o in OUTCOME_SETS[name]]))
+def exception_report(outcomes: DataFrame) -> DataFrame:
+    """The rows that the matcher got wrong or left open, labelled with one of the `EXCEPTIONS`."""
+    exception = F.coalesce(*(F.when(belongs_to(*sets), kind) for kind, sets in EXCEPTIONS.items()))
+    return outcomes.withColumn("exception", exception).dropna(subset="exception")
 
 
-def exception_report(outcomes: DataFrame, kind: str) -> DataFrame:
-    """Everything the matcher got wrong (`divergences`) or left open (`missed`)."""
-    return outcome_set(outcomes, *EXCEPTIONS[kind])
+def leftovers(truth_sets: Sequence[TruthSet], entries: DataFrame) -> DataFrame:
+    """The providers' links whose source is in no report, with the `reason`."""
+    links = union_tables(
+        *(
+            truth.rows.select(F.lit(truth.provider).alias("provider"), "source_id", *_TRUTH_NAMES)
+            for truth in truth_sets
+            if not truth.is_negative
+        )
+    ).withColumnsRenamed(_TRUTH_NAMES)
+    reported = entries.select("source_id").distinct().withColumn("_reported", F.lit(True))
+    unreported = lookup(links, reported, "source_id").where(F.col("_reported").isNull())
+    reason = F.when(F.col("source_id").isNull(), "no_source_id").otherwise("not_reported")
+    return unreported.drop("_reported").withColumn("reason", reason)
 
 
 def benchmark_summary(
@@ -171,7 +194,7 @@ def benchmark_summary(
         union_tables(outcomes.select("provider", "outcome"), totals)
         .groupBy("provider")
         .agg(
-            *(F.count_if(F.col("outcome").isin(*OUTCOME_SETS[s])).alias(n) for n, s in _COUNTS.items()),
+            *(F.count_if(belongs_to(name)).alias(count) for count, name in _COUNTS.items()),
             F.max("n_matches").alias("n_matches"),
             F.max("n_non_matches").alias("n_non_matches"),
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkaudit.functions.text import has_text, labels_where
 from linkaudit.operators.tables import union_tables
-from linkaudit.sources.workspace import materialize
+from linkaudit.workspace import materialize
 
 # In ascending order. A set of providers is a bit mask, which aggregates in constant space.
 PROVIDERS = ("agency", "matcher", "partner", "reviewer", "trials")

@@ -2,11 +2,11 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkaudit.operators.skew import lookup
-from linkaudit.sources.workspace import materialize
+from linkaudit.operators.skew import HotKeys, hot_keys, lookup
+from linkaudit.workspace import materialize
 
 
 def group_sources(links: DataFrame) -> DataFrame:
@@ -17,47 +17,47 @@ def group_sources(links: DataFrame) -> DataFrame:
     links = materialize(links.select("source_id", "key").distinct(), "links")
     # A source stands on its smallest key and ties its other keys to that one. Most sources have
     # just one key, so the graph left to search is small, and without the fan of a catch-all key.
-    anchors = links.groupBy("source_id").agg(F.min("key").alias("node"))
-    ties = lookup(links, anchors, "source_id", "inner").where(F.col("key") != F.col("node"))
+    anchors = links.groupBy("source_id").agg(F.min("key").alias("node"), F.count("key").alias("n"))
+    anchors = materialize(anchors, "anchors")
+    ties = lookup(links, anchors.where(F.col("n") > 1), "source_id", "inner")
     components = connected_components(ties.select("node", F.col("key").alias("other")))
 
-    anchored = anchors.dropna(subset="node")
-    members = lookup(anchored, components, "node").select(
-        "source_id", F.coalesce("component", "node").alias("component")
-    )
-    key_counts = components.groupBy("component").agg(F.count("*").alias("n_keys"))
+    component = F.coalesce("component", "node").alias("component")
+    members = lookup(anchors, components, "node").select("source_id", component)
+    members = materialize(members, "members")
     groups = (
-        members.groupBy("component")
+        members.dropna(subset="component")
+        .groupBy("component")
         .agg(F.min("source_id").alias("group_id"), F.count("*").alias("n_sources"))
-        .join(key_counts, "component", "left")
-        .fillna({"n_keys": 1})
+        .join(components.groupBy("component").count(), "component", "left")
+        .where((F.col("n_sources") > 1) | F.col("count").isNotNull())
     )
-    keyless = anchors.where(F.col("node").isNull()).selectExpr(
-        "source_id", "source_id AS group_id", "1L AS n_sources", "0L AS n_keys"
+    # A source in none of these groups is alone, with its one key or without any.
+    return lookup(members, groups, "component").select(
+        "source_id",
+        F.coalesce("group_id", "source_id").alias("group_id"),
+        F.coalesce("n_sources", F.lit(1)).alias("n_sources"),
+        F.coalesce("count", F.col("component").isNotNull().cast("long")).alias("n_keys"),
     )
-    return lookup(members, groups, "component", "inner").drop("component").unionByName(keyless)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every `node` of an undirected graph (`node`, `other`) with its `component`.
+    """Label each `node` that an undirected edge (`node`, `other`) ties to another one.
 
     Each pass merges every node into the one with the lowest hash within two steps, and drops the
     edges that become loops. Chains shrink to about a third per pass, so the number of passes
     grows with the logarithm of the longest chain (local contraction; Łącki, Mirrokni and
     Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
     """
-    both_ways = F.inline(
-        F.array(
-            F.struct("node", "other"),
-            F.struct(F.col("other").alias("node"), F.col("node").alias("other")),
-        )
-    )
-    edges = materialize(edges.select(both_ways).distinct(), "edges")
+    backwards = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    both_ways = F.inline(F.array(F.struct("node", "other"), backwards))
+    edges = _store_edges(edges.select(both_ways))
     merges = []
     for seed in count():
-        merged = materialize(_merge_targets(edges, seed), "merges")
-        merges.append(merged)
-        edges = materialize(_merge_edges(edges, merged), "edges")
+        # Every edge is there both ways, so the same nodes are hot at either end.
+        hubs = hot_keys(edges, "node")
+        merges.append(materialize(_merge_targets(edges, hubs, seed), "merges"))
+        edges = _store_edges(_merge_edges(edges, hubs, merges[-1]))
         if edges.isEmpty():
             break
     # Later passes cover ever fewer nodes, so following the merges backwards is the cheap way.
@@ -70,22 +70,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(components, "components") if merges else components
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(name: str):
+def _store_edges(edges: DataFrame) -> DataFrame:
+    return materialize(edges.where(F.col("node") != F.col("other")).distinct(), "edges")
+
+
+def _merge_targets(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("id"))
 
     within_one = edges.groupBy("other").agg(
         F.min(F.least(ranked("node"), ranked("other"))).alias("best")
     )
     return (
-        lookup(edges, within_one, "other", "inner")
+        lookup(edges, within_one, "other", "inner", hubs)
         .groupBy("node")
         .agg(F.min("best")["id"].alias("component"))
     )
 
 
-def _merge_edges(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    relabelled = lookup(edges, merged, "node", "inner")
-    relabelled = lookup(relabelled, merged.toDF("other", "neighbour"), "other", "inner", edges)
-    crossing = relabelled.where(F.col("component") != F.col("neighbour"))
-    return crossing.select("component", "neighbour").toDF("node", "other").distinct()
+def _merge_edges(edges: DataFrame, hubs: HotKeys, merged: DataFrame) -> DataFrame:
+    one_end = lookup(edges, merged, "node", "inner", hubs)
+    both_ends = lookup(one_end, merged.toDF("other", "neighbour"), "other", "inner", hubs)
+    return both_ends.select("component", "neighbour").toDF("node", "other")

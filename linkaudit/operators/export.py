@@ -6,18 +6,15 @@ from pyspark.sql import functions as F
 from linkaudit.functions.decisions import is_manual
 from linkaudit.operators.reports import manual_decisions
 from linkaudit.operators.skew import balanced_join
-from linkaudit.operators.tables import union_tables
+from linkaudit.operators.tables import keep_columns, union_tables
 from linkaudit.operators.truth import key_crosswalk
 
 
-def _partner_keys(crosswalk: DataFrame) -> DataFrame:
-    return key_crosswalk(crosswalk).select("source_id", "partner_key")
-
-
 def export_manual(decisions: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """One row per manual decision and crosswalk row of its source; nothing is deduplicated."""
     manual = manual_decisions(decisions).select("seq", "report_file", "source_id", "target_id")
-    return balanced_join(manual, _partner_keys(crosswalk), "source_id").select(
+    keys = keep_columns(key_crosswalk(crosswalk), "line_no", "source_id", "partner_key")
+    return balanced_join(manual, keys, "source_id").select(
         "report_file", "partner_key", "target_id", F.lit("").alias("link_type")
     )
 
@@ -50,9 +47,9 @@ def export_changes(new: DataFrame, old: DataFrame, crosswalk: DataFrame) -> Data
             for kind, decisions in (("add", new), ("withdraw", old))
         )
     )
-    keys = _partner_keys(crosswalk).dropna().distinct()
+    keys = key_crosswalk(crosswalk).select("source_id", "partner_key").dropna()
     return (
-        balanced_join(manual, keys, "source_id")
+        balanced_join(manual.distinct(), keys.distinct(), "source_id")
         .groupBy("partner_key", "target_id")
         .agg(
             F.bool_or(F.col("kind") == "add").alias("is_new"),

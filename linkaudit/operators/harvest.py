@@ -35,8 +35,8 @@ def parse_records(harvest: DataFrame, id_prefix: str = marc.ID_PREFIX) -> DataFr
 
 
 def extract_fields(records: DataFrame, record_sets: Sequence[str]) -> DataFrame:
-    """Add the flat fields of the given record sets to parsed records, and their own `record_set`."""
-    is_person = F.array_contains(F.col("datafields")["_tag"], marc.PERSON_TAG)
+    """Add to parsed records the flat fields of the given sets, and their own `record_set`."""
+    is_person = marc.has_tag("datafields", marc.PERSON_TAG)
     columns = {"record_set": F.when(is_person, "person").otherwise("body")}
     for record_set in record_sets:
         columns |= _FIELD_EXTRACTORS[record_set]("datafields")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkaudit.functions.decisions import REGISTRY, headings_present, validation_scope
 from linkaudit.functions.rates import percent
-from linkaudit.operators.rules import latest_responses
+from linkaudit.functions.responses import lookup_failed
 
 
 def _person_ids(registry_records: DataFrame) -> DataFrame:
@@ -41,18 +41,16 @@ def list_open_lookups(
     links: DataFrame, registry_records: DataFrame, registry_responses: DataFrame
 ) -> DataFrame:
     """Each target of the links that needs a lookup and has no answer yet, or a failed one."""
-    targets = links.dropna(subset="target_id").groupBy("target_id").agg(F.count("*").alias("n_links"))
+    targets = links.groupBy("target_id").agg(F.count("*").alias("n_links")).dropna()
     attempts = registry_responses.groupBy("target_id").agg(
-        F.count_distinct("fetched_at").alias("n_attempts")
-    )
-    no_body = registry_responses.withColumn("body", F.lit(None).cast("string"))
-    reason = F.when(F.col("response_seq").isNull(), "never_fetched").when(
-        F.col("finding") == "error_lookup", "failed"
+        F.count_distinct("fetched_at").alias("n_attempts"),
+        F.max_by("status", F.struct("fetched_at", "seq")).alias("status"),
     )
+    reason = F.when(F.col("n_attempts").isNull(), "never_fetched").otherwise("failed")
     return (
         targets.join(_person_ids(registry_records), "target_id", "left_anti")
-        .join(latest_responses(no_body), "target_id", "left")
         .join(attempts, "target_id", "left")
+        .where(lookup_failed())
         .select(
             "target_id",
             reason.alias("reason"),
@@ -60,5 +58,4 @@ def list_open_lookups(
             F.zeroifnull("n_attempts").alias("n_attempts"),
             F.col("status").alias("last_status"),
         )
-        .dropna(subset="reason")
     )

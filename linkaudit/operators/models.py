@@ -4,24 +4,22 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkaudit.errors import InputError
+from linkaudit.functions.marc import RECORD_SETS
 from linkaudit.operators.records import Records
-from linkaudit.operators.skew import lookup
+from linkaudit.operators.rules import MEETING_RULES
 from linkaudit.operators.tables import union_tables
-from linkaudit.operators.validation import Rules, gather_evidence, with_records
-
-# Every rule that works from the reports and the records alone.
-FEATURE_RULES = Rules(
-    ("records", "persons", "dates", "professions", "similarity", "places", "numbers", "years")
-)
+from linkaudit.operators.truth import count_support
+from linkaudit.operators.validation import RECORD_RULES, gather_evidence, with_records
 
 _HELD_OUT_ONE_IN = 5
 _DISTANCE_BANDS = (0.0, 0.15, 0.35, 0.55, 0.75)
-_LINK_FEATURE_SLOTS = 2**9
+_CANDIDATE_BANDS = (1, 2, 3)
 _HEADING_FEATURE_SLOTS = 2**14
 _RIDGE_PENALTY = 1e-4
 
@@ -33,72 +31,62 @@ def is_held_out() -> Column:
 
 def label_links(links: DataFrame, claims: DataFrame) -> DataFrame:
     """Add `is_wrong`: whether no claim for the link's source names its target; null without any."""
-    covered = claims.select("source_id", F.lit(True).alias("_covered")).distinct()
-    # One key for both ids, so that many copies of one link can be salted like any hot key.
-    link = F.concat_ws(":", F.length("source_id"), "source_id", "target_id").alias("_link")
-    confirmed = claims.select(link, F.lit(True).alias("_confirmed")).distinct()
-    links = links.select("*", link)
-    judged = lookup(lookup(links, covered, "source_id"), confirmed, "_link", keys_like=links)
-    is_wrong = F.when(F.col("_covered"), F.col("_confirmed").isNull())
-    return judged.withColumn("is_wrong", is_wrong).drop("_link", "_covered", "_confirmed")
+    counted = count_support(links, claims).withColumn("is_wrong", F.col("n_confirming") == 0)
+    return counted.drop("n_claims", "n_confirming")
 
 
 def describe_links(
     links: DataFrame, records: Records, keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """Add `traits`: what the validation rules see in a link, as a few categories."""
-    evidence = gather_evidence(with_records(links, records, keys_like), FEATURE_RULES)
-    rule_set = F.col("rule_set")
-    target_set = F.when(F.col("person_record").isNotNull(), "person").when(
-        F.col("body_record").isNotNull(), "body"
-    )
-    candidates = F.least(F.col("n_candidates").try_cast("int"), F.lit(4))
-    traits = {
-        "candidates": [candidates],
-        "records": [F.col("kind"), target_set],
-        "heading": [rule_set, _band("heading_distance")],
-        "extends": [rule_set, F.col("target_term").startswith(F.col("source_term"))],
-        "dates": [F.col("dates_result")],
-        "meeting": [F.col("place_ok"), F.col("number_ok"), F.col("year_ok")],
-        "title": [F.col("title_ok")],
-        "name": [_band("name_distance")],
-        "profession": [F.col("profession_distance") <= FEATURE_RULES.limit],
-    }
-    return evidence.withColumn(
-        "traits",
-        F.array(
-            *(
-                F.concat_ws("/", F.lit(name), *(F.nvl(v.cast("string"), F.lit("-")) for v in values))
-                for name, values in traits.items()
-            )
-        ),
-    )
-
-
-def _band(distance: str) -> Column:
-    return sum((F.col(distance) > bound).cast("int") for bound in _DISTANCE_BANDS)
+    """Add `traits`: what the validation rules see in a link, as a list of zeros and ones."""
+    evidence = gather_evidence(with_records(links, records, keys_like), RECORD_RULES)
+    traits = (trait.eqNullSafe(True) for trait in _link_traits())
+    return evidence.withColumn("traits", F.array(*traits).cast("array<tinyint>"))
+
+
+def _link_traits() -> list[Column]:
+    candidates = F.col("n_candidates").try_cast("int")
+    traits = [
+        candidates.isNull(),
+        *(candidates > bound for bound in _CANDIDATE_BANDS),
+        F.col("kind").isNull(),
+        F.col("kind") == "meeting",
+        *(F.col(f"{rule}_ok") for rule in MEETING_RULES),
+        *(F.col("dates_result") == result for result in ("confirmed", "conflict")),
+    ]
+    for distance in map(F.col, ("name_distance", "profession_distance")):
+        traits += [distance <= RECORD_RULES.limit, distance > RECORD_RULES.limit]
+    # These mean different things for persons and for bodies.
+    general = [
+        *(F.col(f"{record_set}_record").isNotNull() for record_set in RECORD_SETS),
+        *(F.col("heading_distance") > bound for bound in _DISTANCE_BANDS),
+        F.col("target_term").startswith(F.col("source_term")),
+    ]
+    is_person = F.col("rule_set") == "person"
+    return [*traits, *general, *(is_person & trait for trait in general)]
 
 
-def _hash_traits(links: DataFrame) -> DataFrame:
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=_LINK_FEATURE_SLOTS)
-    return hasher.transform(links)
+def count_traits(described: DataFrame) -> DataFrame:
+    """The labelled links counted by `held_out`, `label` and `traits`.
 
+    Training and evaluation need only these counts, of which there is a bounded number however
+    many links there are.
+    """
+    label = F.col("is_wrong").cast("double").alias("label")
+    return described.dropna(subset="is_wrong").groupBy("held_out", label, "traits").count()
 
-def train_link_model(labelled: DataFrame) -> GeneralizedLinearRegressionModel:
-    """Fit a logistic regression of `is_wrong` on `traits`.
 
-    The links are counted once per combination of traits, and the fit iterates over those counts.
-    Their number is bounded by the categories rather than the data, and keeping them in one fixed
-    order makes training exactly repeatable.
-    """
-    counts = labelled.groupBy("traits", F.col("is_wrong").cast("double").alias("label")).count()
+def train_link_model(counts: DataFrame) -> GeneralizedLinearRegressionModel:
+    """Fit a logistic regression to the trait counts that are not held out."""
     # One imaginary link of each label keeps the fit defined when the data holds only one label.
-    prior = labelled.sparkSession.range(2).selectExpr(
-        "CAST(array() AS array<string>) AS traits", "CAST(id AS double) AS label", "1L AS count"
+    prior = counts.sparkSession.range(2, numPartitions=1).select(
+        F.col("id").cast("double").alias("label"),
+        F.array_repeat(F.lit(0).cast("tinyint"), len(_link_traits())).alias("traits"),
+        F.lit(1).alias("count"),
     )
-    cells = _hash_traits(
-        union_tables(counts, prior).repartition(1).sortWithinPartitions("traits", "label")
-    ).persist()
+    training = union_tables(counts.where(~F.col("held_out")), prior)
+    # Summing the counts in one fixed order makes training exactly repeatable.
+    cells = _with_features(training.coalesce(1).sortWithinPartitions("traits", "label")).persist()
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="count", predictionCol="p_wrong", regParam=_RIDGE_PENALTY
     )
@@ -109,14 +97,18 @@ def train_link_model(labelled: DataFrame) -> GeneralizedLinearRegressionModel:
 
 
 def score_links(described: DataFrame, model: GeneralizedLinearRegressionModel) -> DataFrame:
-    """Add `p_wrong`, the probability that the link is wrong."""
-    return model.transform(_hash_traits(described)).drop("features")
+    """Add `p_wrong`, the probability that a link with these `traits` is wrong."""
+    return model.transform(_with_features(described)).drop("features")
+
+
+def held_out_auc(counts: DataFrame, model: GeneralizedLinearRegressionModel) -> float:
+    """The area under the ROC curve: how well the model ranks wrong held-out links first."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_wrong", weightCol="count")
+    return evaluator.evaluate(score_links(counts.where("held_out"), model))
 
 
-def area_under_roc(scored: DataFrame) -> float:
-    """How well `p_wrong` ranks wrong links above right ones, among the links with a label."""
-    labelled = scored.select("p_wrong", F.col("is_wrong").cast("double").alias("label")).dropna()
-    return BinaryClassificationEvaluator(rawPredictionCol="p_wrong").evaluate(labelled)
+def _with_features(described: DataFrame) -> DataFrame:
+    return described.withColumn("features", array_to_vector(F.col("traits")))
 
 
 def heading_tokens(heading: str = "heading") -> Column:

@@ -10,7 +10,7 @@ from linkaudit.functions.text import has_text
 from linkaudit.operators.similar_names import similar_names
 from linkaudit.operators.skew import balanced_join
 from linkaudit.operators.tables import union_tables
-from linkaudit.sources.workspace import materialize
+from linkaudit.workspace import materialize
 
 
 def _named(persons: DataFrame, key: str, side: str) -> DataFrame:
@@ -26,7 +26,8 @@ def _named(persons: DataFrame, key: str, side: str) -> DataFrame:
 def find_namesakes(local_persons: DataFrame, registry_persons: DataFrame) -> DataFrame:
     """Local and registry persons with exactly the same name and no conflicting life dates."""
     pairs = _pair_compatible(
-        _named(local_persons, "source_id", "source"), _named(registry_persons, "target_id", "target")
+        _named(local_persons, "source_id", "source"),
+        _named(registry_persons, "target_id", "target"),
     )
     confirmed = F.col("source_birth").isNotNull() & F.col("target_birth").isNotNull()
     return pairs.select("source_id", "target_id", "name", confirmed.alias("dates_confirmed"))

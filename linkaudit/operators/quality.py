@@ -5,32 +5,39 @@ from pyspark.sql import functions as F
 
 from linkaudit.functions.decisions import is_auto, is_auto_match, is_non_match
 from linkaudit.functions.identifiers import instance_of
-from linkaudit.operators.benchmark import AGREEMENTS, DIVERGENCES, outcome_set
 from linkaudit.operators.reports import tag_instance
-from linkaudit.operators.skew import lookup
+from linkaudit.operators.skew import HotKeys, hot_keys, lookup
 from linkaudit.operators.tables import first_rows, with_subtotals
+from linkaudit.operators.truth import LINK, count_support
 
 _HIGHEST_LIMIT_PCT = 100
 
 
-def judge_links(links: DataFrame, agency: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+def judge_links(links: DataFrame, agency: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add `is_wrong`: whether the link misses the `agency_target`, null if there is none."""
     wrong = ~F.col("target_id").eqNullSafe(F.col("agency_target"))
-    judged = lookup(links, agency, "source_id", keys_like=keys_like)
+    judged = lookup(links, agency, "source_id", hot=hot)
     return judged.withColumn("is_wrong", F.when(F.col("agency_target").isNotNull(), wrong))
 
 
-def agreement_by_instance(outcomes: DataFrame) -> DataFrame:
-    """Agreement in the overlap by instance and by single or several candidates, with subtotals."""
-    band = F.when(F.col("n_candidates") == "1", "single").otherwise("other")
+def agreement_by_instance(decisions: DataFrame, trusted_links: DataFrame) -> DataFrame:
+    """The benchmark's overlap by instance and by single or several candidates, with subtotals.
+
+    Each match counts once for every trusted link of its source, without being paired with them.
+    """
+    band = F.when(F.col("n_candidates") == "1", "single").otherwise("other").alias("band")
+    matches = decisions.where(is_auto_match()).select("seq", "report_file", *LINK, band)
+    # As in the benchmark, two missing targets both agree and diverge.
+    same_target = F.when(F.col("target_id").isNotNull(), F.col("n_confirming")).otherwise(0)
     counts = {
-        "n_overlap": F.count("*"),
-        "n_agree": F.count_if(F.col("outcome").isin(*AGREEMENTS)),
-        "n_diverge": F.count_if(F.col("outcome").isin(*DIVERGENCES)),
+        "n_overlap": F.sum("n_claims"),
+        "n_agree": F.sum("n_confirming"),
+        "n_diverge": F.sum(F.col("n_claims") - same_target),
     }
     per_report = (
-        outcome_set(outcomes, "source_overlap")
-        .groupBy("report_file", band.alias("band"))
+        count_support(matches, trusted_links)
+        .dropna(subset="n_claims")
+        .groupBy("report_file", "band")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
     totals = with_subtotals(
@@ -44,8 +51,8 @@ def agreement_by_instance(outcomes: DataFrame) -> DataFrame:
 def agreement_by_export(past_decisions: DataFrame, agency: DataFrame) -> DataFrame:
     """The share of distinct automatic links that the agency confirms, export after export."""
     matches = past_decisions.where(is_auto_match())
-    links = matches.select(instance_of().alias("instance"), "exported_at", "source_id", "target_id")
-    judged = judge_links(links.distinct(), agency, keys_like=matches).dropna(subset="is_wrong")
+    links = matches.select(instance_of().alias("instance"), "exported_at", *LINK).distinct()
+    judged = judge_links(links, agency, hot_keys(matches, "source_id")).dropna(subset="is_wrong")
     rates = (
         judged.groupBy("instance", "exported_at")
         .agg(F.count("*").alias("n_links"), F.count_if(~F.col("is_wrong")).alias("n_agree"))
@@ -110,7 +117,8 @@ def sweep_limits(judged: DataFrame) -> DataFrame:
     )
 
     def total(count: str, flagged: bool) -> Column:
-        entries = F.filter("histogram", lambda e: (e["passes_from"] > F.col("limit_pct")) == flagged)
+        limit = F.col("limit_pct")
+        entries = F.filter("histogram", lambda entry: (entry["passes_from"] > limit) == flagged)
         return F.aggregate(entries[count], F.lit(0).cast("long"), lambda a, b: a + b)
 
     counts = limits.select(

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkaudit.functions.marc import BODY_FIELDS, PERSON_FIELDS, RECORD_SETS
+from linkaudit.functions.responses import lookup_finding
 from linkaudit.functions.subfields import (
     MEETING_TERMS,
     REGISTRY_TERMS,
@@ -15,10 +17,12 @@ from linkaudit.functions.subfields import (
     person_subfield,
     registry_terms,
 )
-from linkaudit.operators.skew import lookup
-from linkaudit.operators.tables import dedup_first
+from linkaudit.operators.skew import hot_keys, lookup
+from linkaudit.operators.tables import dedup_first, union_tables
+from linkaudit.workspace import run_together
 
-LOCAL_KINDS = ("person", "corporate", "meeting")
+BODY_KINDS = ("corporate", "meeting")
+LOCAL_KINDS = ("person", *BODY_KINDS)
 
 
 @dataclass(frozen=True)
@@ -87,24 +91,56 @@ def registry_entries(registry_records: DataFrame) -> DataFrame:
     return dedup_first(rows.dropna(subset="target_id"), ["target_id"])
 
 
+def target_records(
+    record_sets: Sequence[str],
+    registry_records: DataFrame | None,
+    registry_responses: DataFrame | None,
+) -> DataFrame:
+    """One row per registry id, with its first record in each set and its latest saved lookup.
+
+    A record's `seq` becomes `<set>_record`; a lookup gives `response_seq`, `status` and `finding`.
+    All are stacked and reduced in one shuffle, which the bodies of the responses never enter.
+    """
+    stacked, picked = [], {}
+    for name in record_sets:
+        record = F.struct(F.col("seq").alias(f"{name}_record"), *RECORD_SETS[name])
+        in_set = registry_records.where(F.col("record_set") == name)
+        stacked.append(in_set.select("target_id", record.alias(name)))
+        picked[name] = F.min(name)
+    if registry_responses is not None:
+        number, finding = F.col("seq").alias("response_seq"), lookup_finding().alias("finding")
+        response = F.struct("fetched_at", F.struct(number, "status", finding).alias("answer"))
+        stacked.append(registry_responses.select("target_id", response.alias("response")))
+        picked["response"] = F.max("response")["answer"]
+    return (
+        union_tables(*stacked)
+        .dropna(subset="target_id")
+        .groupBy("target_id")
+        .agg(*(pick.alias(name) for name, pick in picked.items()))
+        .select("target_id", *(f"{name}.*" for name in picked))
+    )
+
+
 def attach(links: DataFrame, records: Records, keys_like: DataFrame | None = None) -> DataFrame:
     """Add the columns of the source's and the target's record; a missing record leaves nulls.
 
-    For `keys_like`, see `lookup`.
+    If the links are a stream or costly to compute, give `keys_like`, a table with the same hot ids.
     """
+    sides = {"source_id": records.sources, "target_id": records.targets}
+    keys = [key for key, table in sides.items() if table is not None]
     sampled = links if keys_like is None else keys_like
-    for table, key in ((records.sources, "source_id"), (records.targets, "target_id")):
-        if table is not None:
-            links = lookup(links, table, key, keys_like=sampled)
+    found = run_together(links.sparkSession, [partial(hot_keys, sampled, key) for key in keys])
+    for key, hot in zip(keys, found):
+        links = lookup(links, sides[key], key, hot=hot)
     return links
 
 
 def list_local_terms(local_records: DataFrame) -> DataFrame:
     """One row per comparable term of each local meeting and corporate body."""
-    is_meeting = F.col("kind") == "meeting"
-    terms = {role: F.when(is_meeting, meeting_subfields("subfields", role)) for role in MEETING_TERMS}
-    terms["name"] = F.when(~is_meeting, corporate_subfields("subfields"))
-    return _list_terms(records_of_kind(local_records, ["corporate", "meeting"]), "source_id", terms)
+    meeting = F.col("kind") == "meeting"
+    terms = {role: F.when(meeting, meeting_subfields("subfields", role)) for role in MEETING_TERMS}
+    terms["name"] = F.when(~meeting, corporate_subfields("subfields"))
+    return _list_terms(records_of_kind(local_records, BODY_KINDS), "source_id", terms)
 
 
 def list_registry_terms(registry_records: DataFrame) -> DataFrame:

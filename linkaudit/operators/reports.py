@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkaudit.functions.decisions import decision_state, is_auto, is_manual, is_non_match
 from linkaudit.functions.identifiers import SOURCE_ID, TARGET_ID, instance_of, is_exactly
 from linkaudit.functions.text import has_text, labels_where
-from linkaudit.operators.skew import lookup
+from linkaudit.operators.skew import hot_keys, lookup
 from linkaudit.operators.tables import dedup_first, first_rows
 
 
@@ -79,4 +79,4 @@ def find_shared_targets(decisions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_sources"), F.min_by("source_id", "seq").alias("first_source_id"))
         .where(F.col("n_sources") > 1)
     )
-    return lookup(pairs, groups, "target_id", "inner", keys_like=links).drop("seq")
+    return lookup(pairs, groups, "target_id", "inner", hot_keys(links, "target_id")).drop("seq")

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkaudit.functions.dates import birth_year, death_year, life_dates, lives_conflict
-from linkaudit.functions.marc import response_has_tag
 from linkaudit.functions.similarity import (
     DISTANCE_LIMIT,
     edit_ratio,
     edits,
     min_edit_ratio,
     numbers_overlap,
+    terms_overlap,
 )
 from linkaudit.functions.subfields import (
     corporate_subfields,
@@ -25,11 +25,10 @@ from linkaudit.functions.subfields import (
     registry_terms,
 )
 from linkaudit.functions.text import non_empty, normalize_heading
-from linkaudit.operators.tables import dedup_last, evaluate_once
+from linkaudit.operators.tables import evaluate_once
 
 MEETING_RULES = ("place", "number", "year", "title")
 POINTS_PER_RULE = 10
-HTTP_OK = 200
 
 
 def _local_person(code: str) -> Column:
@@ -54,7 +53,8 @@ def compare_headings(links: DataFrame, prefer_names: bool = False) -> DataFrame:
 def compare_professions(links: DataFrame) -> DataFrame:
     """Add `source_profession`, `target_profession` and `profession_distance`."""
     professions = {"source_profession": _local_person("c"), "target_profession": F.col("f100c")}
-    return links.withColumns(professions).withColumn("profession_distance", edit_ratio(*professions))
+    distance = edit_ratio("source_profession", "target_profession")
+    return links.withColumns(professions).withColumn("profession_distance", distance)
 
 
 def find_life_dates(links: DataFrame, from_records: bool = True) -> DataFrame:
@@ -75,7 +75,8 @@ def compare_life_dates(links: DataFrame, applies: Column | None = None) -> DataF
     """Add `dates_result` to found life dates: `conflict`, `confirmed`, or null without both."""
     conflict = lives_conflict() if applies is None else F.when(applies, lives_conflict())
     result = F.when(F.col("_conflict"), "conflict").when(~F.col("_conflict"), "confirmed")
-    return links.withColumn("_conflict", conflict).withColumn("dates_result", result).drop("_conflict")
+    compared = links.withColumn("_conflict", conflict)
+    return compared.withColumn("dates_result", result).drop("_conflict")
 
 
 def score_meeting(
@@ -92,7 +93,7 @@ def score_meeting(
         ours, theirs = meeting_subfields("subfields", rule), registry_terms(rule)
         if rule in ("number", "year"):
             return numbers_overlap(ours, theirs)
-        return F.coalesce(min_edit_ratio(ours, theirs) <= limit, F.lit(False))
+        return terms_overlap(ours, theirs, limit)
 
     is_meeting = F.col("kind") == "meeting"
     results = {f"{rule}_ok": F.when(is_meeting, holds(rule)) for rule in MEETING_RULES}
@@ -103,17 +104,4 @@ def score_meeting(
 def compare_corporate_names(links: DataFrame) -> DataFrame:
     """For corporate bodies, add `name_distance`, that of the closest pair of name parts."""
     distance = min_edit_ratio(corporate_subfields("subfields"), registry_terms("name"))
-    return links.withColumn("name_distance", F.when(F.col("kind") == "corporate", distance))
-
-
-def latest_responses(registry_responses: DataFrame) -> DataFrame:
-    """Per target: `response_seq`, `status` and `finding` of its latest saved lookup."""
-    # The body is reduced to its finding first, so that it never goes through the shuffle.
-    finding = F.when(~F.col("status").eqNullSafe(HTTP_OK), "error_lookup").when(
-        response_has_tag("body"), "author_title_target"
-    )
-    responses = registry_responses.select(
-        "target_id", "fetched_at", F.col("seq").alias("response_seq"), "status", finding.alias("finding")
-    )
-    order = F.struct("fetched_at", "response_seq")
-    return dedup_last(responses, ["target_id"], order).drop("fetched_at")
+    return evaluate_once(links, {"name_distance": F.when(F.col("kind") == "corporate", distance)})

@@ -13,10 +13,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkaudit.functions.similarity import DISTANCE_LIMIT
+from linkaudit.functions.similarity import DISTANCE_LIMIT, edit_budget, edits_within
 from linkaudit.operators.skew import balanced_join, spread
 from linkaudit.operators.tables import evaluate_once, union_tables
-from linkaudit.sources.workspace import materialize
+from linkaudit.workspace import materialize
 
 # A bucket with more indexed names than this is cut again, up to `_MAX_CUTS` times in all.
 CROWDED_BUCKET = 128
@@ -42,7 +42,7 @@ def similar_names(
     self_join = others is None
     probes = _distinct_names(names)
     indexed = probes if self_join else _distinct_names(others)
-    probes = probes.withColumn("budget", _budget(F.length("name"), limit))
+    probes = probes.withColumn("budget", edit_budget(F.length("name"), limit))
     indexed = indexed.withColumnRenamed("name", "other")
 
     is_long = F.col("budget") > _MAX_SEGMENT_EDITS
@@ -55,8 +55,7 @@ def similar_names(
     if self_join:
         longer = F.length("name") - F.length("other")
         pairs = pairs.where((longer > 0) | ((longer == 0) & (F.col("name") < F.col("other"))))
-    # With a threshold, `levenshtein` gives up early and answers -1.
-    edits = F.call_function("levenshtein", F.col("name"), F.col("other"), F.col("budget"))
+    edits = edits_within("name", "other", "budget")
     close = evaluate_once(pairs, {"edits": edits}).where(F.col("edits") >= 0)
     distance = F.col("edits") / F.length("name")
     return close.select("name", "other", distance.alias("distance")).distinct()
@@ -66,16 +65,6 @@ def _distinct_names(names: DataFrame) -> DataFrame:
     return materialize(names.select("name").distinct(), "names")
 
 
-def _budget(length: Column, limit: float) -> Column:
-    """The most edits whose ratio to `length` stays within the limit."""
-    above = F.floor(length * limit).cast("int") + 1
-    return (
-        F.when(F.try_divide(above, length) <= limit, above)
-        .when(F.try_divide(above - 1, length) <= limit, above - 1)
-        .otherwise(above - 2)
-    )
-
-
 def _segment_candidates(
     probes: DataFrame, indexed: DataFrame, limit: float, self_join: bool, crowded_bucket: int
 ) -> list[DataFrame]:
@@ -110,7 +99,7 @@ def _budgets_facing(length: Column, limit: float, self_join: bool) -> Column:
     shortest = length if self_join else F.greatest(length - _MAX_SEGMENT_EDITS, F.lit(1))
 
     def if_in_reach(probe_length: Column) -> Column:
-        budget = _budget(probe_length, limit)
+        budget = edit_budget(probe_length, limit)
         return F.when(budget.between(F.abs(probe_length - length), _MAX_SEGMENT_EDITS), budget)
 
     lengths = F.sequence(shortest, length + _MAX_SEGMENT_EDITS)

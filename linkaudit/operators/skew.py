@@ -8,43 +8,50 @@ are repeated once per sub-key. Which keys count as hot affects speed only, never
 
 import math
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkaudit.filesystem import input_bytes
 from linkaudit.functions.text import literal_column
+from linkaudit.workspace import run_together
 
 # Session settings and their defaults.
-MIN_INPUT_BYTES = ("spark.linkaudit.skew.minInputBytes", 16 * 2**20)
+MIN_INPUT_BYTES = ("spark.linkaudit.skew.minInputBytes", 8 * 2**20)
 ROWS_PER_SALT = ("spark.linkaudit.skew.rowsPerSalt", 10_000)
 
 # Only the heaviest keys are salted, which bounds what is collected and built into the plan.
+# Any other key holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_SALT = 100
 _SALTS_PER_PARTITION = 4
 
-# A key, possibly None, and the number of sub-keys to deal its rows over.
-HotKeys = Mapping[Any, int]
+# By default, Spark cuts no file into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+# Endings of the columns that number rows. They tell apart even exact copies of a line.
+_ROW_NUMBERS = ("seq", "line_no")
 
-def is_small(df: DataFrame) -> bool:
-    """Whether all the files behind `df` together are too small for skew to matter."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    return size < _setting(df, *MIN_INPUT_BYTES)
+# A key, possibly None, and the number of sub-keys to deal its rows over.
+HotKeys = Mapping[Any, int]
 
 
 def spread(df: DataFrame, key: str = "seq") -> DataFrame:
     """Share costly per-row work among all cores when the input is too small to be split."""
-    if df.isStreaming or not is_small(df):
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or input_bytes(df) >= cores * _SMALLEST_SPLIT_BYTES:
         return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+    return df.repartition(cores, key)
 
 
 def hot_keys(df: DataFrame, key: str) -> HotKeys:
-    """Estimate from a sample of the key column which keys are too heavy for a single task."""
-    if is_small(df):
+    """Estimate from a sample of the key column which keys are too heavy for a single task.
+
+    Inputs that one task could handle whole are not sampled.
+    """
+    if input_bytes(df) < _setting(df, *MIN_INPUT_BYTES):
         return {}
     rows_per_salt = _setting(df, *ROWS_PER_SALT)
     sampled_per_salt = min(rows_per_salt, _SAMPLED_ROWS_PER_SALT)
@@ -57,23 +64,19 @@ def hot_keys(df: DataFrame, key: str) -> HotKeys:
 
 
 def lookup(
-    rows: DataFrame,
-    records: DataFrame,
-    key: str,
-    how: str = "left",
-    keys_like: DataFrame | None = None,
+    rows: DataFrame, records: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join `rows`, where a key may be hot, to `records`, which has one row per key.
 
-    `keys_like` is a table with the same spread of keys as `rows` that is cheaper to sample.
+    Give the `hot` keys if they are known, or cheaper to find in a table that `rows` comes from.
     """
-    hot = hot_keys(rows if keys_like is None else keys_like, key)
-    return salted_join(rows, records, key, how, hot, {})
+    return salted_join(rows, records, key, how, hot_keys(rows, key) if hot is None else hot, {})
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join in which a key may be hot on either side, or on both."""
-    return salted_join(left, right, key, how, hot_keys(left, key), hot_keys(right, key))
+    hot = run_together(left.sparkSession, [partial(hot_keys, side, key) for side in (left, right)])
+    return salted_join(left, right, key, how, *hot)
 
 
 def salted_join(
@@ -113,7 +116,7 @@ def _salt(
 
 def _row_hash(df: DataFrame) -> Column:
     # Unlike a random number, a hash sends a row to the same place when a lost task is run again.
-    identity = [name for name in df.columns if name == "seq" or name.endswith("_seq")]
+    identity = [name for name in df.columns if name.endswith(_ROW_NUMBERS)]
     return F.hash(*map(literal_column, identity or df.columns))
 
 

@@ -14,6 +14,11 @@ def union_tables(*tables: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def keep_columns(df: DataFrame, *names: str) -> DataFrame:
+    """Those of the named columns that `df` has, each once."""
+    return df.select(*(literal_column(name) for name in df.columns if name in names))
+
+
 def dedup_first(df: DataFrame, keys: Sequence[str], order: ColumnOrName = "seq") -> DataFrame:
     """The row with the lowest `order` for each key; null is a key like any other.
 
@@ -62,10 +67,11 @@ def evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(row)))
 
 
-def count_labels(df: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
-    """One row per listed label with `n_rows`, the number of rows that carry it, even if 0."""
-    counts = df.agg(*(F.count_if(F.col(column) == label).alias(label) for label in labels))
-    return counts.unpivot([], list(labels), column, "n_rows")
+def total_by_label(df: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
+    """One row per listed label with the sum of `n_rows` over the rows that carry it, even if 0."""
+    totals = (F.sum(F.when(F.col(column) == label, F.col("n_rows"))) for label in labels)
+    wide = df.agg(*(F.zeroifnull(total).alias(label) for total, label in zip(totals, labels)))
+    return wide.unpivot([], list(labels), column, "n_rows")
 
 
 def with_subtotals(

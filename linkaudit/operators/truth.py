@@ -1,13 +1,16 @@
 """The partner's and the agency's links, brought under local ids."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkaudit.functions.identifiers import embedded_id, partner_key
-from linkaudit.operators.skew import hot_keys, lookup, salted_join
-from linkaudit.operators.tables import dedup_first, union_tables
+from linkaudit.functions.identifiers import embedded_id, join_key, partner_key
+from linkaudit.operators.skew import balanced_join, hot_keys, lookup
+from linkaudit.operators.tables import dedup_first, keep_columns, union_tables
 
 LINK = ("source_id", "target_id")
+CANDIDATE_NAMES = ("candidate_name", "candidate_forename")
 
 
 def key_partner_links(partner_links: DataFrame) -> DataFrame:
@@ -18,32 +21,45 @@ def key_crosswalk(crosswalk: DataFrame) -> DataFrame:
     return crosswalk.withColumn("partner_key", partner_key("partner_id", "partner_id_alt"))
 
 
-def translate_partner_ids(partner_links: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def translate_partner_ids(
+    partner_links: DataFrame, crosswalk: DataFrame, extra_columns: Sequence[str] = ()
+) -> DataFrame:
     """Pair the first link of each raw partner id with every crosswalk row of the same key.
 
-    All columns are kept; those of the crosswalk that clash get the prefix `crosswalk_`.
+    Links keep their `seq`, ids and any of the `extra_columns`. The crosswalk keeps all its
+    columns, and those that clash get the prefix `crosswalk_`.
     """
-    links = key_partner_links(dedup_first(partner_links, ["partner_id"]))
-    clashing = set(crosswalk.columns) & set(partner_links.columns)
+    narrow = keep_columns(partner_links, "seq", "partner_id", "target_id", *extra_columns)
+    links = key_partner_links(dedup_first(narrow, ["partner_id"]))
+    clashing = set(crosswalk.columns) & set(narrow.columns)
     keyed = key_crosswalk(crosswalk).withColumnsRenamed({c: f"crosswalk_{c}" for c in clashing})
-    hot_links = hot_keys(key_partner_links(partner_links), "partner_key")
-    hot_crosswalk = hot_keys(keyed, "partner_key")
-    return salted_join(links, keyed, "partner_key", "inner", hot_links, hot_crosswalk)
+    return balanced_join(links, keyed, "partner_key")
+
+
+def count_translations(partner_links: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Per partner key, the `n_rows` that `translate_partner_ids` gives, without building them."""
+    spellings = key_partner_links(partner_links.select("partner_id").distinct())
+    both = spellings.groupBy("partner_key").count().join(_crosswalk_sizes(crosswalk), "partner_key")
+    return both.select("partner_key", (F.col("count") * F.col("n_crosswalk")).alias("n_rows"))
+
+
+def _crosswalk_sizes(crosswalk: DataFrame) -> DataFrame:
+    return key_crosswalk(crosswalk).groupBy("partner_key").agg(F.count("*").alias("n_crosswalk"))
 
 
 def mark_first_links(partner_links: DataFrame) -> DataFrame:
     """Add `is_first`: whether no earlier row has the same raw partner id, null being one id."""
-    links = partner_links.withColumn("_id", F.coalesce(F.concat(F.lit("="), "partner_id"), F.lit("")))
-    firsts = links.groupBy("_id").agg(F.min("seq").alias("_first"))
-    marked = lookup(links, firsts, "_id").withColumn("is_first", F.col("seq") == F.col("_first"))
-    return marked.drop("_id", "_first")
+    # Joining back on the unique `seq` keeps a much repeated id out of any single task.
+    firsts = partner_links.groupBy("partner_id").agg(F.min("seq").alias("seq"))
+    marks = firsts.select("seq", F.lit(True).alias("is_first"))
+    return partner_links.join(marks, "seq", "left").fillna({"is_first": False})
 
 
 def trace_partner_links(partner_links: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Add `n_crosswalk` and `fate`: what translation does to each partner link."""
     links = key_partner_links(partner_links)
-    sizes = key_crosswalk(crosswalk).groupBy("partner_key").agg(F.count("*").alias("n_crosswalk"))
-    traced = lookup(mark_first_links(links), sizes, "partner_key", keys_like=links)
+    hot = hot_keys(links, "partner_key")
+    traced = lookup(mark_first_links(links), _crosswalk_sizes(crosswalk), "partner_key", hot=hot)
     fate = (
         F.when(F.col("partner_key").isNull(), "no_key")
         .when(~F.col("is_first"), "duplicate")
@@ -71,21 +87,26 @@ def summarize_trials(agency_trials: DataFrame) -> DataFrame:
     """`first_trials` with the numbers of rows and of distinct bibliographic records per link."""
     first = F.min_by(F.struct("seq", "source_heading", "candidate_name"), "seq")
     pairs = agency_trials.groupBy(*LINK).agg(
-        first.alias("first"), F.count("*").alias("n_rows"), F.count_distinct("bib_id").alias("n_bibs")
+        first.alias("first"),
+        F.count("*").alias("n_rows"),
+        F.count_distinct("bib_id").alias("n_bibs"),
     )
     return pairs.select(
         "first.seq", *LINK, "first.source_heading", "first.candidate_name", "n_rows", "n_bibs"
     )
 
 
-def normalize_truth(agency_links: DataFrame | None, agency_trials: DataFrame | None) -> DataFrame:
+def normalize_truth(
+    agency_links: DataFrame | None = None, agency_trials: DataFrame | None = None
+) -> DataFrame:
     """All the agency's sets in one shape, labelled `sure`, `negative` or `trials` in `layout`."""
     sets = {}
     if agency_links is not None:
         sets = {name: agency_set(agency_links, name) for name in ("sure", "negative")}
     if agency_trials is not None:
-        sets["trials"] = first_trials(_like_sure_links(agency_trials))
-    columns = (*LINK, "candidate_name", "candidate_forename")
+        trials = first_trials(agency_trials.select("seq", *LINK, "candidate_name"))
+        sets["trials"] = trials.withColumn("candidate_forename", F.lit(None).cast("string"))
+    columns = (*LINK, *CANDIDATE_NAMES)
     return union_tables(*(df.select(F.lit(n).alias("layout"), *columns) for n, df in sets.items()))
 
 
@@ -104,22 +125,32 @@ def priority_union(**truth_sets: DataFrame) -> DataFrame:
     return dedup_first(ranked.dropna(subset="source_id"), ["source_id"], order).drop("_rank")
 
 
-def merge_agency_links(agency_links: DataFrame, agency_trials: DataFrame) -> DataFrame:
-    """The agency's one link per source, sure links before experimental ones."""
-    trials = _like_sure_links(agency_trials)
-    sure = agency_set(agency_links, "sure").select(*trials.columns)
-    return priority_union(sure=sure, trials=trials)
+def merge_agency_links(
+    agency_links: DataFrame, agency_trials: DataFrame, columns: Sequence[str] = CANDIDATE_NAMES
+) -> DataFrame:
+    """The agency's one link per source, sure links before experimental ones, with its `columns`."""
+    return priority_union(
+        sure=keep_columns(agency_set(agency_links, "sure"), "seq", *LINK, *columns),
+        trials=keep_columns(agency_trials, "seq", *LINK, *columns),
+    )
 
 
 def agency_targets(agency_links: DataFrame, agency_trials: DataFrame) -> DataFrame:
     """`source_id` and `agency_target` for every merged link that names a target."""
-    merged = priority_union(
-        sure=agency_set(agency_links, "sure").select("seq", *LINK),
-        trials=agency_trials.select("seq", *LINK),
-    )
+    merged = merge_agency_links(agency_links, agency_trials, columns=())
     return merged.select("source_id", F.col("target_id").alias("agency_target")).dropna()
 
 
-def _like_sure_links(agency_trials: DataFrame) -> DataFrame:
-    no_forename = F.lit(None).cast("string").alias("candidate_forename")
-    return agency_trials.select("seq", *LINK, "candidate_name", no_forename)
+def count_support(links: DataFrame, claims: DataFrame) -> DataFrame:
+    """Add `n_claims`, the claims for a link's source, and `n_confirming`, those for its target.
+
+    Both are null for a source without claims, and a null target confirms a null target. The claims
+    are counted before the joins, so a source that is frequent on both sides multiplies nothing.
+    """
+    link = join_key(*LINK).alias("_link")
+    per_link = claims.groupBy(link).agg(F.count("*").alias("n_confirming"))
+    per_source = claims.groupBy("source_id").agg(F.count("*").alias("n_claims"))
+    confirmed = lookup(links.select("*", link), per_link, "_link").drop("_link")
+    counted = lookup(confirmed, per_source, "source_id", hot=hot_keys(links, "source_id"))
+    n_confirming = F.when(F.col("n_claims").isNotNull(), F.zeroifnull("n_confirming"))
+    return counted.withColumn("n_confirming", n_confirming)

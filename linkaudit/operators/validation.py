@@ -2,7 +2,6 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,15 @@ from linkaudit.functions.marc import BODY_FIELDS, PERSON_FIELDS, RECORD_SETS
 from linkaudit.functions.similarity import DISTANCE_LIMIT
 from linkaudit.functions.text import labels_where, literal_column
 from linkaudit.operators import rules
-from linkaudit.operators.records import LOCAL_KINDS, Records, attach, records_of_kind, registry_set
+from linkaudit.operators.records import (
+    BODY_KINDS,
+    LOCAL_KINDS,
+    Records,
+    attach,
+    records_of_kind,
+    target_records,
+)
+from linkaudit.operators.skew import spread
 from linkaudit.operators.tables import evaluate_once, union_tables
 
 SWITCHES = {
@@ -73,8 +80,8 @@ class Rules:
         require_known("switches", self.switches, SWITCHES)
         require_known("record sets", self.record_sets, RECORD_SETS)
         require_known("kinds of local record", self.local_kinds, LOCAL_KINDS)
-        if not self.record_sets or not self.local_kinds:
-            raise InputError("choose at least one record set and one kind of local record")
+        if not self.record_sets:
+            raise InputError("choose at least one record set")
         if isinstance(self.decisions, str) or self.limit < 0:
             raise InputError("decisions must be a list of labels, and the limit at least 0")
 
@@ -86,6 +93,7 @@ class Rules:
 
 
 ALL_RULES = Rules()
+RECORD_RULES = Rules(tuple(switch for switch in SWITCHES if switch != "author_title"))
 BODY_RULES = Rules(
     ("records", "similarity", "places", "numbers", "years"), ("body",), ("corporate", "meeting")
 )
@@ -104,24 +112,21 @@ def prepare_records(
     registry_responses: DataFrame | None = None,
 ) -> Records:
     """Reduce the tables that the settings call for to one row per id."""
-    sources, per_target = None, []
-    if settings.has("records"):
-        sources = records_of_kind(local_records, settings.local_kinds)
-        for name in settings.record_sets:
-            records = registry_set(registry_records, name)
-            per_target.append(records.withColumnRenamed("seq", f"{name}_record"))
-    if settings.has("author_title"):
-        per_target.append(rules.latest_responses(registry_responses))
-    # These are all partitioned by target already, so the links get by with one join for them all.
-    targets = reduce(lambda a, b: a.join(b, "target_id", "full"), per_target) if per_target else None
-    return Records(sources, targets)
+    kinds = settings.local_kinds if settings.has("records") else ()
+    sets = [name for name in RECORD_SETS if settings.loads(name)]
+    responses = spread(registry_responses) if settings.has("author_title") else None
+    has_targets = sets or settings.has("author_title")
+    return Records(
+        records_of_kind(local_records, kinds) if kinds else None,
+        target_records(sets, registry_records, responses) if has_targets else None,
+    )
 
 
 def comparable_links(
     decisions: DataFrame, labels: Sequence[str] = (AUTO,), repository: str = REGISTRY
 ) -> DataFrame:
     """The links in scope that have both headings, without which no rule runs."""
-    return decisions.where(validation_scope(labels, repository) & headings_present())
+    return spread(decisions.where(validation_scope(labels, repository) & headings_present()))
 
 
 def with_records(
@@ -136,7 +141,7 @@ def gather_evidence(links: DataFrame, settings: Rules) -> DataFrame:
     if len(settings.record_sets) == 1:
         rule_set, as_person = F.lit(settings.record_sets[0]), F.lit(True)
     else:
-        rule_set = F.when(F.col("kind").isin("corporate", "meeting"), "body").otherwise("person")
+        rule_set = F.when(F.col("kind").isin(*BODY_KINDS), "body").otherwise("person")
         as_person = rule_set == "person"
     links = links.withColumn("rule_set", rule_set)
     if settings.has("records"):
@@ -156,6 +161,15 @@ def gather_evidence(links: DataFrame, settings: Rules) -> DataFrame:
     return _with_absent(links, EVIDENCE)
 
 
+def evidence_by_rule_set(links: DataFrame, rule_sets: Sequence[Rules]) -> DataFrame:
+    """`seq` and the `EVIDENCE` of links with their records, in one row for each set of rules."""
+    names = [f"_evidence{number}" for number in range(len(rule_sets))]
+    for name, settings in zip(names, rule_sets):
+        packed = F.struct(*EVIDENCE).alias(name)
+        links = gather_evidence(links, settings).select(*links.columns, packed)
+    return links.select("seq", F.inline(F.array(*names)))
+
+
 def _compare_records(links: DataFrame, settings: Rules) -> DataFrame:
     by_name = settings.has("similarity") and settings.loads("body")
     meeting_rules = {
@@ -182,7 +196,8 @@ def resolve_verdicts(evidence: DataFrame, limit: float = DISTANCE_LIMIT) -> Data
     spelling = F.when(settled, None).otherwise(F.col("heading_distance"))
 
     def judged(distance: Column, subject: str) -> Column:
-        return F.when(distance <= limit, f"ok_{subject}").when(distance > limit, f"review_{subject}")
+        passed = distance <= limit
+        return F.when(passed, f"ok_{subject}").when(~passed, f"review_{subject}")
 
     verdict = F.coalesce(
         "finding",
@@ -211,12 +226,17 @@ def validate_alignments(
     """
     added = ("verdict", "distance", *EVIDENCE)
     report = decisions.drop(*added, *_RECORD_COLUMNS)
-    in_scope = validation_scope(settings.decisions, repository)
-    comparable = in_scope & headings_present()
-    evidence = gather_evidence(with_records(report.where(comparable), records, keys_like), settings)
+    links = comparable_links(report, settings.decisions, repository)
+    evidence = gather_evidence(with_records(links, records, keys_like), settings)
     checked = resolve_verdicts(evidence, settings.limit)
-    rest = report.where(~comparable).withColumn("verdict", F.when(in_scope, MISSING_HEADING))
-    return union_tables(checked.select(*map(literal_column, report.columns), *added), rest)
+    checked = checked.select(*map(literal_column, report.columns), *added)
+    return recombine_validated(checked, report, validation_scope(settings.decisions, repository))
+
+
+def recombine_validated(checked: DataFrame, report: DataFrame, in_scope: Column) -> DataFrame:
+    """Add the report's rows on which no rule ran to the checked ones, so that no row is lost."""
+    rest = report.where(~(in_scope & headings_present()))
+    return union_tables(checked, rest.withColumn("verdict", F.when(in_scope, MISSING_HEADING)))
 
 
 def explain(evidence: DataFrame, limit: float = DISTANCE_LIMIT) -> DataFrame:
@@ -267,5 +287,5 @@ def route_suspects(validated: DataFrame, limit: float = DISTANCE_LIMIT) -> DataF
 
 def _with_absent(df: DataFrame, types: dict[str, str]) -> DataFrame:
     present = set(df.columns)
-    absent = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items() if name not in present)
-    return df.selectExpr("*", *absent)
+    absent = [name for name in types if name not in present]
+    return df.selectExpr("*", *(f"CAST(NULL AS {types[name]}) AS {name}" for name in absent))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkaudit.operators import audit
-from linkaudit.operators.tables import union_tables
 from linkaudit.operators.truth import merge_agency_links
-from linkaudit.plans.publishing import announce, job_folder, publishing
+from linkaudit.plans.publishing import job_folder, publishing, report_summary
+from linkaudit.sinks.editions import cached_table, save_table
+from linkaudit.sinks.tables import write_review_tables
 from linkaudit.sources.catalog import Catalog, InputsOrFolder
-from linkaudit.sources.editions import cached_table, save_table
-from linkaudit.sources.sinks import write_and_keep
 
 CONSENSUS = "consensus"
+_CONSENSUS_INPUTS = ("decisions", "agency_links", "agency_trials")
 
 
 def clean_reviews(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
@@ -36,8 +36,11 @@ def audit_against_matcher(
     *,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Compare reviewed decisions with the matcher's own links; writes one table per finding."""
-    tables = Catalog(spark, inputs)
+    """Compare reviewed decisions with the matcher's own links.
+
+    Writes one table per finding, and a `summary` of counts and rates.
+    """
+    tables = Catalog(spark, inputs).require("reviews", "decisions")
     yardstick = audit.matcher_links(tables["decisions"])
     return _audit(_reviews(tables), yardstick, "matcher", output, file_format)
 
@@ -49,7 +52,7 @@ def audit_against_consensus(
     *,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Compare reviewed decisions with the consensus; writes one table per finding.
+    """Compare reviewed decisions with the consensus, writing what `audit_against_matcher` does.
 
     The consensus is the one among the inputs, else the one saved under `output`. Only if there is
     neither are the matcher and the agency compared, and that consensus is then saved.
@@ -57,8 +60,10 @@ def audit_against_consensus(
     tables = Catalog(spark, inputs)
     reviews = _reviews(tables)
     if CONSENSUS in tables:
+        # A consensus from elsewhere may not name the decisions; its own row numbers stand in.
         consensus = tables[CONSENSUS]
         number = "decision_seq" if "decision_seq" in consensus.columns else "seq"
+        tables.require_columns(CONSENSUS, [number])
         consensus = consensus.withColumn("decision_seq", F.col(number).cast("long"))
     else:
         folder = job_folder(spark, output, CONSENSUS)
@@ -69,22 +74,15 @@ def audit_against_consensus(
 
 def audit_summary(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """The counts and rates of both audits, one row per yardstick."""
-    tables = Catalog(spark, inputs)
-    reviews = _reviews(tables)
-    yardsticks = {"matcher": audit.matcher_links(tables["decisions"]), CONSENSUS: _consensus(tables)}
-    return union_tables(
-        *(
-            audit.summarize_audit(audit.audit_reviews(reviews, yardstick, name), reviews, name)
-            for name, yardstick in yardsticks.items()
-        )
-    )
+    tables = Catalog(spark, inputs).require("reviews", *_CONSENSUS_INPUTS)
+    merged = merge_agency_links(tables["agency_links"], tables["agency_trials"], columns=())
+    return audit.summarize_audits(_reviews(tables), tables["decisions"], merged)
 
 
 def reviewer_scorecard(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """For each person who decides by hand: how often the consensus confirms or disputes them."""
-    tables = Catalog(spark, inputs)
-    reviews = _reviews(tables)
-    return audit.score_reviewers(audit.audit_reviews(reviews, _consensus(tables), CONSENSUS), reviews)
+    tables = Catalog(spark, inputs).require("reviews", *_CONSENSUS_INPUTS)
+    return audit.score_reviewers(_reviews(tables), _consensus(tables))
 
 
 def _reviews(tables: Catalog) -> DataFrame:
@@ -92,6 +90,7 @@ def _reviews(tables: Catalog) -> DataFrame:
 
 
 def _consensus(tables: Catalog) -> DataFrame:
+    tables.require(*_CONSENSUS_INPUTS)
     merged = merge_agency_links(tables["agency_links"], tables["agency_trials"])
     return audit.build_consensus(tables["decisions"], merged)
 
@@ -101,6 +100,6 @@ def _audit(
 ) -> DataFrame:
     findings = audit.audit_reviews(reviews, yardstick, name)
     with publishing(reviews.sparkSession, output, f"audit-{name}") as edition:
-        findings = write_and_keep(findings, f"{edition}/findings", file_format, ["finding"])
-    announce("audit", audit.summarize_audit(findings, reviews, name))
+        findings = write_review_tables(findings, f"{edition}/findings", file_format, by="finding")
+        report_summary(audit.summarize_findings(findings, reviews, name), edition, file_format)
     return findings

@@ -1,89 +1,41 @@
 """The benchmark: score the matcher against the partner's and the agency's links.
 
-Every job here writes its result sets, named `<kind>-<provider>-<set name>`, and a `summary` of
-counts and rates.
+Each `benchmark_` job writes its result sets, named `<kind>-<provider>-<set name>`, and a
+`summary` of counts and rates.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkaudit.errors import InputError, require_known
-from linkaudit.functions.text import literal_column
 from linkaudit.operators import benchmark, truth
 from linkaudit.operators.benchmark import NON_MATCH_OUTCOMES, SOURCE_OVERLAP, TruthSet
 from linkaudit.operators.reports import tag_instance
-from linkaudit.plans.publishing import announce, log, publishing
+from linkaudit.operators.tables import keep_columns
+from linkaudit.plans.publishing import log, publishing, report_summary
+from linkaudit.sinks.result_sets import (
+    NAME_COLUMNS,
+    Results,
+    ResultSet,
+    plan_result_sets,
+    write_result,
+)
 from linkaudit.sources.catalog import Catalog, InputsOrFolder
-from linkaudit.sources.sinks import check_format, run_together, write_and_keep, write_table
-from linkaudit.sources.workspace import materialize
+from linkaudit.workspace import materialize, run_together
 
-
-@dataclass(frozen=True)
-class ResultSet:
-    """The outcome sets that go into one kind of output, and the columns it shows."""
-
-    outcome_sets: Sequence[str]
-    columns: Sequence[str] = ()
-    shows_report: bool = False
-    shows_truth: bool = False
-
-    @property
-    def outcomes(self) -> set[str]:
-        return {outcome for name in self.outcome_sets for outcome in benchmark.OUTCOME_SETS[name]}
-
-
-_TARGETS = ("matcher_target", "provider_target")
-
-# The kinds of output, under the names that their readers know them by.
-RESULT_SETS = {
-    "communs": ResultSet(["agreements"], ["matcher_target"], True, True),
-    "communs-nonalignements": ResultSet(["agreed_non_matches"]),
-    "divergences": ResultSet(benchmark.EXCEPTIONS["divergences"], _TARGETS, True, True),
-    "divergences-nonalignements": ResultSet(["false_non_matches"], _TARGETS, True, True),
-    "manquants": ResultSet(
-        benchmark.EXCEPTIONS["missed"], ["provider_target", "source_heading"], shows_truth=True
-    ),
-}
-LEFTOVERS = "restes"
-
-_TRUTH_COLUMNS = {
-    "partner": ("main_form",),
-    "agency": ("candidate_name", "candidate_forename"),
-    "trials": ("candidate_name",),
+# The tables that each provider's comparison needs, its own links first.
+PROVIDER_TABLES = {
+    "partner": ("partner_links", "crosswalk"),
+    "agency": ("agency_links",),
+    "trials": ("agency_trials",),
 }
-_ADDED_ON_READING = {"seq", "line_no", "report_file", "instance"}
-_PAIR_COLUMNS = ("source_id", "outcome", "truth_seq", "decision_seq", *reversed(_TARGETS))
 
-
-@dataclass(frozen=True)
-class Results:
-    """How the result sets are named and what they show.
-
-    Attributes:
-        set_name: Ends the name of every result set, to tell benchmarks apart.
-        report_columns: Extra columns from the reports; `instance` is available too.
-        truth_columns: Extra columns from a provider's data, by provider, instead of its names.
-        kind_names: Other names for the kinds in `RESULT_SETS` and for `LEFTOVERS`.
-        file_format: `csv`, `tsv` or `parquet`.
-    """
-
-    set_name: str = "all"
-    report_columns: Sequence[str] = ("target_heading",)
-    truth_columns: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    kind_names: Mapping[str, str] = field(default_factory=dict)
-    file_format: str = "csv"
-
-    def __post_init__(self):
-        check_format(self.file_format)
-        require_known("providers", self.truth_columns, _TRUTH_COLUMNS)
-        require_known("kinds of result set", self.kind_names, [*RESULT_SETS, LEFTOVERS])
-
-    def name(self, kind: str, provider: str) -> str:
-        return f"{self.kind_names.get(kind, kind)}-{provider}-{self.set_name}"
+_TARGETS = ("provider_target", "matcher_target")
+_PAIR = ("source_id", "outcome", "truth_seq", "decision_seq", *_TARGETS)
+_HEADINGS = ("source_heading", "target_heading")
 
 
 def benchmark_run(
@@ -100,13 +52,9 @@ def benchmark_run(
     whose links are among the inputs.
     """
     tables = Catalog(spark, inputs)
-    if providers is None:
-        providers = [name for name, (table, _) in _PROVIDERS.items() if table in tables]
-    require_known("providers", providers, _PROVIDERS)
-    if not providers:
-        raise InputError("the benchmark needs the links of at least one provider")
-    truth_sets = [t for name in dict.fromkeys(providers) for t in _PROVIDERS[name][1](tables)]
-    return _run("benchmark", tables, truth_sets, output, results)[1]
+    truth_sets = _load_truth(tables, providers, results)
+    _, summary = _run("benchmark", tables, truth_sets, output, results)
+    return summary
 
 
 def benchmark_partner(
@@ -118,8 +66,10 @@ def benchmark_partner(
 ) -> DataFrame:
     """Each partner link beside the automatic decision or pending entry for its source."""
     tables = Catalog(spark, inputs)
-    outcomes, _ = _run("benchmark-partner", tables, partner_sets(tables), output, results)
-    return outcomes.select(*_PAIR_COLUMNS, "target_heading", "main_form")
+    truth_sets = _load_truth(tables, ["partner"], results)
+    returned = (*_PAIR, "target_heading", *NAME_COLUMNS["partner"])
+    outcomes, _ = _run("benchmark-partner", tables, truth_sets, output, results, returned)
+    return outcomes
 
 
 def benchmark_agency(
@@ -131,8 +81,10 @@ def benchmark_agency(
 ) -> DataFrame:
     """Every trusted link and non-match of the agency, with what the reports say of its source."""
     tables = Catalog(spark, inputs)
-    outcomes, _ = _run("benchmark-agency", tables, agency_sets(tables), output, results)
-    return outcomes.select(*_PAIR_COLUMNS, "target_heading", *_TRUTH_COLUMNS["agency"])
+    truth_sets = _load_truth(tables, ["agency"], results)
+    returned = (*_PAIR, "target_heading", *NAME_COLUMNS["agency"])
+    outcomes, _ = _run("benchmark-agency", tables, truth_sets, output, results, returned)
+    return outcomes
 
 
 def benchmark_trials(
@@ -140,14 +92,14 @@ def benchmark_trials(
     inputs: InputsOrFolder,
     output: str | None = None,
     *,
-    results: Results = Results(report_columns=("instance", "source_heading", "target_heading")),
+    results: Results = Results(report_columns=("instance", *_HEADINGS)),
 ) -> DataFrame:
     """Every distinct experimental link of the agency against the reports of all instances."""
     tables = Catalog(spark, inputs)
-    outcomes, _ = _run("benchmark-trials", tables, trial_sets(tables), output, results)
-    return outcomes.select(
-        *_PAIR_COLUMNS, "instance", "source_heading", "target_heading", "candidate_name"
-    )
+    truth_sets = _load_truth(tables, ["trials"], results)
+    returned = (*_PAIR, "instance", *_HEADINGS, *NAME_COLUMNS["trials"])
+    outcomes, _ = _run("benchmark-trials", tables, truth_sets, output, results, returned)
+    return outcomes
 
 
 def benchmark_merged_agency(
@@ -162,106 +114,129 @@ def benchmark_merged_agency(
     An experimental link may confirm or contradict a match, but only a sure link is trusted to
     overturn a non-match.
     """
-    tables = Catalog(spark, inputs)
-    links = tables["agency_links"]
-
-    def labelled(name: str) -> DataFrame:
-        return truth.agency_set(links, name).withColumn("truth_set", F.lit(name))
-
+    tables = Catalog(spark, inputs).require("decisions", "agency_links", "agency_trials")
+    links = tables["agency_links"].withColumn("truth_set", F.col("set_name"))
+    merged = truth.merge_agency_links(links, tables["agency_trials"], results.shown_of("agency"))
     truth_sets = [
-        TruthSet("agency", truth.merge_agency_links(links, tables["agency_trials"]), SOURCE_OVERLAP),
-        TruthSet("agency", labelled("sure"), ["false_no_match"]),
-        TruthSet("agency", labelled("negative"), ["false_match", "agree_no_match"]),
+        TruthSet("agency", merged, SOURCE_OVERLAP),
+        TruthSet("agency", truth.agency_set(links, "sure"), ["false_no_match"]),
+        TruthSet("agency", truth.agency_set(links, "negative"), ["false_match", "agree_no_match"]),
     ]
-    outcomes, _ = _run("benchmark-merged", tables, truth_sets, output, results)
-    return outcomes.select(
-        "decision_seq", "truth_set", "truth_seq", "source_id", "outcome", *reversed(_TARGETS)
-    )
+    returned = ("decision_seq", "truth_set", "truth_seq", "source_id", "outcome", *_TARGETS)
+    outcomes, _ = _run("benchmark-merged", tables, truth_sets, output, results, returned)
+    return outcomes
 
 
-def partner_sets(tables: Catalog) -> list[TruthSet]:
-    if "crosswalk" not in tables:
-        raise InputError("the partner's links cannot be compared without a crosswalk")
-    links = truth.translate_partner_ids(tables["partner_links"], tables["crosswalk"])
-    return [TruthSet("partner", links, [*SOURCE_OVERLAP, "false_no_match", "missed_match"])]
+def exception_report(
+    spark: SparkSession, inputs: InputsOrFolder, *, providers: Sequence[str] | None = None
+) -> DataFrame:
+    """Everything the matcher got wrong or left open by any provider's account, in one list.
 
+    `exception` is `divergences`, `false_non_matches` or `missed`. Nothing is written.
+    """
+    tables = Catalog(spark, inputs)
+    truth_sets = _load_truth(tables, providers, Results())
+    outcomes = benchmark.classify_outcomes(truth_sets, _report_entries(tables, truth_sets))
+    return benchmark.exception_report(outcomes).select(
+        "provider", "exception", *_PAIR, "instance", *_HEADINGS
+    )
 
-def agency_sets(tables: Catalog) -> list[TruthSet]:
-    sure, negative = (truth.agency_set(tables["agency_links"], s) for s in ("sure", "negative"))
-    return [TruthSet("agency", sure), TruthSet("agency", negative, NON_MATCH_OUTCOMES)]
 
+def leftovers(
+    spark: SparkSession, inputs: InputsOrFolder, *, providers: Sequence[str] | None = None
+) -> DataFrame:
+    """Every provider's links that the benchmark cannot score because no report has their source.
 
-def trial_sets(tables: Catalog) -> list[TruthSet]:
-    log.warning("the experimental links have no negative set, so only links are compared")
-    return [TruthSet("trials", truth.first_trials(tables["agency_trials"]))]
+    `reason` tells a link without a usable source id from one that the reports leave out, which
+    may mean that a report is missing from the inputs.
+    """
+    tables = Catalog(spark, inputs)
+    truth_sets = _load_truth(tables, providers, Results())
+    links = benchmark.leftovers(truth_sets, _report_entries(tables, truth_sets))
+    return links.select("provider", "truth_seq", "source_id", "provider_target", "reason")
 
 
-_PROVIDERS: dict[str, tuple[str, Callable[[Catalog], list[TruthSet]]]] = {
-    "partner": ("partner_links", partner_sets),
-    "agency": ("agency_links", agency_sets),
-    "trials": ("agency_trials", trial_sets),
-}
+def _load_truth(
+    tables: Catalog, providers: Sequence[str] | None, results: Results
+) -> list[TruthSet]:
+    """Check every input of the chosen providers, then bring their links under local ids."""
+    if providers is None:
+        providers = [name for name, needed in PROVIDER_TABLES.items() if needed[0] in tables]
+    require_known("providers", providers, PROVIDER_TABLES)
+    if not providers:
+        raise InputError("the benchmark needs the links of at least one provider")
+    if "partner" in providers and "crosswalk" not in tables:
+        raise InputError("the partner's links cannot be compared without a crosswalk")
+    tables.require("decisions", "undecided", *(t for p in providers for t in PROVIDER_TABLES[p]))
+
+    truth_sets = []
+    if "partner" in providers:
+        links = truth.translate_partner_ids(
+            tables["partner_links"], tables["crosswalk"], results.shown_of("partner")
+        )
+        scored = [*SOURCE_OVERLAP, "false_no_match", "missed_match"]
+        truth_sets.append(TruthSet("partner", links, scored))
+    if "agency" in providers:
+        truth_sets.append(TruthSet("agency", truth.agency_set(tables["agency_links"], "sure")))
+        if tables.has_agency_negatives():
+            negatives = truth.agency_set(tables["agency_links"], "negative")
+            truth_sets.append(TruthSet("agency", negatives, NON_MATCH_OUTCOMES))
+        else:
+            log.warning("no negative set is given for the agency, so only links are compared")
+    if "trials" in providers:
+        log.warning("the experimental links have no negative set, so only links are compared")
+        truth_sets.append(TruthSet("trials", truth.first_trials(tables["agency_trials"])))
+    return truth_sets
 
 
 def _run(
-    job: str, tables: Catalog, truth_sets: Sequence[TruthSet], output: str | None, results: Results
+    job: str,
+    tables: Catalog,
+    truth_sets: Sequence[TruthSet],
+    output: str | None,
+    results: Results,
+    returned: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """Compare once, write every result set from that table, and return outcomes and summary."""
-    spark, decisions = tables.spark, tables["decisions"]
+    """Compare once and write every result set; gives the `returned` columns and the summary."""
     entries = _report_entries(tables, truth_sets, results.report_columns)
-    layouts = _result_layouts(truth_sets, entries, results)
-    outcomes = materialize(benchmark.classify_outcomes(truth_sets, entries), "outcomes")
-    summary = benchmark.benchmark_summary(outcomes, decisions, truth_sets)
-
-    with publishing(spark, output, f"{job}-{results.set_name}") as edition:
-
-        def write_set(kind: str, provider: str, sets: Sequence[str], columns: Sequence[str]):
-            rows = benchmark.outcome_set(outcomes.where(F.col("provider") == provider), *sets)
-            if kind != LEFTOVERS or not rows.isEmpty():
-                shown = rows.select(*map(literal_column, dict.fromkeys(columns)))
-                write_table(shown, f"{edition}/{results.name(kind, provider)}", results.file_format)
+    result_sets = _result_sets(truth_sets, entries, results)
+    written = [name for result in result_sets for name in result.columns]
+    outcomes = benchmark.classify_outcomes(truth_sets, entries)
+    outcomes = keep_columns(outcomes, "provider", "outcome", *returned, *written)
+    # In this order, each result set reads only its own pages of the stored table.
+    outcomes = materialize(outcomes.sortWithinPartitions("provider", "outcome"), "outcomes")
+    summary = benchmark.benchmark_summary(outcomes, tables["decisions"], truth_sets)
 
-        write_summary = partial(write_and_keep, summary, f"{edition}/summary", results.file_format)
-        writes = [partial(write_set, *layout) for layout in layouts]
-        summary = run_together(spark, [write_summary, *writes])[0]
+    with publishing(tables.spark, output, f"{job}-{results.set_name}") as edition:
+        report = partial(report_summary, summary, edition, results.file_format)
+        writes = [partial(write_result, outcomes, each, edition, results) for each in result_sets]
+        summary, *_ = run_together(tables.spark, [report, *writes])
 
-    for row in announce("benchmark", summary):
-        if row.n_leftover:
-            log.warning("%d links of %s are in none of the reports", row.n_leftover, row.provider)
-    return outcomes, summary
+    for row in summary.where(F.col("n_leftover") > 0).collect():
+        log.warning("%d links of %s are in none of the reports", row.n_leftover, row.provider)
+    return outcomes.select(*returned), summary
 
 
 def _report_entries(
-    tables: Catalog, truth_sets: Sequence[TruthSet], extra_columns: Sequence[str]
+    tables: Catalog, truth_sets: Sequence[TruthSet], extra_columns: Sequence[str] = ()
 ) -> DataFrame:
-    decisions = tag_instance(tables.open("decisions", set(extra_columns) - _ADDED_ON_READING))
-    require_known("report columns", extra_columns, decisions.columns)
+    tables.require_columns("decisions", set(extra_columns) - {"instance"})
     essential = ("seq", "source_id", "target_id", "n_candidates", "decision", "instance")
-    names = dict.fromkeys([*essential, "source_heading", "target_heading", *extra_columns])
+    decided = tag_instance(tables["decisions"])
+    decided = keep_columns(decided, *essential, *_HEADINGS, *extra_columns)
     pending = None
     if any("missed_match" in truth_set.scored for truth_set in truth_sets):
-        pending = tables["undecided"].select("source_id", "source_heading")
-    return benchmark.report_entries(decisions.select(*map(literal_column, names)), pending)
+        pending = tables["undecided"]
+    return benchmark.report_entries(decided, pending)
 
 
-def _result_layouts(
+def _result_sets(
     truth_sets: Sequence[TruthSet], entries: DataFrame, results: Results
-) -> list[tuple[str, str, Sequence[str], Sequence[str]]]:
-    """Kind, provider, outcome sets and columns of each result set that the truth sets can fill."""
-    report_columns = [benchmark.REPORT_NAMES.get(name, name) for name in results.report_columns]
-    layouts = []
+) -> list[ResultSet]:
+    result_sets = []
     for provider in dict.fromkeys(truth_set.provider for truth_set in truth_sets):
         own = [truth_set for truth_set in truth_sets if truth_set.provider == provider]
         scored = {outcome for truth_set in own for outcome in truth_set.scored}
         names = benchmark.truth_column_names(own[0], entries)
-        wanted = results.truth_columns.get(provider, _TRUTH_COLUMNS[provider])
-        require_known(f"columns of {provider}", wanted, names)
-        for kind, result in RESULT_SETS.items():
-            if scored & result.outcomes:
-                columns = ["source_id", *result.columns]
-                columns += report_columns if result.shows_report else []
-                columns += [names[name] for name in wanted] if result.shows_truth else []
-                layouts.append((kind, provider, result.outcome_sets, columns))
-        if "leftover" in scored:
-            layouts.append((LEFTOVERS, provider, ["leftovers"], list(names.values())))
-    return layouts
+        result_sets += plan_result_sets(results, provider, scored, names)
+    return result_sets

@@ -1,22 +1,17 @@
 """Exports of manual decisions in the layout that the partner loads."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkaudit.functions.identifiers import file_name
 from linkaudit.operators import export
 from linkaudit.operators.history import latest_archived
-from linkaudit.plans.publishing import announce, publishing
+from linkaudit.plans.publishing import publishing, report_summary
+from linkaudit.sinks.partner_export import EXPORT_HEADERS, check_headers, write_export
 from linkaudit.sources.catalog import Catalog, InputsOrFolder
-from linkaudit.sources.sinks import run_together, write_table
-from linkaudit.sources.workspace import materialize
-
-Headers = tuple[str, str, str]
-
-# The header of an export: the partner's key, the registry id and a type that is left empty.
-EXPORT_HEADERS = ("partner key", "target id", "type")
+from linkaudit.workspace import materialize, run_together
 
 
 def export_manual(
@@ -25,26 +20,28 @@ def export_manual(
     output: str | None = None,
     *,
     combined_name: str | None = None,
-    headers: Headers = EXPORT_HEADERS,
+    headers: Sequence[str] = EXPORT_HEADERS,
 ) -> DataFrame:
     """Export manual decisions, non-matches included, under the partner's keys.
 
     With a `combined_name`, all reports go into one tab-separated output of that name. Without,
-    each report that has rows gets its own, `reports/report=<its name>`.
+    each report that has rows gets its own, `reports/report=<its name>`. Beside them, `summary`
+    has the counts of `export_coverage`.
     """
-    tables = Catalog(spark, inputs)
+    check_headers(headers)
+    tables = Catalog(spark, inputs).require("decisions", "crosswalk")
     decisions, crosswalk = tables["decisions"], tables["crosswalk"]
-    rows = materialize(export.export_manual(decisions, crosswalk), "export")
-    layout = _partner_layout(headers)
     with publishing(spark, output, "partner-export") as edition:
-        if combined_name:
-            write = partial(write_table, rows.select(*layout), f"{edition}/{combined_name}", "tsv")
-        else:
-            named = rows.select(*layout, _report_name().alias("report"))
-            write = partial(write_table, named, f"{edition}/reports", "tsv", ["report"])
-        coverage = export.count_exports(decisions, crosswalk)
-        run_together(spark, [write, partial(announce, "export", coverage)])
-    return rows
+
+        def write_rows() -> DataFrame:
+            rows = materialize(export.export_manual(decisions, crosswalk), "export")
+            path = f"{edition}/{combined_name or 'reports'}"
+            write_export(rows, path, headers, per_report=not combined_name)
+            return rows
+
+        report = partial(report_summary, export.count_exports(decisions, crosswalk), edition)
+        exported, _ = run_together(spark, [write_rows, report])
+    return exported
 
 
 def export_manual_combined(
@@ -53,7 +50,7 @@ def export_manual_combined(
     output: str | None = None,
     *,
     combined_name: str = "manual-decisions",
-    headers: Headers = EXPORT_HEADERS,
+    headers: Sequence[str] = EXPORT_HEADERS,
 ) -> DataFrame:
     """`export_manual` with all reports in one output."""
     rows = export_manual(spark, inputs, output, combined_name=combined_name, headers=headers)
@@ -62,7 +59,7 @@ def export_manual_combined(
 
 def export_coverage(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """Per report: manual decisions, and the rows that reach the partner through the crosswalk."""
-    tables = Catalog(spark, inputs)
+    tables = Catalog(spark, inputs).require("decisions", "crosswalk")
     return export.count_exports(tables["decisions"], tables["crosswalk"])
 
 
@@ -71,32 +68,20 @@ def export_manual_delta(
     inputs: InputsOrFolder,
     output: str | None = None,
     *,
-    headers: Headers = EXPORT_HEADERS,
+    headers: Sequence[str] = EXPORT_HEADERS,
 ) -> DataFrame:
     """Export only what changed since the archived reports, as `additions` and `withdrawals`."""
-    tables = Catalog(spark, inputs)
+    check_headers(headers)
+    tables = Catalog(spark, inputs).require("decisions", "past_decisions", "crosswalk")
     archived = latest_archived(tables["past_decisions"], "target_id", "decision")
     changes = export.export_changes(tables["decisions"], archived, tables["crosswalk"])
     changes = materialize(changes, "export-changes")
     with publishing(spark, output, "partner-changes") as edition:
 
         def write(kind: str, name: str) -> None:
-            rows = changes.where(F.col("change_kind") == kind)
-            write_table(rows.select(*_partner_layout(headers)), f"{edition}/{name}", "tsv")
+            write_export(changes.where(F.col("change_kind") == kind), f"{edition}/{name}", headers)
 
         run_together(
             spark, [partial(write, "add", "additions"), partial(write, "withdraw", "withdrawals")]
         )
     return changes
-
-
-def _partner_layout(headers: Headers) -> list[Column]:
-    cells = (F.col("partner_key"), F.col("target_id"), F.lit(""))
-    return [cell.alias(header) for cell, header in zip(cells, headers, strict=True)]
-
-
-def _report_name() -> Column:
-    # The digest of the whole path keeps apart reports of the same name from different folders.
-    stem = F.regexp_replace(file_name("report_file"), r"\.[^.]*$", "")
-    safe = F.regexp_replace(stem, r"(?U)[^\w.-]+", "_")
-    return F.concat_ws("_", safe, F.lower(F.hex(F.xxhash64("report_file"))))

@@ -10,10 +10,10 @@ from linkaudit.functions.marc import RECORD_SETS
 from linkaudit.operators import harvest
 from linkaudit.operators.skew import spread
 from linkaudit.plans.publishing import job_folder, log, publishing
+from linkaudit.sinks.editions import cached_table
 from linkaudit.sources.catalog import Catalog, InputsOrFolder
-from linkaudit.sources.editions import cached_table
-from linkaudit.sources.sinks import run_together
-from linkaudit.sources.workspace import materialize, save_parquet
+from linkaudit.sources.schemas import COLUMNS
+from linkaudit.workspace import materialize, run_together, save_parquet
 
 
 def harvest_extract_persons(
@@ -42,7 +42,8 @@ def saved_extract(tables: Catalog, record_set: str, output: str | None) -> DataF
             "seq", F.lit(record_set).alias("record_set"), "target_id", *RECORD_SETS[record_set]
         )
 
-    return cached_table(tables.spark, job_folder(tables.spark, output, f"{record_set}-extract"), build)
+    folder = job_folder(tables.spark, output, f"{record_set}-extract")
+    return cached_table(tables.spark, folder, build)
 
 
 def registry_extract_refresh(
@@ -58,7 +59,7 @@ def registry_extract_refresh(
     records = _parse(tables, list(RECORD_SETS))
     results = {
         "rows": harvest.apply_changes(stored, harvest.as_changes(records)),
-        "malformed": records.where("malformed").select("seq", "file_name", "changed_at", "record_xml"),
+        "malformed": records.where("malformed").select(*COLUMNS["registry_harvest"]),
     }
     with publishing(spark, output, "registry-extract") as edition:
         writes = [partial(save_parquet, df, f"{edition}/{name}") for name, df in results.items()]

@@ -1,5 +1,7 @@
 """Jobs on the archive of earlier exports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from linkaudit.operators.progress import progress_by_export
 from linkaudit.operators.rules import compare_headings
 from linkaudit.operators.validation import comparable_links
 from linkaudit.plans.publishing import job_folder, log
+from linkaudit.sinks.editions import save_table
+from linkaudit.sinks.merged_table import MergedTable
 from linkaudit.sources.catalog import Catalog, InputsOrFolder
-from linkaudit.sources.editions import save_table
-from linkaudit.sources.merged_table import MergedTable
+from linkaudit.workspace import run_together
 
 
 def decision_ledger_upsert(
@@ -30,13 +33,16 @@ def decision_ledger_upsert(
     rejects = MergedTable(
         spark, job_folder(spark, output, "ledger-rejects"), delivered.schema, DataFrame.distinct
     )
-    slices = history.slice_by_arrival(delivered, batches)
-    unmerged = {checksum: rows for checksum, rows in slices.items() if not ledger.has_merged(checksum)}
-    if unmerged:
-        rejects.merge(delivered.where(F.col("source_id").isNull()))
-    for checksum, rows in unmerged.items():
-        ledger.merge(history.as_ledger_entries(rows), checksum)
-    log.info("merged %d of %d batches into %s", len(unmerged), len(slices), ledger.folder)
+
+    def merge_entries() -> None:
+        for checksum, batch in history.slice_by_arrival(entries, batches).items():
+            if ledger.has_merged(checksum):
+                log.info("batch %s is in the ledger already", checksum)
+            else:
+                ledger.merge(batch, checksum)
+
+    set_aside = partial(rejects.merge, delivered.where(F.col("source_id").isNull()))
+    run_together(spark, [merge_entries, set_aside])
     return ledger.read()
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +10,14 @@ from linkaudit.errors import InputError
 from linkaudit.functions.decisions import is_auto_match
 from linkaudit.functions.text import has_text
 from linkaudit.operators import models
+from linkaudit.operators.skew import spread
+from linkaudit.operators.validation import RECORD_RULES
 from linkaudit.plans.providers import load_claims
-from linkaudit.plans.publishing import announce, job_folder, log, publishing
+from linkaudit.plans.publishing import job_folder, log, publishing
 from linkaudit.plans.validation import load_records
+from linkaudit.sinks.editions import latest_edition
 from linkaudit.sources.catalog import Catalog, InputsOrFolder
-from linkaudit.sources.editions import latest_edition
-from linkaudit.sources.workspace import materialize
+from linkaudit.workspace import materialize
 
 LINK_MODEL = "link-error-model"
 KIND_MODEL = "record-kind-model"
@@ -31,24 +34,24 @@ def link_error_model(
     """
     tables = Catalog(spark, inputs)
     links = tables["decisions"].where(is_auto_match()).dropna(subset=["source_id", "target_id"])
-    links = links.select(
+    links = spread(links).select(
         "seq", "source_id", "target_id", "n_candidates", "source_heading", "target_heading"
     )
     if train or "agency_links" in tables:
         labelled = models.label_links(links, load_claims(tables, ["agency"]))
     else:
         labelled = links.withColumn("is_wrong", F.lit(None).cast("boolean"))
-    described = models.describe_links(labelled, load_records(tables, models.FEATURE_RULES), links)
+    described = models.describe_links(labelled, load_records(tables, RECORD_RULES), links)
     rows = described.select("seq", "is_wrong", models.is_held_out().alias("held_out"), "traits")
     rows = materialize(rows, "link-traits")
+    counts = materialize(models.count_traits(rows), "trait-counts")
     if train:
-        model = models.train_link_model(rows.where(~F.col("held_out")).dropna(subset="is_wrong"))
+        model = models.train_link_model(counts)
         _save(spark, model, output, LINK_MODEL)
     else:
         model = GeneralizedLinearRegressionModel.load(_saved(spark, output, LINK_MODEL))
-    scored = models.score_links(rows, model).drop("traits")
-    log.info("held-out links: area under ROC=%.3f", models.area_under_roc(scored.where("held_out")))
-    return scored
+    log.info("area under the ROC curve on held-out links: %.3f", models.held_out_auc(counts, model))
+    return models.score_links(rows, model).drop("traits")
 
 
 def record_kind_model(
@@ -74,19 +77,22 @@ def record_kind_model(
     else:
         sources = sources.withColumn("known_kind", F.lit(None).cast("string"))
     rows = materialize(sources.withColumn("held_out", models.is_held_out()), "headings")
+    if rows.isEmpty():
+        return rows.withColumn("predicted_kind", F.col("known_kind"))
+    rows = spread(rows, "source_id")
     if train:
         model = models.train_kind_model(rows.where(~F.col("held_out")).dropna(subset="known_kind"))
         _save(spark, model, output, KIND_MODEL)
     else:
         model = PipelineModel.load(_saved(spark, output, KIND_MODEL))
     predicted = models.predict_kinds(rows, model)
-    is_right = (F.col("predicted_kind") == F.col("known_kind")).cast("int")
-    accuracy = [F.count(is_right).alias("n_labelled"), F.avg(is_right).alias("accuracy")]
-    announce("held-out sources", predicted.where("held_out").agg(*accuracy))
+    is_right = F.col("predicted_kind") == F.col("known_kind")
+    accuracy = predicted.where("held_out").agg(F.count_if(is_right), F.count(is_right)).first()
+    log.info("%d of %d held-out sources get their known kind", *accuracy)
     return predicted
 
 
-def _save(spark: SparkSession, model, output: str | None, name: str) -> None:
+def _save(spark: SparkSession, model: MLWritable, output: str | None, name: str) -> None:
     with publishing(spark, output, name) as edition:
         model.save(f"{edition}/model")
 

@@ -1,19 +1,23 @@
 """Jobs that weigh the links of all five providers against each other."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkaudit.functions.decisions import is_auto, is_auto_match
+from linkaudit.functions.decisions import is_auto
 from linkaudit.functions.identifiers import partner_key
 from linkaudit.operators import claims, truth
-from linkaudit.operators.audit import split_review
+from linkaudit.operators.audit import matcher_links, split_review
 from linkaudit.operators.components import group_sources
+from linkaudit.plans.benchmark import PROVIDER_TABLES
 from linkaudit.plans.publishing import publishing
+from linkaudit.sinks.tables import write_table
 from linkaudit.sources.catalog import Catalog, InputsOrFolder
-from linkaudit.sources.sinks import write_table
-from linkaudit.sources.workspace import materialize
+from linkaudit.workspace import materialize
+
+_CLAIM_TABLES = {"matcher": ("decisions",), "reviewer": ("reviews",), **PROVIDER_TABLES}
 
 
 def provider_claims(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
@@ -64,7 +68,7 @@ def pending_resolutions(
 def link_clusters(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """Sources and targets tied together by anyone's links, to review each tangle as one case."""
     links = load_claims(Catalog(spark, inputs)).withColumnRenamed("target_id", "key")
-    return group_sources(links).withColumnsRenamed({"group_id": "cluster_id", "n_keys": "n_targets"})
+    return group_sources(links).toDF("source_id", "cluster_id", "n_sources", "n_targets")
 
 
 def crosswalk_groups(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
@@ -77,15 +81,17 @@ def crosswalk_groups(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
 def load_claims(tables: Catalog, providers: Sequence[str] = claims.PROVIDERS) -> DataFrame:
     """The link rows of the given providers, opening only their tables."""
 
-    def reviewed() -> DataFrame:
-        reviews = split_review(tables["reviews"], tables.inputs.placeholder_target)
-        return reviews.where((F.col("review_kind") == "match") & ~is_auto())
+    def reviewed_links(reviews: DataFrame) -> DataFrame:
+        cleaned = split_review(reviews, tables.inputs.placeholder_target)
+        return cleaned.where((F.col("review_kind") == "match") & ~is_auto())
 
-    links = {
-        "agency": lambda: truth.agency_set(tables["agency_links"], "sure"),
-        "matcher": lambda: tables["decisions"].where(is_auto_match()),
-        "partner": lambda: truth.translate_partner_ids(tables["partner_links"], tables["crosswalk"]),
-        "reviewer": reviewed,
-        "trials": lambda: tables["agency_trials"],
+    links_of = {
+        "agency": partial(truth.agency_set, set_name="sure"),
+        "matcher": matcher_links,
+        "partner": truth.translate_partner_ids,
+        "reviewer": reviewed_links,
+        "trials": lambda agency_trials: agency_trials,
     }
-    return claims.stack_claims(**{provider: links[provider]() for provider in providers})
+    tables.require(*(name for provider in providers for name in _CLAIM_TABLES[provider]))
+    links = {p: links_of[p](*(tables[name] for name in _CLAIM_TABLES[p])) for p in providers}
+    return claims.stack_claims(**links)

@@ -4,13 +4,16 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from linkaudit.sources.editions import new_edition
-from linkaudit.sources.workspace import fresh_folder
+from linkaudit.sinks.editions import new_edition
+from linkaudit.sinks.tables import write_review_tables
+from linkaudit.workspace import fresh_folder
 
 log = logging.getLogger("linkaudit")
 
+_LOGGED_ROWS = 50
+
 
 def job_folder(spark: SparkSession, output: str | None, name: str) -> str:
     """The folder `name` under `output`, or a fresh one in the shared folder."""
@@ -25,9 +28,10 @@ def publishing(spark: SparkSession, output: str | None, name: str) -> Iterator[s
     log.info("%s written to %s", name, edition)
 
 
-def announce(title: str, summary: DataFrame) -> list[Row]:
-    """Log a summary that has a handful of rows, and return them."""
-    rows = summary.collect()
-    for row in rows:
-        log.info("%s: %s", title, ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
-    return rows
+def report_summary(summary: DataFrame, edition: str, file_format: str = "csv") -> DataFrame:
+    """Write a run's counts and rates, whole, as its `summary`, and log the first lines."""
+    stored = write_review_tables(summary, f"{edition}/summary", file_format)
+    if log.isEnabledFor(logging.INFO):
+        for row in stored.take(_LOGGED_ROWS):
+            log.info(", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+    return stored

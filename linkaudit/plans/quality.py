@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkaudit.functions.decisions import headings_present, validation_scope
-from linkaudit.operators import benchmark, quality, truth, validation
+from linkaudit.operators import quality, truth, validation
 from linkaudit.operators.rules import compare_headings
+from linkaudit.operators.skew import spread
 from linkaudit.operators.validation import ALL_RULES, HEADING_RULES
 from linkaudit.plans.publishing import job_folder
 from linkaudit.plans.validation import links_to_check, load_records
+from linkaudit.sinks.editions import save_table
 from linkaudit.sources.catalog import Catalog, InputsOrFolder
-from linkaudit.sources.editions import save_table
-from linkaudit.sources.workspace import materialize
+from linkaudit.workspace import materialize
 
 
 def benchmark_by_instance(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """Where the matcher is weak: agreement by instance and number of candidates."""
-    tables = Catalog(spark, inputs)
-    sure = benchmark.TruthSet("agency", truth.agency_set(tables["agency_links"], "sure"))
-    outcomes = benchmark.classify_outcomes([sure], benchmark.report_entries(tables["decisions"]))
-    return quality.agreement_by_instance(outcomes)
+    tables = Catalog(spark, inputs).require("decisions", "agency_links")
+    sure = truth.agency_set(tables["agency_links"], "sure")
+    return quality.agreement_by_instance(tables["decisions"], sure)
 
 
 def matcher_trend(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
@@ -49,7 +49,7 @@ def verdict_accuracy(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     links = tables["decisions"].where(validation_scope(repository=tables.inputs.repository))
     links = links.select("seq", "source_id", "target_id", "source_heading", "target_heading")
     # Judging first lets the agency's links and the local records share one shuffle by source.
-    judged = quality.judge_links(links, _agency(tables))
+    judged = quality.judge_links(spread(links), _agency(tables))
     attached = validation.with_records(judged, load_records(tables, ALL_RULES), keys_like=links)
     validated = validation.resolve_verdicts(validation.gather_evidence(attached, ALL_RULES))
     verdict = F.when(headings_present(), F.col("verdict")).otherwise(validation.MISSING_HEADING)
@@ -77,4 +77,5 @@ def review_sample(
 
 
 def _agency(tables: Catalog) -> DataFrame:
+    tables.require("agency_links", "agency_trials")
     return truth.agency_targets(tables["agency_links"], tables["agency_trials"])

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from linkaudit.functions.decisions import validation_scope
 from linkaudit.operators import progress, reports
 from linkaudit.plans.publishing import log, publishing
+from linkaudit.sinks.tables import write_review_tables
 from linkaudit.sources.catalog import Catalog, InputsOrFolder
-from linkaudit.sources.sinks import write_and_keep
 
 
 def decision_states(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
@@ -60,7 +60,7 @@ def report_quarantine(
     intake = F.when(F.size("faults") > 0, "quarantine").otherwise("accepted")
     with publishing(spark, output, "report-intake") as edition:
         rows = checked.withColumn("intake", intake)
-        rows = write_and_keep(rows, f"{edition}/rows", file_format, ["intake"])
+        rows = write_review_tables(rows, f"{edition}/rows", file_format, by="intake")
     return rows.where(F.col("intake") == "quarantine").select("seq", "report_file", "faults")
 
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from linkaudit.functions.similarity import DISTANCE_LIMIT
 from linkaudit.operators import rules
-from linkaudit.operators.validation import BODY_RULES, PERSON_RULES, Rules, with_records
+from linkaudit.operators.validation import BODY_RULES, Rules, with_records
 from linkaudit.plans.validation import links_to_check, load_records
 from linkaudit.sources.catalog import Catalog, InputsOrFolder
 
-_PERSON_RECORDS = Rules(["records"], ["person"], ["person"])
+_PERSON_RECORDS = Rules(["records"], record_sets=["person"], local_kinds=["person"])
+_LOOKUPS = Rules(["records", "author_title"], record_sets=["person"], local_kinds=[])
 
 
 def heading_distance(
@@ -65,7 +66,7 @@ def check_corporate_name(
 
 def check_author_title(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """What the saved lookups say about each link whose target has no person record."""
-    unknown = _links(spark, inputs, PERSON_RULES).where(F.col("person_record").isNull())
+    unknown = _links(spark, inputs, _LOOKUPS).where(F.col("person_record").isNull())
     return unknown.select("seq", "target_id", "response_seq", "status", "finding")
 
 
@@ -75,5 +76,5 @@ def _links(spark: SparkSession, inputs: InputsOrFolder, settings: Rules) -> Data
 
 
 def _judged(compared: DataFrame, distance: str, limit: float, *shown: str) -> DataFrame:
-    measured = F.col(distance)
-    return compared.select("seq", *shown, measured.alias("distance"), (measured <= limit).alias("passed"))
+    measured = compared.select("seq", *shown, F.col(distance).alias("distance"))
+    return measured.withColumn("passed", F.col("distance") <= limit)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkaudit.functions.decisions import STATES, decision_state
 from linkaudit.operators import truth
 from linkaudit.operators.audit import split_review
-from linkaudit.operators.tables import count_labels, search_records, union_tables
+from linkaudit.operators.tables import search_records, total_by_label, union_tables
 from linkaudit.sources.catalog import Catalog, InputsOrFolder
 
 EXAMPLE_PATTERN = "(wald|mund|gand), [A-M]"
@@ -38,13 +38,12 @@ def search_headings(
     Searches the headings for a regular expression or, if given, for an exact `partner_key`.
     """
     tables = Catalog(spark, inputs)
-    records = union_tables(
-        truth.key_partner_links(tables["partner_links"]).selectExpr(
-            "'partner' AS origin", "author_heading AS heading", "partner_key", "target_id AS record_id"
-        ),
-        truth.key_crosswalk(tables["crosswalk"]).selectExpr(
-            "'crosswalk' AS origin", "main_form AS heading", "partner_key", "source_id AS record_id"
-        ),
+    links = truth.key_partner_links(tables["partner_links"])
+    crosswalk = truth.key_crosswalk(tables["crosswalk"])
+    records = (
+        links.select(F.lit("partner"), "author_heading", "partner_key", "target_id")
+        .union(crosswalk.select(F.lit("crosswalk"), "main_form", "partner_key", "source_id"))
+        .toDF("origin", "heading", "partner_key", "record_id")
     )
     if partner_key is None:
         return search_records(records, "heading", pattern=pattern)
@@ -66,21 +65,26 @@ def agency_truth_merged(spark: SparkSession, inputs: InputsOrFolder) -> DataFram
 
 def set_sizes(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """The size of every input set at each stage of preparation, to reconcile a run's totals."""
-    tables = Catalog(spark, inputs)
-    partner, links, trials = (tables[t] for t in ("partner_links", "agency_links", "agency_trials"))
+    of_providers = ("partner_links", "crosswalk", "agency_links", "agency_trials")
+    tables = Catalog(spark, inputs).require("decisions", "undecided", "reviews", *of_providers)
+    partner, crosswalk, links, trials = (tables[name] for name in of_providers)
     sets = {
         "undecided": tables["undecided"],
         "partner_distinct": partner.select("partner_id").distinct(),
-        "partner_truth": truth.translate_partner_ids(partner, tables["crosswalk"]),
         "agency_sure": truth.agency_set(links, "sure"),
         "agency_negative": truth.agency_set(links, "negative"),
         "trial_pairs": truth.first_trials(trials),
         "agency_truth_merged": truth.merge_agency_links(links, trials),
     }
     reviews = split_review(tables["reviews"], tables.inputs.placeholder_target)
-    labelled = union_tables(
+    members = union_tables(
         tables["decisions"].select(decision_state().alias("set_name")),
         reviews.select(F.concat(F.lit("review_"), "review_kind").alias("set_name")),
         *(rows.select(F.lit(name).alias("set_name")) for name, rows in sets.items()),
     )
-    return count_labels(labelled, "set_name", [*STATES, *sets, "review_match", "review_no_match"])
+    counts = union_tables(
+        members.withColumn("n_rows", F.lit(1)),
+        truth.count_translations(partner, crosswalk).withColumn("set_name", F.lit("partner_truth")),
+    )
+    names = [*STATES, *sets, "partner_truth", "review_match", "review_no_match"]
+    return total_by_label(counts, "set_name", names)

@@ -20,12 +20,13 @@ from linkaudit.operators.validation import (
     BODY_RULES,
     HEADING_RULES,
     PERSON_RULES,
+    RECORD_RULES,
     Rules,
 )
 from linkaudit.plans.harvest import saved_extract
 from linkaudit.plans.publishing import log, publishing
+from linkaudit.sinks.tables import check_format, write_review_tables
 from linkaudit.sources.catalog import Catalog, InputsOrFolder
-from linkaudit.sources.sinks import write_and_keep
 
 _NEEDED_IN_REPORTS = ("target_repo", "source_heading", "target_heading")
 _VERDICT_COLUMNS = ("seq", "source_id", "target_id", "verdict", "distance")
@@ -131,23 +132,21 @@ def suspect_queues(
 
 def validation_summary(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """Per report: rows in and out of validation scope, and how many need a registry lookup."""
-    tables = Catalog(spark, inputs)
-    return summarize_scope(tables["decisions"], tables["registry_records"], tables.inputs.repository)
+    tables = Catalog(spark, inputs).require("decisions", "registry_records")
+    return summarize_scope(_reports(tables), tables["registry_records"], tables.inputs.repository)
 
 
-def explain_verdicts(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
+def explain_verdicts(
+    spark: SparkSession, inputs: InputsOrFolder, *, limit: float = DISTANCE_LIMIT
+) -> DataFrame:
     """The evidence for each link, once under the body rules and once under the person rules."""
-    tables = Catalog(spark, inputs)
-    links = links_to_check(tables)
-    offline = replace(PERSON_RULES, switches=set(PERSON_RULES.switches) - {"author_title"})
-    evidence = (
-        validation.gather_evidence(validation.with_records(links, load_records(tables, rules)), rules)
-        for rules in (BODY_RULES, offline)
-    )
-    explained = validation.explain(
-        union_tables(*(rows.select("seq", *validation.EVIDENCE) for rows in evidence))
-    )
-    return explained.select(
+    tables = Catalog(spark, inputs).require("decisions", *_record_tables(RECORD_RULES))
+    links = validation.with_records(links_to_check(tables), load_records(tables, RECORD_RULES))
+    rule_sets = [
+        replace(rules, switches=set(rules.switches) - {"author_title"}, limit=limit)
+        for rules in (BODY_RULES, PERSON_RULES)
+    ]
+    return validation.explain(validation.evidence_by_rule_set(links, rule_sets), limit).select(
         *("seq", "rule_set", "matched_rules", "source_dates", "target_dates"),
         *("source_term", "target_term", F.col("heading_distance").alias("distance"), "trace"),
     )
@@ -155,20 +154,28 @@ def explain_verdicts(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
 
 def links_to_check(tables: Catalog) -> DataFrame:
     """Ids and headings of the automatic links into the registry that the rules can run on."""
-    decisions = tables.open("decisions", _NEEDED_IN_REPORTS)
-    links = validation.comparable_links(decisions, repository=tables.inputs.repository)
+    links = validation.comparable_links(_reports(tables), repository=tables.inputs.repository)
     return links.select("seq", "source_id", "target_id", "source_heading", "target_heading")
 
 
-def load_records(tables: Catalog, rules: Rules, registry: DataFrame | None = None) -> Records:
-    """Open just the tables that the rules need; `registry` replaces `registry_records`."""
-    local = responses = None
-    if rules.has("records"):
-        local = tables["local_records"]
-        registry = tables["registry_records"] if registry is None else registry
-    if rules.has("author_title"):
-        responses = tables["registry_responses"]
-    return validation.prepare_records(rules, local, registry, responses)
+def load_records(tables: Catalog, rules: Rules, **replacements: DataFrame) -> Records:
+    """Open just the tables that the rules need, but for those that are given by name."""
+    opened = {name: tables[name] for name in _record_tables(rules) if name not in replacements}
+    return validation.prepare_records(rules, **opened, **replacements)
+
+
+def _record_tables(rules: Rules) -> list[str]:
+    needed = {
+        "local_records": rules.has("records") and rules.local_kinds,
+        "registry_records": rules.has("records"),
+        "registry_responses": rules.has("author_title"),
+    }
+    return [name for name, is_needed in needed.items() if is_needed]
+
+
+def _reports(tables: Catalog) -> DataFrame:
+    tables.require_columns("decisions", _NEEDED_IN_REPORTS)
+    return tables["decisions"]
 
 
 def _validate(
@@ -180,20 +187,25 @@ def _validate(
     split: bool = False,
     from_harvest: bool = False,
 ) -> DataFrame:
-    decisions = tables.open("decisions", _NEEDED_IN_REPORTS)
-    registry = None
+    check_format(file_format)
+    tables.require_columns("decisions", _NEEDED_IN_REPORTS)
     if from_harvest and rules.has("records"):
-        tables.require("local_records")
-        registry = union_tables(*(saved_extract(tables, s, output) for s in rules.record_sets))
-    records = load_records(tables, rules, registry)
-    validated = validation.validate_alignments(decisions, rules, records, tables.inputs.repository)
+        tables.require(*set(_record_tables(rules)) - {"registry_records"})
+        extracts = (saved_extract(tables, record_set, output) for record_set in rules.record_sets)
+        records = load_records(tables, rules, registry_records=union_tables(*extracts))
+    else:
+        records = load_records(tables.require(*_record_tables(rules)), rules)
+
+    repository = tables.inputs.repository
+    validated = validation.validate_alignments(tables["decisions"], rules, records, repository)
     rows = validation.explain(validated, rules.limit)
     if split:
         rows = validation.route_suspects(rows, rules.limit)
     rows = rows.drop(*({*validation.EVIDENCE, *validation.EXPLANATION} - set(_SHOWN_EVIDENCE)))
 
     with publishing(tables.spark, output, name) as edition:
-        rows = write_and_keep(rows, f"{edition}/rows", file_format, ["queue"] if split else [])
+        rows = write_review_tables(rows, f"{edition}/rows", file_format, "queue" if split else None)
     if rules.has("author_title") and not split:
-        log.info("%d links needed a registry lookup", rows.where("needs_lookup").count())
+        n_lookups, n_checked = rows.agg(F.count_if("needs_lookup"), F.count("needs_lookup")).first()
+        log.info("%d of %d checked links needed a registry lookup", n_lookups, n_checked)
     return rows

@@ -55,7 +55,8 @@ def pending_name_candidates(
     """For each pending person, all registry persons whose name would pass validation."""
     tables = Catalog(spark, inputs)
     registry = registry_set(tables["registry_records"], "person")
-    return namesakes.find_name_candidates(_persons_among(tables, tables["undecided"]), registry, limit)
+    pending = _persons_among(tables, tables["undecided"])
+    return namesakes.find_name_candidates(pending, registry, limit)
 
 
 def local_near_duplicates(

@@ -12,8 +12,8 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkaudit.sources.filesystem import Location, escape_glob
-from linkaudit.sources.workspace import save_parquet
+from linkaudit.filesystem import Location, escape_glob
+from linkaudit.workspace import save_parquet
 
 _EDITION = re.compile(r"edition-([0-9]+)")
 _STARTED = "_STARTED"

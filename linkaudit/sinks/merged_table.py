@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linkaudit.sources.editions import complete_editions, new_edition
-from linkaudit.sources.filesystem import Location, escape_glob
+from linkaudit.filesystem import Location, escape_glob
+from linkaudit.sinks.editions import complete_editions, new_edition
 
 
 class MergedTable:

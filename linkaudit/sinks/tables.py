@@ -1,33 +1,26 @@
 """Writers for result tables. They only ever create paths; see `editions` for replacing output."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Sequence
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from linkaudit.errors import require_known
 from linkaudit.functions.subfields import VALUE_SEPARATOR
-from linkaudit.sources.workspace import materialize, save_parquet
-
-T = TypeVar("T")
+from linkaudit.workspace import materialize, save_parquet
 
 SEPARATORS = {"csv": ",", "tsv": "\t"}
 FORMATS = ("parquet", *SEPARATORS)
 
 # Cells are written as they are, quoted the way spreadsheets expect, with nulls left empty.
-_TEXT_OPTIONS = {
+TEXT_OPTIONS = {
     "header": True,
-    "encoding": "UTF-8",
     "escape": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_CONCURRENT_ACTIONS = 8
 
 
 def check_format(file_format: str) -> None:
@@ -44,24 +37,21 @@ def write_table(
         return
     lists = [field.name for field in df.schema if isinstance(field.dataType, ArrayType)]
     flat = df.withColumns({name: F.array_join(name, VALUE_SEPARATOR) for name in lists})
-    writer = flat.write.options(**_TEXT_OPTIONS, sep=SEPARATORS[file_format], extension=file_format)
-    writer.partitionBy(*partition_by).csv(path)
+    writer = flat.write.options(**TEXT_OPTIONS, extension=file_format).partitionBy(*partition_by)
+    writer.csv(path, sep=SEPARATORS[file_format], encoding="UTF-8")
 
 
-def write_and_keep(
-    df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+def write_review_tables(
+    df: DataFrame, path: str, file_format: str = "parquet", by: str | None = None
 ) -> DataFrame:
-    """Write a table and return its rows, so that later steps do not compute them again."""
+    """Write a table whole, or one for each value of `by`, and return the stored rows.
+
+    Later steps then read those instead of computing them again.
+    """
     check_format(file_format)
+    partition_by = [by] if by else []
     if file_format == "parquet":
         return save_parquet(df, path, partition_by)
     rows = materialize(df, "result")
     write_table(rows, path, file_format, partition_by)
     return rows
-
-
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions at once, so that small ones leave no executor idle."""
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]

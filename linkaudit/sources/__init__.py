@@ -1 +1 @@
-"""Readers, writers and the shared folders that jobs keep their tables in."""
+"""Readers for delivered files and Parquet tables."""

@@ -3,33 +3,33 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkaudit.errors import InputError, require_known
-from linkaudit.functions.decisions import REGISTRY
+from linkaudit.filesystem import Location
+from linkaudit.functions.decisions import PLACEHOLDER_TARGET, REGISTRY
 from linkaudit.functions.marc import ID_PREFIX
-from linkaudit.operators.audit import PLACEHOLDER_TARGET
-from linkaudit.sources import readers
-from linkaudit.sources.delimited import Paths, ReadOptions, read_delimited
-from linkaudit.sources.filesystem import Location
+from linkaudit.sources import layouts, readers
+from linkaudit.sources.delimited import Delivery, Paths, ReadOptions, inspect_files
 from linkaudit.sources.marcxml import read_authority_xml
 from linkaudit.sources.schemas import COLUMNS
-
-_REPORT_ESSENTIALS = {
-    "decisions": ("source_id", "target_id", "n_candidates", "decision"),
-    "reviews": ("source_id", "target_id", "decision"),
-    "undecided": ("source_id",),
-}
-_READERS = {
-    "partner_links": readers.read_partner_extracts,
-    "local_records": readers.read_local_records,
-    "registry_records": readers.read_registry_extracts,
-    "crosswalk": partial(read_delimited, layout=readers.CROSSWALK),
-    "consensus": partial(read_delimited, layout=readers.CONSENSUS),
-    "bibliographic_records": partial(read_delimited, layout=readers.BIBLIOGRAPHIC_RECORDS),
+from linkaudit.workspace import run_together
+
+_INSPECTORS = {
+    "decisions": partial(inspect_files, layout=layouts.REPORT),
+    "reviews": partial(inspect_files, layout=layouts.REVIEW_REPORT),
+    "undecided": partial(inspect_files, layout=layouts.PENDING_REPORT),
+    "partner_links": partial(inspect_files, layout=layouts.PARTNER_EXTRACT),
+    "crosswalk": partial(inspect_files, layout=layouts.CROSSWALK),
+    "consensus": partial(inspect_files, layout=layouts.CONSENSUS),
+    "bibliographic_records": partial(inspect_files, layout=layouts.BIBLIOGRAPHIC_RECORDS),
+    "local_records": readers.inspect_local_records,
+    "registry_records": readers.inspect_registry_extracts,
 }
-FILE_INPUTS = (*_REPORT_ESSENTIALS, *_READERS, "agency", "registry_harvest")
+FILE_INPUTS = (*_INSPECTORS, "agency", "registry_harvest")
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,10 @@ InputsOrFolder = Inputs | str
 
 
 class Catalog:
-    """Opens input tables by name, checking that they exist and have the columns jobs need."""
+    """Opens input tables by name, checking that they exist and have the columns jobs need.
+
+    The headers of all delimited files in the settings are checked before the first one is read.
+    """
 
     def __init__(self, spark: SparkSession, inputs: InputsOrFolder):
         self.spark = spark
@@ -79,35 +82,36 @@ class Catalog:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.open(name)
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def __contains__(self, name: str) -> bool:
         """Whether the settings name the table, or the folder holds it."""
-        if self.inputs.files.get(name) or name in self._agency_sets or name in self.inputs.tables:
+        if self.is_delivered(name) or name in self.inputs.tables:
             return True
         return bool(self.inputs.folder) and self._in_folder(name).exists()
 
-    def require(self, *names: str) -> None:
-        """Open tables now, to stop on a missing one before any long step starts."""
-        self._opened |= {name: self[name] for name in names}
+    def is_delivered(self, name: str) -> bool:
+        """Whether the table comes from delivered files rather than from Parquet."""
+        return name in self._deliveries or bool(self.inputs.files.get(name))
 
-    def open(self, name: str, required: Collection[str] = ()) -> DataFrame:
-        """Open a table; report files must have the `required` columns besides the essentials."""
-        inputs = self.inputs
-        if name in self._agency_sets:
-            return self._agency_sets[name]
-        paths = inputs.files.get(name)
-        if not paths:
-            return self._open_parquet(name)
-        if name == "registry_harvest":
-            return read_authority_xml(
-                self.spark, paths, inputs.max_harvest_files, inputs.record_tag
-            )
-        if name in _REPORT_ESSENTIALS:
-            needed = (*_REPORT_ESSENTIALS[name], *required)
-            return readers.read_reports(self.spark, paths, inputs.read, needed)
-        return _READERS[name](self.spark, paths, options=inputs.read)
+    def require(self, *names: str) -> Self:
+        """Stop now, before any rows are read, if one of the tables is missing or incomplete."""
+        stored = {name for name in names if not self.is_delivered(name)} - self._opened.keys()
+        run_together(self.spark, [partial(self.__getitem__, name) for name in sorted(stored)])
+        return self
+
+    def require_columns(self, name: str, columns: Collection[str]) -> None:
+        """Stop unless the table, or each one of its files, has these columns."""
+        if name in self._deliveries:
+            self._deliveries[name].require_columns(columns)
+        else:
+            require_known(f"columns of {name}", columns, self[name].columns)
+
+    def has_agency_negatives(self) -> bool:
+        """False if the agency's files are listed and none of them holds non-matches."""
+        delivery = self._deliveries.get("agency_links")
+        return not delivery or any(("set_name", "negative") in f.labels for f in delivery.files)
 
     def locate(self, name: str) -> Location:
         """The Parquet file or folder of a table."""
@@ -124,14 +128,30 @@ class Catalog:
     def _in_folder(self, name: str) -> Location:
         return Location(self.spark, f"{self.inputs.folder.rstrip('/')}/{name}.parquet")
 
-    def _open_parquet(self, name: str) -> DataFrame:
+    def _open(self, name: str) -> DataFrame:
+        inputs = self.inputs
+        if name in self._deliveries:
+            return self._deliveries[name].read()
+        if xml_folder := inputs.files.get(name):
+            max_files = inputs.max_harvest_files
+            return read_authority_xml(self.spark, xml_folder, max_files, inputs.record_tag)
         location = self.locate(name)
         table = self.spark.read.parquet(location.pattern)
         if missing := [column for column in COLUMNS[name] if column not in table.columns]:
             raise InputError(f"{location.path} lacks the columns {missing}")
-        return table
+        if "seq" in COLUMNS[name] or "line_no" in table.columns:
+            return table
+        # Joins need a row number to deal many copies of one row out over several tasks.
+        return table.withColumn("line_no", F.col("_metadata.row_index") + 1)
 
     @cached_property
-    def _agency_sets(self) -> dict[str, DataFrame]:
-        paths = self.inputs.files.get("agency")
-        return readers.read_agency_sets(self.spark, paths, self.inputs.read) if paths else {}
+    def _deliveries(self) -> dict[str, Delivery]:
+        files, options = self.inputs.files, self.inputs.read
+        deliveries = {
+            name: inspect(self.spark, files[name], options=options)
+            for name, inspect in _INSPECTORS.items()
+            if files.get(name)
+        }
+        if files.get("agency"):
+            deliveries |= readers.inspect_agency_sets(self.spark, files["agency"], options)
+        return deliveries

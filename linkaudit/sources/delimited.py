@@ -2,17 +2,17 @@
 
 import csv
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkaudit.errors import InputError
-from linkaudit.sources.filesystem import Location, escape_glob
+from linkaudit.filesystem import Location
+from linkaudit.operators.tables import union_tables
 from linkaudit.sources.positions import mark_order, number_rows, split_columns
 
 # One path, several, or a mapping from the names to report to the paths to read.
@@ -24,7 +24,7 @@ NULL_TEXTS = (
     *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
 )
 
-_LINES_PER_INPUT = 10**12
+_LINES_PER_INPUT = 10**13
 _CONCURRENT_HEADERS = 16
 
 
@@ -32,8 +32,10 @@ _CONCURRENT_HEADERS = 16
 class ReadOptions:
     """How to read delimited files.
 
-    `headers` maps further file headers to column names. `multiline` allows line breaks inside
-    quoted cells, at the price of reading each file in a single task.
+    Attributes:
+        null_texts: Cell texts that count as null, besides the empty cell.
+        headers: Further file headers, and the columns they stand for.
+        multiline: Allow line breaks in quoted cells, at the price of one task per file.
     """
 
     null_texts: Sequence[str] = NULL_TEXTS
@@ -52,16 +54,98 @@ class Layout:
     encoding: str = "UTF-8"
     tidy_header: Callable[[str], str] = str
 
+    @property
+    def added_columns(self) -> set[str]:
+        return {"seq", "line_no", self.file_column}
+
 
 @dataclass(frozen=True)
 class DelimitedFile:
-    """One physical file of a listed input; an input that is a folder has one for each part."""
+    """One physical file of a listed input; an input that is a folder has one for each part.
+
+    `labels` are further columns, with one value for all the rows of the file.
+    """
 
     input_no: int
     input_name: str
-    path: str
-    uri: str
+    location: Location
     columns: tuple[str, ...]
+    labels: tuple[tuple[str, str], ...] = ()
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Files of which only the headers have been read, so that a job can check them all first."""
+
+    spark: SparkSession
+    files: Sequence[DelimitedFile]
+    layout: Layout
+    options: ReadOptions
+
+    def require_columns(self, names: Collection[str]) -> None:
+        for file in self.files:
+            if missing := sorted(set(names) - set(file.columns) - self.layout.added_columns):
+                path = file.location.path
+                raise InputError(f"{path} lacks the columns {missing}; it has {file.columns}")
+
+    def read(self) -> DataFrame:
+        """Read the files as one table, although their columns may differ in order and number.
+
+        Known headers get their column names, others pass through, and absent columns are null.
+        Each row also gets its file, its `line_no` there, and `seq`, its place in the load order.
+        """
+        file_column = self.layout.file_column
+        known = dict.fromkeys([file_column, *self.layout.headers.values()])
+        if not self.files:
+            columns = ", ".join(f"`{name}` string" for name in known)
+            return self.spark.createDataFrame([], f"seq bigint, line_no bigint, {columns}")
+        # One scan assigns columns by position, so each distinct header needs a scan of its own.
+        alike = defaultdict(list)
+        for file in self.files:
+            alike[file.columns, file.labels].append(file)
+        rows = union_tables(*map(self._scan, alike.values()))
+        numbered = number_rows(rows, "line_no", header_rows=1, files=self._listing())
+        absent = [name for name in known if name not in numbered.columns]
+        return (
+            numbered.withColumn("seq", F.col("_input") * _LINES_PER_INPUT + F.col("line_no"))
+            .withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+            .drop("_file", "_input")
+        )
+
+    def _listing(self) -> DataFrame:
+        listing = {
+            "_file": [file.location.uri for file in self.files],
+            "_input": [file.input_no for file in self.files],
+            "_part": range(len(self.files)),
+            self.layout.file_column: [file.input_name for file in self.files],
+        }
+        return self.spark.createDataFrame(pa.table(listing))
+
+    def _scan(self, files: Sequence[DelimitedFile]) -> DataFrame:
+        def value(position: int, name: str) -> Column:
+            cell = F.col(f"_cells.c{position}")
+            return F.when(~cell.isin("", *self.options.null_texts), cell).alias(name)
+
+        columns, labels = files[0].columns, files[0].labels
+        paths = list(dict.fromkeys(file.location.pattern for file in files))
+        return self._split_cells(paths, len(columns)).select(
+            *("_file", "_split", "_row"),
+            *(value(position, name) for position, name in enumerate(columns)),
+            *(F.lit(label).alias(name) for name, label in labels),
+        )
+
+    def _split_cells(self, paths: list[str], width: int) -> DataFrame:
+        schema = ", ".join(f"c{position} string" for position in range(width))
+        dialect = {"sep": self.layout.separator, "escape": '"'}
+        encoding = self.layout.encoding
+        if self.options.multiline:
+            scan = self.spark.read.csv(paths, schema, multiLine=True, encoding=encoding, **dialect)
+            return mark_order(scan.select(F.struct("*").alias("_cells"), *split_columns()))
+        # The CSV source would skip a line of nothing but tabs, which is a row of empty cells.
+        line = F.col("value")
+        lines = self.spark.read.text(paths).where(line != "").select(line, *split_columns())
+        decoded = line if encoding == "UTF-8" else F.decode(line.cast("binary"), encoding)
+        return mark_order(lines).withColumn("_cells", F.from_csv(decoded, schema, dialect))
 
 
 def named_paths(paths: Paths) -> list[tuple[str, str]]:
@@ -70,21 +154,10 @@ def named_paths(paths: Paths) -> list[tuple[str, str]]:
     return [(str(path), str(path)) for path in ([paths] if isinstance(paths, str) else paths)]
 
 
-def read_delimited(
-    spark: SparkSession, paths: Paths, layout: Layout, options: ReadOptions = ReadOptions()
-) -> DataFrame:
-    """Read files, or folders of parts, whose columns may differ in order and number.
-
-    Known headers get their column names, others pass through, and absent columns are null.
-    Each row also gets its file, its `line_no` there, and `seq`, its place in the load order.
-    """
-    return scan_files(spark, inspect_files(spark, paths, layout, options), layout, options)
-
-
 def inspect_files(
-    spark: SparkSession, paths: Paths, layout: Layout, options: ReadOptions
-) -> list[DelimitedFile]:
-    """Read only the headers, to stop on a missing file or column before any work starts."""
+    spark: SparkSession, paths: Paths, layout: Layout, options: ReadOptions = ReadOptions()
+) -> Delivery:
+    """Read the headers of files, or folders of parts; stops on a missing file or column."""
     parts = [
         (input_no, input_name, location)
         for input_no, (input_name, path) in enumerate(named_paths(paths))
@@ -93,49 +166,18 @@ def inspect_files(
 
     def inspect(input_no: int, input_name: str, location: Location) -> DelimitedFile:
         columns = _column_names(location.first_line(layout.encoding), layout, options)
-        if missing := [name for name in layout.required if name not in columns]:
-            raise InputError(f"{location.path} lacks the columns {missing}; it has {columns}")
-        return DelimitedFile(input_no, input_name, location.path, location.uri, columns)
+        return DelimitedFile(input_no, input_name, location, columns)
 
     with ThreadPoolExecutor(_CONCURRENT_HEADERS) as pool:
-        return list(pool.map(lambda part: inspect(*part), parts))
-
-
-def scan_files(
-    spark: SparkSession, files: Sequence[DelimitedFile], layout: Layout, options: ReadOptions
-) -> DataFrame:
-    """Read inspected files as one table; see `read_delimited`."""
-    if not files:
-        names = dict.fromkeys([layout.file_column, *layout.headers.values()])
-        columns = ", ".join(f"`{name}` string" for name in names)
-        return spark.createDataFrame([], f"seq bigint, line_no bigint, {columns}")
-    # One scan assigns columns by position, so each distinct header needs a scan of its own.
-    by_header = defaultdict(dict)
-    for file in files:
-        by_header[file.columns][file.uri] = escape_glob(file.path)
-    scans = (
-        _scan(spark, list(paths.values()), columns, layout, options)
-        for columns, paths in by_header.items()
-    )
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
-    listing = pa.Table.from_pylist(
-        [
-            {"_file": f.uri, "_input": f.input_no, "_part": part, layout.file_column: f.input_name}
-            for part, f in enumerate(files)
-        ]
-    )
-    absent = [name for name in layout.headers.values() if name not in rows.columns]
-    return (
-        number_rows(rows, "line_no", header_rows=1, files=spark.createDataFrame(listing))
-        .withColumn("seq", F.col("_input") * _LINES_PER_INPUT + F.col("line_no"))
-        .withColumns({name: F.lit(None).cast("string") for name in absent})
-        .drop("_file", "_input")
-    )
+        files = list(pool.map(lambda part: inspect(*part), parts))
+    delivery = Delivery(spark, files, layout, options)
+    delivery.require_columns(layout.required)
+    return delivery
 
 
 def _column_names(header: str, layout: Layout, options: ReadOptions) -> tuple[str, ...]:
     known = {**layout.headers, **options.headers}
-    taken = {"seq", "line_no", layout.file_column}
+    taken = layout.added_columns
     names = []
     for cell in map(layout.tidy_header, next(csv.reader([header], delimiter=layout.separator))):
         name = known.get(cell, cell) or "unnamed"
@@ -144,31 +186,3 @@ def _column_names(header: str, layout: Layout, options: ReadOptions) -> tuple[st
         taken.add(name.lower())
         names.append(name)
     return tuple(names)
-
-
-def _scan(
-    spark: SparkSession,
-    paths: list[str],
-    columns: Sequence[str],
-    layout: Layout,
-    options: ReadOptions,
-) -> DataFrame:
-    schema = ", ".join(f"c{position} string" for position in range(len(columns)))
-    dialect = {"sep": layout.separator, "escape": '"'}
-    if options.multiline:
-        reader = spark.read.options(**dialect, multiLine=True, encoding=layout.encoding)
-        scan = reader.csv(paths, schema).select(F.struct("*").alias("_cells"), *split_columns())
-        rows = mark_order(scan)
-    else:
-        # The CSV source would skip a line of nothing but tabs, which is a row of empty cells.
-        lines = spark.read.text(paths).where(F.col("value") != "").select("value", *split_columns())
-        line = F.col("value")
-        if layout.encoding != "UTF-8":
-            line = F.decode(line.cast("binary"), layout.encoding)
-        rows = mark_order(lines).withColumn("_cells", F.from_csv(line, schema, dialect))
-
-    def value(position: int, name: str):
-        cell = F.col(f"_cells.c{position}")
-        return F.when(~cell.isin("", *options.null_texts), cell).alias(name)
-
-    return rows.select("_file", "_split", "_row", *(value(*pair) for pair in enumerate(columns)))

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkaudit.errors import InputError
+from linkaudit.filesystem import Location, escape_glob
 from linkaudit.functions.marc import ID_PREFIX
 from linkaudit.operators.harvest import list_subfields, parse_records
-from linkaudit.sources.filesystem import Location, escape_glob
 from linkaudit.sources.positions import mark_order, number_rows, split_columns
-from linkaudit.sources.workspace import materialize
+from linkaudit.workspace import materialize
 
 _PREFIX = r"(?:[^\s<>/:]++:)?"
 _RECORD_END = rf"</{_PREFIX}record\s*>"

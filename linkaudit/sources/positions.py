@@ -7,6 +7,8 @@ reads, and only one small row per split goes through a window to find where that
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkaudit.workspace import materialize
+
 
 def split_columns() -> list[Column]:
     """The file and the byte range that a row comes from; select them directly on a scan."""
@@ -26,6 +28,8 @@ def number_rows(
 ) -> DataFrame:
     """Number marked rows from 1 within each file, after dropping its first `header_rows`.
 
+    The rows are counted right away, in a pass of their own.
+
     `files` groups several files into one numbered input: it maps `_file` to an `_input` and to
     its `_part` within that input. Its other columns are passed on.
     """
@@ -38,7 +42,9 @@ def number_rows(
     else:
         splits = splits.join(files, "_file")
         in_order = Window.partitionBy("_input").orderBy("_part", "_split")
-    starts = splits.withColumn("_before", F.sum("_size").over(in_order) - F.col("_size"))
+    before = F.sum("_size").over(in_order) - F.col("_size")
+    # Once it is stored, Spark knows this table's size, and need not shuffle the rows to join it.
+    starts = materialize(splits.withColumn("_before", before), "split-starts")
     offset = F.col("_row") - F.col("_first")
     return (
         rows.join(starts, ["_file", "_split"])

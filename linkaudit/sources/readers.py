@@ -1,105 +1,55 @@
-"""Readers for the files that the matcher, the partner, the agency and the catalogue deliver."""
+"""Readers for the files that the matcher, the partner, the agency and the catalogue deliver.
+
+The `inspect_` functions read only headers, and return deliveries that are ready to be `read`.
+"""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkaudit.errors import InputError
-from linkaudit.functions.marc import BODY_FIELDS, PERSON_FIELDS, RECORD_SETS
+from linkaudit.functions.marc import RECORD_SETS
 from linkaudit.operators.records import LOCAL_KINDS
-from linkaudit.operators.tables import union_tables
+from linkaudit.sources import layouts
 from linkaudit.sources.delimited import (
     DelimitedFile,
+    Delivery,
     Layout,
     Paths,
     ReadOptions,
     inspect_files,
     named_paths,
-    read_delimited,
-    scan_files,
 )
 
-# File headers and the columns they stand for.
-REPORT_HEADERS = {
-    "id source": "source_id",
-    "id cible": "target_id",
-    "nombre de candidats": "n_candidates",
-    "décision d'alignement": "decision",
-    "réservoir cible": "target_repo",
-    "forme principale source": "source_heading",
-    "forme principale cible": "target_heading",
-    "arbitre": "reviewer",
-}
-PARTNER_HEADERS = {name: name for name in ("partner_id", "target_id", "author_heading")}
-CROSSWALK_HEADERS = {
-    "id": "source_id",
-    "partner_id": "partner_id",
-    "partner_id_alt": "partner_id_alt",
-    "main_form": "main_form",
-}
-AGENCY_LINK_HEADERS = {
-    "ID_EC": "raw_key",
-    "CIBLE": "target_id",
-    "NOMCANDIDAT": "candidate_name",
-    "PRENOMCANDIDAT": "candidate_forename",
-}
-AGENCY_TRIAL_HEADERS = {
-    "auth_id": "source_id",
-    "CIBLE_CANDIDAT": "target_id",
-    "auth_heading": "source_heading",
-    "Appellation": "candidate_name",
-    "bib_id": "bib_id",
-}
-CONSENSUS_HEADERS = {
-    "source": "source_id",
-    "cible": "target_id",
-    "forme principale cible": "target_heading",
-}
-LOCAL_RECORD_HEADERS = {
-    "id": "source_id",
-    "repo_id": "repo_id",
-    "tag": "tag",
-    "subfields_content_for_tag2": "subfields",
-}
-EXTRACT_HEADERS = {"target_id": "target_id"} | {
-    name.removeprefix("f"): name for name in (*PERSON_FIELDS, *BODY_FIELDS)
-}
-BIBLIOGRAPHIC_HEADERS = {name: name for name in ("bib_id", "title", "publisher")}
-
-REPORT = Layout("\t", REPORT_HEADERS, file_column="report_file")
-PARTNER_EXTRACT = Layout(
-    "\t",
-    PARTNER_HEADERS,
-    required=("partner_id", "target_id"),
-    file_column="extract_file",
-    encoding="ISO-8859-1",
-    tidy_header=lambda header: header.replace(" ", "_"),
-)
-CROSSWALK = Layout(",", CROSSWALK_HEADERS, required=("source_id", "partner_id"))
-CONSENSUS = Layout(",", CONSENSUS_HEADERS, required=("source_id", "target_id"))
-LOCAL_RECORDS = Layout("\t", LOCAL_RECORD_HEADERS, required=("source_id", "subfields"))
-REGISTRY_EXTRACT = Layout(",", EXTRACT_HEADERS, required=("target_id",))
-BIBLIOGRAPHIC_RECORDS = Layout(",", BIBLIOGRAPHIC_HEADERS, required=("bib_id",))
+_AGENCY_LAYOUTS = {"agency_links": layouts.AGENCY_LINKS, "agency_trials": layouts.AGENCY_TRIALS}
 
 
 def read_reports(
-    spark: SparkSession,
-    paths: Paths,
-    options: ReadOptions = ReadOptions(),
-    required: Sequence[str] = ("source_id", "target_id", "n_candidates", "decision"),
+    spark: SparkSession, paths: Paths, options: ReadOptions = ReadOptions()
 ) -> DataFrame:
     """Read the matcher's reports, which are tab-separated whatever their extension."""
-    return read_delimited(spark, paths, replace(REPORT, required=required), options)
+    return inspect_files(spark, paths, layouts.REPORT, options).read()
+
+
+def canonicalize_report(report: DataFrame) -> DataFrame:
+    """Give a report that was loaded some other way the column names that the jobs use."""
+    return report.withColumnsRenamed(dict(layouts.REPORT.headers))
 
 
 def read_partner_extracts(
     spark: SparkSession, paths: Paths, options: ReadOptions = ReadOptions()
 ) -> DataFrame:
     """Read the partner's tab-separated Latin-1 extracts; spaces in headers become underscores."""
-    return read_delimited(spark, paths, PARTNER_EXTRACT, options)
+    return inspect_files(spark, paths, layouts.PARTNER_EXTRACT, options).read()
+
+
+def read_csv_tables(
+    spark: SparkSession, paths: Paths, options: ReadOptions = ReadOptions()
+) -> DataFrame:
+    """Read any comma-separated files, such as earlier result sets, under their own headers."""
+    return inspect_files(spark, paths, Layout(",", {}), options).read()
 
 
 def read_agency_sets(
@@ -109,66 +59,58 @@ def read_agency_sets(
 
     Returns `agency_links` (sure and negative sets) and `agency_trials`, each only if present.
     """
-    any_layout = Layout(",", AGENCY_LINK_HEADERS | AGENCY_TRIAL_HEADERS)
-    by_set = defaultdict(list)
-    for file in inspect_files(spark, paths, any_layout, options):
-        by_set[_agency_set(file)].append(file)
-    tables = {}
-    if trials := by_set.pop("trials", None):
-        layout = Layout(",", AGENCY_TRIAL_HEADERS)
-        tables["agency_trials"] = scan_files(spark, trials, layout, options)
-    if by_set:
-        layout = Layout(",", AGENCY_LINK_HEADERS)
-        tables["agency_links"] = _scan_groups(spark, by_set, "set_name", layout, options)
-    return tables
-
-
-def _agency_set(file: DelimitedFile) -> str:
-    if "raw_key" in file.columns:
-        return "sure" if "target_id" in file.columns else "negative"
-    if "source_id" in file.columns and "target_id" in file.columns:
-        return "trials"
-    raise InputError(f"{file.path} has no known agency layout; its columns are {file.columns}")
-
-
-def read_local_records(
-    spark: SparkSession, paths: Mapping[str, Paths], options: ReadOptions = ReadOptions()
-) -> DataFrame:
-    """Read local records from a mapping of kind to files, loaded in the mapping's order."""
+    deliveries = inspect_agency_sets(spark, paths, options)
+    return {table: delivery.read() for table, delivery in deliveries.items()}
+
+
+def inspect_agency_sets(
+    spark: SparkSession, paths: Paths, options: ReadOptions
+) -> dict[str, Delivery]:
+    any_layout = Layout(",", {**layouts.AGENCY_LINKS.headers, **layouts.AGENCY_TRIALS.headers})
+    by_table = defaultdict(list)
+    for file in inspect_files(spark, paths, any_layout, options).files:
+        if "raw_key" in file.columns:
+            set_name = "sure" if "target_id" in file.columns else "negative"
+            by_table["agency_links"].append(_labelled(file, "set_name", set_name))
+        elif {"source_id", "target_id"} <= set(file.columns):
+            by_table["agency_trials"].append(file)
+        else:
+            raise InputError(f"{file.location.path} has no known agency layout: {file.columns}")
+    return {
+        table: Delivery(spark, files, _AGENCY_LAYOUTS[table], options)
+        for table, files in by_table.items()
+    }
+
+
+def inspect_local_records(
+    spark: SparkSession, paths: Mapping[str, Paths], options: ReadOptions
+) -> Delivery:
+    """Local records from a mapping of kind to files, loaded in the mapping's order."""
     if not isinstance(paths, Mapping) or not set(paths) <= set(LOCAL_KINDS):
         raise InputError(f"list the files of local records under their kinds: {LOCAL_KINDS}")
     listed = [(kind, path) for kind, files in paths.items() for _, path in named_paths(files)]
-    by_kind = defaultdict(list)
-    for file in inspect_files(spark, [path for _, path in listed], LOCAL_RECORDS, options):
-        by_kind[listed[file.input_no][0]].append(file)
-    return _scan_groups(spark, by_kind, "kind", LOCAL_RECORDS, options)
+    delivery = inspect_files(spark, [path for _, path in listed], layouts.LOCAL_RECORDS, options)
+    files = [_labelled(file, "kind", listed[file.input_no][0]) for file in delivery.files]
+    return replace(delivery, files=files)
 
 
-def read_registry_extracts(
-    spark: SparkSession, paths: Paths, options: ReadOptions = ReadOptions()
-) -> DataFrame:
-    """Read flat registry extracts; a file's columns tell whether it holds persons or bodies."""
-    by_set = defaultdict(list)
-    for file in inspect_files(spark, paths, REGISTRY_EXTRACT, options):
-        held = [name for name, fields in RECORD_SETS.items() if set(fields) & set(file.columns)]
+def inspect_registry_extracts(spark: SparkSession, paths: Paths, options: ReadOptions) -> Delivery:
+    """Flat registry extracts; a file's columns tell whether it holds persons or bodies."""
+
+    def with_record_set(file: DelimitedFile) -> DelimitedFile:
         if "record_set" in file.columns:
-            by_set[None].append(file)
-        elif len(held) == 1:
-            by_set[held[0]].append(file)
-        else:
-            raise InputError(f"{file.path} needs person fields, body fields or a record_set column")
-    return _scan_groups(spark, by_set, "record_set", REGISTRY_EXTRACT, options)
+            return file
+        held = [name for name, fields in RECORD_SETS.items() if set(fields) & set(file.columns)]
+        if len(held) != 1:
+            path = file.location.path
+            raise InputError(f"{path} needs person fields, body fields or a record_set column")
+        return _labelled(file, "record_set", held[0])
 
+    delivery = inspect_files(spark, paths, layouts.REGISTRY_EXTRACT, options)
+    return replace(delivery, files=[with_record_set(file) for file in delivery.files])
 
-def _scan_groups(
-    spark: SparkSession,
-    groups: Mapping[str | None, Sequence[DelimitedFile]],
-    column: str,
-    layout: Layout,
-    options: ReadOptions,
-) -> DataFrame:
-    """Stack groups of files, writing each group's label, if it has one, into `column`."""
-    scans = {label: scan_files(spark, files, layout, options) for label, files in groups.items()}
-    return union_tables(
-        *(df.withColumn(column, F.lit(label)) if label else df for label, df in scans.items())
-    )
+
+def _labelled(file: DelimitedFile, column: str, label: str) -> DelimitedFile:
+    """The file with a constant column; if it has one of that name, that one gains a `_`."""
+    own = tuple(f"{name}_" if name.lower() == column else name for name in file.columns)
+    return replace(file, columns=own, labels=((column, label),))

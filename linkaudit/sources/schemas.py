@@ -26,7 +26,7 @@ COLUMNS = {
     "registry_records": ("seq", "record_set", "target_id", *PERSON_FIELDS, *BODY_FIELDS),
     "registry_harvest": ("seq", "file_name", "changed_at", "record_xml"),
     "registry_responses": ("seq", "target_id", "fetched_at", "status", "body"),
-    "consensus": ("decision_seq", "source_id", "target_id", "target_heading"),
+    "consensus": ("source_id", "target_id", "target_heading"),
     "bibliographic_records": ("bib_id", "title", "publisher"),
 }
 

@@ -1,6 +1,6 @@
 """Reading a table as a stream of Parquet files, and running a stream from its checkpoint."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -36,7 +36,7 @@ class Pace:
 
 def arriving(tables: Catalog, name: str, pace: Pace) -> DataFrame:
     """The rows of a Parquet table as its files arrive, under the table's declared schema."""
-    if tables.inputs.files.get(name):
+    if tables.is_delivered(name):
         raise InputError(f"streams read {name} as Parquet; it cannot be given under `files`")
     location = tables.locate(name)
     path = location.pattern
@@ -48,6 +48,11 @@ def arriving(tables: Catalog, name: str, pace: Pace) -> DataFrame:
     return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
 
 
+def arrived(tables: Catalog, name: str) -> DataFrame:
+    """The rows that have arrived so far, as a batch; there may be no file yet."""
+    return tables.spark.read.schema(schema_of(name)).parquet(tables.locate(name).pattern)
+
+
 def run(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Run a stream from the checkpoint in its job's folder, raising whatever stops it."""
     if pace.poll_seconds is None:
@@ -62,6 +67,20 @@ def run(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace)
             query.stop()
 
 
+def run_batches(
+    rows: DataFrame, update: Callable[[DataFrame, int], None], folder: str, pace: Pace
+) -> None:
+    """`run` a stream whose batches each feed several tables, computing every batch only once."""
+
+    def with_cache(batch: DataFrame, batch_no: int) -> None:
+        try:
+            update(batch.persist(), batch_no)
+        finally:
+            batch.unpersist()
+
+    run(rows.sparkSession, rows.writeStream.foreachBatch(with_cache), folder, pace)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]

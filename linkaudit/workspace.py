@@ -1,14 +1,21 @@
-"""Working space in the cluster's shared checkpoint folder."""
+"""Working on the cluster: tables in its shared checkpoint folder, and actions side by side."""
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from linkaudit.errors import InputError
+from linkaudit.filesystem import Location, escape_glob
 from linkaudit.functions.text import literal_column
-from linkaudit.sources.filesystem import Location, escape_glob
+
+T = TypeVar("T")
+
+_CONCURRENT_ACTIONS = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,13 +42,20 @@ def save_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(*map(literal_column, df.columns)) if partition_by else stored
 
 
-def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` once for several consumers and cut its lineage.
 
     The rows go to a new table in the shared folder, where they outlive any executor and keep
     column pruning and size statistics. That table is removed when the application ends.
     """
     path = fresh_folder(df.sparkSession, label)
-    stored = save_parquet(df, path, partition_by)
+    stored = save_parquet(df, path)
     Location(df.sparkSession, path).delete_on_exit()
     return stored
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark actions at once, so that small ones leave no executor idle."""
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
