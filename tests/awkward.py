@@ -178,7 +178,8 @@ class Tables:
                 f"$$a {pick(BODIES)} $$b Archives $$b Dépôt",
             ],
             "meeting": [
-                f"$$a {pick(BODIES)} $$n ({pick(NUMBERS)} : $$d {pick(YEARS)} : $$c {pick(PLACES)})",
+                f"$$a {pick(BODIES)} $$n ({pick(NUMBERS)} : "
+                f"$$d {pick(YEARS)} : $$c {pick(PLACES)})",
                 f"$$a {pick(BODIES)} $$d ({pick(YEARS)} : $$c {pick(PLACES)}^ $$c {pick(PLACES)})",
             ],
             "family": ["$$a Grimwald (famille)"],
@@ -212,7 +213,8 @@ class Tables:
     def harvested_record(self):
         xml = self.pick([self.marc_record] * 5 + [self.envelope] * 3 + [self.deletion])()
         broken = [xml[: len(xml) // 2], xml[:-1], f"{xml} junk", xml.replace(">", "> & ", 1), ""]
-        padded = [xml, xml, f'<?xml version="1.0" encoding="UTF-8"?>\n{xml}\n', f"{xml}<!-- end -->"]
+        declared = f'<?xml version="1.0" encoding="UTF-8"?>\n{xml}\n'
+        padded = [xml, xml, declared, f"{xml}<!-- end -->"]
         return {
             "file_name": self.pick(["h/a.xml"] * 4 + ["h/b+c d.xml", "é.xml", "h/a.xml.tmp"]),
             "changed_at": moment(self.random.randrange(250, 254)),

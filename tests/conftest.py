@@ -52,10 +52,25 @@ def as_if_large(spark):
         yield
 
 
-@pytest.fixture(params=["medium_tables", "awkward_tables", "empty_tables"])
-def any_tables(request, spark):
-    """Realistic, awkward and empty tables. The awkward ones run salted, and away from UTC."""
-    folder = request.getfixturevalue(request.param)
+@pytest.fixture(scope="session", params=["medium_tables", "awkward_tables", "empty_tables"])
+def variant(request) -> tuple[str, dict[str, str]]:
+    """Realistic, awkward or empty tables, and the session settings to run them under.
+
+    The awkward ones run salted, and away from UTC.
+    """
     strained = {**AS_IF_LARGE, "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    with session_settings(spark, strained if request.param == "awkward_tables" else {}):
+    settings = strained if request.param == "awkward_tables" else {}
+    return request.getfixturevalue(request.param), settings
+
+
+@pytest.fixture
+def any_tables(spark, variant):
+    folder, settings = variant
+    with session_settings(spark, settings):
         yield folder
+
+
+@pytest.fixture
+def log_text(caplog):
+    caplog.set_level("INFO", "linkaudit")
+    return lambda: caplog.text

@@ -38,13 +38,14 @@ def parse(row: dict) -> Harvested | None:
         row,
         target_id and target_id.replace("(REG)", "").strip(),
         deleted_id and deleted_id.rpartition(":")[2].strip(),
-        [
-            (field.get("tag"), [(s.get("code"), s.text or None) for s in field.iterfind("{*}subfield")])
-            for field in record.iterfind("{*}datafield")
-        ],
+        [(field.get("tag"), _subfields(field)) for field in record.iterfind("{*}datafield")],
     )
 
 
+def _subfields(field: ElementTree.Element) -> list[tuple[str, str | None]]:
+    return [(each.get("code"), each.text or None) for each in field.iterfind("{*}subfield")]
+
+
 def xml_rows(folder: str) -> list[dict]:
     rows = sorted(read_rows(folder, "registry_harvest"), key=lambda row: row["seq"])
     return [row for row in rows if row["file_name"].endswith(".xml")]
@@ -61,7 +62,8 @@ def malformed_seqs(folder: str) -> list[int]:
 
 def latest_changes(folder: str) -> dict[str, Harvested]:
     latest = {}
-    for change in sorted(filter(None, map(parse, xml_rows(folder))), key=lambda r: r.row["changed_at"]):
+    parsed = filter(None, map(parse, xml_rows(folder)))
+    for change in sorted(parsed, key=lambda record: record.row["changed_at"]):
         if target_id := change.target_id if change.deleted_id is None else change.deleted_id:
             latest[target_id] = change
     return latest

@@ -13,7 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from linkaudit.definitions import sql_definition
-from linkaudit.sources.editions import latest_edition
+from linkaudit.sinks.editions import latest_edition
+from linkaudit.sources.delimited import Layout
 from linkaudit.sources.schemas import COLUMNS, TYPES
 
 # Under these settings even tiny tables are salted and shuffled, as huge ones would be.
@@ -63,6 +64,20 @@ def write_delimited(path: Path, lines: Iterable, separator="\t", encoding="utf-8
     return str(path)
 
 
+def deliver(path: Path, layout: Layout, rows: Iterable[Mapping], without: Iterable = ()) -> str:
+    """Write rows as the file that their owner would deliver, `without` some columns."""
+    shown = {header: name for header, name in layout.headers.items() if name not in without}
+    in_order = sorted(rows, key=lambda row: row.get("seq", 0))
+    lines = [list(shown), *([row.get(name) for name in shown.values()] for row in in_order)]
+    return write_delimited(path, lines, layout.separator, layout.encoding)
+
+
+def decision(source: str | None, target: str | None, **others) -> dict:
+    """An automatic match into the registry or, without a target, an automatic non-match."""
+    usual = {"n_candidates": "1" if target else "0", "decision": "auto", "target_repo": "registry"}
+    return {"source_id": source, "target_id": target, **usual, **others}
+
+
 def read_delimited_output(folder: Path, separator: str = ",") -> list[dict]:
     """The rows of a written table, with empty cells as None."""
     records = []
@@ -73,6 +88,10 @@ def read_delimited_output(folder: Path, separator: str = ",") -> list[dict]:
     return records
 
 
+def written_lines(folder: Path, separator: str = ",") -> Counter:
+    return bag(line.values() for line in read_delimited_output(folder, separator))
+
+
 def current_output(spark: SparkSession, output: Path, name: str) -> Path:
     return Path(latest_edition(spark, str(output / name)))
 

@@ -1,18 +1,41 @@
-"""Every job whose result SQL can state returns exactly that result."""
+"""Every job whose result SQL can state returns exactly that result, from a plan that scales."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from linkaudit.cli import all_jobs
 from linkaudit.definitions import has_definition, sql_definition
 from linkaudit.plans.validation import explain_verdicts, validate_any_switches
-from tests.support import assert_meets_definition, bag, run_sql
+from tests.support import assert_meets_definition, bag, run_sql, session_settings
+
+JOBS = {name: job for name, job in all_jobs().items() if has_definition(name)}
+
+
+@pytest.fixture(scope="module")
+def finished_runs(request, spark, variant):
+    """The selected jobs, run side by side because each alone leaves most cores idle."""
+    folder, settings = variant
+
+    def run(name: str):
+        result = JOBS[name](spark, folder)
+        return result, bag(result)
 
-JOBS = all_jobs()
+    tests = (item for item in request.session.items if "finished_runs" in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
-def test_job_meets_its_definition(spark, any_tables, name):
-    assert_meets_definition(JOBS[name](spark, any_tables), name, any_tables)
+@pytest.mark.parametrize("name", JOBS)
+def test_job_meets_its_definition(finished_runs, variant, name, capsys):
+    result, rows = finished_runs[name].result()
+    columns, expected = run_sql(variant[0], sql_definition(name))
+    assert result.columns == columns
+    assert rows == bag(expected)
+    result.explain()
+    assert not re.search("Cartesian|NestedLoop|Python", capsys.readouterr().out)
 
 
 def test_explanations_show_the_evidence(spark, any_tables):
