@@ -9,9 +9,17 @@ from linkaudit.functions.text import ColumnOrName, as_column, non_empty, strip
 # Columns of the flat extract, each named `f` + MARC tag + subfield code.
 PERSON_FIELDS = ("f100a", "f100b", "f100c", "f100d")
 BODY_FIELDS = (
-    *("f110a", "f110b", "f110g"),
-    *("f111a", "f111c", "f111d", "f111n"),
-    *("f411a", "f411c", "f411d", "f411n"),
+    "f110a",
+    "f110b",
+    "f110g",
+    "f111a",
+    "f111c",
+    "f111d",
+    "f111n",
+    "f411a",
+    "f411c",
+    "f411d",
+    "f411n",
 )
 RECORD_SETS = {"person": PERSON_FIELDS, "body": BODY_FIELDS}
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkaudit.functions.text import WHITE_SPACE, ColumnOrName, non_empty
+from linkaudit.functions.text import WHITE_SPACE, ColumnOrName, first_match
 
 VALUE_SEPARATOR = "|"
 
@@ -31,7 +31,7 @@ REGISTRY_TERMS = {
 
 def person_subfield(subfields: ColumnOrName, code: str) -> Column:
     """The first value under a code, without the commas and white space that end it."""
-    value = non_empty(F.regexp_extract(subfields, PERSON_SUBFIELD.format(code=code), 1))
+    value = first_match(subfields, PERSON_SUBFIELD.format(code=code), group=1)
     return F.rtrim(value, F.lit("," + WHITE_SPACE))
 
 

@@ -12,7 +12,7 @@ WHITE_SPACE = (
 )
 
 # What a heading loses before comparison: digits and the punctuation around dates.
-HEADING_NOISE = r"[0-9,\-.?()]+"
+HEADING_NOISE = "0123456789,-.?()"
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -40,14 +40,15 @@ def has_text(text: ColumnOrName) -> Column:
     return text.isNotNull() & (text != "")
 
 
-def first_match(text: ColumnOrName, pattern: str) -> Column:
+def first_match(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
     """The first match of a regular expression. A miss is null, so that it never joins."""
-    return F.regexp_substr(text, F.lit(pattern))
+    # Inside filters and conditions, `regexp_substr` would run the search twice.
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
 def normalize_heading(heading: ColumnOrName) -> Column:
     """Drop dates and their punctuation; case, accents and inner white space stay."""
-    return strip(F.regexp_replace(heading, HEADING_NOISE, ""))
+    return strip(F.translate(heading, HEADING_NOISE, ""))
 
 
 def labels_where(**conditions: Column) -> Column:

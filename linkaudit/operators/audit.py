@@ -7,7 +7,7 @@ from linkaudit.functions.decisions import PLACEHOLDER_TARGET, is_auto, is_auto_m
 from linkaudit.functions.identifiers import clean_id
 from linkaudit.functions.rates import percent
 from linkaudit.operators.skew import balanced_join, lookup
-from linkaudit.operators.tables import union_tables
+from linkaudit.operators.tables import evaluate_once, union_tables
 from linkaudit.operators.truth import LINK
 
 YARDSTICKS = ("matcher", "consensus")
@@ -25,7 +25,7 @@ def split_review(reviews: DataFrame, placeholder: str = PLACEHOLDER_TARGET) -> D
     """
     target = F.col("target_id")
     kind = F.when(target != placeholder, "match").when(target.isNull() & ~is_auto(), "no_match")
-    cleaned = reviews.withColumns({name: clean_id(name) for name in ("source_id", "target_id")})
+    cleaned = evaluate_once(reviews, {name: clean_id(name) for name in LINK})
     return cleaned.withColumn("review_kind", kind).dropna(subset="review_kind")
 
 
@@ -33,7 +33,10 @@ def matcher_links(decisions: DataFrame) -> DataFrame:
     """The links that the matcher made by itself, as a yardstick."""
     return decisions.where(is_auto_match()).select(
         F.col("seq").alias("decision_seq"),
-        *("source_id", "target_id", "source_heading", "target_heading"),
+        "source_id",
+        "target_id",
+        "source_heading",
+        "target_heading",
     )
 
 
@@ -42,8 +45,13 @@ def build_consensus(decisions: DataFrame, merged_agency: DataFrame) -> DataFrame
     agency = merged_agency.drop("seq").withColumnRenamed("target_id", "agency_target")
     paired = lookup(matcher_links(decisions), agency, "source_id", "inner")
     return paired.where(F.col("target_id").eqNullSafe(F.col("agency_target"))).select(
-        *("decision_seq", "source_id", "target_id", "target_heading"),
-        *("truth_set", "candidate_name", "candidate_forename"),
+        "decision_seq",
+        "source_id",
+        "target_id",
+        "target_heading",
+        "truth_set",
+        "candidate_name",
+        "candidate_forename",
     )
 
 
@@ -57,7 +65,11 @@ def audit_sides(reviews: DataFrame, yardstick: DataFrame, name: str) -> tuple[Da
         F.col("seq").alias("review_seq"),
         F.col("target_id").alias("review_target"),
         F.col("target_heading").alias("review_heading"),
-        *("source_id", "review_kind", "decision", "reviewer", *source_heading),
+        "source_id",
+        "review_kind",
+        "decision",
+        "reviewer",
+        *source_heading,
     )
     renamed = {"target_id": f"{name}_target", "target_heading": f"{name}_heading"}
     return reviewed, yardstick.withColumnsRenamed(renamed)
@@ -78,10 +90,17 @@ def _finding_counts() -> list[Column]:
 def label_findings(pairs: DataFrame, name: str) -> DataFrame:
     """Give joined `audit_sides` their `finding`."""
     return pairs.select(
-        *("review_seq", "decision_seq", "source_id"),
+        "review_seq",
+        "decision_seq",
+        "source_id",
         _finding("review_target", f"{name}_target").alias("finding"),
-        *("review_target", f"{name}_target"),
-        *("source_heading", f"{name}_heading", "review_heading", "decision", "reviewer"),
+        "review_target",
+        f"{name}_target",
+        "source_heading",
+        f"{name}_heading",
+        "review_heading",
+        "decision",
+        "reviewer",
     )
 
 

@@ -11,13 +11,14 @@ result set is then a filter on the `outcome` of that one table:
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkaudit.functions.decisions import decision_state
 from linkaudit.functions.rates import percent
-from linkaudit.operators.skew import balanced_join, lookup
+from linkaudit.operators.skew import balanced_join, hot_keys, lookup
 from linkaudit.operators.tables import keep_columns, union_tables
 
 # Outcomes by the set they belong to. Two missing targets both agree and diverge.
@@ -66,11 +67,13 @@ class TruthSet:
     """A provider's links, or its non-matches, and the outcomes they are scored for.
 
     `rows` has `seq`, `source_id`, `target_id` and any further columns to show in the results.
+    If it is costly to compute, `derived_from` is the table whose source ids it takes.
     """
 
     provider: str
     rows: DataFrame
     scored: Sequence[str] = LINK_OUTCOMES
+    derived_from: DataFrame | None = None
 
     @property
     def is_negative(self) -> bool:
@@ -112,27 +115,27 @@ def classify_outcomes(truth_sets: Sequence[TruthSet], entries: DataFrame) -> Dat
     Repeated rows multiply and null ids never pair. Rows keep the columns of both sides and gain
     `provider` and `outcome`; outcomes that a set is not scored for are left out.
     """
-    truth = union_tables(
-        *(
-            truth.rows.withColumnsRenamed(truth_column_names(truth, entries)).withColumns(
-                {
-                    "provider": F.lit(truth.provider),
-                    "_negative": F.lit(truth.is_negative),
-                    "_set": F.lit(number),
-                }
-            )
-            for number, truth in enumerate(truth_sets)
-        )
-    )
+
+    def labelled(number: int, truth: TruthSet) -> DataFrame:
+        labels = {"provider": truth.provider, "_negative": truth.is_negative, "_set": number}
+        renamed = truth.rows.withColumnsRenamed(truth_column_names(truth, entries))
+        return renamed.withColumns({name: F.lit(value) for name, value in labels.items()})
+
+    trusted = union_tables(*starmap(labelled, enumerate(truth_sets)))
     scored = F.lit([list(truth.scored) for truth in truth_sets])[F.col("_set")]
     return (
-        balanced_join(truth, entries, "source_id", "left")
+        balanced_join(trusted, entries, "source_id", "left", left_like=_raw_sources(truth_sets))
         .withColumn("outcome", _outcome())
         .where(F.array_contains(scored, F.col("outcome")))
         .drop("_negative", "_set")
     )
 
 
+def _raw_sources(truth_sets: Sequence[TruthSet]) -> DataFrame:
+    tables = (each.rows if each.derived_from is None else each.derived_from for each in truth_sets)
+    return union_tables(*(table.select("source_id") for table in tables))
+
+
 def _outcome() -> Column:
     state, ours, theirs = F.col("state"), F.col("matcher_target"), F.col("provider_target")
     of_non_match = (
@@ -169,7 +172,8 @@ def leftovers(truth_sets: Sequence[TruthSet], entries: DataFrame) -> DataFrame:
         )
     ).withColumnsRenamed(_TRUTH_NAMES)
     reported = entries.select("source_id").distinct().withColumn("_reported", F.lit(True))
-    unreported = lookup(links, reported, "source_id").where(F.col("_reported").isNull())
+    hot = hot_keys(_raw_sources(truth_sets), "source_id")
+    unreported = lookup(links, reported, "source_id", hot=hot).where(F.col("_reported").isNull())
     reason = F.when(F.col("source_id").isNull(), "no_source_id").otherwise("not_reported")
     return unreported.drop("_reported").withColumn("reason", reason)
 

@@ -33,8 +33,12 @@ def count_claims(claims: DataFrame) -> DataFrame:
 
 def tally_votes(claims: DataFrame) -> DataFrame:
     """One row per claimed link, with the set of providers that claim it in `voters`."""
+    return claims.groupBy("source_id", "target_id").agg(_voters())
+
+
+def _voters() -> Column:
     bit = F.map_from_arrays(F.lit(list(_BIT)), F.lit(list(_BIT.values())))[F.col("provider")]
-    return claims.groupBy("source_id", "target_id").agg(F.bit_or(bit).alias("voters"))
+    return F.bit_or(bit).alias("voters")
 
 
 def _includes(voters: str, providers: Sequence[str]) -> Column:
@@ -75,21 +79,21 @@ def elect_targets(votes: DataFrame, min_votes: int = 2) -> DataFrame:
         F.count("*").alias("n_targets"),
     )
     return elected.where(F.col("last_best.n_votes") >= min_votes).select(
-        *("source_id", "best.target_id", "last_best.n_votes"),
+        "source_id",
+        "best.target_id",
+        "last_best.n_votes",
         _names("best.voters").alias("providers"),
         "n_targets",
         (F.col("best.target_id") != F.col("last_best.target_id")).alias("tied"),
     )
 
 
-def undisputed_links(votes: DataFrame) -> DataFrame:
+def undisputed_links(claims: DataFrame) -> DataFrame:
     """The sources for which all claims name the same target, with the `providers` behind it."""
-    per_source = votes.groupBy("source_id").agg(
-        F.count("*").alias("n_targets"),
-        F.min("target_id").alias("target_id"),
-        F.bit_or("voters").alias("voters"),
+    per_source = claims.groupBy("source_id").agg(
+        F.min("target_id").alias("target_id"), F.max("target_id").alias("last_target"), _voters()
     )
-    return per_source.where(F.col("n_targets") == 1).select(
+    return per_source.where(F.col("target_id") == F.col("last_target")).select(
         "source_id", "target_id", _names("voters").alias("providers")
     )
 

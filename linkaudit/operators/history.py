@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from linkaudit.operators.tables import dedup_last
 
 _LEDGER_VALUES = ("report_file", "target_id", "n_candidates", "decision", "reviewer")
+LEDGER_SCHEMA = (
+    "source_id string, seq bigint, exported_at timestamp, first_exported_at timestamp, "
+    + ", ".join(f"{name} string" for name in _LEDGER_VALUES)
+)
 
 
 def _recency() -> Column:
@@ -37,7 +41,9 @@ def slice_by_arrival(rows: DataFrame, n: int) -> dict[str, DataFrame]:
 def as_ledger_entries(past_decisions: DataFrame) -> DataFrame:
     """Archived rows that have a source, in the ledger's columns."""
     return past_decisions.dropna(subset="source_id").select(
-        *("source_id", "seq", "exported_at"),
+        "source_id",
+        "seq",
+        "exported_at",
         F.col("exported_at").alias("first_exported_at"),
         *_LEDGER_VALUES,
     )
@@ -79,7 +85,8 @@ def decision_versions(past_decisions: DataFrame) -> DataFrame:
     return starts.select(
         "source_id",
         F.row_number().over(in_time).alias("version_no"),
-        *("target_id", "decision"),
+        "target_id",
+        "decision",
         F.col("exported_at").alias("valid_from"),
         F.lead("exported_at").over(in_time).alias("valid_to"),
         (next_start - F.col("export_no")).alias("n_exports"),

@@ -9,17 +9,17 @@ from linkaudit.functions.similarity import DISTANCE_LIMIT
 from linkaudit.functions.text import has_text
 from linkaudit.operators.similar_names import similar_names
 from linkaudit.operators.skew import balanced_join
-from linkaudit.operators.tables import union_tables
+from linkaudit.operators.tables import evaluate_once, union_tables
 from linkaudit.workspace import materialize
 
 
 def _named(persons: DataFrame, key: str, side: str) -> DataFrame:
-    dates = life_dates("f100d")
-    return persons.where(has_text("f100a")).select(
+    parsed = evaluate_once(persons, {"name": F.col("f100a"), "dates": life_dates("f100d")})
+    return parsed.where(has_text("name")).select(
         F.col(key).alias(f"{side}_id"),
-        F.col("f100a").alias("name"),
-        birth_year(dates).alias(f"{side}_birth"),
-        death_year(dates).alias(f"{side}_death"),
+        "name",
+        birth_year("dates").alias(f"{side}_birth"),
+        death_year("dates").alias(f"{side}_death"),
     )
 
 
@@ -46,7 +46,8 @@ def find_name_candidates(
     names = materialize(similar_names(sources, targets, limit), "similar-names")
     of_sources = balanced_join(sources, names, "name")
     return balanced_join(of_sources, targets.withColumnRenamed("name", "other"), "other").select(
-        *("source_id", "target_id"),
+        "source_id",
+        "target_id",
         F.col("name").alias("source_name"),
         F.col("other").alias("target_name"),
         "distance",
@@ -59,10 +60,11 @@ def find_near_duplicates(local_persons: DataFrame, limit: float = DISTANCE_LIMIT
     The distance is relative to the longer name, and `source_a` sorts before `source_b`.
     """
     persons = materialize(_named(local_persons, "source_id", "source"), "persons")
-    names = materialize(similar_names(persons, limit=limit), "similar-names")
+    shared = persons.groupBy("name").count().where(F.col("count") > 1)
+    same = shared.select("name", F.col("name").alias("other"), F.lit(0.0).alias("distance"))
+    names = materialize(union_tables(same, similar_names(persons, limit=limit)), "similar-names")
     # Each person looks for others under their own name, and under every similar one.
-    variants = balanced_join(persons, names, "name").drop("name").withColumnRenamed("other", "name")
-    seekers = union_tables(persons.withColumn("distance", F.lit(0.0)), variants)
+    seekers = balanced_join(persons, names, "name").drop("name").withColumnRenamed("other", "name")
     sought = persons.toDF(*(name.replace("source", "target") for name in persons.columns))
     ids = ("source_id", "target_id")
     once = (F.col("distance") > 0) | (F.col("source_id") < F.col("target_id"))
@@ -81,9 +83,11 @@ def _pair_compatible(sources: DataFrame, targets: DataFrame) -> DataFrame:
     """
 
     def blocks(year: str, if_complete: list[Column], if_vague: list[Column]) -> Column:
-        labels = F.when(is_exactly(year, "[0-9]{4}"), F.array(*if_complete))
-        labels = labels.otherwise(F.array(*if_vague))
-        return F.explode(F.transform(labels, lambda label: F.concat_ws(":", label, "name")))
+        complete, vague = (
+            F.array(*(F.concat_ws(":", label, "name") for label in labels))
+            for labels in (if_complete, if_vague)
+        )
+        return F.explode(F.when(is_exactly(year, "[0-9]{4}"), complete).otherwise(vague))
 
     vague_source, vague_target = F.lit("vague source"), F.lit("vague target")
     left = sources.withColumn(

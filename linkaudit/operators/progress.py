@@ -60,7 +60,10 @@ def progress_by_export(past_decisions: DataFrame) -> DataFrame:
     from_last_export = F.col("returning.last_seen") == F.lag("exported_at").over(in_time)
     n_kept = F.when(from_last_export, F.col("returning.count")).otherwise(0)
     return exports.select(
-        *("instance", "exported_at", "n_sources", "n_new"),
+        "instance",
+        "exported_at",
+        "n_sources",
+        "n_new",
         (F.lag("n_sources", default=0).over(in_time) - n_kept).alias("n_dropped"),
         F.sum("n_new").over(in_time).alias("n_ever"),
     )

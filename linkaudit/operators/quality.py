@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from linkaudit.functions.decisions import is_auto, is_auto_match, is_non_match
 from linkaudit.functions.identifiers import instance_of
 from linkaudit.operators.reports import tag_instance
-from linkaudit.operators.skew import HotKeys, hot_keys, lookup
+from linkaudit.operators.skew import lookup
 from linkaudit.operators.tables import first_rows, with_subtotals
 from linkaudit.operators.truth import LINK, count_support
 
 _HIGHEST_LIMIT_PCT = 100
 
 
-def judge_links(links: DataFrame, agency: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def judge_links(links: DataFrame, agency: DataFrame) -> DataFrame:
     """Add `is_wrong`: whether the link misses the `agency_target`, null if there is none."""
     wrong = ~F.col("target_id").eqNullSafe(F.col("agency_target"))
-    judged = lookup(links, agency, "source_id", hot=hot)
+    judged = lookup(links, agency, "source_id")
     return judged.withColumn("is_wrong", F.when(F.col("agency_target").isNotNull(), wrong))
 
 
@@ -50,11 +50,11 @@ def agreement_by_instance(decisions: DataFrame, trusted_links: DataFrame) -> Dat
 
 def agreement_by_export(past_decisions: DataFrame, agency: DataFrame) -> DataFrame:
     """The share of distinct automatic links that the agency confirms, export after export."""
-    matches = past_decisions.where(is_auto_match())
-    links = matches.select(instance_of().alias("instance"), "exported_at", *LINK).distinct()
-    judged = judge_links(links, agency, hot_keys(matches, "source_id")).dropna(subset="is_wrong")
+    judged = judge_links(past_decisions.where(is_auto_match()), agency).dropna(subset="is_wrong")
     rates = (
-        judged.groupBy("instance", "exported_at")
+        judged.select(instance_of().alias("instance"), "exported_at", *LINK, "is_wrong")
+        .distinct()
+        .groupBy("instance", "exported_at")
         .agg(F.count("*").alias("n_links"), F.count_if(~F.col("is_wrong")).alias("n_agree"))
         .withColumn("agree_rate", F.col("n_agree") / F.col("n_links"))
     )
@@ -81,7 +81,8 @@ def grade_attempts(past_decisions: DataFrame, decisions: DataFrame, agency: Data
         )
 
     return attempts.select(
-        *("source_id", "agency_target"),
+        "source_id",
+        "agency_target",
         F.col("old.target_id").alias("old_target"),
         F.col("new.target_id").alias("new_target"),
         grade(F.col("old")).alias("old_grade"),

@@ -6,6 +6,9 @@ So names meet in buckets keyed by segment, and only names that share a bucket ar
 
 A common forename or surname would crowd its bucket. There the shared segment is taken out of both
 names, which leaves them no more than k edits apart, and what remains is cut again.
+
+Below, a probe is a `name` that looks for partners within its edit `budget`, and an indexed name is
+an `other` that waits to be found.
 """
 
 import math
@@ -13,13 +16,14 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkaudit.errors import InputError
 from linkaudit.functions.similarity import DISTANCE_LIMIT, edit_budget, edits_within
 from linkaudit.operators.skew import balanced_join, spread
 from linkaudit.operators.tables import evaluate_once, union_tables
 from linkaudit.workspace import materialize
 
 # A bucket with more indexed names than this is cut again, up to `_MAX_CUTS` times in all.
-CROWDED_BUCKET = 128
+CROWDED_BUCKET = 1024
 _MAX_CUTS = 4
 # The segments to try grow with the cube of the edits allowed, so very long names use chunks.
 _MAX_SEGMENT_EDITS = 8
@@ -38,74 +42,89 @@ def similar_names(
     `others`, each two different names are paired once, the longer one being `name`.
     """
     if not 0 <= limit <= _MAX_LIMIT:
-        raise ValueError(f"the distance limit must lie between 0 and {_MAX_LIMIT}")
+        raise InputError(f"the distance limit must lie between 0 and {_MAX_LIMIT}")
     self_join = others is None
     probes = _distinct_names(names)
-    indexed = probes if self_join else _distinct_names(others)
+    indexed = (probes if self_join else _distinct_names(others)).toDF("other", "other_bigrams")
     probes = probes.withColumn("budget", edit_budget(F.length("name"), limit))
-    indexed = indexed.withColumnRenamed("name", "other")
 
     is_long = F.col("budget") > _MAX_SEGMENT_EDITS
     candidates = _segment_candidates(
-        probes.where(~is_long), indexed, limit, self_join, crowded_bucket
+        _with_gaps(probes.where(~is_long), self_join),
+        _with_budgets(indexed, limit, self_join),
+        crowded_bucket,
     )
     if not probes.where(is_long).isEmpty():
         candidates.append(_chunk_candidates(probes.where(is_long), indexed, limit))
-    pairs = union_tables(*(pairs.select("name", "other", "budget") for pairs in candidates))
+    pairs = union_tables(
+        *(found.where(_bigrams_allow()).select("name", "other", "budget") for found in candidates)
+    )
     if self_join:
         longer = F.length("name") - F.length("other")
         pairs = pairs.where((longer > 0) | ((longer == 0) & (F.col("name") < F.col("other"))))
-    edits = edits_within("name", "other", "budget")
-    close = evaluate_once(pairs, {"edits": edits}).where(F.col("edits") >= 0)
-    distance = F.col("edits") / F.length("name")
-    return close.select("name", "other", distance.alias("distance")).distinct()
+    measured = evaluate_once(pairs, {"edits": edits_within("name", "other", "budget")})
+    distance = (F.col("edits") / F.length("name")).alias("distance")
+    return measured.where(F.col("edits") >= 0).select("name", "other", distance).distinct()
 
 
 def _distinct_names(names: DataFrame) -> DataFrame:
-    return materialize(names.select("name").distinct(), "names")
+    """Each name once, with one of 64 bits in `bigrams` set for each two neighbouring letters."""
+
+    def add_bigram(bits: Column, position: Column) -> Column:
+        bigram = F.substr("name", position, F.lit(2))
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(bigram)))
+
+    positions = F.sequence(F.lit(1), F.length("name"))
+    bigrams = F.aggregate(positions, F.lit(0).cast("long"), add_bigram)
+    return materialize(names.select("name").distinct().withColumn("bigrams", bigrams), "names")
+
+
+def _bigrams_allow() -> Column:
+    """A cheap test that every close pair passes, because one edit breaks at most two bigrams."""
+    ours, theirs = F.col("bigrams"), F.col("other_bigrams")
+    most = F.greatest(F.bit_count(ours), F.bit_count(theirs))
+    return most - F.bit_count(ours.bitwiseAND(theirs)) <= 2 * F.col("budget")
+
+
+def _with_gaps(probes: DataFrame, self_join: bool) -> DataFrame:
+    """One row per probe and `gap`: how much longer it is than the names it looks for."""
+    budget = F.col("budget")
+    gaps = F.sequence(F.lit(0) if self_join else -budget, budget)
+    return spread(probes, "name").withColumn("gap", F.explode(gaps))
+
+
+def _with_budgets(indexed: DataFrame, limit: float, self_join: bool) -> DataFrame:
+    """One row per indexed name and `budget` of the probes that are close enough in length."""
+    length = F.length("other")
+    shortest = length if self_join else length - edit_budget(length, limit)
+    lowest = edit_budget(shortest, limit)
+    highest = F.least(edit_budget(F.rint(length / (1 - limit)), limit), F.lit(_MAX_SEGMENT_EDITS))
+    budgets = F.when(lowest <= highest, F.sequence(lowest, highest))
+    return spread(indexed, "other").withColumn("budget", F.explode(budgets))
 
 
 def _segment_candidates(
-    probes: DataFrame, indexed: DataFrame, limit: float, self_join: bool, crowded_bucket: int
+    probes: DataFrame, indexed: DataFrame, crowded_bucket: int
 ) -> list[DataFrame]:
-    length, budget = F.length("name"), F.col("budget")
-    gaps = F.sequence(F.lit(0) if self_join else -budget, budget)
-    probes = spread(probes, "name").select(
-        "name", "budget", F.col("name").alias("rest"), F.explode(gaps).alias("gap")
-    )
-    indexed = spread(indexed, "other").select(
-        "other",
-        F.col("other").alias("rest"),
-        F.explode(_budgets_facing(F.length("other"), limit, self_join)).alias("budget"),
-    )
-    probes, indexed = (df.withColumn("bucket", F.lit(0)) for df in (probes, indexed))
+    probes = probes.withColumns({"rest": F.col("name"), "bucket": F.lit(0)})
+    indexed = indexed.withColumns({"rest": F.col("other"), "bucket": F.lit(0)})
     candidates = []
     for cuts in range(1, _MAX_CUTS + 1):
         probes, indexed = _cut_probes(probes), _cut_indexed(indexed)
-        left, right = probes.select("bucket", "name", "budget"), indexed.select("bucket", "other")
+        left = probes.select("bucket", "name", "bigrams", "budget")
+        right = indexed.select("bucket", "other", "other_bigrams")
         sizes = indexed.groupBy("bucket").count()
         crowded = materialize(sizes.where(F.col("count") > crowded_bucket), "crowded-buckets")
         if crowded.isEmpty():
             return [*candidates, left.join(right, "bucket")]
         if cuts < _MAX_CUTS:
-            candidates.append(left.join(right.join(crowded, "bucket", "left_anti"), "bucket"))
+            left, right = (side.join(crowded, "bucket", "left_anti") for side in (left, right))
+            candidates.append(left.join(right, "bucket"))
             probes = spread(materialize(probes.join(crowded, "bucket", "semi"), "probes"), "name")
             indexed = spread(materialize(indexed.join(crowded, "bucket", "semi"), "names"), "other")
     return [*candidates, balanced_join(left, right, "bucket")]
 
 
-def _budgets_facing(length: Column, limit: float, self_join: bool) -> Column:
-    """The edit budgets of all the names that are close enough in length to a name of `length`."""
-    shortest = length if self_join else F.greatest(length - _MAX_SEGMENT_EDITS, F.lit(1))
-
-    def if_in_reach(probe_length: Column) -> Column:
-        budget = edit_budget(probe_length, limit)
-        return F.when(budget.between(F.abs(probe_length - length), _MAX_SEGMENT_EDITS), budget)
-
-    lengths = F.sequence(shortest, length + _MAX_SEGMENT_EDITS)
-    return F.array_distinct(F.array_compact(F.transform(lengths, if_in_reach)))
-
-
 def _segments(names: DataFrame, size: Column) -> DataFrame:
     """One row for each of the `budget` + 1 even segments of a text of `size` characters."""
     segment, parts = F.col("segment"), F.col("budget") + 1
@@ -122,8 +141,8 @@ def _cut_indexed(indexed: DataFrame) -> DataFrame:
 
 
 def _cut_probes(probes: DataFrame) -> DataFrame:
-    # `gap` is how much longer the probe is than the names it looks for. Some intact segment has
-    # no more edits before it, and no more after it, than there are segments on that side.
+    # Some intact segment has no more edits before it, and no more after it, than there are
+    # segments on that side. That limits how far it can have moved.
     before, gap, start = F.col("segment"), F.col("gap"), F.col("start")
     after = F.col("budget") - before
     shifts = F.sequence(F.greatest(-before, gap - after), F.least(before, gap + after))
@@ -153,13 +172,18 @@ def _chunk_candidates(probes: DataFrame, indexed: DataFrame, limit: float) -> Da
     probes = probes.withColumn("name_hash", F.xxhash64("name"))
     indexed = indexed.withColumn("other_hash", F.xxhash64("other"))
     chunks = _segments(probes, F.length("name")).select(
-        *("name_hash", "budget", "size", "start"),
+        "name_hash",
+        "budget",
+        "size",
+        "start",
         F.substr("name", F.col("start") + 1, width).alias("chunk"),
     )
     every_chunk = F.regexp_extract_all("other", F.format_string("(?s)(?=(.{%d})).", width), 1)
     windows = indexed.select(
-        "other_hash", F.length("other").alias("other_size"), F.posexplode(every_chunk)
-    ).toDF("other_hash", "other_size", "position", "chunk")
+        "other_hash",
+        F.length("other").alias("other_size"),
+        F.posexplode(every_chunk).alias("position", "chunk"),
+    )
     shift = F.col("position") - F.col("start")
     growth = F.col("other_size") - F.col("size")
     hashes = (

@@ -73,10 +73,25 @@ def lookup(
     return salted_join(rows, records, key, how, hot_keys(rows, key) if hot is None else hot, {})
 
 
-def balanced_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join in which a key may be hot on either side, or on both."""
-    hot = run_together(left.sparkSession, [partial(hot_keys, side, key) for side in (left, right)])
-    return salted_join(left, right, key, how, *hot)
+def balanced_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    left_like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join in which a key may be hot on either side, or on both.
+
+    `left_like` is a table that is cheaper to sample than `left`, such as its rows before
+    deduplication.
+    """
+    sampled = (left if left_like is None else left_like, right)
+    samplings = [partial(hot_keys, side, key) for side in sampled]
+    left_hot, right_hot = run_together(left.sparkSession, samplings)
+    if left_like is not None and (left_hot.keys() & right_hot.keys()) - {None}:
+        # Here an overestimate would repeat very many rows of `right` for nothing.
+        left_hot = hot_keys(left, key)
+    return salted_join(left, right, key, how, left_hot, right_hot)
 
 
 def salted_join(

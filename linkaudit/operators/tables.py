@@ -59,12 +59,14 @@ def search_records(
 
 
 def evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that later filters use their values.
+    """Add or replace costly columns so that later filters use their values.
 
     With `withColumns`, Catalyst would copy each expression into every filter that mentions it.
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline(F.array(row)))
+    replaced = [df[name] for name in columns if name in df.columns]
+    added = df.select("*", F.inline(F.array(row)))
+    return added.drop(*replaced) if replaced else added
 
 
 def total_by_label(df: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:

@@ -33,7 +33,7 @@ def translate_partner_ids(
     links = key_partner_links(dedup_first(narrow, ["partner_id"]))
     clashing = set(crosswalk.columns) & set(narrow.columns)
     keyed = key_crosswalk(crosswalk).withColumnsRenamed({c: f"crosswalk_{c}" for c in clashing})
-    return balanced_join(links, keyed, "partner_key")
+    return balanced_join(links, keyed, "partner_key", left_like=key_partner_links(narrow))
 
 
 def count_translations(partner_links: DataFrame, crosswalk: DataFrame) -> DataFrame:

@@ -17,8 +17,14 @@ _CONSENSUS_INPUTS = ("decisions", "agency_links", "agency_trials")
 def clean_reviews(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """The reviewed decisions that audits use: ids cleaned, matches told from non-matches."""
     return _reviews(Catalog(spark, inputs)).select(
-        *("seq", "source_id", "target_id", "review_kind"),
-        *("decision", "reviewer", "source_heading", "target_heading"),
+        "seq",
+        "source_id",
+        "target_id",
+        "review_kind",
+        "decision",
+        "reviewer",
+        "source_heading",
+        "target_heading",
     )
 
 

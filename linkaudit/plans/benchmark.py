@@ -116,9 +116,10 @@ def benchmark_merged_agency(
     """
     tables = Catalog(spark, inputs).require("decisions", "agency_links", "agency_trials")
     links = tables["agency_links"].withColumn("truth_set", F.col("set_name"))
-    merged = truth.merge_agency_links(links, tables["agency_trials"], results.shown_of("agency"))
+    trials = tables["agency_trials"]
+    merged = truth.merge_agency_links(links, trials, results.shown_of("agency"))
     truth_sets = [
-        TruthSet("agency", merged, SOURCE_OVERLAP),
+        TruthSet("agency", merged, SOURCE_OVERLAP, derived_from=trials),
         TruthSet("agency", truth.agency_set(links, "sure"), ["false_no_match"]),
         TruthSet("agency", truth.agency_set(links, "negative"), ["false_match", "agree_no_match"]),
     ]
@@ -175,7 +176,7 @@ def _load_truth(
             tables["partner_links"], tables["crosswalk"], results.shown_of("partner")
         )
         scored = [*SOURCE_OVERLAP, "false_no_match", "missed_match"]
-        truth_sets.append(TruthSet("partner", links, scored))
+        truth_sets.append(TruthSet("partner", links, scored, derived_from=tables["crosswalk"]))
     if "agency" in providers:
         truth_sets.append(TruthSet("agency", truth.agency_set(tables["agency_links"], "sure")))
         if tables.has_agency_negatives():
@@ -185,7 +186,8 @@ def _load_truth(
             log.warning("no negative set is given for the agency, so only links are compared")
     if "trials" in providers:
         log.warning("the experimental links have no negative set, so only links are compared")
-        truth_sets.append(TruthSet("trials", truth.first_trials(tables["agency_trials"])))
+        trials = tables["agency_trials"]
+        truth_sets.append(TruthSet("trials", truth.first_trials(trials), derived_from=trials))
     return truth_sets
 
 

@@ -27,9 +27,7 @@ def decision_ledger_upsert(
     """
     delivered = Catalog(spark, inputs)["past_decisions"]
     entries = history.as_ledger_entries(delivered)
-    ledger = MergedTable(
-        spark, job_folder(spark, output, "ledger"), entries.schema, history.combine_ledger_entries
-    )
+    ledger = open_ledger(spark, output)
     rejects = MergedTable(
         spark, job_folder(spark, output, "ledger-rejects"), delivered.schema, DataFrame.distinct
     )
@@ -46,6 +44,12 @@ def decision_ledger_upsert(
     return ledger.read()
 
 
+def open_ledger(spark: SparkSession, output: str | None) -> MergedTable:
+    """The ledger stored under `output`; it can be `read` at any time, even during a merge."""
+    folder = job_folder(spark, output, "ledger")
+    return MergedTable(spark, folder, history.LEDGER_SCHEMA, history.combine_ledger_entries)
+
+
 def decision_history(
     spark: SparkSession, inputs: InputsOrFolder, output: str | None = None
 ) -> DataFrame:

@@ -51,11 +51,11 @@ def pending_resolutions(
     Sources that are decided already, or that the agency says have no match, are left out.
     """
     tables = Catalog(spark, inputs)
-    votes = claims.tally_votes(load_claims(tables, ["partner", "agency", "trials"]))
+    outside = load_claims(tables, ["partner", "agency", "trials"])
     negatives = truth.agency_set(tables["agency_links"], "negative")
     closed = tables["decisions"].select("source_id").union(negatives.select("source_id"))
     links = materialize(
-        claims.undisputed_links(votes)
+        claims.undisputed_links(outside)
         .join(tables["undecided"].select("source_id").distinct(), "source_id")
         .join(closed.distinct(), "source_id", "left_anti"),
         "resolutions",

@@ -39,7 +39,13 @@ def attach_records(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
         records.Records(local, registry.withColumnRenamed("seq", "record_seq")),
     )
     return attached.select(
-        *("seq", "source_id", "target_id", "kind", "subfields", "record_seq", "record_set"),
+        "seq",
+        "source_id",
+        "target_id",
+        "kind",
+        "subfields",
+        "record_seq",
+        "record_set",
         *PERSON_FIELDS,
         *BODY_FIELDS,
     )

@@ -147,8 +147,15 @@ def explain_verdicts(
         for rules in (BODY_RULES, PERSON_RULES)
     ]
     return validation.explain(validation.evidence_by_rule_set(links, rule_sets), limit).select(
-        *("seq", "rule_set", "matched_rules", "source_dates", "target_dates"),
-        *("source_term", "target_term", F.col("heading_distance").alias("distance"), "trace"),
+        "seq",
+        "rule_set",
+        "matched_rules",
+        "source_dates",
+        "target_dates",
+        "source_term",
+        "target_term",
+        F.col("heading_distance").alias("distance"),
+        "trace",
     )
 
 

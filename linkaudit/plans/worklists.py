@@ -37,8 +37,16 @@ def non_match_bibliographic_check(
     non_matches = non_matches_to_review(tables["decisions"]).select(*own)
     described = tables["bibliographic_records"] if "bibliographic_records" in tables else None
     return worklists.check_citations(non_matches, tables["agency_trials"], described, limit).select(
-        *(*own, "finding", "n_bibs", "n_supporting"),
-        *("candidate_target", "candidate_name", "distance", "bib_id", "title", "publisher"),
+        *own,
+        "finding",
+        "n_bibs",
+        "n_supporting",
+        "candidate_target",
+        "candidate_name",
+        "distance",
+        "bib_id",
+        "title",
+        "publisher",
     )
 
 

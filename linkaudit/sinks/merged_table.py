@@ -21,7 +21,7 @@ class MergedTable:
         self,
         spark: SparkSession,
         folder: str,
-        schema: StructType,
+        schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame],
         fold_every: int = 8,
     ):

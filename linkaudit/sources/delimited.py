@@ -20,8 +20,24 @@ Paths = str | Sequence[str] | Mapping[str, str]
 
 # Cell texts that spreadsheets and statistics packages write for a missing value.
 NULL_TEXTS = (
-    *("NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None"),
-    *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "NA",
+    "N/A",
+    "n/a",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
 )
 
 _LINES_PER_INPUT = 10**13
@@ -93,6 +109,7 @@ class Delivery:
 
         Known headers get their column names, others pass through, and absent columns are null.
         Each row also gets its file, its `line_no` there, and `seq`, its place in the load order.
+        The files are parsed right away, once, into a table in the shared folder.
         """
         file_column = self.layout.file_column
         known = dict.fromkeys([file_column, *self.layout.headers.values()])
@@ -129,7 +146,9 @@ class Delivery:
         columns, labels = files[0].columns, files[0].labels
         paths = list(dict.fromkeys(file.location.pattern for file in files))
         return self._split_cells(paths, len(columns)).select(
-            *("_file", "_split", "_row"),
+            "_file",
+            "_split",
+            "_row",
             *(value(position, name) for position, name in enumerate(columns)),
             *(F.lit(label).alias(name) for name, label in labels),
         )
@@ -145,7 +164,17 @@ class Delivery:
         line = F.col("value")
         lines = self.spark.read.text(paths).where(line != "").select(line, *split_columns())
         decoded = line if encoding == "UTF-8" else F.decode(line.cast("binary"), encoding)
-        return mark_order(lines).withColumn("_cells", F.from_csv(decoded, schema, dialect))
+        whole = _refuse_open_quote(decoded, self.layout.separator)
+        return mark_order(lines).withColumn("_cells", F.from_csv(whole, schema, dialect))
+
+
+def _refuse_open_quote(line: Column, separator: str) -> Column:
+    """The line, unless it ends inside a quoted cell and would silently become two broken rows."""
+    quoted = '"(?:[^"]++|"")*+'
+    cell = f'(?:{quoted}"|(?!"))[^{separator}]*+'
+    is_open = line.contains('"') & line.rlike(rf"\A(?:{cell}{separator})*+{quoted}\z")
+    advice = F.format_string("a quoted cell in %s spans lines; set `multiline`", "_file")
+    return F.when(is_open, F.raise_error(advice)).otherwise(line)
 
 
 def named_paths(paths: Paths) -> list[tuple[str, str]]:

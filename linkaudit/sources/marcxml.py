@@ -52,11 +52,16 @@ def read_subfields(
     kept = records.where(F.col("target_id").isNotNull()).select(
         "_file", "_split", "file_name", "target_id", "datafields"
     )
-    numbered = number_rows(materialize(mark_order(kept), "records"), "record_no")
+    numbered = number_rows(mark_order(kept), "record_no")
     return list_subfields(numbered).select(
         "file_name",
         F.col("record_no").cast("int"),
-        *("field_no", "subfield_no", "target_id", "tag", "code", "content"),
+        "field_no",
+        "subfield_no",
+        "target_id",
+        "tag",
+        "code",
+        "content",
     )
 
 
@@ -72,7 +77,8 @@ def _cut_records(
     )
     text = reader.text(escape_glob(folder))
     if max_files is not None:
-        first = [_canonical(spark, uri) for uri in sorted(text.inputFiles())[:max_files]]
+        # Listed as `file:///path`, a file is `file:/path` in the scan.
+        first = [uri.replace(":///", ":/", 1) for uri in sorted(text.inputFiles())[:max_files]]
         text = text.where(F.col("_metadata.file_path").isin(first))
     chunks = text.select(
         F.regexp_replace("value", _COMMENT, "$1").alias("chunk"),
@@ -82,7 +88,9 @@ def _cut_records(
     pieces = chunks.withColumn("piece", F.explode(F.split("chunk", _RECORD_END)))
     start = F.regexp_instr("piece", F.lit(_CONTENT_START))
     return pieces.where(start > 0).select(
-        *("_file", "_split", "changed_at"),
+        "_file",
+        "_split",
+        "changed_at",
         _relative_path(location).alias("file_name"),
         F.concat(F.lit("<record>"), F.substr("piece", start), F.lit("</record>")).alias(
             "record_xml"
@@ -90,10 +98,6 @@ def _cut_records(
     )
 
 
-def _canonical(spark: SparkSession, uri: str) -> str:
-    return uri.replace(":///", ":/", 1)
-
-
 def _relative_path(folder: Location) -> Column:
     encoded = F.substr("_file", F.lit(len(folder.uri.rstrip("/")) + 2))
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

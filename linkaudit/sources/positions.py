@@ -28,11 +28,11 @@ def number_rows(
 ) -> DataFrame:
     """Number marked rows from 1 within each file, after dropping its first `header_rows`.
 
-    The rows are counted right away, in a pass of their own.
-
     `files` groups several files into one numbered input: it maps `_file` to an `_input` and to
     its `_part` within that input. Its other columns are passed on.
     """
+    # A second scan could cut the files differently, as soon as the number of executors changes.
+    rows = materialize(rows, "scanned")
     skipped = F.when(F.col("_split") == 0, header_rows).otherwise(0)
     splits = rows.groupBy("_file", "_split").agg(
         (F.min("_row") + skipped).alias("_first"), (F.count("*") - skipped).alias("_size")

@@ -3,8 +3,14 @@
 from linkaudit.functions.marc import BODY_FIELDS, PERSON_FIELDS
 
 REPORT_COLUMNS = (
-    *("source_id", "target_id", "n_candidates", "decision"),
-    *("target_repo", "source_heading", "target_heading", "reviewer"),
+    "source_id",
+    "target_id",
+    "n_candidates",
+    "decision",
+    "target_repo",
+    "source_heading",
+    "target_heading",
+    "reviewer",
 )
 
 COLUMNS = {
@@ -15,12 +21,20 @@ COLUMNS = {
     "partner_links": ("seq", "extract_file", "partner_id", "target_id", "author_heading"),
     "crosswalk": ("source_id", "partner_id", "partner_id_alt", "main_form"),
     "agency_links": (
-        *("seq", "set_name", "raw_key", "target_id"),
-        *("candidate_name", "candidate_forename"),
+        "seq",
+        "set_name",
+        "raw_key",
+        "target_id",
+        "candidate_name",
+        "candidate_forename",
     ),
     "agency_trials": (
-        *("seq", "source_id", "target_id"),
-        *("source_heading", "candidate_name", "bib_id"),
+        "seq",
+        "source_id",
+        "target_id",
+        "source_heading",
+        "candidate_name",
+        "bib_id",
     ),
     "local_records": ("seq", "kind", "source_id", "repo_id", "tag", "subfields"),
     "registry_records": ("seq", "record_set", "target_id", *PERSON_FIELDS, *BODY_FIELDS),

@@ -28,10 +28,13 @@ class Pace:
         files_per_batch: The most files in one batch; further ones wait for the next.
         poll_seconds: Keep running and look for files this often. By default the job stops once it
             has caught up, and the next run goes on from there.
+        paused: Take up nothing and just return the stored table, which another process may be
+            keeping current.
     """
 
     files_per_batch: int = 1_000
     poll_seconds: int | None = None
+    paused: bool = False
 
 
 def arriving(tables: Catalog, name: str, pace: Pace) -> DataFrame:
@@ -55,6 +58,8 @@ def arrived(tables: Catalog, name: str) -> DataFrame:
 
 def run(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Run a stream from the checkpoint in its job's folder, raising whatever stops it."""
+    if pace.paused:
+        return
     if pace.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

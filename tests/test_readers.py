@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.errors import PySparkException
 
 from linkaudit import Inputs
 from linkaudit.errors import InputError
@@ -44,8 +45,17 @@ def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path):
         write_delimited(tmp_path / f"part-{part}.tsv", [HEADER, *lines])
     (tmp_path / "_SUCCESS").touch()
     with session_settings(spark, SMALL_SPLITS):
-        rows = in_order(readers.read_reports(spark, str(tmp_path)), "line_no", "source_id")
-    assert rows == [(n, str(n)) for n in range(1, 451)]
+        rows = readers.read_reports(spark, str(tmp_path))
+    # By now Spark would cut the files differently, as it does when executors come or go.
+    assert in_order(rows, "line_no", "source_id") == [(n, str(n)) for n in range(1, 451)]
+
+
+def test_a_line_break_in_a_cell_is_not_silently_taken_for_a_new_row(spark, tmp_path):
+    harmless = [HEADER, ["a\t", '"', '\t"', ""]]
+    rows = readers.read_reports(spark, write_delimited(tmp_path / "a.tsv", harmless))
+    assert in_order(rows, "source_id", "target_id", "n_candidates") == [tuple(harmless[1][:3])]
+    with pytest.raises(PySparkException, match="b.tsv spans lines"):
+        readers.read_reports(spark, write_delimited(tmp_path / "b.tsv", [HEADER, ["1", 'a"\nb']]))
 
 
 def test_null_texts_headers_and_line_breaks_are_settings(spark, tmp_path):

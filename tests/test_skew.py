@@ -40,6 +40,14 @@ def test_salted_join_equals_the_plain_join(spark, as_if_large, how):
     assert bag(salted_join(left, right, "key", how, left_hot, right_hot)) == expected
 
 
+def test_a_key_that_only_seems_hot_repeats_nothing_of_a_hot_partner(spark, many_tasks, capsys):
+    raw, right = (keyed(spark, ["a"] * 100, name) for name in ("left_seq", "right_seq"))
+    joined = balanced_join(raw.groupBy("key").count(), right, "key", left_like=raw)
+    joined.explain()
+    assert "_left_salt" not in capsys.readouterr().out
+    assert joined.count() == 100
+
+
 def test_hot_keys_get_sub_keys_in_proportion(spark, many_tasks):
     rows = keyed(spark, [*"a" * 80, *[None] * 17, *"b" * 8, "c"], "seq")
     assert hot_keys(rows, "key") == {"a": 10, None: 3}

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from linkaudit.operators.tables import dedup_last
-from linkaudit.plans.history import decision_history, decision_ledger_upsert
+from linkaudit.plans.history import decision_history, decision_ledger_upsert, open_ledger
 from linkaudit.sinks.editions import load_table, new_edition, save_table
 from linkaudit.sinks.merged_table import MergedTable
 from linkaudit.workspace import materialize, shared_folder
@@ -71,8 +71,10 @@ def test_a_restart_goes_on_from_the_last_complete_ledger(
     with monkeypatch.context() as patched, pytest.raises(TimeoutError):
         patched.setattr(MergedTable, "merge", stop_at_third_batch)
         decision_ledger_upsert(spark, small_tables, str(tmp_path))
+    n_before_restart = open_ledger(spark, str(tmp_path)).read().count()
     ledger = decision_ledger_upsert(spark, small_tables, str(tmp_path))
 
+    assert 0 < n_before_restart < ledger.count()
     assert log_text().count("in the ledger already") == 2
     assert_meets_definition(ledger, "decision_ledger_upsert", small_tables)
 
