@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from linkaudit import plans
 from linkaudit.errors import InputError, require_known
-from linkaudit.operators.validation import Rules
+from linkaudit.operators.rule_settings import Rules
 from linkaudit.plans.publishing import publishing
 from linkaudit.session import build_session
 from linkaudit.sinks.result_sets import Results

@@ -42,24 +42,27 @@ _XML_OPTIONS = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# Pieces of XML syntax, as regular expressions in which a dot also matches a line break.
+NAMESPACE_PREFIX = r"(?:[^\s<>/:]++:)?"
+CDATA = r"<!\[CDATA\[.*?\]\]>"
+_BYTE_ORDER_MARK = r"\x{FEFF}"
+_COMMENT = r"<!--.*?-->"
+_SUBFIELD_START = rf"<{NAMESPACE_PREFIX}subfield(?:\s[^<>]*+)?(?<!/)(>)"
+_OUTSIDE_ROOT = rf"(?:\s++|{_COMMENT}|<\?.*?\?>|<!DOCTYPE[^>]*>)*+"
+
 # Spark's XML parser drops text that is only white space and cuts text at a comment. Replacing
 # this pattern by its groups removes comments, leaves CDATA alone and repeats the `>` that opens
 # a subfield, so that no value is blank; `subfield_text` takes that character off again.
-_GUARD = (
-    r"(?s)<(?:!--.*?-->|(?<=(<))(?:(!\[CDATA\[.*?\]\]>)"
-    r"|((?:[^\s<>/:]++:)?subfield(?:\s[^<>]*+)?(?<!/)(>))))"
-)
+_GUARD = rf"(?s)(?=<)(?:{_COMMENT}|({CDATA}|{_SUBFIELD_START}))"
 
 # The parser also stops at the end of the root element, so text after it needs a check of its own.
-_ENDS_WITH_ROOT = (
-    r"(?s)\A\x{FEFF}?(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+<([^\s/>]++)"
-    r"(?:[^<>]*/>|.*</\1\s*>)(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
-)
+_ROOT = r"<([^\s/>]++)(?:[^<>]*/>|.*</\1\s*>)"
+_ENDS_WITH_ROOT = rf"(?s)\A{_BYTE_ORDER_MARK}?{_OUTSIDE_ROOT}{_ROOT}{_OUTSIDE_ROOT}\z"
 
 
 def parse_document(xml: ColumnOrName) -> Column:
     """Parse one harvested record, bare or in its envelope, whatever its namespace."""
-    return F.from_xml(F.regexp_replace(xml, _GUARD, "$1$2$3$4"), _DOCUMENT, _XML_OPTIONS)
+    return F.from_xml(F.regexp_replace(xml, _GUARD, "$1$2"), _DOCUMENT, _XML_OPTIONS)
 
 
 def is_well_formed(xml: ColumnOrName, document: Column) -> Column:

@@ -30,11 +30,12 @@ def slice_by_arrival(rows: DataFrame, n: int) -> dict[str, DataFrame]:
     if first is None:
         return {}
     width = (last - first) // n + 1
-    start = (F.col("seq") - (F.col("seq") - first) % width).alias("start")
-    slices = rows.groupBy(start).agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*rows.columns))))
+    checksum = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*rows.columns))))
+    number = F.expr(f"(seq - {first}) div {width}")
+    slices = rows.groupBy(number).agg(F.min("seq"), F.max("seq"), checksum)
     return {
-        f"{size}-{digest}": rows.where(F.col("seq").between(start, min(start + width - 1, last)))
-        for start, size, digest in sorted(slices.collect())
+        label: rows.where(F.col("seq").between(start, end))
+        for _, start, end, label in sorted(slices.collect())
     }
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from linkaudit.errors import InputError
 from linkaudit.functions.marc import RECORD_SETS
 from linkaudit.operators.records import Records
+from linkaudit.operators.rule_settings import RECORD_RULES
 from linkaudit.operators.rules import MEETING_RULES
 from linkaudit.operators.tables import union_tables
 from linkaudit.operators.truth import count_support
-from linkaudit.operators.validation import RECORD_RULES, gather_evidence, with_records
+from linkaudit.operators.validation import gather_evidence, with_records
 
 _HELD_OUT_ONE_IN = 5
 _DISTANCE_BANDS = (0.0, 0.15, 0.35, 0.55, 0.75)

@@ -1,48 +1,35 @@
 """Validation of links: apply the chosen rules and resolve one verdict per link."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkaudit.errors import InputError, require_known
 from linkaudit.functions.decisions import AUTO, REGISTRY, headings_present, validation_scope
 from linkaudit.functions.marc import BODY_FIELDS, PERSON_FIELDS, RECORD_SETS
 from linkaudit.functions.similarity import DISTANCE_LIMIT
 from linkaudit.functions.text import labels_where, literal_column
 from linkaudit.operators import rules
-from linkaudit.operators.records import (
-    BODY_KINDS,
-    LOCAL_KINDS,
-    Records,
-    attach,
-    records_of_kind,
-    target_records,
-)
+from linkaudit.operators.records import BODY_KINDS, Records, attach, records_of_kind, target_records
+from linkaudit.operators.rule_settings import Rules
 from linkaudit.operators.skew import spread
 from linkaudit.operators.tables import evaluate_once, union_tables
 
-SWITCHES = {
-    "records": "compare the full local and registry records, not just the two headings",
-    "persons": "the links are between persons, whose headings may hold life dates",
-    "dates": "compare life dates; needs `persons`",
-    "professions": "compare professions; needs `records`",
-    "similarity": "compare names, titles and headings by edit distance",
-    "places": "compare the places of meetings; needs `records`",
-    "numbers": "compare the numbers of meetings; needs `records`",
-    "years": "compare the years of meetings; needs `records`",
-    "author_title": "check saved lookups of targets without a record for author-title records",
-}
 MISSING_HEADING = "error_missing_heading"
 
 # What the rules find, and the type of each column. A rule that is switched off leaves nulls.
 EVIDENCE = {
     "kind": "string",
     "rule_set": "string",
-    **dict.fromkeys(("source_term", "target_term"), "string"),
-    **dict.fromkeys(("heading_distance", "name_distance", "profession_distance"), "double"),
-    **dict.fromkeys(("source_birth", "source_death", "target_birth", "target_death"), "string"),
+    "source_term": "string",
+    "target_term": "string",
+    "heading_distance": "double",
+    "name_distance": "double",
+    "profession_distance": "double",
+    "source_birth": "string",
+    "source_death": "string",
+    "target_birth": "string",
+    "target_death": "string",
     "dates_result": "string",
     **{f"{rule}_ok": "boolean" for rule in rules.MEETING_RULES},
     "score": "int",
@@ -57,54 +44,6 @@ _RECORD_COLUMNS = {
 }
 
 
-@dataclass(frozen=True)
-class Rules:
-    """What to validate, and how.
-
-    Attributes:
-        switches: Any of `SWITCHES`.
-        record_sets: The registry sets to load. With both, links from corporate bodies and
-            meetings are judged as bodies and all others as persons.
-        local_kinds: The kinds of local records to load.
-        decisions: The decision labels in scope.
-        limit: The largest distance at which two terms still count as the same.
-    """
-
-    switches: Collection[str] = tuple(SWITCHES)
-    record_sets: Sequence[str] = tuple(RECORD_SETS)
-    local_kinds: Sequence[str] = LOCAL_KINDS
-    decisions: Sequence[str] = (AUTO,)
-    limit: float = DISTANCE_LIMIT
-
-    def __post_init__(self):
-        require_known("switches", self.switches, SWITCHES)
-        require_known("record sets", self.record_sets, RECORD_SETS)
-        require_known("kinds of local record", self.local_kinds, LOCAL_KINDS)
-        if not self.record_sets:
-            raise InputError("choose at least one record set")
-        if isinstance(self.decisions, str) or self.limit < 0:
-            raise InputError("decisions must be a list of labels, and the limit at least 0")
-
-    def has(self, *switches: str) -> bool:
-        return all(switch in self.switches for switch in switches)
-
-    def loads(self, record_set: str) -> bool:
-        return self.has("records") and record_set in self.record_sets
-
-
-ALL_RULES = Rules()
-RECORD_RULES = Rules(tuple(switch for switch in SWITCHES if switch != "author_title"))
-BODY_RULES = Rules(
-    ("records", "similarity", "places", "numbers", "years"), ("body",), ("corporate", "meeting")
-)
-PERSON_RULES = Rules(
-    ("records", "persons", "dates", "professions", "similarity", "author_title"),
-    ("person",),
-    ("person",),
-)
-HEADING_RULES = Rules(("persons", "dates", "similarity"), ("person",))
-
-
 def prepare_records(
     settings: Rules,
     local_records: DataFrame | None = None,
@@ -151,6 +90,7 @@ def gather_evidence(links: DataFrame, settings: Rules) -> DataFrame:
     if settings.has("persons", "dates"):
         links = rules.compare_life_dates(links, as_person)
     if settings.has("similarity"):
+        # A body keeps to its headings even if its target also has a person record.
         links = links.withColumn("f100a", F.when(as_person, F.col("f100a")))
         links = rules.compare_headings(links, prefer_names=settings.loads("person"))
     if settings.has("author_title"):
@@ -184,16 +124,24 @@ def _compare_records(links: DataFrame, settings: Rules) -> DataFrame:
     return rules.compare_professions(links) if settings.has("professions") else links
 
 
+def _deciding_spelling(limit: float) -> Column:
+    """The heading distance, unless dates, two meeting rules or a corporate name settle the link."""
+    settled = (
+        (F.col("dates_result") == "confirmed")
+        | (F.col("score") > rules.POINTS_PER_RULE)
+        | (F.col("name_distance") <= limit)
+    )
+    return F.when(settled, None).otherwise(F.col("heading_distance"))
+
+
 def resolve_verdicts(evidence: DataFrame, limit: float = DISTANCE_LIMIT) -> DataFrame:
-    """Add one `verdict` and `distance` per link; the strongest evidence listed first decides.
+    """Add one `verdict` and `distance` per link, from the strongest evidence that it has.
 
-    The spelling of the heading decides unless dates, two meeting rules or a corporate name have
-    settled the link. A close name thus outranks conflicting dates, which `route_suspects` shows.
+    A close name outranks conflicting dates; `route_suspects` still shows those.
     """
     name, profession = F.col("name_distance"), F.col("profession_distance")
     dates, score = F.col("dates_result"), F.col("score")
-    settled = (dates == "confirmed") | (score > rules.POINTS_PER_RULE) | (name <= limit)
-    spelling = F.when(settled, None).otherwise(F.col("heading_distance"))
+    spelling = _deciding_spelling(limit)
 
     def judged(distance: Column, subject: str) -> Column:
         passed = distance <= limit
@@ -273,12 +221,9 @@ def route_suspects(validated: DataFrame, limit: float = DISTANCE_LIMIT) -> DataF
     conflict shows even behind a close name.
     """
     finding, verdict = F.col("finding"), F.col("verdict")
-    spelling_decides = F.col("distance") == F.coalesce("heading_distance", "name_distance")
     queues = labels_where(
         dates=F.col("dates_result") == "conflict",
-        forms=spelling_decides
-        & (F.col("distance") > limit)
-        & ~F.col("dates_result").eqNullSafe("confirmed"),
+        forms=(verdict == "review_heading") | (_deciding_spelling(limit) > limit),
         types=finding == "author_title_target",
         errors=(finding == "error_lookup") | (verdict == MISSING_HEADING),
     )

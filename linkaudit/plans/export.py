@@ -29,8 +29,7 @@ def export_manual(
     has the counts of `export_coverage`.
     """
     check_headers(headers)
-    tables = Catalog(spark, inputs).require("decisions", "crosswalk")
-    decisions, crosswalk = tables["decisions"], tables["crosswalk"]
+    decisions, crosswalk = Catalog(spark, inputs).open("decisions", "crosswalk")
     with publishing(spark, output, "partner-export") as edition:
 
         def write_rows() -> DataFrame:
@@ -59,8 +58,7 @@ def export_manual_combined(
 
 def export_coverage(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """Per report: manual decisions, and the rows that reach the partner through the crosswalk."""
-    tables = Catalog(spark, inputs).require("decisions", "crosswalk")
-    return export.count_exports(tables["decisions"], tables["crosswalk"])
+    return export.count_exports(*Catalog(spark, inputs).open("decisions", "crosswalk"))
 
 
 def export_manual_delta(

@@ -61,7 +61,7 @@ def decision_history(
 def decision_changes(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """Every source whose decision differs between the archive and the current reports."""
     tables = Catalog(spark, inputs)
-    return history.compare_with_archive(tables["past_decisions"], tables["decisions"])
+    return history.compare_with_archive(*tables.open("past_decisions", "decisions"))
 
 
 def progress_over_time(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:

@@ -10,8 +10,8 @@ from linkaudit.errors import InputError
 from linkaudit.functions.decisions import is_auto_match
 from linkaudit.functions.text import has_text
 from linkaudit.operators import models
+from linkaudit.operators.rule_settings import RECORD_RULES
 from linkaudit.operators.skew import spread
-from linkaudit.operators.validation import RECORD_RULES
 from linkaudit.plans.providers import load_claims
 from linkaudit.plans.publishing import job_folder, log, publishing
 from linkaudit.plans.validation import load_records

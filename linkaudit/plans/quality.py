@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from linkaudit.functions.decisions import headings_present, validation_scope
 from linkaudit.operators import quality, truth, validation
+from linkaudit.operators.rule_settings import ALL_RULES, HEADING_RULES
 from linkaudit.operators.rules import compare_headings
 from linkaudit.operators.skew import spread
-from linkaudit.operators.validation import ALL_RULES, HEADING_RULES
 from linkaudit.plans.publishing import job_folder
 from linkaudit.plans.validation import links_to_check, load_records
 from linkaudit.sinks.editions import save_table
@@ -36,7 +36,7 @@ def matcher_regressions(
     The sources that were right and no longer are get saved as `regressions`.
     """
     tables = Catalog(spark, inputs)
-    grades = quality.grade_attempts(tables["past_decisions"], tables["decisions"], _agency(tables))
+    grades = quality.grade_attempts(*tables.open("past_decisions", "decisions"), _agency(tables))
     grades = materialize(grades, "grades")
     broken = grades.where((F.col("old_grade") == "right") & (F.col("new_grade") != "right"))
     save_table(broken, job_folder(spark, output, "regressions"))
@@ -77,5 +77,4 @@ def review_sample(
 
 
 def _agency(tables: Catalog) -> DataFrame:
-    tables.require("agency_links", "agency_trials")
-    return truth.agency_targets(tables["agency_links"], tables["agency_trials"])
+    return truth.agency_targets(*tables.open("agency_links", "agency_trials"))

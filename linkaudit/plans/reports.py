@@ -26,7 +26,7 @@ def decision_counts(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
 def progress_report(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """Per instance: matches and non-matches by means of decision, and entries still pending."""
     tables = Catalog(spark, inputs)
-    return progress.progress_table(tables["decisions"], tables["undecided"])
+    return progress.progress_table(*tables.open("decisions", "undecided"))
 
 
 def non_match_review_list(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
@@ -67,7 +67,7 @@ def report_quarantine(
 def conflicting_decisions(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """Sources that the reports decide in different ways, or list as both decided and pending."""
     tables = Catalog(spark, inputs)
-    return reports.find_conflicts(tables["decisions"], tables["undecided"])
+    return reports.find_conflicts(*tables.open("decisions", "undecided"))
 
 
 def shared_targets(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:

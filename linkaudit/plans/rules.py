@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from linkaudit.functions.similarity import DISTANCE_LIMIT
 from linkaudit.operators import rules
-from linkaudit.operators.validation import BODY_RULES, Rules, with_records
+from linkaudit.operators.rule_settings import BODY_RULES, Rules
+from linkaudit.operators.validation import with_records
 from linkaudit.plans.validation import links_to_check, load_records
 from linkaudit.sources.catalog import Catalog, InputsOrFolder
 

@@ -15,14 +15,14 @@ EXAMPLE_PATTERN = "(wald|mund|gand), [A-M]"
 def partner_truth(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """The partner's links under local ids."""
     tables = Catalog(spark, inputs)
-    links = truth.translate_partner_ids(tables["partner_links"], tables["crosswalk"])
+    links = truth.translate_partner_ids(*tables.open("partner_links", "crosswalk"))
     return links.select("seq", "partner_key", "source_id", "target_id", "main_form")
 
 
 def partner_link_trace(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """Every partner link with its `fate`: where translation loses or multiplies it."""
     tables = Catalog(spark, inputs)
-    traced = truth.trace_partner_links(tables["partner_links"], tables["crosswalk"])
+    traced = truth.trace_partner_links(*tables.open("partner_links", "crosswalk"))
     return traced.select("seq", "partner_id", "partner_key", "n_crosswalk", "fate")
 
 
@@ -58,7 +58,7 @@ def trial_pairs(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
 def agency_truth_merged(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """The agency's one link per source, a sure link beating any experimental one."""
     tables = Catalog(spark, inputs)
-    return truth.merge_agency_links(tables["agency_links"], tables["agency_trials"]).select(
+    return truth.merge_agency_links(*tables.open("agency_links", "agency_trials")).select(
         "source_id", "truth_set", "seq", "target_id", "candidate_name", "candidate_forename"
     )
 

@@ -14,8 +14,7 @@ from linkaudit.functions.similarity import DISTANCE_LIMIT
 from linkaudit.operators import validation
 from linkaudit.operators.lookups import summarize_scope
 from linkaudit.operators.records import Records
-from linkaudit.operators.tables import union_tables
-from linkaudit.operators.validation import (
+from linkaudit.operators.rule_settings import (
     ALL_RULES,
     BODY_RULES,
     HEADING_RULES,
@@ -23,6 +22,7 @@ from linkaudit.operators.validation import (
     RECORD_RULES,
     Rules,
 )
+from linkaudit.operators.tables import union_tables
 from linkaudit.plans.harvest import saved_extract
 from linkaudit.plans.publishing import log, publishing
 from linkaudit.sinks.tables import check_format, write_review_tables
@@ -140,12 +140,10 @@ def explain_verdicts(
     spark: SparkSession, inputs: InputsOrFolder, *, limit: float = DISTANCE_LIMIT
 ) -> DataFrame:
     """The evidence for each link, once under the body rules and once under the person rules."""
-    tables = Catalog(spark, inputs).require("decisions", *_record_tables(RECORD_RULES))
+    tables = Catalog(spark, inputs)
     links = validation.with_records(links_to_check(tables), load_records(tables, RECORD_RULES))
-    rule_sets = [
-        replace(rules, switches=set(rules.switches) - {"author_title"}, limit=limit)
-        for rules in (BODY_RULES, PERSON_RULES)
-    ]
+    presets = (BODY_RULES, PERSON_RULES.without("author_title"))
+    rule_sets = [replace(rules, limit=limit) for rules in presets]
     return validation.explain(validation.evidence_by_rule_set(links, rule_sets), limit).select(
         "seq",
         "rule_set",
@@ -167,7 +165,8 @@ def links_to_check(tables: Catalog) -> DataFrame:
 
 def load_records(tables: Catalog, rules: Rules, **replacements: DataFrame) -> Records:
     """Open just the tables that the rules need, but for those that are given by name."""
-    opened = {name: tables[name] for name in _record_tables(rules) if name not in replacements}
+    names = [name for name in _record_tables(rules) if name not in replacements]
+    opened = dict(zip(names, tables.open(*names)))
     return validation.prepare_records(rules, **opened, **replacements)
 
 
@@ -201,7 +200,7 @@ def _validate(
         extracts = (saved_extract(tables, record_set, output) for record_set in rules.record_sets)
         records = load_records(tables, rules, registry_records=union_tables(*extracts))
     else:
-        records = load_records(tables.require(*_record_tables(rules)), rules)
+        records = load_records(tables, rules)
 
     repository = tables.inputs.repository
     validated = validation.validate_alignments(tables["decisions"], rules, records, repository)

@@ -14,15 +14,14 @@ from linkaudit.sources.catalog import Catalog, InputsOrFolder
 def pending_priorities(spark: SparkSession, inputs: InputsOrFolder, *, n: int = 100) -> DataFrame:
     """The `n` pending entries of each instance that most bibliographic records depend on."""
     tables = Catalog(spark, inputs)
-    return worklists.rank_pending(tables["undecided"], tables["agency_trials"], n)
+    return worklists.rank_pending(*tables.open("undecided", "agency_trials"), n)
 
 
 def lookup_worklist(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     """Each registry id still to be fetched, once, so that slow lookups are not repeated."""
     tables = Catalog(spark, inputs)
-    return list_open_lookups(
-        links_to_check(tables), tables["registry_records"], tables["registry_responses"]
-    )
+    records, responses = tables.open("registry_records", "registry_responses")
+    return list_open_lookups(links_to_check(tables), records, responses)
 
 
 def non_match_bibliographic_check(

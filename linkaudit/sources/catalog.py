@@ -82,7 +82,7 @@ class Catalog:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            self._opened[name] = self._read(name)
         return self._opened[name]
 
     def __contains__(self, name: str) -> bool:
@@ -101,6 +101,11 @@ class Catalog:
         run_together(self.spark, [partial(self.__getitem__, name) for name in sorted(stored)])
         return self
 
+    def open(self, *names: str) -> list[DataFrame]:
+        """Several tables, all checked before any is read."""
+        self.require(*names)
+        return [self[name] for name in names]
+
     def require_columns(self, name: str, columns: Collection[str]) -> None:
         """Stop unless the table, or each one of its files, has these columns."""
         if name in self._deliveries:
@@ -128,7 +133,7 @@ class Catalog:
     def _in_folder(self, name: str) -> Location:
         return Location(self.spark, f"{self.inputs.folder.rstrip('/')}/{name}.parquet")
 
-    def _open(self, name: str) -> DataFrame:
+    def _read(self, name: str) -> DataFrame:
         inputs = self.inputs
         if name in self._deliveries:
             return self._deliveries[name].read()

@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from linkaudit.errors import InputError
 from linkaudit.filesystem import Location, escape_glob
-from linkaudit.functions.marc import ID_PREFIX
+from linkaudit.functions.marc import CDATA, ID_PREFIX, NAMESPACE_PREFIX
 from linkaudit.operators.harvest import list_subfields, parse_records
 from linkaudit.sources.positions import mark_order, number_rows, split_columns
 from linkaudit.workspace import materialize
 
-_PREFIX = r"(?:[^\s<>/:]++:)?"
-_RECORD_END = rf"</{_PREFIX}record\s*>"
-_COMMENT = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->"
+_RECORD_END = rf"</{NAMESPACE_PREFIX}record\s*>"
+# A comment around a record is still open where the text is cut.
+_COMMENT = rf"(?s)({CDATA})|<!--.*?(?:-->|\z)"
 # A record's content begins with a MARC field or with the header of a deletion notice.
-_CONTENT_START = (
-    rf"<{_PREFIX}(?:(?:leader|controlfield|datafield)[\s/>]"
-    r"""|header\s[^<>]*status\s*=\s*["']deleted)"""
-)
+_FIELD = r"(?:leader|controlfield|datafield)[\s/>]"
+_DELETION = r"""header\s[^<>]*status\s*=\s*["']deleted"""
+_CONTENT_START = rf"<{NAMESPACE_PREFIX}(?:{_FIELD}|{_DELETION})"
 
 
 def read_authority_xml(
@@ -28,6 +27,7 @@ def read_authority_xml(
     `seq` follows the order of paths and then of records, and `changed_at` is the time of the
     file. `max_files` reads only the first files, for a trial. Large files are cut at the closing
     `record_tag` and read in parallel, so name the prefix if they use one, as in `marc:record`.
+    For the same reason, a comment must not span several records.
     """
     records = mark_order(_cut_records(spark, folder, max_files, record_tag))
     in_order = records.orderBy("_file", "_split", "_row").select(
@@ -80,21 +80,22 @@ def _cut_records(
         # Listed as `file:///path`, a file is `file:/path` in the scan.
         first = [uri.replace(":///", ":/", 1) for uri in sorted(text.inputFiles())[:max_files]]
         text = text.where(F.col("_metadata.file_path").isin(first))
+    raw = F.col("value")
+    uncommented = F.when(raw.contains("<!--"), F.regexp_replace(raw, _COMMENT, "$1")).otherwise(raw)
     chunks = text.select(
-        F.regexp_replace("value", _COMMENT, "$1").alias("chunk"),
+        uncommented.alias("chunk"),
         F.col("_metadata.file_modification_time").alias("changed_at"),
         *split_columns(),
     )
     pieces = chunks.withColumn("piece", F.explode(F.split("chunk", _RECORD_END)))
     start = F.regexp_instr("piece", F.lit(_CONTENT_START))
+    record = F.concat(F.lit("<record>"), F.substr("piece", start), F.lit("</record>"))
     return pieces.where(start > 0).select(
         "_file",
         "_split",
         "changed_at",
         _relative_path(location).alias("file_name"),
-        F.concat(F.lit("<record>"), F.substr("piece", start), F.lit("</record>")).alias(
-            "record_xml"
-        ),
+        record.alias("record_xml"),
     )
 
 

@@ -56,6 +56,8 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that small ones leave no executor idle."""
+    if len(actions) < 2:
+        return [action() for action in actions]
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -6,7 +6,8 @@ import pytest
 
 from linkaudit.cli import all_jobs
 from linkaudit.operators.harvest import extract_fields, parse_records
-from linkaudit.operators.validation import ALL_RULES, validate_alignments
+from linkaudit.operators.rule_settings import ALL_RULES
+from linkaudit.operators.validation import validate_alignments
 from linkaudit.plans.validation import load_records
 from linkaudit.sources.catalog import Catalog
 from tests.support import session_settings

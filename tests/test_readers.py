@@ -151,6 +151,7 @@ def test_a_harvest_folder_with_envelopes_deletions_and_a_broken_record(spark, tm
     write_xml(
         harvest / "page.xml",
         record(1).replace("Name", "A & B"),
+        f"<!-- {record(9)} -->",
         f"<record><header/><metadata>{record(2, 'm:')}</metadata></record>",
         '<record><header status="deleted"><identifier>oai:x:003</identifier></header></record>',
     )

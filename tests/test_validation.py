@@ -7,7 +7,7 @@ import pytest
 from linkaudit import Inputs
 from linkaudit.errors import InputError
 from linkaudit.functions.marc import BODY_FIELDS, PERSON_FIELDS
-from linkaudit.operators.validation import ALL_RULES, Rules
+from linkaudit.operators.rule_settings import ALL_RULES, Rules
 from linkaudit.plans import validation
 from linkaudit.sources import layouts
 from tests.support import (
