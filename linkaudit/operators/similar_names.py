@@ -28,6 +28,7 @@ _MAX_CUTS = 4
 # The segments to try grow with the cube of the edits allowed, so very long names use chunks.
 _MAX_SEGMENT_EDITS = 8
 _MAX_LIMIT = 0.5
+_TIMES = ("once", "twice", "thrice")
 
 
 def similar_names(
@@ -45,7 +46,7 @@ def similar_names(
         raise InputError(f"the distance limit must lie between 0 and {_MAX_LIMIT}")
     self_join = others is None
     probes = _distinct_names(names)
-    indexed = (probes if self_join else _distinct_names(others)).toDF("other", "other_bigrams")
+    indexed = (probes if self_join else _distinct_names(others)).toDF("other", "other_letters")
     probes = probes.withColumn("budget", edit_budget(F.length("name"), limit))
 
     is_long = F.col("budget") > _MAX_SEGMENT_EDITS
@@ -57,33 +58,40 @@ def similar_names(
     if not probes.where(is_long).isEmpty():
         candidates.append(_chunk_candidates(probes.where(is_long), indexed, limit))
     pairs = union_tables(
-        *(found.where(_bigrams_allow()).select("name", "other", "budget") for found in candidates)
+        *(found.where(_letters_allow()).select("name", "other", "budget") for found in candidates)
     )
+    edits = edits_within("name", "other", "budget")
     if self_join:
+        # As a filter, this would end up in the joins, in front of the much cheaper letter test.
         longer = F.length("name") - F.length("other")
-        pairs = pairs.where((longer > 0) | ((longer == 0) & (F.col("name") < F.col("other"))))
-    measured = evaluate_once(pairs, {"edits": edits_within("name", "other", "budget")})
+        edits = F.when((longer > 0) | ((longer == 0) & (F.col("name") < F.col("other"))), edits)
+    measured = evaluate_once(pairs, {"edits": edits})
     distance = (F.col("edits") / F.length("name")).alias("distance")
     return measured.where(F.col("edits") >= 0).select("name", "other", distance).distinct()
 
 
 def _distinct_names(names: DataFrame) -> DataFrame:
-    """Each name once, with one of 64 bits in `bigrams` set for each two neighbouring letters."""
+    """Each name once, with the `letters` that it has once, twice and thrice as sets of 64 bits."""
 
-    def add_bigram(bits: Column, position: Column) -> Column:
-        bigram = F.substr("name", position, F.lit(2))
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(bigram)))
+    def add_letter(seen: Column, letter: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter))
+        reached = [bit, *(bit.bitwiseAND(seen[times]) for times in _TIMES)]
+        return F.struct(*(seen[t].bitwiseOR(new).alias(t) for t, new in zip(_TIMES, reached)))
 
-    positions = F.sequence(F.lit(1), F.length("name"))
-    bigrams = F.aggregate(positions, F.lit(0).cast("long"), add_bigram)
-    return materialize(names.select("name").distinct().withColumn("bigrams", bigrams), "names")
+    none = F.struct(*(F.lit(0).cast("long").alias(times) for times in _TIMES))
+    letters = F.aggregate(F.split("name", ""), none, add_letter)
+    return materialize(names.select("name").distinct().withColumn("letters", letters), "names")
 
 
-def _bigrams_allow() -> Column:
-    """A cheap test that every close pair passes, because one edit breaks at most two bigrams."""
-    ours, theirs = F.col("bigrams"), F.col("other_bigrams")
-    most = F.greatest(F.bit_count(ours), F.bit_count(theirs))
-    return most - F.bit_count(ours.bitwiseAND(theirs)) <= 2 * F.col("budget")
+def _letters_allow() -> Column:
+    """A cheap test that every close pair passes: each letter without a partner takes one edit.
+
+    What two names share cancels out, so a long common forename does not weaken the test.
+    """
+    ours, theirs = F.col("letters"), F.col("other_letters")
+    most = F.greatest(*(sum(F.bit_count(side[t]) for t in _TIMES) for side in (ours, theirs)))
+    shared = sum(F.bit_count(ours[times].bitwiseAND(theirs[times])) for times in _TIMES)
+    return most - shared <= F.col("budget")
 
 
 def _with_gaps(probes: DataFrame, self_join: bool) -> DataFrame:
@@ -111,8 +119,8 @@ def _segment_candidates(
     candidates = []
     for cuts in range(1, _MAX_CUTS + 1):
         probes, indexed = _cut_probes(probes), _cut_indexed(indexed)
-        left = probes.select("bucket", "name", "bigrams", "budget")
-        right = indexed.select("bucket", "other", "other_bigrams")
+        left = probes.select("bucket", "name", "letters", "budget")
+        right = indexed.select("bucket", "other", "other_letters")
         sizes = indexed.groupBy("bucket").count()
         crowded = materialize(sizes.where(F.col("count") > crowded_bucket), "crowded-buckets")
         if crowded.isEmpty():
