@@ -1,6 +1,6 @@
-"""Paths on any file system that Spark can reach: local, HDFS or an object store.
+"""Paths and sizes on any file system that Spark can reach: local, HDFS or an object store.
 
-PySpark has no Python interface for this, so this is the one module that calls into the JVM.
+PySpark has no Python interface for these, so this is the one module that calls into the JVM.
 """
 
 import re
@@ -23,6 +23,11 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size of `df` itself, as Spark estimates it when choosing how to join it."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 class Location:
     """A file or folder, accessed with the session's Hadoop configuration."""
 

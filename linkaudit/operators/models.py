@@ -17,6 +17,7 @@ from linkaudit.operators.rules import MEETING_RULES
 from linkaudit.operators.tables import union_tables
 from linkaudit.operators.truth import count_support
 from linkaudit.operators.validation import gather_evidence, with_records
+from linkaudit.workspace import cached
 
 _HELD_OUT_ONE_IN = 5
 _DISTANCE_BANDS = (0.0, 0.15, 0.35, 0.55, 0.75)
@@ -87,14 +88,12 @@ def train_link_model(counts: DataFrame) -> GeneralizedLinearRegressionModel:
     )
     training = union_tables(counts.where(~F.col("held_out")), prior)
     # Summing the counts in one fixed order makes training exactly repeatable.
-    cells = _with_features(training.coalesce(1).sortWithinPartitions("traits", "label")).persist()
+    cells = _with_features(training.coalesce(1).sortWithinPartitions("traits", "label"))
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="count", predictionCol="p_wrong", regParam=_RIDGE_PENALTY
     )
-    try:
+    with cached(cells):
         return regression.fit(cells)
-    finally:
-        cells.unpersist()
 
 
 def score_links(described: DataFrame, model: GeneralizedLinearRegressionModel) -> DataFrame:

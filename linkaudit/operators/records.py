@@ -17,7 +17,7 @@ from linkaudit.functions.subfields import (
     person_subfield,
     registry_terms,
 )
-from linkaudit.operators.skew import hot_keys, lookup
+from linkaudit.operators.skew import keys_to_salt, lookup
 from linkaudit.operators.tables import dedup_first, union_tables
 from linkaudit.workspace import run_together
 
@@ -129,8 +129,8 @@ def attach(links: DataFrame, records: Records, keys_like: DataFrame | None = Non
     sides = {"source_id": records.sources, "target_id": records.targets}
     keys = [key for key, table in sides.items() if table is not None]
     sampled = links if keys_like is None else keys_like
-    found = run_together(links.sparkSession, [partial(hot_keys, sampled, key) for key in keys])
-    for key, hot in zip(keys, found):
+    samplings = [partial(keys_to_salt, sampled, sides[key], key) for key in keys]
+    for key, hot in zip(keys, run_together(links.sparkSession, samplings)):
         links = lookup(links, sides[key], key, hot=hot)
     return links
 

@@ -14,13 +14,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkaudit.filesystem import input_bytes
+from linkaudit.filesystem import estimated_bytes, input_bytes
 from linkaudit.functions.text import literal_column
+from linkaudit.session import size_setting
 from linkaudit.workspace import run_together
 
-# Session settings and their defaults.
-MIN_INPUT_BYTES = ("spark.linkaudit.skew.minInputBytes", 8 * 2**20)
-ROWS_PER_SALT = ("spark.linkaudit.skew.rowsPerSalt", 10_000)
+# The session setting for the number of rows from which a key counts as hot.
+ROWS_PER_SALT = "spark.linkaudit.skew.rowsPerSalt"
+_DEFAULT_ROWS_PER_SALT = "10000"
 
 # Only the heaviest keys are salted, which bounds what is collected and built into the plan.
 # Any other key holds less than a thousandth of the rows.
@@ -28,9 +29,6 @@ _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_SALT = 100
 _SALTS_PER_PARTITION = 4
 
-# By default, Spark cuts no file into smaller pieces than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 # Endings of the columns that number rows. They tell apart even exact copies of a line.
 _ROW_NUMBERS = ("seq", "line_no")
 
@@ -41,7 +39,8 @@ HotKeys = Mapping[Any, int]
 def spread(df: DataFrame, key: str = "seq") -> DataFrame:
     """Share costly per-row work among all cores when the input is too small to be split."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or input_bytes(df) >= cores * _SMALLEST_SPLIT_BYTES:
+    smallest_split = size_setting(df.sparkSession, "spark.sql.files.openCostInBytes")
+    if df.isStreaming or input_bytes(df) >= cores * smallest_split:
         return df
     return df.repartition(cores, key)
 
@@ -49,20 +48,26 @@ def spread(df: DataFrame, key: str = "seq") -> DataFrame:
 def hot_keys(df: DataFrame, key: str) -> HotKeys:
     """Estimate from a sample of the key column which keys are too heavy for a single task.
 
-    Inputs that one task could handle whole are not sampled.
+    None is, if all the files behind `df` together are small enough to broadcast.
     """
-    if input_bytes(df) < _setting(df, *MIN_INPUT_BYTES):
+    if input_bytes(df) <= _broadcast_limit(df):
         return {}
-    rows_per_salt = _setting(df, *ROWS_PER_SALT)
+    settings = df.sparkSession.conf
+    rows_per_salt = int(settings.get(ROWS_PER_SALT, _DEFAULT_ROWS_PER_SALT))
     sampled_per_salt = min(rows_per_salt, _SAMPLED_ROWS_PER_SALT)
     counts = df.select(key).sample(sampled_per_salt / rows_per_salt, seed=0).groupBy(key).count()
     heavy = counts.where(F.col("count") > sampled_per_salt).orderBy(F.desc("count"))
-    most = _SALTS_PER_PARTITION * _setting(df, "spark.sql.shuffle.partitions", 200)
+    most = _SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     return {
         value: min(math.ceil(n / sampled_per_salt), most) for value, n in heavy.take(_MAX_HOT_KEYS)
     }
 
 
+def keys_to_salt(rows: DataFrame, records: DataFrame, key: str) -> HotKeys:
+    """The hot keys of `rows`, unless Spark will broadcast the records and shuffle nothing."""
+    return {} if estimated_bytes(records) <= _broadcast_limit(rows) else hot_keys(rows, key)
+
+
 def lookup(
     rows: DataFrame, records: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
@@ -70,7 +75,9 @@ def lookup(
 
     Give the `hot` keys if they are known, or cheaper to find in a table that `rows` comes from.
     """
-    return salted_join(rows, records, key, how, hot_keys(rows, key) if hot is None else hot, {})
+    if hot is None:
+        hot = keys_to_salt(rows, records, key)
+    return salted_join(rows, records, key, how, hot, {})
 
 
 def balanced_join(
@@ -144,5 +151,5 @@ def _salt_count(key: str, hot: HotKeys) -> Column:
     return count.otherwise(1)
 
 
-def _setting(df: DataFrame, name: str, default: int) -> int:
-    return int(df.sparkSession.conf.get(name, str(default)))
+def _broadcast_limit(df: DataFrame) -> int:
+    return size_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")

@@ -1,5 +1,6 @@
-"""A Spark session with the settings the jobs are tuned for."""
+"""The Spark session: one that is tuned for the jobs, and what any session's settings say."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,3 +28,13 @@ def build_session(
     """
     builder = SparkSession.builder.appName("linkaudit").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as `10MB`, `512k` or `-1`, in bytes."""
+    number, unit = re.search(r"(-?[0-9]+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit)

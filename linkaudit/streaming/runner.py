@@ -1,6 +1,6 @@
 """Reading a table as a stream of Parquet files, and running a stream from its checkpoint."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkaudit.errors import InputError
+from linkaudit.session import is_local
 from linkaudit.sources.catalog import Catalog
 from linkaudit.sources.schemas import schema_of
 
@@ -65,7 +66,11 @@ def run(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace)
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-    with _defaults(spark, _STATE_ON_DISK):
+    settings = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Partitions with state are never coalesced, and Spark's 200 are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
         try:
             query.awaitTermination()
@@ -73,22 +78,9 @@ def run(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace)
             query.stop()
 
 
-def run_batches(
-    rows: DataFrame, update: Callable[[DataFrame, int], None], folder: str, pace: Pace
-) -> None:
-    """`run` a stream whose batches each feed several tables, computing every batch only once."""
-
-    def with_cache(batch: DataFrame, batch_no: int) -> None:
-        try:
-            update(batch.persist(), batch_no)
-        finally:
-            batch.unpersist()
-
-    run(rows.sparkSession, rows.writeStream.foreachBatch(with_cache), folder, pace)
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session leaves open."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkaudit.errors import InputError
 from linkaudit.filesystem import Location, escape_glob
 from linkaudit.functions.text import literal_column
+from linkaudit.session import is_local
 
 T = TypeVar("T")
 
@@ -24,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise InputError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="linkaudit-"))
     return context.getCheckpointDir()
@@ -54,6 +56,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return stored
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors for the length of a block; lost parts are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that small ones leave no executor idle."""
     if len(actions) < 2:

@@ -19,7 +19,6 @@ from linkaudit.sources.schemas import COLUMNS, TYPES
 
 # Under these settings even tiny tables are salted and shuffled, as huge ones would be.
 AS_IF_LARGE = {
-    "spark.linkaudit.skew.minInputBytes": "0",
     "spark.linkaudit.skew.rowsPerSalt": "8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -7,6 +7,7 @@ from linkaudit.operators import benchmark
 from linkaudit.operators.export import export_manual
 from linkaudit.operators.skew import balanced_join, hot_keys, lookup, salted_join
 from linkaudit.plans import audit, export, quality, records, truth
+from linkaudit.session import size_setting
 from linkaudit.sources.catalog import Catalog
 from tests.support import AS_IF_LARGE, bag, decision, session_settings, write_tables
 
@@ -53,6 +54,13 @@ def test_hot_keys_get_sub_keys_in_proportion(spark, many_tasks):
     assert hot_keys(rows, "key") == {"a": 10, None: 3}
 
 
+@pytest.mark.parametrize("text, size", [("-1", -1), ("70b", 70), ("2k", 2048), ("3MB", 3 * 2**20)])
+def test_the_broadcast_limit_is_understood_in_any_unit(spark, text, size):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    with session_settings(spark, {name: text}):
+        assert size_setting(spark, name) == size
+
+
 def test_unmatched_null_keys_are_spread_too(spark, many_tasks):
     rows = keyed(spark, [None] * 2000 + ["a"], "seq")
     assert largest_share(lookup(rows, keyed(spark, ["a"], "record"), "key")) < 0.2
