@@ -164,9 +164,10 @@ def exception_report(outcomes: DataFrame) -> DataFrame:
 
 def leftovers(truth_sets: Sequence[TruthSet], entries: DataFrame) -> DataFrame:
     """The providers' links whose source is in no report, with the `reason`."""
+    kept = ("seq", "line_no", "source_id", "target_id")
     links = union_tables(
         *(
-            truth.rows.select(F.lit(truth.provider).alias("provider"), "source_id", *_TRUTH_NAMES)
+            keep_columns(truth.rows, *kept).withColumn("provider", F.lit(truth.provider))
             for truth in truth_sets
             if not truth.is_negative
         )

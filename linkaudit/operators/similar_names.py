@@ -80,7 +80,8 @@ def _distinct_names(names: DataFrame) -> DataFrame:
 
     none = F.struct(*(F.lit(0).cast("long").alias(times) for times in _TIMES))
     letters = F.aggregate(F.split("name", ""), none, add_letter)
-    return materialize(names.select("name").distinct().withColumn("letters", letters), "names")
+    distinct = spread(names.select("name").distinct(), "name")
+    return materialize(distinct.withColumn("letters", letters), "names")
 
 
 def _letters_allow() -> Column:

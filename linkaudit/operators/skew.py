@@ -19,9 +19,12 @@ from linkaudit.functions.text import literal_column
 from linkaudit.session import size_setting
 from linkaudit.workspace import run_together
 
-# The session setting for the number of rows from which a key counts as hot.
+# The session setting for the number of rows from which a key counts as hot. By default that is a
+# fraction of an average shuffle partition, guessed from the input's size and kept within bounds.
 ROWS_PER_SALT = "spark.linkaudit.skew.rowsPerSalt"
-_DEFAULT_ROWS_PER_SALT = "10000"
+_FEWEST_ROWS_PER_SALT = 1_000
+_MOST_ROWS_PER_SALT = 1_000_000
+_BYTES_PER_ROW = 200
 
 # Only the heaviest keys are salted, which bounds what is collected and built into the plan.
 # Any other key holds less than a thousandth of the rows.
@@ -50,16 +53,21 @@ def hot_keys(df: DataFrame, key: str) -> HotKeys:
 
     None is, if all the files behind `df` together are small enough to broadcast.
     """
-    if input_bytes(df) <= _broadcast_limit(df):
+    size = input_bytes(df)
+    if size <= _broadcast_limit(df):
         return {}
     settings = df.sparkSession.conf
-    rows_per_salt = int(settings.get(ROWS_PER_SALT, _DEFAULT_ROWS_PER_SALT))
+    most_salts = _SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    even_share = size // _BYTES_PER_ROW // most_salts
+    default = min(max(even_share, _FEWEST_ROWS_PER_SALT), _MOST_ROWS_PER_SALT)
+    rows_per_salt = int(settings.get(ROWS_PER_SALT, str(default)))
     sampled_per_salt = min(rows_per_salt, _SAMPLED_ROWS_PER_SALT)
+
     counts = df.select(key).sample(sampled_per_salt / rows_per_salt, seed=0).groupBy(key).count()
     heavy = counts.where(F.col("count") > sampled_per_salt).orderBy(F.desc("count"))
-    most = _SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     return {
-        value: min(math.ceil(n / sampled_per_salt), most) for value, n in heavy.take(_MAX_HOT_KEYS)
+        value: min(math.ceil(n_sampled / sampled_per_salt), most_salts)
+        for value, n_sampled in heavy.take(_MAX_HOT_KEYS)
     }
 
 

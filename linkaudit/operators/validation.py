@@ -42,6 +42,8 @@ _RECORD_COLUMNS = {
     **dict.fromkeys(("kind", "subfields", *PERSON_FIELDS, *BODY_FIELDS), "string"),
     **{f"{record_set}_record": "bigint" for record_set in RECORD_SETS},
 }
+_INTERIM = ("edits", "source_profession", "target_profession", "response_seq")
+_RESERVED = {"verdict", "distance", "queue", *EVIDENCE, *EXPLANATION, *_RECORD_COLUMNS, *_INTERIM}
 
 
 def prepare_records(
@@ -169,15 +171,17 @@ def validate_alignments(
     """Every row of the report with `verdict`, `distance` and the `EVIDENCE` columns added.
 
     Only comparable links go through the joins. Links in scope that lack a heading are an error,
-    and rows out of scope keep a null verdict. A stream of decisions needs `keys_like`, a batch
-    of similar decisions from which to tell the hot keys.
+    and rows out of scope keep a null verdict. If the report has a column of its own under a name
+    that validation uses, such as `score`, that one gets the prefix `report_`.
+
+    A stream of decisions needs `keys_like`, a batch from which to tell the hot keys.
     """
-    added = ("verdict", "distance", *EVIDENCE)
-    report = decisions.drop(*added, *_RECORD_COLUMNS)
+    clashing = [name for name in decisions.columns if name.lower() in _RESERVED]
+    report = decisions.withColumnsRenamed({name: f"report_{name}" for name in clashing})
     links = comparable_links(report, settings.decisions, repository)
     evidence = gather_evidence(with_records(links, records, keys_like), settings)
     checked = resolve_verdicts(evidence, settings.limit)
-    checked = checked.select(*map(literal_column, report.columns), *added)
+    checked = checked.select(*map(literal_column, report.columns), "verdict", "distance", *EVIDENCE)
     return recombine_validated(checked, report, validation_scope(settings.decisions, repository))
 
 

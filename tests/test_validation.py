@@ -145,7 +145,8 @@ def test_annotated_report_from_delivered_files(spark, tables, tmp_path, log_text
         rows = [row for row in LOCAL if row["kind"] == kind]
         return deliver(tmp_path / f"{kind}.tsv", layouts.LOCAL_RECORDS, rows)
 
-    with_note = replace(layouts.REPORT, headers={**layouts.REPORT.headers, "n. b.": "decision"})
+    own_columns = {"n. b.": "decision", "Score": "n_candidates"}
+    with_note = replace(layouts.REPORT, headers={**layouts.REPORT.headers, **own_columns})
     files = {
         "decisions": deliver(tmp_path / "report.tsv", with_note, DECISIONS),
         "local_records": {kind: local_file(kind) for kind in ("person", "corporate", "meeting")},
@@ -160,6 +161,7 @@ def test_annotated_report_from_delivered_files(spark, tables, tmp_path, log_text
     written = read_delimited_output(current_output(spark, tmp_path, "validation") / "rows", "\t")
     report = {row["source_id"]: row for row in written}
     assert (report["by hand"]["n. b."], report["by hand"]["verdict"]) == ("manuel", None)
+    assert (report["year only"]["report_Score"], report["year only"]["score"]) == ("1", "10")
     assert report["at the limit"]["distance"] == "0.15"
     assert report["namesake"]["trace"] == (
         "dates 1900-1980 and 1700- | compared Vik, Ana with Vik, Ana | distance 0.0"
