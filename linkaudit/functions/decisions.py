@@ -38,6 +38,7 @@ def is_auto_match() -> Column:
 
 
 def decision_state() -> Column:
+    """One of the `STATES`; a row without a decision is `non_auto`."""
     return (
         F.when(~is_auto(), "non_auto").when(is_non_match(), "auto_no_match").otherwise("auto_match")
     )
@@ -50,4 +51,5 @@ def validation_scope(decisions: Sequence[str] = (AUTO,), repository: str = REGIS
 
 
 def headings_present() -> Column:
+    """Whether the link has both headings, without which no validation rule runs."""
     return has_text("source_heading") & has_text("target_heading")

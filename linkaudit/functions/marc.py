@@ -47,13 +47,14 @@ NAMESPACE_PREFIX = r"(?:[^\s<>/:]++:)?"
 CDATA = r"<!\[CDATA\[.*?\]\]>"
 _BYTE_ORDER_MARK = r"\x{FEFF}"
 _COMMENT = r"<!--.*?-->"
-_SUBFIELD_START = rf"<{NAMESPACE_PREFIX}subfield(?:\s[^<>]*+)?(?<!/)(>)"
+_INSTRUCTION = r"<\?(?!xml\s).*?\?>"
+_BEFORE_SUBFIELD_END = rf"(?=<(/){NAMESPACE_PREFIX}subfield\s*>)"
 _OUTSIDE_ROOT = rf"(?:\s++|{_COMMENT}|<\?.*?\?>|<!DOCTYPE[^>]*>)*+"
 
-# Spark's XML parser drops text that is only white space and cuts text at a comment. Replacing
-# this pattern by its groups removes comments, leaves CDATA alone and repeats the `>` that opens
-# a subfield, so that no value is blank; `subfield_text` takes that character off again.
-_GUARD = rf"(?s)(?=<)(?:{_COMMENT}|({CDATA}|{_SUBFIELD_START}))"
+# Spark's XML parser drops text that is only white space, and cuts text at a comment or processing
+# instruction. Replacing this pattern by its groups removes those two, leaves CDATA alone and ends
+# every subfield with a `/`, so that no value is blank; `subfield_text` takes it off again.
+_GUARD = rf"(?s)(?=<)(?:{_COMMENT}|{_INSTRUCTION}|({CDATA})|{_BEFORE_SUBFIELD_END})"
 
 # The parser also stops at the end of the root element, so text after it needs a check of its own.
 _ROOT = r"<([^\s/>]++)(?:[^<>]*/>|.*</\1\s*>)"
@@ -66,6 +67,7 @@ def parse_document(xml: ColumnOrName) -> Column:
 
 
 def is_well_formed(xml: ColumnOrName, document: Column) -> Column:
+    """Whether `xml`, which `document` was parsed from, had no error and nothing after its root."""
     return document["malformed"].isNull() & F.regexp_like(xml, F.lit(_ENDS_WITH_ROOT))
 
 
@@ -94,12 +96,14 @@ def has_tag(fields: ColumnOrName, tag: str) -> Column:
 
 
 def tagged(fields: ColumnOrName, tag: str) -> Column:
+    """The fields with a MARC tag, in document order."""
     return F.filter(fields, lambda field: field["_tag"] == tag)
 
 
 def subfield_text(subfield: Column) -> Column:
     """The decoded, untrimmed text of a parsed subfield; null if it is empty."""
-    return non_empty(F.substr(subfield["_VALUE"], F.lit(2)))
+    guarded = subfield["_VALUE"]
+    return F.when(guarded != "/", F.left(guarded, F.length(guarded) - 1))
 
 
 def person_fields(datafields: ColumnOrName) -> dict[str, Column]:

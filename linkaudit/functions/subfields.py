@@ -53,4 +53,5 @@ def gather_values(fields: Sequence[ColumnOrName]) -> Column:
 
 
 def registry_terms(role: str) -> Column:
+    """All titles, names, places, numbers or years of a flat registry record."""
     return gather_values(REGISTRY_TERMS[role])

@@ -23,15 +23,13 @@ from linkaudit.operators.tables import keep_columns, union_tables
 
 # Outcomes by the set they belong to. Two missing targets both agree and diverge.
 SOURCE_OVERLAP = ("agree", "diverge", "both_null")
-AGREEMENTS = ("agree", "both_null")
-DIVERGENCES = ("diverge", "both_null")
 LINK_OUTCOMES = (*SOURCE_OVERLAP, "false_no_match", "missed_match", "ignored", "leftover")
 NON_MATCH_OUTCOMES = ("false_match", "agree_no_match", "missed_no_match", "unscored")
 
 OUTCOME_SETS = {
     "source_overlap": SOURCE_OVERLAP,
-    "agreements": AGREEMENTS,
-    "divergences": DIVERGENCES,
+    "agreements": ("agree", "both_null"),
+    "divergences": ("diverge", "both_null"),
     "false_non_matches": ("false_no_match",),
     "false_matches": ("false_match",),
     "agreed_non_matches": ("agree_no_match",),
@@ -205,14 +203,11 @@ def benchmark_summary(
         )
     )
     has_negatives = F.col("provider").isin(with_negatives)
-    return counts.select(
-        "provider",
-        *_COUNTS,
-        percent("n_agree", "n_overlap").alias("agree_pct"),
-        percent("n_diverge", "n_overlap").alias("diverge_pct"),
-        percent("n_false_no_match", "n_non_matches").alias("false_no_match_pct"),
-        F.when(has_negatives, percent("n_agree_no_match", "n_non_matches")).alias(
-            "agree_no_match_pct"
-        ),
-        F.when(has_negatives, percent("n_false_match", "n_matches")).alias("false_match_pct"),
-    )
+    rates = {
+        "agree_pct": percent("n_agree", "n_overlap"),
+        "diverge_pct": percent("n_diverge", "n_overlap"),
+        "false_no_match_pct": percent("n_false_no_match", "n_non_matches"),
+        "agree_no_match_pct": F.when(has_negatives, percent("n_agree_no_match", "n_non_matches")),
+        "false_match_pct": F.when(has_negatives, percent("n_false_match", "n_matches")),
+    }
+    return counts.withColumns(rates).drop("n_matches", "n_non_matches")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkaudit.errors import InputError
 from linkaudit.functions.marc import RECORD_SETS
+from linkaudit.functions.text import has_text
 from linkaudit.operators.records import Records
 from linkaudit.operators.rule_settings import RECORD_RULES
 from linkaudit.operators.rules import MEETING_RULES
@@ -111,6 +112,19 @@ def _with_features(described: DataFrame) -> DataFrame:
     return described.withColumn("features", array_to_vector(F.col("traits")))
 
 
+def label_headings(decisions: DataFrame, local_records: DataFrame | None) -> DataFrame:
+    """Each source's first `heading`, with the `known_kind` of its local record if it has one."""
+    headings = (
+        decisions.where(F.col("source_id").isNotNull() & has_text("source_heading"))
+        .groupBy("source_id")
+        .agg(F.min_by("source_heading", "seq").alias("heading"))
+    )
+    if local_records is None:
+        return headings.withColumn("known_kind", F.lit(None).cast("string"))
+    kinds = local_records.groupBy("source_id").agg(F.min_by("kind", "seq").alias("known_kind"))
+    return headings.join(kinds, "source_id", "left")
+
+
 def heading_tokens(heading: str = "heading") -> Column:
     """A heading's words, and each two neighbouring words by shape, such as `Aa, Aa` or `(9 :`."""
     masked = F.regexp_replace(heading, "[0-9]", "9")

@@ -14,10 +14,12 @@ CANDIDATE_NAMES = ("candidate_name", "candidate_forename")
 
 
 def key_partner_links(partner_links: DataFrame) -> DataFrame:
+    """Add `partner_key`, on which the partner's links and the crosswalk meet."""
     return partner_links.withColumn("partner_key", partner_key("partner_id"))
 
 
 def key_crosswalk(crosswalk: DataFrame) -> DataFrame:
+    """Add `partner_key`, from the second partner id only where there is no first."""
     return crosswalk.withColumn("partner_key", partner_key("partner_id", "partner_id_alt"))
 
 

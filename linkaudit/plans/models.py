@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from linkaudit.errors import InputError
 from linkaudit.functions.decisions import is_auto_match
-from linkaudit.functions.text import has_text
 from linkaudit.operators import models
 from linkaudit.operators.rule_settings import RECORD_RULES
 from linkaudit.operators.skew import spread
@@ -64,18 +63,8 @@ def record_kind_model(
     on the held-out fifth of the sources.
     """
     tables = Catalog(spark, inputs)
-    sources = (
-        tables["decisions"]
-        .where(F.col("source_id").isNotNull() & has_text("source_heading"))
-        .groupBy("source_id")
-        .agg(F.min_by("source_heading", "seq").alias("heading"))
-    )
-    if train or "local_records" in tables:
-        first_kind = F.min_by("kind", "seq").alias("known_kind")
-        kinds = tables["local_records"].groupBy("source_id").agg(first_kind)
-        sources = sources.join(kinds, "source_id", "left")
-    else:
-        sources = sources.withColumn("known_kind", F.lit(None).cast("string"))
+    known = tables["local_records"] if train or "local_records" in tables else None
+    sources = models.label_headings(tables["decisions"], known)
     rows = materialize(sources.withColumn("held_out", models.is_held_out()), "headings")
     if rows.isEmpty():
         return rows.withColumn("predicted_kind", F.col("known_kind"))

@@ -10,7 +10,7 @@ from linkaudit.sinks.editions import complete_editions, new_edition
 
 
 class MergedTable:
-    """Upserts on plain Parquet, at a cost that follows the batch rather than the table.
+    """Upserts on plain Parquet, without writing the whole table again for every batch.
 
     `combine` reduces rows to one per key. It must not depend on how rows are ordered, grouped or
     repeated, as with `max` or `max_by`; late and replayed batches are then harmless. A batch is

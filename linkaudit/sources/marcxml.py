@@ -27,7 +27,7 @@ def read_authority_xml(
     `seq` follows the order of paths and then of records, and `changed_at` is the time of the
     file. `max_files` reads only the first files, for a trial. Large files are cut at the closing
     `record_tag` and read in parallel, so name the prefix if they use one, as in `marc:record`.
-    For the same reason, a comment must not span several records.
+    So that tag must not occur in CDATA, nor in a comment other than one around a single record.
     """
     records = mark_order(_cut_records(spark, folder, max_files, record_tag))
     in_order = records.orderBy("_file", "_split", "_row").select(

@@ -66,6 +66,7 @@ def read_agency_sets(
 def inspect_agency_sets(
     spark: SparkSession, paths: Paths, options: ReadOptions
 ) -> dict[str, Delivery]:
+    """The agency's files by the table they belong to; stops on a file of unknown layout."""
     any_layout = Layout(",", {**layouts.AGENCY_LINKS.headers, **layouts.AGENCY_TRIALS.headers})
     by_table = defaultdict(list)
     for file in inspect_files(spark, paths, any_layout, options).files:

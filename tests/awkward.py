@@ -227,10 +227,12 @@ class Tables:
         texts = [
             *("", " ", "&#32;\n", " padded ", "a &amp; b&#13;&#x20BB7;", "&lt;record>", "x|y"),
             *("<![CDATA[<subfield> & co]]>", "cut<!-- note -->up", "007", *NAMES[:4]),
+            *("cut<?note here?>up", "/", "a/b/"),
         ]
 
         def subfield():
-            start = f'<{p}subfield code="{self.pick("aabcdgn")}"'
+            note = self.sometimes(0.1, ' note="a>b"', "")
+            start = f'<{p}subfield{note} code="{self.pick("aabcdgn")}"'
             return self.sometimes(0.1, f"{start}/>", f"{start}>{self.pick(texts)}</{p}subfield>")
 
         def datafield():

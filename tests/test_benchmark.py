@@ -8,6 +8,7 @@ from linkaudit.operators.benchmark import OUTCOME_SETS, belongs_to
 from linkaudit.plans import benchmark
 from linkaudit.plans.intake import load_tables
 from linkaudit.plans.reports import progress_report
+from linkaudit.plans.truth import search_headings
 from linkaudit.sinks.result_sets import KINDS, Results
 from linkaudit.sources import layouts
 from tests.support import (
@@ -168,5 +169,11 @@ def test_bad_settings_stop_the_run_before_it_writes(
     assert not subfolders(tmp_path)
 
 
+@pytest.mark.parametrize("wanted", [{"pattern": "^V.k"}, {"partner_key": "007"}])
+def test_a_record_is_found_on_both_sides(spark, tables, wanted):
+    found = search_headings(spark, tables, **wanted).select("origin", "record_id")
+    assert bag(found) == bag([("partner", "01X"), ("crosswalk", SAME)])
+
+
 def test_progress_from_delivered_reports(spark, files):
     assert bag(progress_report(spark, Inputs(files=files))) == bag([("AA-P1", 4, 1, 0, 2, 0, 0, 2)])

@@ -8,12 +8,14 @@ from pyspark.errors import PySparkException
 from linkaudit import Inputs
 from linkaudit.errors import InputError
 from linkaudit.operators.truth import normalize_truth
+from linkaudit.plans.audit import clean_reviews
 from linkaudit.plans.harvest import harvest_extract_persons, registry_extract_refresh
+from linkaudit.plans.reports import decision_states
 from linkaudit.sources import readers
 from linkaudit.sources.catalog import Catalog
 from linkaudit.sources.delimited import ReadOptions
 from linkaudit.sources.marcxml import read_subfields
-from tests.support import bag, session_settings, write_delimited, write_tables
+from tests.support import bag, decision, moment, session_settings, write_delimited, write_tables
 
 HEADER = ["id source", "id cible", "nombre de candidats", "décision d'alignement"]
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}
@@ -136,6 +138,16 @@ def test_a_large_xml_file_is_read_in_splits_and_in_order(spark, tmp_path, prefix
         assert bag(rows) == bag((n, f"{n:03d}", f"Name {n}") for n in range(1, 101))
 
 
+def test_the_names_that_a_catalogue_uses_are_settings(spark, tmp_path):
+    rows = [decision("1", "here", target_repo="national"), decision("2", "2X")]
+    harvested = {"changed_at": moment(0), "record_xml": record(7).replace("(REG)", "(NAT)")}
+    folder = write_tables(tmp_path, decisions=rows, reviews=rows, registry_harvest=[harvested])
+    inputs = Inputs(folder, repository="national", id_prefix="(NAT)", placeholder_target="here")
+    assert in_order(decision_states(spark, inputs), "in_scope") == [(True,), (False,)]
+    assert in_order(clean_reviews(spark, inputs), "target_id") == [("2X",)]
+    assert in_order(harvest_extract_persons(spark, inputs), "target_id") == [("007",)]
+
+
 def test_only_xml_files_count_and_their_number_can_be_limited(spark, tmp_path):
     for number, name in enumerate(["b c.xml", "a.xml.bak", "d.xml", "a.xml"]):
         write_xml(tmp_path / name, record(number))

@@ -2,9 +2,11 @@
 
 import random
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
+from linkaudit.errors import InputError
 from linkaudit.operators.tables import dedup_last
 from linkaudit.plans.history import decision_history, decision_ledger_upsert, open_ledger
 from linkaudit.sinks.editions import load_table, new_edition, save_table
@@ -31,6 +33,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(shared in file for file in files)
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(InputError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_merged_table_is_the_same_before_and_after_folding(spark, tmp_path):
     def batch(*rows):
         return spark.createDataFrame(rows, "key string, seq long")
