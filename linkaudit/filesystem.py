@@ -4,6 +4,7 @@ PySpark has no Python interface for these, so this is the one module that calls
 """
 
 import re
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,9 +35,6 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._configuration = spark._jsc.hadoopConfiguration()
-        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
-        self._fs = self._path.getFileSystem(self._configuration)
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
@@ -97,7 +95,20 @@ class Location:
         return self._fs.createNewFile(self._path)
 
     def delete_on_exit(self) -> None:
+        """Remove the path when the application ends; only for scratch that this run has made."""
         self._fs.deleteOnExit(self._path)
 
+    @cached_property
+    def _path(self):
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self._configuration)
+
+    @property
+    def _configuration(self):
+        return self.spark._jsc.hadoopConfiguration()
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)

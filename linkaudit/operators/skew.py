@@ -73,7 +73,10 @@ def hot_keys(df: DataFrame, key: str) -> HotKeys:
 
 def keys_to_salt(rows: DataFrame, records: DataFrame, key: str) -> HotKeys:
     """The hot keys of `rows`, unless Spark will broadcast the records and shuffle nothing."""
-    return {} if estimated_bytes(records) <= _broadcast_limit(rows) else hot_keys(rows, key)
+    limit = _broadcast_limit(rows)
+    if input_bytes(rows) <= limit or estimated_bytes(records) <= limit:
+        return {}
+    return hot_keys(rows, key)
 
 
 def lookup(
