@@ -52,6 +52,15 @@ def test_two_tables(spark, case):
     assert expected and bag(found) == bag(expected)
 
 
+def test_names_that_differ_only_outside_a_long_shared_forename(spark):
+    draw = random.Random(4)
+    surnames = ("".join(draw.choices("aeibklmnrst", k=draw.randrange(5, 10))) for _ in range(150))
+    names = [f"{surname}, Jean-Baptiste" for surname in surnames]
+    expected = all_close_pairs(names[:50], names[50:], 0.15)
+    found = similar_names(table(spark, names[:50]), table(spark, names[50:]), crowded_bucket=4)
+    assert expected and bag(found) == bag(expected)
+
+
 @pytest.mark.parametrize("case", ["short names", "crowded buckets", "long names"])
 def test_one_table(spark, case):
     lengths, n, limit, crowded = CASES[case]

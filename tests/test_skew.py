@@ -7,6 +7,7 @@ from linkaudit.operators import benchmark
 from linkaudit.operators.export import export_manual
 from linkaudit.operators.skew import balanced_join, hot_keys, lookup, salted_join
 from linkaudit.plans import audit, export, quality, records, truth
+from linkaudit.plans.benchmark import leftovers
 from linkaudit.session import size_setting
 from linkaudit.sources.catalog import Catalog
 from tests.support import AS_IF_LARGE, bag, decision, session_settings, write_tables
@@ -83,6 +84,17 @@ def test_exact_copies_of_a_crosswalk_row_are_spread(spark, many_tasks, tmp_path)
     assert largest_share(export_manual(tables["decisions"], tables["crosswalk"])) < 0.2
 
 
+def test_a_link_that_crosswalk_copies_multiply_is_spread(spark, many_tasks, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        partner_links=[{"partner_id": "A1", "target_id": "T"}],
+        crosswalk=[{"source_id": HOT, "partner_id": "A1"}] * 2000,
+        decisions=[decision("1", "T")],
+        undecided=[],
+    )
+    assert largest_share(leftovers(spark, folder)) < 0.2
+
+
 def test_exact_copies_of_a_pending_entry_are_spread(spark, many_tasks, tmp_path):
     link = {"source_id": HOT, "target_id": "T"}
     folder = write_tables(tmp_path, decisions=[], undecided=[link] * 2000, agency_trials=[link])
