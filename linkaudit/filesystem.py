@@ -94,6 +94,10 @@ class Location:
         """Create an empty file and its parents; false if the file was there already."""
         return self._fs.createNewFile(self._path)
 
+    def delete(self) -> None:
+        """Remove the path and all below it; only for scratch that this run has made."""
+        self._fs.delete(self._path, True)
+
     def delete_on_exit(self) -> None:
         """Remove the path when the application ends; only for scratch that this run has made."""
         self._fs.deleteOnExit(self._path)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkaudit.operators.skew import HotKeys, hot_keys, lookup
-from linkaudit.workspace import materialize
+from linkaudit.workspace import Scratch, materialize
 
 
 def group_sources(links: DataFrame) -> DataFrame:
@@ -51,13 +51,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     backwards = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
     both_ways = F.inline(F.array(F.struct("node", "other"), backwards))
-    edges = _store_edges(edges.select(both_ways))
+    scratch = Scratch("edges")
+    edges = scratch.replace(_without_loops(edges.select(both_ways)))
     merges = []
     for seed in count():
         # Every edge is there both ways, so the same nodes are hot at either end.
         hubs = hot_keys(edges, "node")
         merges.append(materialize(_merge_targets(edges, hubs, seed), "merges"))
-        edges = _store_edges(_merge_edges(edges, hubs, merges[-1]))
+        edges = scratch.replace(_without_loops(_merge_edges(edges, hubs, merges[-1])))
         if edges.isEmpty():
             break
     # Later passes cover ever fewer nodes, so following the merges backwards is the cheap way.
@@ -70,8 +71,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(components, "components") if merges else components
 
 
-def _store_edges(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where(F.col("node") != F.col("other")).distinct(), "edges")
+def _without_loops(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("node") != F.col("other")).distinct()
 
 
 def _merge_targets(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:

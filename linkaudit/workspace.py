@@ -1,10 +1,12 @@
 """Working on the cluster: tables in its shared checkpoint folder, and actions side by side."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -56,6 +58,36 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return stored
 
 
+class Scratch:
+    """Stores the tables of an iteration, which are removed as soon as they have been replaced."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._current: Location | None = None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Store `df`, then remove the table that was stored before it."""
+        path = fresh_folder(df.sparkSession, self._label)
+        stored = save_parquet(df, path)
+        if self._current:
+            self._current.delete()
+        self._current = Location(df.sparkSession, path)
+        self._current.delete_on_exit()
+        return stored
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package from where it lies.
+
+    On a cluster it must be installed on the executors, or be sent along with `--py-files`.
+    """
+    environment = spark.sparkContext.environment
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    home = str(Path(__file__).resolve().parent.parent)
+    if is_local(spark) and home not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the length of a block; lost parts are computed again."""
