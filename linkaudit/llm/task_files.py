@@ -1,0 +1,48 @@
+"""Files that tasks write and read themselves, in a folder that all executors share.
+
+Every attempt of a task writes under names of its own and reports them in its rows. Spark keeps
+the rows of one attempt only, so the files of a lost or doubled attempt are never referred to.
+"""
+
+import uuid
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import SparkSession
+
+from linkaudit.errors import InputError
+from linkaudit.filesystem import Location
+
+
+def new_folder(spark: SparkSession, path: str) -> Location:
+    """The place for a new output, which must not hold anything yet."""
+    folder = Location(spark, path)
+    if folder.children():
+        raise InputError(f"the output folder is not empty: {path}")
+    return folder
+
+
+def attempt_name() -> str:
+    """A name without ending that sorts by partition and that no other call returns."""
+    return f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:16]}"
+
+
+class TaskFolder:
+    """A folder as an executor sees it, on any file system that Arrow knows."""
+
+    def __init__(self, uri: str):
+        self._fs, self._path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+    def create(self, name: str) -> pa.NativeFile:
+        self._fs.create_dir(self._path)
+        return self._fs.open_output_stream(self._at(name), compression=None, buffer_size=1 << 20)
+
+    def open(self, name: str) -> pa.NativeFile:
+        """A file for range reads: memory-mapped if it is mounted, else read from its store."""
+        if isinstance(self._fs, fs.LocalFileSystem):
+            return pa.memory_map(self._at(name))
+        return self._fs.open_input_file(self._at(name))
+
+    def _at(self, name: str) -> str:
+        return f"{self._path.rstrip('/')}/{name}"
