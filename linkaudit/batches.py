@@ -1,5 +1,6 @@
 """Python code over a partition's rows, which travel to and from the JVM in Arrow batches."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
@@ -14,7 +15,6 @@ Rows = Iterator[tuple]
 R = TypeVar("R", bound=Sequence)
 
 _BATCH_BYTES = 4 << 20
-_BYTES_PER_VALUE = 32
 
 
 def map_rows(
@@ -46,8 +46,7 @@ def by_size(rows: Iterable[R], n_bytes: int) -> Iterator[list[R]]:
     gathered, size = [], 0
     for row in rows:
         gathered.append(row)
-        size += _BYTES_PER_VALUE * len(row)
-        size += sum([len(value) for value in row if isinstance(value, (str, bytes))])
+        size += sum(map(sys.getsizeof, row))
         if size >= n_bytes:
             yield gathered
             gathered, size = [], 0
