@@ -34,7 +34,7 @@ class Term:
 
     The figures are sums over the `count` occurrences that the term stands for. `weight` is the
     prose of the element itself and of its heaviest part, so a list of many short records is light.
-    `digest` is that of all the text inside, and `article` that of the page's longest text. Each is
+    `digest` is that of all the text inside, and `article` that of the page's chief texts. Each is
     None once it has differed: a text without a digest is a slot.
     """
 
@@ -91,16 +91,16 @@ def page_term(tokens: Iterable[Tag | Text | None]) -> Term:
             leaf.weight, leaf.digest = len(text) - link_chars, xxh64_intdigest(text.encode())
             opened[-1].body.append(leaf)
         else:
-            opened.append(Term(token))
+            opened.append(Term(token._replace(hint="suspect") if _is_reply(token, opened) else token))
     return _summed_up(opened[0])
 
 
 def as_wrapper(page: Term) -> Term:
     """Turn a page's expression into a first wrapper: forget its texts, and fold plain repeats."""
-    longest = max(_own_texts(page), key=lambda text: text.weight, default=page).digest
+    article = _article_digest(page)
 
     def convert(term: Term) -> Term:
-        term.article, term.text = longest, ""
+        term.article, term.text = article, ""
         if term.body:
             term.body = _folded(map(convert, term.body))
         return term
@@ -178,6 +178,12 @@ def load_wrapper(dumped: str) -> Term:
     return term(*json.loads(dumped))
 
 
+def _is_reply(tag: Tag, opened: Sequence[Term]) -> bool:
+    """Whether an article begins after the title of another, which is how HTML marks a comment."""
+    outer = (term for term in opened if term.tag.element == "article")
+    return tag.element == "article" and any(c.marks & HAS_TITLE for t in outer for c in t.body[:3])
+
+
 def _summed_up(element: Term) -> Term:
     """Give a page's element the figures of its children, and the tag that they imply."""
     tag, heaviest, element.digest = element.tag, 0, 0
@@ -204,9 +210,16 @@ def _summed_up(element: Term) -> Term:
     return element
 
 
+def _article_digest(page: Term) -> int:
+    """What copies of an article share, whatever stands around it: titles and the longest texts."""
+    texts = list(_own_texts(page))
+    long_enough = min(max((text.weight for text in texts), default=0), _ARTICLE_CHARS)
+    return sum(text.digest for text in texts if text.marks or text.weight >= long_enough) % 2**64
+
+
 def _own_texts(term: Term) -> Iterator[Term]:
     for child in term.body:
-        if child.tag == TEXT:
+        if child.tag == TEXT or child.tag.element == "h1":
             yield child
         elif not child.is_furniture:
             yield from _own_texts(child)
