@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from linkaudit.batches import Rows, map_rows
 from linkaudit.filesystem import Location
+from linkaudit.llm.outputs import attempt_name
 from linkaudit.llm.ranking import count_parts
-from linkaudit.llm.task_files import TaskFolder, attempt_name
 from linkaudit.llm.urls import url_key
+from linkaudit.task_files import TaskFolder
 from linkaudit.workspace import save_parquet
 
 # No byte of UTF-8 is as high, so this sorts after everything that starts with a given prefix.

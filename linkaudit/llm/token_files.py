@@ -22,10 +22,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from linkaudit.batches import Rows, by_size, declared, map_rows
 from linkaudit.filesystem import Location
+from linkaudit.llm.outputs import attempt_name, new_folder
 from linkaudit.llm.ranking import count_parts
-from linkaudit.llm.task_files import TaskFolder, attempt_name, new_folder
 from linkaudit.llm.texts import utf8
 from linkaudit.llm.tokens import ID_BYTES, ID_TYPE, Vocabulary, pack_ids, text_encoder
+from linkaudit.task_files import TaskFolder
 from linkaudit.workspace import save_parquet
 
 _OFFSET_TYPE = np.dtype("<u8")

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from linkaudit.batches import Rows, map_rows
 from linkaudit.filesystem import Location
 from linkaudit.llm.capture_index import CaptureIndex, capture_key, list_shards, write_index
+from linkaudit.llm.outputs import attempt_name, new_folder
 from linkaudit.llm.ranking import count_parts
-from linkaudit.llm.task_files import TaskFolder, attempt_name, new_folder
 from linkaudit.llm.texts import utf8
 from linkaudit.llm.warc_records import Capture, Record, info_record, page_record, parse_record
 from linkaudit.operators.skew import lookup, spread
+from linkaudit.task_files import TaskFolder
 from linkaudit.workspace import materialize
 
 _BYTES_PER_READER = 32 << 20
