@@ -1,6 +1,6 @@
 """Main text of web pages, found with a wrapper that is inferred from all pages of each host."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import groupby
 from operator import itemgetter
@@ -15,6 +15,7 @@ from linkaudit.llm.urls import url_host
 from linkaudit.llm.wrappers import (
     HAS_LANDMARK,
     HAS_TITLE,
+    PAGE,
     TEXT,
     Term,
     as_wrapper,
@@ -79,12 +80,20 @@ def article_blocks(element: Term, term: Term) -> Iterator[str]:
     branches = [part for part in useful if part[0].tag.element not in PROSE]
     prose = [part for part in useful if part[0].tag.element in PROSE - {"h1"}]
     best = max(branches, key=_promise, default=None)
-    if element.tag.element == "article" or (useful and not branches):
+    is_named = element.tag.element == "main" or element.tag.hint == "article"
+    is_headed = is_named and any(child.tag.element == "h1" for child in element.body)
+    if element.tag.element == "article":
         yield from _blocks(parts)
-    elif best and 2 * sum(map(_promise, prose)) >= _promise(best):
-        yield from _blocks(parts)
-    elif best:
+    elif best and 2 * sum(map(_promise, prose)) < _promise(best) and (best[0].marks or not is_headed):
         yield from _around(best[0], parts)
+    elif useful:
+        yield from _blocks(part for part in parts if not _is_bare_menu(part[0], element))
+
+
+def _is_bare_menu(child: Term, parent: Term) -> bool:
+    """Whether links without a container of their own are a list, or stand outside all others."""
+    is_apart = parent.tag == PAGE or child.tag.element in ("ul", "ol")
+    return child.is_links and is_apart and not child.marks
 
 
 def _around(body: Term, parts: list[Part]) -> Iterator[str]:
@@ -100,7 +109,7 @@ def _around(body: Term, parts: list[Part]) -> Iterator[str]:
             # In furniture, a heading is the page's title only if it is known to vary.
             titles = [
                 (title, slot)
-                for title, slot in _titles(element, term)
+                for title, slot in _titles(element, term, ["h1"])
                 if (slot.digest is None if element.is_furniture else not slot.is_template)
             ]
             yield from _blocks(titles)
@@ -133,9 +142,11 @@ def _blocks(parts: Iterable[Part]) -> Iterator[str]:
     for element, term in parts:
         if element.tag == TEXT:
             yield element.text
-        elif element.is_furniture and element.tag.element != "h1":
+        elif element.tag.element in HEADINGS and element.tag.hint == "suspect":
+            yield from _blocks(match(term, element))
+        elif element.is_furniture:
             if element.tag.element == "header" or "header" in element.tag.name:
-                yield from _blocks(_titles(element, term))
+                yield from _blocks(_titles(element, term, HEADINGS))
         elif _is_plain(element) or not (term.is_template or term.is_links):
             yield from _blocks(match(term, element))
 
@@ -148,12 +159,12 @@ def _is_plain(element: Term) -> bool:
     return bool(element.marks & HAS_TITLE) or (tag.element in PROSE and not tag.name)
 
 
-def _titles(element: Term, term: Term) -> Iterator[Part]:
-    if element.tag.element == "h1":
+def _titles(element: Term, term: Term, levels: Collection[str]) -> Iterator[Part]:
+    if element.tag.element in levels:
         yield element, term
-    elif element.marks & HAS_TITLE and element.tag.hint != "hidden":
+    elif element.tag.hint != "hidden":
         for part in match(term, element):
-            yield from _titles(*part)
+            yield from _titles(*part, levels)
 
 
 def _by_host(pages: DataFrame, *kept: str) -> DataFrame:

@@ -56,6 +56,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z0-9]+(?![a-z])|[0-9][a-z0-9]*")
+# Classes such as `has-sidebar` and `tag-social` speak of something else than their element.
+_ABOUT_OTHERS = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S+")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _DEEPEST = 100
 _LONGEST_NAME = 40
@@ -165,7 +167,7 @@ def _is_mute(element: str, attributes: str) -> bool:
 def _tag(element: str, attributes: str) -> Tag:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_ABOUT_OTHERS.sub("", names))}
     style = values.get("style", "").replace(" ", "").lower()
     if "hidden" in values or "display:none" in style or "visibility:hidden" in style:
         hint = "hidden"

@@ -200,9 +200,10 @@ def _summed_up(element: Term) -> Term:
                 heaviest = max(heaviest, child.weight)
     element.weight += heaviest
     has_title = element.marks & HAS_TITLE
-    if tag.hint in ("suspect", "advert") and has_title:
-        # A class such as `has-sidebar`, or a form around the whole page, hides no article.
-        if element.marks & HAS_LANDMARK or element.weight >= _ARTICLE_CHARS:
+    if element.is_furniture and tag.hint != "hidden" and has_title:
+        # A form around the whole page, or a menu that is never closed, hides no article.
+        is_long = tag.hint != "furniture" and element.weight >= _ARTICLE_CHARS
+        if element.marks & HAS_LANDMARK or is_long:
             element.tag = tag._replace(hint="")
     elif tag.element in _GENERIC and not tag.name:
         # Without classes, a menu and an article differ only in what they hold.

@@ -143,6 +143,11 @@ def test_a_single_page_with_named_parts_needs_no_wrapper(name):
         ("<article><p><a href=x>only a link</a></p><table><tr><td>1<td>2", "only a link\n1\n2"),
         ("<main><section><p>one</section><section><p>two more</section></main>", "one\ntwo more"),
         ("<nav><a href=x>no</a></nav><footer>no</footer>", ""),
+        ("<ul><li><a href=x>no</a></ul><h1><a href=x>title</a></h1><p>text", "title\ntext"),
+        ("<nav><a href=x>never closed</a><article><h1>title</h1><p>text", "title\ntext"),
+        ("<div class='with-sidebar'><p>text<h2 id=related-work>more</h2></div>", "text\nmore"),
+        ("<article><header><h2>title</h2><p>by nobody</header><p>text", "title\ntext"),
+        ("<main><h1>title</h1><table><tr><td>one<td>two<tr><td>3", "title\none\ntwo\n3"),
         ("<p>cut <a href='x", "cut"),
         ("<div>" * 5000 + "deep<p>er", "deep\ner"),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
