@@ -48,10 +48,15 @@ class Location:
         """The path as Spark's readers need it."""
         return escape_glob(self.path)
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
     @property
     def uri(self) -> str:
         """The path as a scan reports it in `_metadata.file_path`."""
-        return Location(self.spark, self._fs.makeQualified(self._path))._path.toUri().toString()
+        return Location(self.spark, self.qualified)._path.toUri().toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -59,6 +64,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all the files below a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def children(self) -> list["Location"]:
         """The entries of a folder in order of name; none if it does not exist."""
         if not self.exists():
@@ -66,12 +75,14 @@ class Location:
         paths = sorted(status.getPath().toString() for status in self._fs.listStatus(self._path))
         return [Location(self.spark, path) for path in paths]
 
-    def data_files(self) -> list["Location"]:
+    def data_files(self, recursive: bool = False) -> list["Location"]:
         """The file itself, or the visible files of a folder in order of name."""
         if not self.exists():
             raise InputError(f"no such input: {self.path}")
         if self.is_folder():
             visible = (c for c in self.children() if not c.name.startswith(_HIDDEN_PREFIXES))
+            if recursive:
+                return [file for child in visible for file in child.data_files(recursive)]
             return [child for child in visible if not child.is_folder()]
         if self.name.startswith(_HIDDEN_PREFIXES):
             raise InputError(f"Spark skips files whose name starts with _ or a dot: {self.path}")
@@ -94,6 +105,22 @@ class Location:
         """Create an empty file and its parents; false if the file was there already."""
         return self._fs.createNewFile(self._path)
 
+    def write_line(self, line: str) -> None:
+        """Create a new file that holds one line of UTF-8."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(bytearray(f"{line}\n".encode()))
+        finally:
+            stream.close()
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def move_to(self, place: "Location") -> None:
+        """Give what this run has just written its final name, which must be free."""
+        if place.exists() or not self._fs.rename(self._path, place._path):
+            raise OSError(f"cannot move {self.path} to {place.path}")
+
     def delete(self) -> None:
         """Remove the path and all below it; only for scratch that this run has made."""
         self._fs.delete(self._path, True)

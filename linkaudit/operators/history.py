@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkaudit.operators.tables import dedup_last
+from linkaudit.workspace import materialize
 
 _LEDGER_VALUES = ("report_file", "target_id", "n_candidates", "decision", "reviewer")
 LEDGER_SCHEMA = (
@@ -22,20 +23,23 @@ def latest_archived(past_decisions: DataFrame, *columns: str) -> DataFrame:
     return dedup_last(rows.dropna(subset="source_id"), ["source_id"], _recency())
 
 
-def slice_by_arrival(rows: DataFrame, n: int) -> dict[str, DataFrame]:
-    """Cut rows into at most `n` ranges of `seq`, in order, each under a checksum of its content."""
+def slice_by_arrival(entries: DataFrame, n: int) -> dict[str, DataFrame]:
+    """Cut ledger entries into at most `n` ranges of `seq`, in order, each under a checksum.
+
+    The entries are read once: each range is reduced to one per source, and stored on its own.
+    """
     if n < 1:
         raise ValueError("at least one batch is needed")
-    first, last = rows.agg(F.min("seq"), F.max("seq")).first()
+    first, last = entries.agg(F.min("seq"), F.max("seq")).first()
     if first is None:
         return {}
     width = (last - first) // n + 1
-    checksum = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*rows.columns))))
-    number = F.expr(f"(seq - {first}) div {width}")
-    slices = rows.groupBy(number).agg(F.min("seq"), F.max("seq"), checksum)
+    numbered = entries.withColumn("slice", F.expr(f"(seq - {first}) div {width}"))
+    stored = materialize(combine_ledger_entries(numbered, "slice"), "slices", ["slice"])
+    checksum = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*entries.columns))))
     return {
-        label: rows.where(F.col("seq").between(start, end))
-        for _, start, end, label in sorted(slices.collect())
+        label: stored.where(F.col("slice") == number).drop("slice")
+        for number, label in sorted(stored.groupBy("slice").agg(checksum).collect())
     }
 
 
@@ -50,13 +54,13 @@ def as_ledger_entries(past_decisions: DataFrame) -> DataFrame:
     )
 
 
-def combine_ledger_entries(entries: DataFrame) -> DataFrame:
+def combine_ledger_entries(entries: DataFrame, *within: str) -> DataFrame:
     """Per source, its most recent entry and its earliest export, in whatever order they come."""
-    combined = entries.groupBy("source_id").agg(
+    combined = entries.groupBy("source_id", *within).agg(
         F.max_by(F.struct("seq", "exported_at", *_LEDGER_VALUES), _recency()).alias("latest"),
         F.min("first_exported_at").alias("first_exported_at"),
     )
-    return combined.select("source_id", "first_exported_at", "latest.*").select(*entries.columns)
+    return combined.select("*", "latest.*").select(*entries.columns)
 
 
 def standing_rows(past_decisions: DataFrame) -> DataFrame:

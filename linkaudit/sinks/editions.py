@@ -25,23 +25,21 @@ def _numbered(spark: SparkSession, folder: str) -> dict[int, Location]:
     return {int(match[1]): child for match, child in names if match}
 
 
-def complete_editions(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The paths of the complete editions, newest first."""
-    editions = _numbered(spark, folder)
-    for number in sorted(editions, reverse=True):
-        if (editions[number] / _COMPLETE).exists():
-            yield f"{folder}/{editions[number].name}"
-
-
 def latest_edition(spark: SparkSession, folder: str) -> str | None:
     """The path of the current output, or None if no run has finished."""
-    return next(complete_editions(spark, folder), None)
+    editions = _numbered(spark, folder)
+    newest_first = (editions[number] for number in sorted(editions, reverse=True))
+    return next((f"{folder}/{e.name}" for e in newest_first if (e / _COMPLETE).exists()), None)
 
 
 @contextmanager
-def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield a new folder to write into; it becomes the current output if the block succeeds."""
-    numbers = count(max(_numbered(spark, folder), default=0) + 1)
+def new_edition(spark: SparkSession, folder: str, after: str | None = None) -> Iterator[str]:
+    """Yield a new folder to write into; it becomes the current output if the block succeeds.
+
+    A writer that knows its own last edition gives it as `after`, which saves listing them all.
+    """
+    taken = map(int, _EDITION.findall(after)[-1:]) if after else _numbered(spark, folder)
+    numbers = count(max(taken, default=0) + 1)
     candidates = (Location(spark, f"{folder}/edition-{number:06d}") for number in numbers)
     edition = next(candidate for candidate in candidates if (candidate / _STARTED).create())
     yield edition.path

@@ -1,20 +1,28 @@
 """A stored table with one row per key, into which batches are merged."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linkaudit.filesystem import Location, escape_glob
-from linkaudit.sinks.editions import complete_editions, new_edition
+from linkaudit.filesystem import Location
+from linkaudit.sinks.editions import latest_edition, new_edition
+
+_MANIFEST = "_MANIFEST.json"
+_REMEMBERED_LABELS = 10_000
 
 
 class MergedTable:
-    """Upserts on plain Parquet, without writing the whole table again for every batch.
+    """Upserts on plain Parquet, at a cost that follows the size of the batch.
 
     `combine` reduces rows to one per key. It must not depend on how rows are ordered, grouped or
-    repeated, as with `max` or `max_by`; late and replayed batches are then harmless. A batch is
-    stored as an edition of `changes`, and every `fold_every`-th edition holds all `rows` again.
+    repeated, as with `max` or `max_by`; late and replayed batches are then harmless.
+
+    Each batch is an edition, whose manifest lists the parts that make up the table from then on.
+    The newest parts are folded into one when `fold_every` of them are of like size. A large part
+    is written again only once the later ones together rival it, so a row is rewritten a logarithmic
+    number of times. One process at a time may merge; any number may read.
     """
 
     def __init__(
@@ -26,41 +34,57 @@ class MergedTable:
         fold_every: int = 8,
     ):
         self.spark = spark
-        self.folder = folder
+        self.folder = Location(spark, folder)
         self.schema = schema
         self.combine = combine
         self.fold_every = fold_every
+        self._last_written: str | None = None
 
     def merge(self, batch: DataFrame, label: str | None = None) -> None:
         """Insert and update from `batch`, all at once. The label is kept for `has_merged`."""
-        parts = self._parts()
-        folding = len(parts) >= self.fold_every
-        rows = self._scan(parts).unionByName(batch) if folding else batch
-        with new_edition(self.spark, self.folder) as edition:
-            name = "rows" if folding or not parts else "changes"
-            self.combine(rows).write.parquet(f"{edition}/{name}")
-            if label:
-                self._receipt(edition, label).create()
+        sizes, labels = self._manifest()
+        with new_edition(self.spark, self.folder.path, after=self._last_written) as path:
+            edition = Location(self.spark, path)
+            sizes |= self._write(batch, f"{edition.name}/changes")
+            if len(alike := _newest_alike(sizes)) >= self.fold_every:
+                folded = self._write(self._scan(alike), f"{edition.name}/rows")
+                sizes = {part: size for part, size in sizes.items() if part not in alike} | folded
+            labels = [*labels, *filter(None, [label])][-_REMEMBERED_LABELS:]
+            (edition / _MANIFEST).write_line(json.dumps({"parts": sizes, "labels": labels}))
+        self._last_written = path
 
     def has_merged(self, label: str) -> bool:
-        editions = complete_editions(self.spark, self.folder)
-        return any(self._receipt(edition, label).exists() for edition in editions)
+        """Whether one of the last 10,000 labelled batches had this label."""
+        return label in self._manifest()[1]
 
     def read(self) -> DataFrame:
         """The table as of its last complete merge."""
-        parts = self._parts()
+        parts, _ = self._manifest()
         return self.combine(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
-    def _parts(self) -> list[str]:
-        parts = []
-        for edition in complete_editions(self.spark, self.folder):
-            if Location(self.spark, f"{edition}/rows").exists():
-                return [*parts, f"{edition}/rows"]
-            parts.append(f"{edition}/changes")
-        return parts
+    def _manifest(self) -> tuple[dict[str, int], list[str]]:
+        """The sizes of the live parts, oldest first, and the labels."""
+        edition = self._last_written or latest_edition(self.spark, self.folder.path)
+        if not edition:
+            return {}, []
+        manifest = json.loads((Location(self.spark, edition) / _MANIFEST).first_line("UTF-8"))
+        return manifest["parts"], manifest["labels"]
+
+    def _write(self, rows: DataFrame, part: str) -> dict[str, int]:
+        self.combine(rows).write.parquet((self.folder / part).path)
+        return {part: (self.folder / part).size()}
+
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        paths = ((self.folder / part).pattern for part in parts)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _scan(self, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(escape_glob, parts))
 
-    def _receipt(self, edition: str, label: str) -> Location:
-        return Location(self.spark, f"{edition}/_MERGED-{label}")
+def _newest_alike(sizes: dict[str, int]) -> list[str]:
+    """The newest parts, back to the first that is over twice as large as all after it."""
+    parts, total = [], 0
+    for part, size in reversed(sizes.items()):
+        if parts and size > 2 * total:
+            break
+        parts.append(part)
+        total += size
+    return parts

@@ -52,6 +52,18 @@ def test_a_merged_table_is_the_same_before_and_after_folding(spark, tmp_path):
         assert bag(table.read()) == bag(expected.items())
 
 
+def test_small_merges_never_write_the_large_base_again(spark, tmp_path):
+    newest = partial(dedup_last, keys=["key"])
+    base = spark.range(100_000).selectExpr("md5(string(id)) AS key", "id AS seq")
+    MergedTable(spark, str(tmp_path), base.schema, newest).merge(base)
+    table = MergedTable(spark, str(tmp_path), base.schema, newest)
+    for seq in range(24):
+        table.merge(spark.sql(f"SELECT 'new' AS key, {seq}L AS seq"))
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() < 100_050
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 8
+    assert table.read().count() == 100_001
+
+
 def test_the_ledger_ignores_how_deliveries_are_cut_and_repeated(spark, awkward_tables, tmp_path):
     rows = read_rows(awkward_tables, "past_decisions")
     random.Random(0).shuffle(rows)
