@@ -8,6 +8,7 @@ from linkaudit.functions.text import ColumnOrName
 HTTP_OK = 200
 # The MARC field that only the record of a work has, not that of its author.
 AUTHOR_TITLE_TAG = "240"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def lookup_failed() -> Column:
@@ -21,14 +22,30 @@ def lookup_finding() -> Column:
     return F.when(lookup_failed(), "error_lookup").when(is_author_title, "author_title_target")
 
 
-def response_has_tag(body: ColumnOrName, tag: str = AUTHOR_TITLE_TAG) -> Column:
-    """Whether a body is valid JSON with a datafield of this tag, as number or text."""
-    # The JSON parser ignores text after the first value; inside brackets, it cannot.
-    document = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+def lookup_answer() -> Column:
+    """What a response says: `failed`, `unreadable`, `author_title` or `other`."""
+    return (
+        F.when(lookup_failed(), "failed")
+        .when(~is_one_json_value("body"), "unreadable")
+        .when(response_has_tag("body"), "author_title")
+        .otherwise("other")
+    )
+
 
-    def is_tagged_record(value: Column) -> Column:
-        fields = F.try_variant_get(value, "$.record.datafield", "array<variant>")
-        return F.exists(fields, lambda field: F.try_variant_get(field, "$.tag", "string") == tag)
+def is_one_json_value(text: ColumnOrName) -> Column:
+    """Whether a text is exactly one valid JSON value, in which keys may repeat; never null."""
+    # The parsers ignore whatever follows the first value. So the text is put in an array before
+    # its own hash, which is reached only if nothing else comes between.
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    return F.slice(F.from_json(sealed, "array<string>", STRICT_JSON), 2, 2).eqNullSafe(F.array(seal))
 
-    tagged = F.transform(document.try_cast("array<variant>"), is_tagged_record)
-    return tagged.eqNullSafe(F.lit([True]))
+
+def response_has_tag(body: ColumnOrName, tag: str = AUTHOR_TITLE_TAG) -> Column:
+    """Whether a body is valid JSON with a datafield of this tag, as number or text."""
+    fields = F.try_variant_get(F.try_parse_json(body), "$.record.datafield", "array<variant>")
+    tagged = F.exists(fields, lambda f: F.try_variant_get(f, "$.tag", "string").eqNullSafe(tag))
+    # A variant cannot hold a repeated key. The other parser can, and takes the last value.
+    texts = F.from_json(body, "record struct<datafield: array<string>>")["record"]["datafield"]
+    tagged_text = F.exists(texts, lambda field: F.from_json(field, "tag string")["tag"] == tag)
+    return F.coalesce(tagged, tagged_text, F.lit(False)) & is_one_json_value(body)
