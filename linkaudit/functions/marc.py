@@ -25,6 +25,7 @@ RECORD_SETS = {"person": PERSON_FIELDS, "body": BODY_FIELDS}
 
 ID_TAG = "001"
 PERSON_TAG = "100"
+NAME_TAGS = (PERSON_TAG, "110", "111")
 ID_PREFIX = "(REG)"
 
 _RECORD = (
@@ -42,33 +43,18 @@ _XML_OPTIONS = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
-# Pieces of XML syntax, as regular expressions in which a dot also matches a line break.
-NAMESPACE_PREFIX = r"(?:[^\s<>/:]++:)?"
-CDATA = r"<!\[CDATA\[.*?\]\]>"
-_BYTE_ORDER_MARK = r"\x{FEFF}"
-_COMMENT = r"<!--.*?-->"
-_INSTRUCTION = r"<\?(?!xml\s).*?\?>"
-_BEFORE_SUBFIELD_END = rf"(?=<(/){NAMESPACE_PREFIX}subfield\s*>)"
-_OUTSIDE_ROOT = rf"(?:\s++|{_COMMENT}|<\?.*?\?>|<!DOCTYPE[^>]*>)*+"
+# Spark's XML parser drops text that is only white space. So every subfield is made to end with a
+# `/`, which `subfield_text` takes off again.
+_SUBFIELD_END = r"</(?:\w++:)?subfield>"
 
-# Spark's XML parser drops text that is only white space, and cuts text at a comment or processing
-# instruction. Replacing this pattern by its groups removes those two, leaves CDATA alone and ends
-# every subfield with a `/`, so that no value is blank; `subfield_text` takes it off again.
-_GUARD = rf"(?s)(?=<)(?:{_COMMENT}|{_INSTRUCTION}|({CDATA})|{_BEFORE_SUBFIELD_END})"
 
-# The parser also stops at the end of the root element, so text after it needs a check of its own.
-_ROOT = r"<([^\s/>]++)(?:[^<>]*/>|.*</\1\s*>)"
-_ENDS_WITH_ROOT = rf"(?s)\A{_BYTE_ORDER_MARK}?{_OUTSIDE_ROOT}{_ROOT}{_OUTSIDE_ROOT}\z"
+def parse_document(plain_xml: ColumnOrName) -> Column:
+    """Parse one record in the plain form, bare or in its envelope, whatever its namespace."""
+    return F.from_xml(F.regexp_replace(plain_xml, _SUBFIELD_END, "/$0"), _DOCUMENT, _XML_OPTIONS)
 
 
-def parse_document(xml: ColumnOrName) -> Column:
-    """Parse one harvested record, bare or in its envelope, whatever its namespace."""
-    return F.from_xml(F.regexp_replace(xml, _GUARD, "$1$2"), _DOCUMENT, _XML_OPTIONS)
-
-
-def is_well_formed(xml: ColumnOrName, document: Column) -> Column:
-    """Whether `xml`, which `document` was parsed from, had no error and nothing after its root."""
-    return document["malformed"].isNull() & F.regexp_like(xml, F.lit(_ENDS_WITH_ROOT))
+def is_malformed(document: Column) -> Column:
+    return document.isNull() | document["malformed"].isNotNull()
 
 
 def fields_of(document: Column, element: str) -> Column:
@@ -112,6 +98,12 @@ def person_fields(datafields: ColumnOrName) -> dict[str, Column]:
     return {name: subfield_text(F.get(_coded(subfields, name[-1]), 0)) for name in PERSON_FIELDS}
 
 
+def main_name(datafields: ColumnOrName) -> Column:
+    """The first subfield `a` of the first field that names a person, a body or a meeting."""
+    names = F.filter(datafields, lambda field: field["_tag"].isin(*NAME_TAGS))
+    return subfield_text(F.get(_coded(F.get(names, 0)["subfield"], "a"), 0))
+
+
 def body_fields(datafields: ColumnOrName) -> dict[str, Column]:
     """Corporate and meeting fields, each with all its values joined in document order."""
 

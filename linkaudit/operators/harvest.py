@@ -1,13 +1,16 @@
 """From harvested MARCXML to the flat registry extract, and from one extract to the next."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkaudit.functions import marc
-from linkaudit.functions.text import has_text
+from linkaudit.functions import marc, plain_xml
+from linkaudit.functions.subfields import VALUE_SEPARATOR
+from linkaudit.functions.text import has_text, labels_where
 from linkaudit.operators.tables import dedup_last, evaluate_once, union_tables
+from linkaudit.workspace import share_package
 
 _FIELD_EXTRACTORS = {"person": marc.person_fields, "body": marc.body_fields}
 _RECORD_COLUMNS = ("record_set", *marc.PERSON_FIELDS, *marc.BODY_FIELDS)
@@ -19,10 +22,14 @@ def parse_records(harvest: DataFrame, id_prefix: str = marc.ID_PREFIX) -> DataFr
     Adds `malformed`, `datafields`, `target_id` (null without a field 001) and `deleted_id` (null
     unless the row is a deletion notice). Malformed rows stay, with both ids null.
     """
+    share_package(harvest.sparkSession)
+    xml, is_plain = F.col("record_xml"), F.col("_is_plain")
     rows = harvest.where(F.col("file_name").endswith(".xml"))
-    parsed = evaluate_once(rows, {"_document": marc.parse_document("record_xml")})
+    rows = evaluate_once(rows, {"_is_plain": plain_xml.is_plain(xml)})
+    plain = F.when(is_plain, xml).otherwise(plain_xml.rewritten(F.when(~is_plain, xml)))
+    parsed = evaluate_once(rows, {"_document": marc.parse_document(plain)})
     document = F.col("_document")
-    checked = evaluate_once(parsed, {"malformed": ~marc.is_well_formed("record_xml", document)})
+    checked = parsed.withColumn("malformed", marc.is_malformed(document)).drop("_is_plain")
     sound = ~F.col("malformed")
     target_id = marc.record_id(marc.fields_of(document, "controlfield"), id_prefix)
     return checked.withColumns(
@@ -78,30 +85,56 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def apply_changes(registry_records: DataFrame, changes: DataFrame) -> DataFrame:
-    """The extract after the changes, one row per id, with what happened in `refresh_kind`.
+    """The extract after the changes, one row per id, with what happened in `refresh_kind`."""
+    refresh_kind = (
+        F.when(F.col("change").isNull(), "kept")
+        .when(F.col("stored").isNull(), "inserted")
+        .otherwise("updated")
+    )
+    return (
+        _pair_versions(registry_records, changes)
+        .where(~F.col("change.deleted").eqNullSafe(True))
+        .withColumn("record", F.coalesce("change.record", "stored"))
+        .select("target_id", refresh_kind.alias("refresh_kind"), "record.*")
+    )
 
-    A single aggregation picks each id's first stored record and its latest change, which wins.
+
+def assess_changes(registry_records: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ids whose record is `deleted` or `altered`, in `impact`, with their `changed_fields`.
+
+    Fields compare as lists of their non-empty values, so a record that is merely harvested again
+    is not altered.
     """
+
+    def values(record: str, field: str) -> Column:
+        joined = F.coalesce(f"{record}.{field}", F.lit(""))
+        return F.array_remove(F.split(joined, re.escape(VALUE_SEPARATOR)), "")
+
+    deleted = F.col("change.deleted")
+    comparable = ~deleted & F.col("stored").isNotNull()
+    fields = sorted((*marc.PERSON_FIELDS, *marc.BODY_FIELDS))
+    differences = {f: comparable & (values("stored", f) != values("change.record", f)) for f in fields}
+    assessed = _pair_versions(registry_records, changes).select(
+        "target_id",
+        F.when(deleted, "deleted").otherwise("altered").alias("impact"),
+        labels_where(**differences).alias("changed_fields"),
+        "change.changed_at",
+    )
+    return assessed.where((F.col("impact") == "deleted") | (F.size("changed_fields") > 0))
+
+
+def _pair_versions(registry_records: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each id's first `stored` record and its latest `change`, from a single aggregation."""
     record = F.struct("seq", *_RECORD_COLUMNS)
     rows = union_tables(
         registry_records.dropna(subset="target_id").select("target_id", record.alias("stored")),
         changes.select(
             "target_id",
-            F.struct("deleted", record.alias("record")).alias("change"),
+            F.struct("deleted", "changed_at", record.alias("record")).alias("change"),
             F.struct("changed_at", "seq").alias("version"),
         ),
     )
-    latest = rows.groupBy("target_id").agg(
+    return rows.groupBy("target_id").agg(
         F.min_by("stored", "stored.seq").alias("stored"),
         F.max_by("change", "version").alias("change"),
     )
-    refresh_kind = (
-        F.when(F.col("change").isNull(), "kept")
-        .when(F.col("stored").isNull(), "inserted")
-        .otherwise("updated")
-    )
-    return (
-        latest.where(~F.col("change.deleted").eqNullSafe(True))
-        .withColumn("record", F.coalesce("change.record", "stored"))
-        .select("target_id", refresh_kind.alias("refresh_kind"), "record.*")
-    )

@@ -59,3 +59,11 @@ def list_open_lookups(
             F.col("status").alias("last_status"),
         )
     )
+
+
+def mark_latest(responses: DataFrame) -> DataFrame:
+    """Add `is_latest`: whether a response is the standing one of its target."""
+    # Joining back on the unique `seq` keeps a much fetched target out of any single task.
+    latest = responses.groupBy("target_id").agg(F.max(F.struct("fetched_at", "seq")).alias("last"))
+    marks = latest.select("last.seq", F.lit(True).alias("is_latest"))
+    return responses.join(marks, "seq", "left").fillna({"is_latest": False})

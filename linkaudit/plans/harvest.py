@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkaudit.functions.marc import RECORD_SETS
+from linkaudit.errors import InputError
+from linkaudit.functions.marc import RECORD_SETS, main_name
 from linkaudit.operators import harvest
-from linkaudit.operators.skew import spread
+from linkaudit.operators.skew import lookup, spread
 from linkaudit.plans.publishing import job_folder, log, publishing
-from linkaudit.sinks.editions import cached_table
+from linkaudit.sinks.editions import load_table, save_table
+from linkaudit.sinks.tables import check_format, write_review_tables
 from linkaudit.sources.catalog import Catalog, InputsOrFolder
+from linkaudit.sources.marcxml import number_records
 from linkaudit.sources.schemas import COLUMNS
 from linkaudit.workspace import materialize, run_together, save_parquet
 
@@ -33,17 +36,22 @@ def harvest_extract_bodies(
 def saved_extract(tables: Catalog, record_set: str, output: str | None) -> DataFrame:
     """The extract saved under `output`. The XML is read only if there is no complete one.
 
-    Malformed records are counted and skipped, as are those without a field 001.
+    Malformed records are counted and skipped, as are those without a field 001. The extract of a
+    trial on some of the files is kept under a name of its own, so that no full run takes it up.
     """
-
-    def build() -> DataFrame:
-        records = _parse(tables, [record_set])
-        return records.dropna(subset="target_id").select(
-            "seq", F.lit(record_set).alias("record_set"), "target_id", *RECORD_SETS[record_set]
-        )
-
-    folder = job_folder(tables.spark, output, f"{record_set}-extract")
-    return cached_table(tables.spark, folder, build)
+    limit = tables.inputs.max_harvest_files
+    name = f"{record_set}-extract" if limit is None else f"{record_set}-extract-first-{limit}"
+    folder = job_folder(tables.spark, output, name)
+    if (saved := load_table(tables.spark, folder)) is not None:
+        return saved
+    tally = Observation()
+    records = _flat_records(tables, [record_set]).observe(tally, F.count_if("malformed").alias("n"))
+    extract = records.dropna(subset="target_id").select(
+        "seq", F.lit(record_set).alias("record_set"), "target_id", *RECORD_SETS[record_set]
+    )
+    saved = save_table(extract, folder)
+    _report_malformed(tally.get["n"])
+    return saved
 
 
 def registry_extract_refresh(
@@ -56,7 +64,8 @@ def registry_extract_refresh(
     """
     tables = Catalog(spark, inputs)
     stored = tables["registry_records"]
-    records = _parse(tables, list(RECORD_SETS))
+    records = materialize(_only_malformed_xml(_flat_records(tables, list(RECORD_SETS))), "harvest")
+    _report_malformed(records.where("malformed").count())
     results = {
         "rows": harvest.apply_changes(stored, harvest.as_changes(records)),
         "malformed": records.where("malformed").select(*COLUMNS["registry_harvest"]),
@@ -66,12 +75,57 @@ def registry_extract_refresh(
         return run_together(spark, writes)[0].drop("seq")
 
 
-def _parse(tables: Catalog, record_sets: Sequence[str]) -> DataFrame:
-    """Parse the harvest once into flat fields, keeping the XML of malformed records only."""
+def registry_change_impact(
+    spark: SparkSession,
+    inputs: InputsOrFolder,
+    output: str | None = None,
+    *,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """List the links whose registry record a later harvest deleted or altered, to check again."""
+    check_format(file_format)
+    tables = Catalog(spark, inputs).require("decisions", "registry_records", "registry_harvest")
+    changes = harvest.as_changes(_flat_records(tables, list(RECORD_SETS)))
+    impacts = materialize(harvest.assess_changes(tables["registry_records"], changes), "impacts")
+    own = ("seq", "source_id", "target_id", "decision")
+    links = tables["decisions"].where(F.col("target_repo") == tables.inputs.repository).select(*own)
+    affected = lookup(links, impacts, "target_id", "inner").select(*own, *impacts.columns[1:])
+    with publishing(spark, output, "change-impact") as edition:
+        return write_review_tables(affected, f"{edition}/rows", file_format)
+
+
+def harvest_change_log(
+    spark: SparkSession, inputs: InputsOrFolder, output: str | None = None
+) -> DataFrame:
+    """Turn a folder of harvest pages into the registry's log of versions and deletions.
+
+    Each is dated by its envelope and numbered within its file. Writes them as `rows`, and the
+    records that are cut off or otherwise `malformed` beside them.
+    """
+    tables = Catalog(spark, inputs)
+    if not tables.is_delivered("registry_harvest"):
+        raise InputError("give the folder of harvest pages as registry_harvest under `files`")
+    parsed = harvest.parse_records(tables["registry_harvest"], tables.inputs.id_prefix)
+    named = _only_malformed_xml(parsed).withColumn("name", main_name("datafields"))
+    records = number_records(named.drop("datafields"))
+    changes = harvest.as_changes(records).withColumn("name", F.when(~F.col("deleted"), F.col("name")))
+    place = ("file_name", "encoding", "record_no")
+    with publishing(spark, output, "harvest-changes") as edition:
+        malformed = records.where("malformed").select(*place, "record_xml")
+        _report_malformed(save_parquet(malformed, f"{edition}/malformed").count())
+        rows = changes.select(*place, "target_id", "changed_at", "deleted", "name")
+        return save_parquet(rows, f"{edition}/rows")
+
+
+def _flat_records(tables: Catalog, record_sets: Sequence[str]) -> DataFrame:
     records = harvest.parse_records(spread(tables["registry_harvest"]), tables.inputs.id_prefix)
-    flat = harvest.extract_fields(records, record_sets).drop("datafields")
-    kept_xml = F.when(F.col("malformed"), F.col("record_xml"))
-    parsed = materialize(flat.withColumn("record_xml", kept_xml), "harvest")
-    if n_malformed := parsed.where("malformed").count():
+    return harvest.extract_fields(records, record_sets).drop("datafields")
+
+
+def _only_malformed_xml(records: DataFrame) -> DataFrame:
+    return records.withColumn("record_xml", F.when(F.col("malformed"), F.col("record_xml")))
+
+
+def _report_malformed(n_malformed: int) -> None:
+    if n_malformed:
         log.warning("%d harvested records are malformed and were skipped", n_malformed)
-    return parsed

@@ -1,14 +1,24 @@
-"""Conversion of delivered files into Parquet tables."""
+"""Checks of delivered files, and their conversion into Parquet tables."""
 
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkaudit.errors import InputError
+from linkaudit.functions.responses import lookup_answer
+from linkaudit.operators.lookups import mark_latest
+from linkaudit.operators.skew import lookup
 from linkaudit.operators.tables import union_tables
-from linkaudit.plans.publishing import publishing
-from linkaudit.sources.catalog import Catalog, InputsOrFolder
+from linkaudit.plans.publishing import log, publishing
+from linkaudit.sources.catalog import INSPECTORS, Catalog, InputsOrFolder
+from linkaudit.sources.delimited import OVERLONG, Delivery
+from linkaudit.sources.saved_lookups import read_lookup_lines
 from linkaudit.sources.schemas import COLUMNS
-from linkaudit.workspace import save_parquet
+from linkaudit.workspace import materialize, run_together, save_parquet
+
+_REPORT_TABLES = ("decisions", "past_decisions", "reviews", "undecided")
 
 
 def load_tables(
@@ -28,3 +38,79 @@ def load_tables(
             stored = save_parquet(tables[name], f"{edition}/{name}.parquet")
             sizes.append(stored.agg(F.lit(name).alias("table"), F.count("*").alias("n_rows")))
     return union_tables(*sizes)
+
+
+def check_report_lines(
+    spark: SparkSession, inputs: InputsOrFolder, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Catch every line of the delivered reports that has more cells than its header.
+
+    Returns one row per such line, and one per file without any, with the file's counts. The lines
+    go whole into `quarantine`, for repair. All others are written as tables, so that the edition
+    serves as the `folder` of later inputs. If `strict`, the first such line stops the run instead.
+    """
+    inputs = Catalog(spark, inputs).inputs
+    deliveries = {
+        name: INSPECTORS[name](spark, inputs.files[name], options=inputs.read)
+        for name in _REPORT_TABLES
+        if name in inputs.files
+    }
+    if not deliveries:
+        raise InputError(f"list the files of any of {_REPORT_TABLES}")
+    with publishing(spark, output, "line-check") as edition:
+
+        def check(origin: str) -> DataFrame:
+            lines = deliveries[origin].read(keep_overlong=True)
+            if strict and (line := lines.dropna(subset=OVERLONG).orderBy("seq").first()):
+                raise InputError(f"line {line.line_no} of {line.report_file} has too many cells")
+            accepted = lines.where(F.col(OVERLONG).isNull()).drop(OVERLONG)
+            accepted.write.parquet(f"{edition}/{origin}.parquet")
+            return _line_findings(lines, deliveries[origin], origin)
+
+        findings = union_tables(*run_together(spark, [partial(check, n) for n in deliveries]))
+        findings = save_parquet(findings, f"{edition}/findings")
+        findings.dropna(subset="line_no").write.parquet(f"{edition}/quarantine")
+    return findings
+
+
+def load_saved_lookups(
+    spark: SparkSession, inputs: InputsOrFolder, output: str | None = None
+) -> DataFrame:
+    """Load saved lookups from JSON lines, marking each target's standing answer and what it says.
+
+    Writes the table `registry_responses`, which validation reads, and the `rejected` lines.
+    """
+    paths = Catalog(spark, inputs).inputs.files.get("registry_responses")
+    if not paths:
+        raise InputError("give the saved lookups as registry_responses under `files`")
+    lines = read_lookup_lines(spark, paths)
+    rejected = lines.dropna(subset="rejected_line").select("file_name", "line_no", "rejected_line")
+    responses = mark_latest(lines.where(F.col("rejected_line").isNull())).select(
+        "file_name",
+        "line_no",
+        *COLUMNS["registry_responses"],
+        "is_latest",
+        lookup_answer().alias("answer"),
+    )
+    with publishing(spark, output, "lookups") as edition:
+        if n_rejected := save_parquet(rejected, f"{edition}/rejected").count():
+            log.warning("%d lines of saved lookups are unusable and were set aside", n_rejected)
+        return save_parquet(responses, f"{edition}/registry_responses.parquet").drop("seq")
+
+
+def _line_findings(lines: DataFrame, delivery: Delivery, origin: str) -> DataFrame:
+    widths = {file.input_name: len(file.columns) for file in delivery.files}
+    listing = {
+        "report_file": pa.array(list(widths), pa.string()),
+        "n_columns": pa.array(list(widths.values()), pa.int32()),
+    }
+    counts = lines.groupBy("report_file").agg(
+        F.count_if(F.col(OVERLONG).isNull()).alias("n_accepted"),
+        F.count(OVERLONG).alias("n_rejected"),
+    )
+    files = lines.sparkSession.createDataFrame(pa.table(listing)).join(counts, "report_file", "left")
+    files = materialize(files.fillna(0), "files")
+    rejected = lines.dropna(subset=OVERLONG).select("report_file", "line_no", f"{OVERLONG}.*")
+    sound = files.where(F.col("n_rejected") == 0)
+    findings = union_tables(lookup(rejected, files, "report_file", "inner"), sound)
+    return findings.select(F.lit(origin).alias("origin"), "*")

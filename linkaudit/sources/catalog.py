@@ -1,5 +1,7 @@
 """Where a job finds its input tables."""
 
+import logging
+import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
@@ -12,14 +14,17 @@ from linkaudit.errors import InputError, require_known
 from linkaudit.filesystem import Location
 from linkaudit.functions.decisions import PLACEHOLDER_TARGET, REGISTRY
 from linkaudit.functions.marc import ID_PREFIX
+from linkaudit.functions.subfields import VALUE_SEPARATOR
 from linkaudit.sources import layouts, readers
 from linkaudit.sources.delimited import Delivery, Paths, ReadOptions, inspect_files
 from linkaudit.sources.marcxml import read_authority_xml
+from linkaudit.sources.saved_lookups import read_lookup_lines
 from linkaudit.sources.schemas import COLUMNS
 from linkaudit.workspace import run_together
 
-_INSPECTORS = {
+INSPECTORS = {
     "decisions": partial(inspect_files, layout=layouts.REPORT),
+    "past_decisions": readers.inspect_dated_reports,
     "reviews": partial(inspect_files, layout=layouts.REVIEW_REPORT),
     "undecided": partial(inspect_files, layout=layouts.PENDING_REPORT),
     "partner_links": partial(inspect_files, layout=layouts.PARTNER_EXTRACT),
@@ -29,7 +34,9 @@ _INSPECTORS = {
     "local_records": readers.inspect_local_records,
     "registry_records": readers.inspect_registry_extracts,
 }
-FILE_INPUTS = (*_INSPECTORS, "agency", "registry_harvest")
+FILE_INPUTS = (*INSPECTORS, "agency", "registry_harvest", "registry_responses")
+
+log = logging.getLogger("linkaudit")
 
 
 @dataclass(frozen=True)
@@ -40,11 +47,10 @@ class Inputs:
         folder: Holds Parquet tables named `<table>.parquet`.
         tables: Parquet tables kept elsewhere, by table name.
         files: Delivered files, by table name; they take precedence over Parquet. The agency's
-            files go under `agency`, `local_records` maps each kind to its files, and
-            `registry_harvest` is a folder of MARCXML.
+            files go under `agency`, `local_records` maps each kind to its files,
+            `registry_harvest` is a folder of MARCXML, and `registry_responses` are JSON lines.
         read: How delimited files are read.
         max_harvest_files: Read only so many MARCXML files, for a trial.
-        record_tag: The record element of the MARCXML files, with its prefix if it has one.
         repository: What the reports call the registry in `target_repo`.
         id_prefix: What the registry puts before the id in field 001.
         placeholder_target: The target that stands for "local file" in reviewed decisions.
@@ -55,7 +61,6 @@ class Inputs:
     files: Mapping[str, Paths | Mapping[str, Paths]] = field(default_factory=dict)
     read: ReadOptions = ReadOptions()
     max_harvest_files: int | None = None
-    record_tag: str = "record"
     repository: str = REGISTRY
     id_prefix: str = ID_PREFIX
     placeholder_target: str = PLACEHOLDER_TARGET
@@ -134,14 +139,12 @@ class Catalog:
         return Location(self.spark, f"{self.inputs.folder.rstrip('/')}/{name}.parquet")
 
     def _read(self, name: str) -> DataFrame:
-        inputs = self.inputs
-        if name in self._deliveries:
-            return self._deliveries[name].read()
-        if xml_folder := inputs.files.get(name):
-            max_files = inputs.max_harvest_files
-            return read_authority_xml(self.spark, xml_folder, max_files, inputs.record_tag)
+        if self.is_delivered(name):
+            return self._read_delivered(name)
         location = self.locate(name)
         table = self.spark.read.parquet(location.pattern)
+        if "report_file" in COLUMNS[name] and "source_id" not in table.columns:
+            table = readers.canonicalize_report(table)
         if missing := [column for column in COLUMNS[name] if column not in table.columns]:
             raise InputError(f"{location.path} lacks the columns {missing}")
         if "seq" in COLUMNS[name] or "line_no" in table.columns:
@@ -149,12 +152,26 @@ class Catalog:
         # Joins need a row number to deal many copies of one row out over several tasks.
         return table.withColumn("line_no", F.col("_metadata.row_index") + 1)
 
+    def _read_delivered(self, name: str) -> DataFrame:
+        files = self.inputs.files
+        if name == "registry_harvest":
+            return read_authority_xml(self.spark, files[name], self.inputs.max_harvest_files)
+        if name == "registry_responses":
+            lines = read_lookup_lines(self.spark, files[name])
+            if n_rejected := lines.dropna(subset="rejected_line").count():
+                log.warning("%d lines of saved lookups are unusable and were skipped", n_rejected)
+            return lines.where(F.col("rejected_line").isNull()).drop("rejected_line")
+        table = self._deliveries[name].read()
+        if "source_ids" in COLUMNS[name]:
+            return table.withColumn("source_ids", F.split("source_ids", re.escape(VALUE_SEPARATOR)))
+        return table
+
     @cached_property
     def _deliveries(self) -> dict[str, Delivery]:
         files, options = self.inputs.files, self.inputs.read
         deliveries = {
             name: inspect(self.spark, files[name], options=options)
-            for name, inspect in _INSPECTORS.items()
+            for name, inspect in INSPECTORS.items()
             if files.get(name)
         }
         if files.get("agency"):

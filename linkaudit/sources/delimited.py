@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +41,8 @@ NULL_TEXTS = (
     "-1.#QNAN",
 )
 
-_LINES_PER_INPUT = 10**13
+LINES_PER_INPUT = 10**12
+OVERLONG = "overlong_line"
 _CONCURRENT_HEADERS = 16
 
 
@@ -61,7 +63,10 @@ class ReadOptions:
 
 @dataclass(frozen=True)
 class Layout:
-    """A kind of file: its dialect, its known headers and the columns it cannot do without."""
+    """A kind of file: its dialect, its known headers and the columns it cannot do without.
+
+    The rows of `dated` files get their file's time as `exported_at`.
+    """
 
     separator: str
     headers: Mapping[str, str]
@@ -69,10 +74,11 @@ class Layout:
     file_column: str = "file"
     encoding: str = "UTF-8"
     tidy_header: Callable[[str], str] = str
+    dated: bool = False
 
     @property
     def added_columns(self) -> set[str]:
-        return {"seq", "line_no", self.file_column}
+        return {"seq", "line_no", OVERLONG, self.file_column, *["exported_at"] * self.dated}
 
 
 @dataclass(frozen=True)
@@ -87,6 +93,7 @@ class DelimitedFile:
     location: Location
     columns: tuple[str, ...]
     labels: tuple[tuple[str, str], ...] = ()
+    exported_at: datetime | None = None
 
 
 @dataclass(frozen=True)
@@ -104,27 +111,32 @@ class Delivery:
                 path = file.location.path
                 raise InputError(f"{path} lacks the columns {missing}; it has {file.columns}")
 
-    def read(self) -> DataFrame:
+    def read(self, keep_overlong: bool = False) -> DataFrame:
         """Read the files as one table, although their columns may differ in order and number.
 
         Known headers get their column names, others pass through, and absent columns are null.
         Each row also gets its file, its `line_no` there, and `seq`, its place in the load order.
         The files are parsed right away, once, into a table in the shared folder.
+
+        A line with more cells than its header stops the run. With `keep_overlong` it does not, and
+        the column `overlong_line`, null for all other lines, has its `n_cells` and its `raw_line`.
         """
         file_column = self.layout.file_column
         known = dict.fromkeys([file_column, *self.layout.headers.values()])
         if not self.files:
-            columns = ", ".join(f"`{name}` string" for name in known)
-            return self.spark.createDataFrame([], f"seq bigint, line_no bigint, {columns}")
+            columns = ["seq bigint", "line_no bigint", *(f"`{name}` string" for name in known)]
+            columns += ["exported_at timestamp"] * self.layout.dated
+            columns += [f"{OVERLONG} struct<n_cells: int, raw_line: string>"] * keep_overlong
+            return self.spark.createDataFrame([], ", ".join(columns))
         # One scan assigns columns by position, so each distinct header needs a scan of its own.
         alike = defaultdict(list)
         for file in self.files:
             alike[file.columns, file.labels].append(file)
-        rows = union_tables(*map(self._scan, alike.values()))
+        rows = union_tables(*(self._scan(files, keep_overlong) for files in alike.values()))
         numbered = number_rows(rows, "line_no", header_rows=1, files=self._listing())
         absent = [name for name in known if name not in numbered.columns]
         return (
-            numbered.withColumn("seq", F.col("_input") * _LINES_PER_INPUT + F.col("line_no"))
+            numbered.withColumn("seq", F.col("_input") * LINES_PER_INPUT + F.col("line_no"))
             .withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
             .drop("_file", "_input")
         )
@@ -136,17 +148,29 @@ class Delivery:
             "_part": range(len(self.files)),
             self.layout.file_column: [file.input_name for file in self.files],
         }
+        if self.layout.dated:
+            listing["exported_at"] = [file.exported_at for file in self.files]
         return self.spark.createDataFrame(pa.table(listing))
 
-    def _scan(self, files: Sequence[DelimitedFile]) -> DataFrame:
+    def _scan(self, files: Sequence[DelimitedFile], keep_overlong: bool) -> DataFrame:
         def value(position: int, name: str) -> Column:
             cell = F.col(f"_cells.c{position}")
             return F.when(~cell.isin("", *self.options.null_texts), cell).alias(name)
 
         columns, labels = files[0].columns, files[0].labels
         paths = list(dict.fromkeys(file.location.pattern for file in files))
+        line = F.col("_line")
+        n_cells = _count_cells(line, self.layout.separator)
+        is_overlong = n_cells > len(columns)
+        if keep_overlong:
+            whole = F.struct(n_cells.alias("n_cells"), line.alias("raw_line"))
+            checked = [F.col("_file"), F.when(is_overlong, whole).alias(OVERLONG)]
+        else:
+            fault = F.format_string("%s has more cells than its header in: %.200s", "_file", line)
+            refusal = F.when(is_overlong, F.raise_error(fault)).otherwise(F.col("_file"))
+            checked = [refusal.alias("_file")]
         return self._split_cells(paths, len(columns)).select(
-            "_file",
+            *checked,
             "_split",
             "_row",
             *(value(position, name) for position, name in enumerate(columns)),
@@ -154,18 +178,27 @@ class Delivery:
         )
 
     def _split_cells(self, paths: list[str], width: int) -> DataFrame:
+        """The first `width` `_cells` of each row and, at least if it has more, its `_line`."""
         schema = ", ".join(f"c{position} string" for position in range(width))
         dialect = {"sep": self.layout.separator, "escape": '"'}
         encoding = self.layout.encoding
         if self.options.multiline:
-            scan = self.spark.read.csv(paths, schema, multiLine=True, encoding=encoding, **dialect)
-            return mark_order(scan.select(F.struct("*").alias("_cells"), *split_columns()))
+            reader = self.spark.read.options(columnNameOfCorruptRecord="_line", encoding=encoding)
+            scan = reader.csv(paths, f"{schema}, _line string", multiLine=True, **dialect)
+            return mark_order(scan.select(F.struct("*").alias("_cells"), "_line", *split_columns()))
         # The CSV source would skip a line of nothing but tabs, which is a row of empty cells.
         line = F.col("value")
         lines = self.spark.read.text(paths).where(line != "").select(line, *split_columns())
         decoded = line if encoding == "UTF-8" else F.decode(line.cast("binary"), encoding)
         whole = _refuse_open_quote(decoded, self.layout.separator)
-        return mark_order(lines).withColumn("_cells", F.from_csv(whole, schema, dialect))
+        lines = mark_order(lines).withColumn("_line", whole)
+        return lines.withColumn("_cells", F.from_csv("_line", schema, dialect))
+
+
+def _count_cells(line: Column, separator: str) -> Column:
+    quoted = rf'(?<![^{separator}\n])"(?:[^"]++|"")*+"'
+    bare = F.when(line.contains('"'), F.regexp_replace(line, quoted, "")).otherwise(line)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(separator))) + 1
 
 
 def _refuse_open_quote(line: Column, separator: str) -> Column:

@@ -20,6 +20,7 @@ REPORT = Layout(
     required=("source_id", "target_id", "n_candidates", "decision"),
     file_column="report_file",
 )
+DATED_REPORT = replace(REPORT, dated=True)
 REVIEW_REPORT = replace(REPORT, required=("source_id", "target_id", "decision"))
 PENDING_REPORT = replace(REPORT, required=("source_id",))
 
@@ -78,5 +79,7 @@ REGISTRY_EXTRACT = Layout(
     required=("target_id",),
 )
 BIBLIOGRAPHIC_RECORDS = Layout(
-    ",", {name: name for name in ("bib_id", "title", "publisher")}, required=("bib_id",)
+    ",",
+    {name: name for name in ("bib_id", "title", "publisher", "source_ids")},
+    required=("bib_id",),
 )

@@ -1,104 +1,128 @@
-"""Folders of MARCXML files."""
+"""Folders of MARCXML files.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Spark's XML source cannot split a file, knows one encoding per read, skips hidden files and gives
+up at the first broken record. So tasks cut the records out of byte ranges; Spark then parses them.
+"""
+
+import math
+import re
+from datetime import UTC, datetime
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkaudit.batches import Rows, map_rows
 from linkaudit.errors import InputError
-from linkaudit.filesystem import Location, escape_glob
-from linkaudit.functions.marc import CDATA, ID_PREFIX, NAMESPACE_PREFIX
+from linkaudit.filesystem import Location
+from linkaudit.functions.marc import ID_PREFIX
 from linkaudit.operators.harvest import list_subfields, parse_records
-from linkaudit.sources.positions import mark_order, number_rows, split_columns
-from linkaudit.workspace import materialize
+from linkaudit.session import size_setting
+from linkaudit.sources.positions import mark_order, number_rows
+from linkaudit.sources.xml_splits import XmlFile
+from linkaudit.task_files import TaskFolder
 
-_RECORD_END = rf"</{NAMESPACE_PREFIX}record\s*>"
-# A comment around a record is still open where the text is cut.
-_COMMENT = rf"(?s)({CDATA})|<!--.*?(?:-->|\z)"
-# A record's content begins with a MARC field or with the header of a deletion notice.
-_FIELD = r"(?:leader|controlfield|datafield)[\s/>]"
-_DELETION = r"""header\s[^<>]*status\s*=\s*["']deleted"""
-_CONTENT_START = rf"<{NAMESPACE_PREFIX}(?:{_FIELD}|{_DELETION})"
+_SPLIT = pa.schema({"number": "int64", "file_name": "string", "start": "int64", "stop": "int64"})
+_SPLIT_COLUMNS = "number long, file_name string, start long, stop long"
+_RECORD_BITS = 32
+_DATESTAMP = re.compile(r"<!--.*?-->|<(?:[\w.-]+:)?(?:datestamp\s*>([^<]*)|\w+field\b)", re.DOTALL)
+_UNDATED = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def read_authority_xml(
-    spark: SparkSession, folder: str, max_files: int | None = None, record_tag: str = "record"
-) -> DataFrame:
-    """Read the UTF-8 `.xml` files under a folder as a harvest table, one row per record.
+def read_authority_xml(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Read every `.xml` file under a folder as a harvest table, one row per record or envelope.
 
-    `seq` follows the order of paths and then of records, and `changed_at` is the time of the
-    file. `max_files` reads only the first files, for a trial. Large files are cut at the closing
-    `record_tag` and read in parallel, so name the prefix if they use one, as in `marc:record`.
-    So that tag must not occur in CDATA, nor in a comment other than one around a single record.
+    Each file is decoded as it declares, which `encoding` shows, and an unknown encoding stops the
+    run. `seq` follows the order of paths and then of records. `changed_at` is the envelope's
+    datestamp; records without one are dated 1970, so that `seq` decides among them. Large files are
+    read in parallel. `max_files` reads only the first files, for a trial.
     """
-    records = mark_order(_cut_records(spark, folder, max_files, record_tag))
-    in_order = records.orderBy("_file", "_split", "_row").select(
-        F.monotonically_increasing_id().alias("seq"), "file_name", "changed_at", "record_xml"
+    location = Location(spark, folder)
+    if not location.is_folder():
+        raise InputError(f"no such folder: {folder}")
+    return map_rows(
+        _splits(location, max_files),
+        partial(_cut_records, uri=location.uri),
+        "seq long, file_name string, changed_at timestamp, record_xml string, encoding string",
     )
-    # Stored, because the numbers depend on range boundaries that differ between evaluations.
-    return materialize(in_order, "harvest")
 
 
 def read_subfields(
-    spark: SparkSession,
-    folder: str,
-    max_files: int | None = None,
-    record_tag: str = "record",
-    id_prefix: str = ID_PREFIX,
+    spark: SparkSession, folder: str, max_files: int | None = None, id_prefix: str = ID_PREFIX
 ) -> DataFrame:
     """Read a folder as `read_authority_xml` does, into one row per subfield in document order.
 
     Records without a field 001 are left out, and `record_no` counts the others in each file.
     """
-    records = parse_records(_cut_records(spark, folder, max_files, record_tag), id_prefix)
-    kept = records.where(F.col("target_id").isNotNull()).select(
-        "_file", "_split", "file_name", "target_id", "datafields"
-    )
-    numbered = number_rows(mark_order(kept), "record_no")
-    return list_subfields(numbered).select(
-        "file_name",
-        F.col("record_no").cast("int"),
-        "field_no",
-        "subfield_no",
-        "target_id",
-        "tag",
-        "code",
-        "content",
+    records = parse_records(read_authority_xml(spark, folder, max_files), id_prefix)
+    kept = records.dropna(subset="target_id").select("seq", "file_name", "target_id", "datafields")
+    return list_subfields(number_records(kept)).select(
+        "file_name", "record_no", "field_no", "subfield_no", "target_id", "tag", "code", "content"
     )
 
 
-def _cut_records(
-    spark: SparkSession, folder: str, max_files: int | None, record_tag: str
-) -> DataFrame:
-    # Spark's XML source cannot split a file, and gives up on one at its first broken record.
-    location = Location(spark, folder)
-    if not location.is_folder():
-        raise InputError(f"no such folder: {folder}")
-    reader = spark.read.options(
-        lineSep=f"</{record_tag}>", recursiveFileLookup=True, pathGlobFilter="*.xml"
-    )
-    text = reader.text(escape_glob(folder))
-    if max_files is not None:
-        # Listed as `file:///path`, a file is `file:/path` in the scan.
-        first = [uri.replace(":///", ":/", 1) for uri in sorted(text.inputFiles())[:max_files]]
-        text = text.where(F.col("_metadata.file_path").isin(first))
-    raw = F.col("value")
-    uncommented = F.when(raw.contains("<!--"), F.regexp_replace(raw, _COMMENT, "$1")).otherwise(raw)
-    chunks = text.select(
-        uncommented.alias("chunk"),
-        F.col("_metadata.file_modification_time").alias("changed_at"),
-        *split_columns(),
-    )
-    pieces = chunks.withColumn("piece", F.explode(F.split("chunk", _RECORD_END)))
-    start = F.regexp_instr("piece", F.lit(_CONTENT_START))
-    record = F.concat(F.lit("<record>"), F.substr("piece", start), F.lit("</record>"))
-    return pieces.where(start > 0).select(
-        "_file",
-        "_split",
-        "changed_at",
-        _relative_path(location).alias("file_name"),
-        record.alias("record_xml"),
+def number_records(records: DataFrame) -> DataFrame:
+    """Add `record_no`, from 1 in each file, to rows of `read_authority_xml` before any shuffle."""
+    places = {"_file": F.col("file_name"), "_split": F.shiftright("seq", _RECORD_BITS)}
+    numbered = number_rows(mark_order(records.withColumns(places)), "record_no")
+    return numbered.withColumn("record_no", F.col("record_no").cast("int")).drop("_file")
+
+
+def _splits(folder: Location, max_files: int | None) -> DataFrame:
+    """The byte ranges of all files, dealt out to tasks, each with the `state` at its start."""
+    spark = folder.spark
+    step = size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    sizes = TaskFolder(folder.uri).sizes()
+    names = sorted(name for name in sizes if name.endswith(".xml"))[:max_files]
+    ranges = [(n, at, min(at + step, sizes[n])) for n in names for at in range(0, sizes[n], step)]
+    rows = [dict(zip(_SPLIT.names, (number, *each))) for number, each in enumerate(ranges)]
+    splits = spark.createDataFrame(pa.Table.from_pylist(rows, _SPLIT))
+
+    opening = size_setting(spark, "spark.sql.files.openCostInBytes")
+    n_tasks = math.ceil(sum(sizes[name] + opening for name in names) / step)
+    n_tasks = max(min(max(n_tasks, spark.sparkContext.defaultParallelism), len(ranges)), 1)
+    if all(sizes[name] <= step for name in names):
+        return splits.withColumn("state", F.lit("")).repartition(n_tasks)
+    changes = map_rows(
+        splits.repartition(n_tasks),
+        partial(_find_state_changes, uri=folder.uri),
+        f"{_SPLIT_COLUMNS}, changes map<string, string>",
     )
+    in_order = changes.repartition("file_name").sortWithinPartitions("number")
+    return map_rows(in_order, _chain_states, f"{_SPLIT_COLUMNS}, state string").repartition(n_tasks)
+
+
+def _find_state_changes(splits: Rows, uri: str) -> Rows:
+    folder = TaskFolder(uri)
+    for number, name, start, stop in splits:
+        with folder.open(name) as file:
+            is_last = stop == file.size()
+            changes = {} if is_last else XmlFile(file, name).state_changes(start, stop)
+        yield number, name, start, stop, list(changes.items())
+
+
+def _chain_states(splits: Rows) -> Rows:
+    state = ""
+    for *split, changes in splits:
+        yield *split, state
+        state = dict(changes).get(state, "")
+
+
+def _cut_records(splits: Rows, uri: str) -> Rows:
+    folder = TaskFolder(uri)
+    for number, name, start, stop, state in splits:
+        with folder.open(name) as file:
+            document = XmlFile(file, name)
+            for seq, xml in enumerate(document.records(start, stop, state), number << _RECORD_BITS):
+                yield seq, name, _datestamp(xml), xml, document.encoding
 
 
-def _relative_path(folder: Location) -> Column:
-    encoded = F.substr("_file", F.lit(len(folder.uri.rstrip("/")) + 2))
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def _datestamp(xml: str) -> datetime:
+    """The time that stands before the record's first field, in UTC unless it says otherwise."""
+    first = next((tag for tag in _DATESTAMP.finditer(xml) if tag[0][1] != "!"), None)
+    try:
+        stamp = datetime.fromisoformat((first and first[1] or "").strip())
+    except ValueError:
+        return _UNDATED
+    return stamp if stamp.tzinfo else stamp.replace(tzinfo=UTC)

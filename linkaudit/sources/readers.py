@@ -3,13 +3,17 @@
 The `inspect_` functions read only headers, and return deliveries that are ready to be `read`.
 """
 
+import logging
+import re
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkaudit.errors import InputError
+from linkaudit.filesystem import Location
 from linkaudit.functions.marc import RECORD_SETS
 from linkaudit.operators.records import LOCAL_KINDS
 from linkaudit.sources import layouts
@@ -24,6 +28,9 @@ from linkaudit.sources.delimited import (
 )
 
 _AGENCY_LAYOUTS = {"agency_links": layouts.AGENCY_LINKS, "agency_trials": layouts.AGENCY_TRIALS}
+_EXPORT_TIME = re.compile(r"(?<![0-9])[0-9]{8}(?:[0-9]{6})?(?![0-9])")
+
+log = logging.getLogger("linkaudit")
 
 
 def read_reports(
@@ -83,6 +90,34 @@ def inspect_agency_sets(
     }
 
 
+def export_time(name: str) -> datetime | None:
+    """The time in a file's name: its first run of 8 or 14 digits, if that is one from 1970 on."""
+    digits = _EXPORT_TIME.search(name.rpartition("/")[2])
+    if not digits or digits[0] < "1970":
+        return None
+    try:
+        return datetime(*map(int, re.findall("^....|..", digits[0])), tzinfo=UTC)
+    except ValueError:
+        return None
+
+
+def inspect_dated_reports(spark: SparkSession, paths: Paths, options: ReadOptions) -> Delivery:
+    """Earlier exports, one per file, dated in UTC by their names; the others are set aside."""
+    dated = {}
+    for name, path in named_paths(paths):
+        listed = Location(spark, path)
+        for file in listed.data_files(recursive=True):
+            own = name if file is listed else file.path.removeprefix(f"{listed.qualified}/")
+            own = file.path if own in dated else own
+            if export_time(own):
+                dated[own] = file.path
+            else:
+                log.warning("%s is set aside, since its name holds no usable date", own)
+    delivery = inspect_files(spark, dated, layouts.DATED_REPORT, options)
+    files = [replace(file, exported_at=export_time(file.input_name)) for file in delivery.files]
+    return replace(delivery, files=files)
+
+
 def inspect_local_records(
     spark: SparkSession, paths: Mapping[str, Paths], options: ReadOptions
 ) -> Delivery:

@@ -41,7 +41,7 @@ COLUMNS = {
     "registry_harvest": ("seq", "file_name", "changed_at", "record_xml"),
     "registry_responses": ("seq", "target_id", "fetched_at", "status", "body"),
     "consensus": ("source_id", "target_id", "target_heading"),
-    "bibliographic_records": ("bib_id", "title", "publisher"),
+    "bibliographic_records": ("seq", "bib_id", "title", "publisher", "source_ids"),
 }
 
 # Every other column is text, so that ids keep their leading zeros.
@@ -51,6 +51,7 @@ TYPES = {
     "exported_at": "timestamp",
     "changed_at": "timestamp",
     "fetched_at": "timestamp",
+    "source_ids": "array<string>",
 }
 
 

@@ -44,7 +44,11 @@ RESPONSES = [
     '{"record": {"datafield": [{"tag": 240}]}} and more',
     "{'record': {'datafield': [{'tag': 240}]}}",
     '[{"record": {"datafield": [{"tag": 240}]}}]',
-    *("<html>240</html>", "", None),
+    '{"record":{"datafield":[{"tag":240,"subfield":1,"subfield":2}]}}',
+    '{"record":{"datafield":[7, {"tag":241,"subfield":240,"subfield":240}]}}',
+    '{"record":{"datafield":[{"tag":240,"subfield":1,"subfield":2}]}} and more',
+    '{"record": {"datafield": [{"tag": 240}]}}]',
+    *("<html>240</html>", "", None, " null ", '"a"', "1, 2", "NaN"),
 ]
 
 
@@ -69,6 +73,7 @@ class Tables:
             "registry_records": self.rows(110, self.registry_record),
             "registry_harvest": self.rows(220, self.harvested_record),
             "registry_responses": self.rows(70, self.response),
+            "bibliographic_records": self.rows(80, self.bibliographic_record),
         }
 
     def rows(self, n: int, make) -> list[dict]:
@@ -213,8 +218,10 @@ class Tables:
     def harvested_record(self):
         xml = self.pick([self.marc_record] * 5 + [self.envelope] * 3 + [self.deletion])()
         broken = [xml[: len(xml) // 2], xml[:-1], f"{xml} junk", xml.replace(">", "> & ", 1), ""]
+        broken += [xml * 2, f"{xml}<!-- a -- b -->", xml.replace(">", "><x:note/>", 1)]
         declared = f'<?xml version="1.0" encoding="UTF-8"?>\n{xml}\n'
-        padded = [xml, xml, declared, f"{xml}<!-- end -->"]
+        padded = [xml, xml, declared, f"{xml}<!-- end -->"] * 2
+        padded += [f"<!DOCTYPE record [<!ELEMENT note ANY>]>{xml}", f"<!-- </record> -->{xml}"]
         return {
             "file_name": self.pick(["h/a.xml"] * 4 + ["h/b+c d.xml", "é.xml", "h/a.xml.tmp"]),
             "changed_at": moment(self.random.randrange(250, 254)),
@@ -227,7 +234,7 @@ class Tables:
         texts = [
             *("", " ", "&#32;\n", " padded ", "a &amp; b&#13;&#x20BB7;", "&lt;record>", "x|y"),
             *("<![CDATA[<subfield> & co]]>", "cut<!-- note -->up", "007", *NAMES[:4]),
-            *("cut<?note here?>up", "/", "a/b/"),
+            *("cut<?note here?>up", "/", "a/b/", "Ab<i>c</i>de", "<![CDATA[</record>]]>", *NAMES[6:9]),
         ]
 
         def subfield():
@@ -254,6 +261,15 @@ class Tables:
         identifier = f"<identifier>oai:example: {self.target() or ''}\n</identifier>"
         return f'<record><header status="deleted">{identifier}</header></record>'
 
+    def bibliographic_record(self):
+        cited = [self.source() for _ in range(self.random.randrange(7))]
+        return {
+            "bib_id": self.pick([None, "", *(f"B{n}" for n in [*range(5), *range(60)])]),
+            "title": self.pick([None, "", "Tides of Osk", "Tides of Osk", 'A "title",\nin lines']),
+            "publisher": self.pick([None, "", "Tramor"]),
+            "source_ids": self.sometimes(0.1, None, cited),
+        }
+
     def response(self):
         return {
             "target_id": self.pick(["", *TARGETS]),

@@ -22,6 +22,14 @@ class Harvested:
         texts = [(f"f{tag}{code}", text) for tag, sub in self.fields for code, text in sub if text]
         return ["|".join(text for at, text in texts if at == name) or None for name in BODY_FIELDS]
 
+    def main_name(self) -> str | None:
+        first = next((sub for tag, sub in self.fields if tag in ("100", "110", "111")), [])
+        return next((text for code, text in first if code == "a"), None)
+
+    @property
+    def changed_id(self) -> str | None:
+        return self.target_id if self.deleted_id is None else self.deleted_id
+
     def record_set(self) -> str:
         return "person" if any(tag == "100" for tag, _ in self.fields) else "body"
 
@@ -43,7 +51,8 @@ def parse(row: dict) -> Harvested | None:
 
 
 def _subfields(field: ElementTree.Element) -> list[tuple[str, str | None]]:
-    return [(each.get("code"), each.text or None) for each in field.iterfind("{*}subfield")]
+    subfields = field.iterfind("{*}subfield")
+    return [(each.get("code"), "".join(each.itertext()) or None) for each in subfields]
 
 
 def xml_rows(folder: str) -> list[dict]:
@@ -60,13 +69,14 @@ def malformed_seqs(folder: str) -> list[int]:
     return [row["seq"] for row in xml_rows(folder) if parse(row) is None]
 
 
+def changes(folder: str) -> list[Harvested]:
+    """The versions and deletions, in arrival order."""
+    return [change for change in map(parse, xml_rows(folder)) if change and change.changed_id]
+
+
 def latest_changes(folder: str) -> dict[str, Harvested]:
-    latest = {}
-    parsed = filter(None, map(parse, xml_rows(folder)))
-    for change in sorted(parsed, key=lambda record: record.row["changed_at"]):
-        if target_id := change.target_id if change.deleted_id is None else change.deleted_id:
-            latest[target_id] = change
-    return latest
+    in_time = sorted(changes(folder), key=lambda change: change.row["changed_at"])
+    return {change.changed_id: change for change in in_time}
 
 
 def subfield_rows(folder: str) -> list[tuple]:

@@ -25,7 +25,12 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "3",
 }
 
-_ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<string>": pa.list_(pa.string()),
+}
 _REQUIRED_TEXT = {
     "report_file": "input/AA-P1-established.tsv",
     "extract_file": "input/partner.txt",

@@ -4,18 +4,29 @@ import gzip
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from linkaudit import Inputs
 from linkaudit.errors import InputError
 from linkaudit.operators.truth import normalize_truth
 from linkaudit.plans.audit import clean_reviews
 from linkaudit.plans.harvest import harvest_extract_persons, registry_extract_refresh
+from linkaudit.plans.intake import check_report_lines, load_saved_lookups
 from linkaudit.plans.reports import decision_states
+from linkaudit.plans.worklists import lookup_worklist
 from linkaudit.sources import readers
 from linkaudit.sources.catalog import Catalog
 from linkaudit.sources.delimited import ReadOptions
-from linkaudit.sources.marcxml import read_subfields
-from tests.support import bag, decision, moment, session_settings, write_delimited, write_tables
+from linkaudit.sources.marcxml import read_authority_xml, read_subfields
+from tests.support import (
+    bag,
+    current_output,
+    decision,
+    moment,
+    session_settings,
+    write_delimited,
+    write_tables,
+)
 
 HEADER = ["id source", "id cible", "nombre de candidats", "décision d'alignement"]
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}
@@ -60,6 +71,54 @@ def test_a_line_break_in_a_cell_is_not_silently_taken_for_a_new_row(spark, tmp_p
         readers.read_reports(spark, write_delimited(tmp_path / "b.tsv", [HEADER, ["1", 'a"\nb']]))
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("surplus", ["auto", ""])
+def test_surplus_cells_stop_the_run_and_name_the_file(spark, tmp_path, multiline, surplus):
+    options = ReadOptions(multiline=multiline)
+    sound = [HEADER, ['a\t"b"\t', "\t\t"], ["1", "x" * 50_000, "1", "auto"]]
+    assert readers.read_reports(spark, write_delimited(tmp_path / "a.tsv", sound), options).count() == 2
+    path = write_delimited(tmp_path / "b.tsv", [*sound, ["1", "Ana" * 900_000, "2X", "1", surplus]])
+    with pytest.raises(PySparkException, match="b.tsv has more cells"):
+        readers.read_reports(spark, path, options)
+
+
+def test_the_line_check_keeps_overlong_lines_whole(spark, tmp_path):
+    lines = [HEADER, ["1", "2X", "1", "auto"], ["1", "Ana", "a\tb", "1", "auto"]]
+    paths = [write_delimited(tmp_path / n, lines[:k]) for n, k in (("a.tsv", 3), ("b.tsv", 1))]
+    inputs = Inputs(files={"decisions": paths})
+    assert bag(check_report_lines(spark, inputs, str(tmp_path))) == bag(
+        [
+            ("decisions", paths[0], 2, 5, '1\tAna\t"a\tb"\t1\tauto', 4, 1, 1),
+            ("decisions", paths[1], None, None, None, 4, 0, 0),
+        ]
+    )
+    edition = current_output(spark, tmp_path, "line-check")
+    assert in_order(decision_states(spark, str(edition)), "target_id") == [("2X",)]
+    assert spark.read.parquet(str(edition / "quarantine")).count() == 1
+    with pytest.raises(InputError, match="line 2 of .*a.tsv"):
+        check_report_lines(spark, inputs, strict=True)
+
+
+def test_saved_lookups_serve_as_responses(spark, tmp_path, log_text):
+    fetched = '"fetched_at": "2023-01-01T05:00:00"'
+    usable = [f'{{"target_id": "01X", {fetched}, "status": 200, "body": "{{}}"}}']
+    usable += ['{"fetched_at": "2023-01-01T07:00:00+01:00", "target_id": "02X", "note": 1}']
+    unusable = ["[1]", "", '{"target_id": "03X"}', f"{{{fetched}}}", usable[0][:-1], usable[0] * 2]
+    (tmp_path / "saved").mkdir()
+    (tmp_path / "saved" / "day.jsonl").write_text("\n".join(unusable + usable))
+    links = [decision("1", t, source_heading="a", target_heading="b") for t in ("01X", "02X")]
+    folder = write_tables(tmp_path, decisions=links, registry_records=[])
+    inputs = Inputs(folder, files={"registry_responses": str(tmp_path / "saved")})
+
+    loaded = load_saved_lookups(spark, inputs, folder).select("line_no", "fetched_at", "answer")
+
+    assert bag(loaded) == bag([(7, moment(0, 5), "other"), (8, moment(0, 6), "failed")])
+    rejected = spark.read.parquet(str(current_output(spark, tmp_path, "lookups") / "rejected"))
+    assert bag(rejected.drop("file_name")) == bag(enumerate(unusable, 1))
+    assert " 6 lines of saved lookups are unusable" in log_text()
+    assert bag(lookup_worklist(spark, inputs).select("target_id", "reason")) == bag([("02X", "failed")])
+
+
 def test_null_texts_headers_and_line_breaks_are_settings(spark, tmp_path):
     lines = [["local", *HEADER[1:]], ["NA", "a\nb", "-", "auto"]]
     path = write_delimited(tmp_path / "r.tsv", lines)
@@ -135,7 +194,9 @@ def test_a_large_xml_file_is_read_in_splits_and_in_order(spark, tmp_path, prefix
     write_xml(tmp_path / "big.xml", *(record(n, prefix) for n in range(1, 101)))
     with session_settings(spark, SMALL_SPLITS):
         rows = read_subfields(spark, str(tmp_path)).select("record_no", "target_id", "content")
+        tasks = read_authority_xml(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count()
         assert bag(rows) == bag((n, f"{n:03d}", f"Name {n}") for n in range(1, 101))
+        assert max(n_records for _, n_records in tasks.collect()) < 40
 
 
 def test_the_names_that_a_catalogue_uses_are_settings(spark, tmp_path):
