@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkaudit.functions.decisions import is_manual
 from linkaudit.operators.reports import manual_decisions
-from linkaudit.operators.skew import balanced_join
+from linkaudit.operators.skew import balanced_join, ready_to_sample
 from linkaudit.operators.tables import keep_columns, union_tables
 from linkaudit.operators.truth import key_crosswalk
 
@@ -48,8 +48,9 @@ def export_changes(new: DataFrame, old: DataFrame, crosswalk: DataFrame) -> Data
         )
     )
     keys = key_crosswalk(crosswalk).select("source_id", "partner_key").dropna()
+    manual, keys = (ready_to_sample(side.distinct(), "export-side") for side in (manual, keys))
     return (
-        balanced_join(manual.distinct(), keys.distinct(), "source_id")
+        balanced_join(manual, keys, "source_id")
         .groupBy("partner_key", "target_id")
         .agg(
             F.bool_or(F.col("kind") == "add").alias("is_new"),

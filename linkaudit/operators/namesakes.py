@@ -8,7 +8,7 @@ from linkaudit.functions.identifiers import is_exactly
 from linkaudit.functions.similarity import DISTANCE_LIMIT
 from linkaudit.functions.text import has_text
 from linkaudit.operators.similar_names import similar_names
-from linkaudit.operators.skew import balanced_join
+from linkaudit.operators.skew import balanced_join, ready_to_sample
 from linkaudit.operators.tables import evaluate_once, union_tables
 from linkaudit.workspace import materialize
 
@@ -44,7 +44,7 @@ def find_name_candidates(
         _named(registry_persons, "target_id", "target").select("target_id", "name"), "targets"
     )
     names = materialize(similar_names(sources, targets, limit), "similar-names")
-    of_sources = balanced_join(sources, names, "name")
+    of_sources = ready_to_sample(balanced_join(sources, names, "name"), "sources")
     return balanced_join(of_sources, targets.withColumnRenamed("name", "other"), "other").select(
         "source_id",
         "target_id",
@@ -65,6 +65,7 @@ def find_near_duplicates(local_persons: DataFrame, limit: float = DISTANCE_LIMIT
     names = materialize(union_tables(same, similar_names(persons, limit=limit)), "similar-names")
     # Each person looks for others under their own name, and under every similar one.
     seekers = balanced_join(persons, names, "name").drop("name").withColumnRenamed("other", "name")
+    seekers = ready_to_sample(seekers, "seekers")
     sought = persons.toDF(*(name.replace("source", "target") for name in persons.columns))
     ids = ("source_id", "target_id")
     once = (F.col("distance") > 0) | (F.col("source_id") < F.col("target_id"))

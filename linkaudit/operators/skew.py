@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from linkaudit.filesystem import estimated_bytes, input_bytes
 from linkaudit.functions.text import literal_column
 from linkaudit.session import size_setting
-from linkaudit.workspace import run_together
+from linkaudit.workspace import materialize, run_together
 
 # The session setting for the number of rows from which a key counts as hot. By default that is a
 # fraction of an average shuffle partition, guessed from the input's size and kept within bounds.
@@ -71,6 +71,11 @@ def hot_keys(df: DataFrame, key: str) -> HotKeys:
     }
 
 
+def ready_to_sample(df: DataFrame, label: str) -> DataFrame:
+    """Store a costly input of a join if `hot_keys` would otherwise compute it a second time."""
+    return df if input_bytes(df) <= _broadcast_limit(df) else materialize(df, label)
+
+
 def keys_to_salt(rows: DataFrame, records: DataFrame, key: str) -> HotKeys:
     """The hot keys of `rows`, unless Spark will broadcast the records and shuffle nothing."""
     limit = _broadcast_limit(rows)
@@ -113,22 +118,31 @@ def balanced_join(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str, left_hot: HotKeys, right_hot: HotKeys
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str,
+    left_hot: HotKeys,
+    right_hot: HotKeys,
+    fewest_salts: int = 1,
 ) -> DataFrame:
     """The rows of `left.join(right, key, how)`, with the given keys salted on each side.
 
-    For a left join, every key in `right_hot` must occur in `right`.
+    For a left join, every key in `right_hot` must occur in `right`. An inner join whose hot keys
+    cannot be known beforehand may give every key `fewest_salts` on both sides.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"cannot salt a join of type {how!r}")
+    if how != "inner" and (how != "left" or fewest_salts > 1):
+        raise ValueError(f"cannot salt a join of type {how!r} in this way")
     right_hot = {value: n for value, n in right_hot.items() if value is not None}
     left_row, right_row = _row_hash(left), _row_hash(right)
     on = [key]
-    if left_hot:
-        left, right = _salt(left, left_row, right, _salt_count(key, left_hot), "_left_salt")
+    if left_hot or fewest_salts > 1:
+        salts = F.greatest(_salt_count(key, left_hot), F.lit(fewest_salts))
+        left, right = _salt(left, left_row, right, salts, "_left_salt")
         on.append("_left_salt")
-    if right_hot:
-        right, left = _salt(right, right_row, left, _salt_count(key, right_hot), "_right_salt")
+    if right_hot or fewest_salts > 1:
+        salts = F.greatest(_salt_count(key, right_hot), F.lit(fewest_salts))
+        right, left = _salt(right, right_row, left, salts, "_right_salt")
         on.append("_right_salt")
     if how == "left" and right_hot:
         # A copy of a left row may meet an empty sub-key although the row has partners elsewhere.

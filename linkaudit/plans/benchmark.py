@@ -14,6 +14,7 @@ from linkaudit.errors import InputError, require_known
 from linkaudit.operators import benchmark, truth
 from linkaudit.operators.benchmark import NON_MATCH_OUTCOMES, SOURCE_OVERLAP, TruthSet
 from linkaudit.operators.reports import tag_instance
+from linkaudit.operators.skew import ready_to_sample
 from linkaudit.operators.tables import keep_columns
 from linkaudit.plans.publishing import log, publishing, report_summary
 from linkaudit.sinks.result_sets import (
@@ -176,7 +177,8 @@ def _load_truth(
             tables["partner_links"], tables["crosswalk"], results.shown_of("partner")
         )
         scored = [*SOURCE_OVERLAP, "false_no_match", "missed_match"]
-        truth_sets.append(TruthSet("partner", links, scored, derived_from=tables["crosswalk"]))
+        # Only the translated links show a source that many spellings of one key make hot.
+        truth_sets.append(TruthSet("partner", ready_to_sample(links, "partner-links"), scored))
     if "agency" in providers:
         truth_sets.append(TruthSet("agency", truth.agency_set(tables["agency_links"], "sure")))
         if tables.has_agency_negatives():
@@ -205,8 +207,8 @@ def _run(
     written = [name for result in result_sets for name in result.columns]
     outcomes = benchmark.classify_outcomes(truth_sets, entries)
     outcomes = keep_columns(outcomes, "provider", "outcome", *returned, *written)
-    # In this order, each result set reads only its own pages of the stored table.
-    outcomes = materialize(outcomes.sortWithinPartitions("provider", "outcome"), "outcomes")
+    # Stored this way, each result set opens only its own files.
+    outcomes = materialize(outcomes, "outcomes", partition_by=["provider", "outcome"])
     summary = benchmark.benchmark_summary(outcomes, tables["decisions"], truth_sets)
 
     with publishing(tables.spark, output, f"{job}-{results.set_name}") as edition:

@@ -95,6 +95,17 @@ def test_a_link_that_crosswalk_copies_multiply_is_spread(spark, many_tasks, tmp_
     assert largest_share(leftovers(spark, folder)) < 0.2
 
 
+def test_many_spellings_of_one_partner_key_are_spread(spark, many_tasks, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        partner_links=[{"partner_id": f"A1-{n}", "target_id": "T"} for n in range(4000)],
+        crosswalk=[{"source_id": HOT, "partner_id": "A1"}],
+        decisions=[decision("1", "T")],
+        undecided=[],
+    )
+    assert largest_share(leftovers(spark, folder)) < 0.2
+
+
 def test_exact_copies_of_a_pending_entry_are_spread(spark, many_tasks, tmp_path):
     link = {"source_id": HOT, "target_id": "T"}
     folder = write_tables(tmp_path, decisions=[], undecided=[link] * 2000, agency_trials=[link])
