@@ -5,7 +5,9 @@ unchanged in the other, close to the same position (Li, Deng, Wang and Feng, "Pa
 So names meet in buckets keyed by segment, and only names that share a bucket are compared.
 
 A common forename or surname would crowd its bucket. There the shared segment is taken out of both
-names, which leaves them no more than k edits apart, and what remains is cut again.
+names, which leaves them no more than k edits apart, and what remains is cut again. Any cut will do,
+so each crowded bucket gets its own, which shares out evenly the letters in which its names differ.
+What they have in common then never makes a segment by itself.
 
 Below, a probe is a `name` that looks for partners within its edit `budget`, and an indexed name is
 an `other` that waits to be found.
@@ -13,18 +15,19 @@ an `other` that waits to be found.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkaudit.errors import InputError
 from linkaudit.functions.similarity import DISTANCE_LIMIT, edit_budget, edits_within
-from linkaudit.operators.skew import balanced_join, spread
+from linkaudit.operators.skew import balanced_join, lookup, spread
 from linkaudit.operators.tables import evaluate_once, union_tables
 from linkaudit.workspace import materialize
 
 # A bucket with more indexed names than this is cut again, up to `_MAX_CUTS` times in all.
 CROWDED_BUCKET = 1024
 _MAX_CUTS = 4
+_LEAST_WEIGHT = 0.01
 # The segments to try grow with the cube of the edits allowed, so very long names use chunks.
 _MAX_SEGMENT_EDITS = 8
 _MAX_LIMIT = 0.5
@@ -44,6 +47,24 @@ def similar_names(
     """
     if not 0 <= limit <= _MAX_LIMIT:
         raise InputError(f"the distance limit must lie between 0 and {_MAX_LIMIT}")
+    edits = edits_within("name", "other", "budget")
+    if others is None:
+        # As a filter, this would end up in the joins, in front of the much cheaper letter test.
+        longer = F.length("name") - F.length("other")
+        edits = F.when((longer > 0) | ((longer == 0) & (F.col("name") < F.col("other"))), edits)
+    pairs = candidate_pairs(names, others, limit, crowded_bucket).where(_letters_allow())
+    measured = evaluate_once(pairs.select("name", "other", "budget"), {"edits": edits})
+    distance = (F.col("edits") / F.length("name")).alias("distance")
+    return measured.where(F.col("edits") >= 0).select("name", "other", distance).distinct()
+
+
+def candidate_pairs(
+    names: DataFrame,
+    others: DataFrame | None = None,
+    limit: float = DISTANCE_LIMIT,
+    crowded_bucket: int = CROWDED_BUCKET,
+) -> DataFrame:
+    """The pairs that meet in a bucket, once per bucket, before any of them is tested."""
     self_join = others is None
     probes = _distinct_names(names)
     indexed = (probes if self_join else _distinct_names(others)).toDF("other", "other_letters")
@@ -57,17 +78,8 @@ def similar_names(
     )
     if not probes.where(is_long).isEmpty():
         candidates.append(_chunk_candidates(probes.where(is_long), indexed, limit))
-    pairs = union_tables(
-        *(found.where(_letters_allow()).select("name", "other", "budget") for found in candidates)
-    )
-    edits = edits_within("name", "other", "budget")
-    if self_join:
-        # As a filter, this would end up in the joins, in front of the much cheaper letter test.
-        longer = F.length("name") - F.length("other")
-        edits = F.when((longer > 0) | ((longer == 0) & (F.col("name") < F.col("other"))), edits)
-    measured = evaluate_once(pairs, {"edits": edits})
-    distance = (F.col("edits") / F.length("name")).alias("distance")
-    return measured.where(F.col("edits") >= 0).select("name", "other", distance).distinct()
+    columns = ("name", "letters", "budget", "other", "other_letters")
+    return union_tables(*(found.select(*columns) for found in candidates))
 
 
 def _distinct_names(names: DataFrame) -> DataFrame:
@@ -122,26 +134,64 @@ def _segment_candidates(
         probes, indexed = _cut_probes(probes), _cut_indexed(indexed)
         left = probes.select("bucket", "name", "letters", "budget")
         right = indexed.select("bucket", "other", "other_letters")
+        if cuts == _MAX_CUTS:
+            break
         sizes = indexed.groupBy("bucket").count()
         crowded = materialize(sizes.where(F.col("count") > crowded_bucket), "crowded-buckets")
         if crowded.isEmpty():
-            return [*candidates, left.join(right, "bucket")]
-        if cuts < _MAX_CUTS:
-            left, right = (side.join(crowded, "bucket", "left_anti") for side in (left, right))
-            candidates.append(left.join(right, "bucket"))
-            probes = spread(materialize(probes.join(crowded, "bucket", "semi"), "probes"), "name")
-            indexed = spread(materialize(indexed.join(crowded, "bucket", "semi"), "names"), "other")
+            break
+        left, right = (side.join(crowded, "bucket", "left_anti") for side in (left, right))
+        candidates.append(balanced_join(left, right, "bucket"))
+        probes = spread(materialize(probes.join(crowded, "bucket", "semi"), "probes"), "name")
+        indexed = spread(materialize(indexed.join(crowded, "bucket", "semi"), "names"), "other")
+        borders = materialize(_telling_borders(indexed), "borders")
+        probes, indexed = (lookup(side, borders, "bucket", "inner") for side in (probes, indexed))
     return [*candidates, balanced_join(left, right, "bucket")]
 
 
+def _telling_borders(indexed: DataFrame) -> DataFrame:
+    """Per `bucket`, the `borders` of segments that each tell its names apart equally well.
+
+    A place weighs the more, the less likely two of the names are to have the same letter there.
+    """
+    letters = F.posexplode(F.split("rest", "")).alias("place", "letter")
+    counts = indexed.select("bucket", "budget", letters)
+    counts = counts.groupBy(*counts.columns).count()
+    chance_alike = F.sum(F.pow("count", 2)) / F.pow(F.sum("count"), 2)
+    weights = counts.groupBy("bucket", "budget", "place").agg(
+        (_LEAST_WEIGHT - F.log(chance_alike)).alias("weight")
+    )
+    bucket, weight = Window.partitionBy("bucket"), F.col("weight")
+    share = (F.sum(weight).over(bucket.orderBy("place")) - weight / 2) / F.sum(weight).over(bucket)
+    segments = (
+        weights.withColumn("segment", F.floor(share * (F.col("budget") + 1)))
+        .groupBy("bucket", "budget")
+        .agg(F.collect_list("segment").alias("segments"))
+    )
+    borders = F.transform(
+        F.sequence(F.lit(0), F.col("budget") + 1),
+        lambda number: F.size(F.filter("segments", lambda segment: segment < number)),
+    )
+    return segments.select("bucket", borders.alias("borders"))
+
+
 def _segments(names: DataFrame, size: Column) -> DataFrame:
-    """One row for each of the `budget` + 1 even segments of a text of `size` characters."""
-    segment, parts = F.col("segment"), F.col("budget") + 1
-    start, end = (F.floor(n * F.col("size") / parts).cast("int") for n in (segment, segment + 1))
+    """One row for each of the `budget` + 1 segments of a text of `size` characters.
+
+    They are even, unless the rows bring their own `borders`.
+    """
+
+    def border(number: Column) -> Column:
+        if "borders" in names.columns:
+            return F.get("borders", number)
+        return F.floor(number * F.col("size") / (F.col("budget") + 1)).cast("int")
+
+    start, end = border(F.col("segment")), border(F.col("segment") + 1)
     return (
         names.withColumn("size", size)
         .withColumn("segment", F.explode(F.sequence(F.lit(0), "budget")))
         .withColumns({"start": start, "width": end - start})
+        .drop("borders")
     )
 
 

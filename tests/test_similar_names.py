@@ -1,10 +1,11 @@
 """The name join finds exactly the pairs that comparing all of them finds."""
 
 import random
+import string
 
 import pytest
 
-from linkaudit.operators.similar_names import CROWDED_BUCKET, similar_names
+from linkaudit.operators.similar_names import CROWDED_BUCKET, candidate_pairs, similar_names
 from tests.support import bag, edit_distance
 
 
@@ -61,6 +62,13 @@ def test_names_that_differ_only_outside_a_long_shared_forename(spark):
     assert expected and bag(found) == bag(expected)
 
 
+def test_a_shared_forename_does_not_make_all_names_candidates(spark):
+    draw, n = random.Random(5), 20_000
+    surnames = ("".join(draw.choices(string.ascii_lowercase, k=8)) for _ in range(n))
+    names = [f"{surname}, Jean-Baptiste" for surname in surnames]
+    assert candidate_pairs(table(spark, names)).count() < 0.07 * n * (n - 1) / 2
+
+
 @pytest.mark.parametrize("case", ["short names", "crowded buckets", "long names"])
 def test_one_table(spark, case):
     lengths, n, limit, crowded = CASES[case]
