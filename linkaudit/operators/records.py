@@ -124,7 +124,7 @@ def target_records(
 def attach(links: DataFrame, records: Records, keys_like: DataFrame | None = None) -> DataFrame:
     """Add the columns of the source's and the target's record; a missing record leaves nulls.
 
-    If the links are a stream or costly to compute, give `keys_like`, a table with the same hot ids.
+    If the links are costly to compute, give `keys_like`, a table with the same hot ids.
     """
     sides = {"source_id": records.sources, "target_id": records.targets}
     keys = [key for key, table in sides.items() if table is not None]

@@ -166,23 +166,30 @@ def validate_alignments(
     settings: Rules,
     records: Records = Records(),
     repository: str = REGISTRY,
-    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Every row of the report with `verdict`, `distance` and the `EVIDENCE` columns added.
 
     Only comparable links go through the joins. Links in scope that lack a heading are an error,
     and rows out of scope keep a null verdict. If the report has a column of its own under a name
     that validation uses, such as `score`, that one gets the prefix `report_`.
-
-    A stream of decisions needs `keys_like`, a batch from which to tell the hot keys.
     """
     clashing = [name for name in decisions.columns if name.lower() in _RESERVED]
     report = decisions.withColumnsRenamed({name: f"report_{name}" for name in clashing})
-    links = comparable_links(report, settings.decisions, repository)
-    evidence = gather_evidence(with_records(links, records, keys_like), settings)
-    checked = resolve_verdicts(evidence, settings.limit)
-    checked = checked.select(*map(literal_column, report.columns), "verdict", "distance", *EVIDENCE)
-    return recombine_validated(checked, report, validation_scope(settings.decisions, repository))
+    in_scope = validation_scope(settings.decisions, repository)
+    own, added = [*map(literal_column, report.columns)], ("verdict", "distance", *EVIDENCE)
+
+    def judge(links: DataFrame) -> DataFrame:
+        evidence = gather_evidence(with_records(links, records), settings)
+        return resolve_verdicts(evidence, settings.limit)
+
+    if records.sources is None and records.targets is None:
+        # With no join to keep rows out of, one pass over the report does it all.
+        found = F.when(in_scope & headings_present(), F.struct(*added)).alias("_found")
+        rows = judge(spread(report)).select(*own, found).select(*own, "_found.*")
+        unchecked = F.when(in_scope & ~headings_present(), MISSING_HEADING)
+        return rows.withColumn("verdict", F.coalesce(unchecked, "verdict"))
+    checked = judge(comparable_links(report, settings.decisions, repository)).select(*own, *added)
+    return recombine_validated(checked, report, in_scope)
 
 
 def recombine_validated(checked: DataFrame, report: DataFrame, in_scope: Column) -> DataFrame:

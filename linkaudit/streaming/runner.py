@@ -1,16 +1,21 @@
-"""Reading a table as a stream of Parquet files, and running a stream from its checkpoint."""
+"""Reading tables as streams of files, and running a job's streams from their checkpoints."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from linkaudit.errors import InputError
 from linkaudit.session import is_local
+from linkaudit.sinks.appended_table import AppendedTable
 from linkaudit.sources.catalog import Catalog
-from linkaudit.sources.schemas import schema_of
+from linkaudit.sources.schemas import COLUMNS, schema_of
+from linkaudit.streaming.downloads import Downloads
+
+# By default, Spark ignores a file that is a week older than the newest one it has seen.
+_ANY_AGE = "365000d"
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 # Deliveries count however late they are, so no watermark ever frees state. It has to live on disk.
 _STATE_ON_DISK = {
@@ -39,43 +44,92 @@ class Pace:
     paused: bool = False
 
 
-def arriving(tables: Catalog, name: str, pace: Pace) -> DataFrame:
-    """The rows of a Parquet table as its files arrive, under the table's declared schema."""
-    if tables.is_delivered(name):
-        raise InputError(f"streams read {name} as Parquet; it cannot be given under `files`")
-    location = tables.locate(name)
-    path = location.pattern
-    if not location.is_folder():
-        # The file source takes a folder or a pattern, so a lone file is given as a pattern.
-        folder, slash, file = path.rpartition("/")
-        path = f"{folder}{slash}{{{file}}}"
-    reader = tables.spark.readStream.schema(schema_of(name))
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
-
-
-def arrived(tables: Catalog, name: str) -> DataFrame:
-    """The rows that have arrived so far, as a batch; there may be no file yet."""
-    return tables.spark.read.schema(schema_of(name)).parquet(tables.locate(name).pattern)
-
-
-def run(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
-    """Run a stream from the checkpoint in its job's folder, raising whatever stops it."""
-    if pace.paused:
-        return
-    if pace.poll_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-    settings = dict(_STATE_ON_DISK)
-    if is_local(spark):
-        # Partitions with state are never coalesced, and Spark's 200 are too many for one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _defaults(spark, settings):
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+class Streams:
+    """The streaming queries of one job, in order; a later one may follow what an earlier stores.
+
+    Their checkpoints and tables all lie in the job's `folder`.
+    """
+
+    def __init__(self, tables: Catalog, folder: str, pace: Pace):
+        self.tables = tables
+        self.spark = tables.spark
+        self.folder = folder
+        self._pace = pace
+        self._writers: list[DataStreamWriter] = []
+
+    def arriving(self, name: str) -> DataFrame:
+        """The rows of a table as its files arrive, under the table's declared schema."""
+        if self.tables.is_delivered(name):
+            return self.following(self.downloaded(name)).select(*COLUMNS[name])
+        location = self.tables.locate(name)
+        path = location.pattern
+        if not location.is_folder():
+            # The file source takes a folder or a pattern, so a lone file is given as a pattern.
+            folder, slash, file = path.rpartition("/")
+            path = f"{folder}{slash}{{{file}}}"
+        return self._paced_reader().schema(schema_of(name)).parquet(path)
+
+    def arrived(self, name: str) -> DataFrame:
+        """The Parquet rows that have arrived so far, as a batch; there may be no file yet."""
+        paths = [] if self.tables.is_delivered(name) else [self.tables.locate(name).pattern]
+        return self.spark.read.schema(schema_of(name)).parquet(*paths)
+
+    def downloaded(self, name: str) -> AppendedTable:
+        """Add the stream that loads a table's tab-separated downloads; gives where it puts them."""
+        downloads = Downloads(self.tables, name, f"{self.folder}/{name}")
+        reader = self._paced_reader().option("recursiveFileLookup", True)
+        paths = reader.load(downloads.source.pattern, "binaryFile", _FILE_LISTING).select("path")
+        self.add(paths.writeStream.foreachBatch(downloads.load), f"{name}/checkpoint")
+        return downloads.rows
+
+    def following(self, table: AppendedTable) -> DataFrame:
+        """The rows of a table as an earlier stream appends them."""
+        reader = self.spark.readStream.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True)
+        return reader.schema(table.schema).parquet(table.rows.pattern)
+
+    def appending(
+        self, rows: DataFrame, step: Callable[[DataFrame], DataFrame], folder: str
+    ) -> AppendedTable:
+        """Add a stream that applies a batch `step` to each batch, and appends what it gives."""
+        no_rows = self.spark.read.schema(rows.schema).parquet()
+        table = AppendedTable(self.spark, folder, step(no_rows).schema)
+        self.add(rows.writeStream.foreachBatch(lambda batch, no: table.append(step(batch), no)))
+        return table
+
+    def add(self, writer: DataStreamWriter, checkpoint: str = "checkpoint") -> None:
+        self._writers.append(writer.option("checkpointLocation", f"{self.folder}/{checkpoint}"))
+
+    def run(self) -> None:
+        """Catch up one after the other, or poll side by side; raises whatever stops any of them."""
+        if self._pace.paused:
+            return
+        settings = dict(_STATE_ON_DISK)
+        if is_local(self.spark):
+            # Partitions with state are never coalesced, and 200 are too many for one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        seconds = self._pace.poll_seconds
+        with _defaults(self.spark, settings):
+            if seconds is None:
+                for writer in self._writers:
+                    _run_until_one_ends([writer.trigger(availableNow=True)])
+            else:
+                polling = [w.trigger(processingTime=f"{seconds} seconds") for w in self._writers]
+                _run_until_one_ends(polling)
+
+    def _paced_reader(self) -> DataStreamReader:
+        most_files = self._pace.files_per_batch
+        return self.spark.readStream.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=most_files)
+
+
+def _run_until_one_ends(writers: list[DataStreamWriter]) -> None:
+    with ExitStack() as stops:
+        queries = []
+        for writer in writers:
+            queries.append(writer.start())
+            stops.callback(queries[-1].stop)
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
 
 
 @contextmanager

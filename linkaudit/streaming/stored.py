@@ -6,25 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkaudit.sinks.merged_table import MergedTable
-from linkaudit.streaming.runner import Pace, run
+from linkaudit.streaming.runner import Streams
 
 
-def keep_rows(rows: DataFrame, folder: str, pace: Pace) -> DataFrame:
+def keep_rows(streams: Streams, rows: DataFrame) -> DataFrame:
     """Append the rows of a stream through Spark's transactional file sink; returns them all."""
-    spark, path = rows.sparkSession, f"{folder}/rows"
-    run(spark, rows.writeStream.format("parquet").option("path", path), folder, pace)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = f"{streams.folder}/rows"
+    streams.add(rows.writeStream.format("parquet").option("path", path))
+    streams.run()
+    return streams.spark.read.schema(rows.schema).parquet(path)
 
 
 def keep_distinct_counts(
-    rows: DataFrame, groups: Sequence[str], counts: Mapping[str, Column], folder: str, pace: Pace
+    streams: Streams, rows: DataFrame, groups: Sequence[str], counts: Mapping[str, Column]
 ) -> DataFrame:
     """Keep `counts` over the distinct rows of each group of a stream; returns their totals.
 
     The stream's state is an aggregation rather than `dropDuplicates`, which would send all copies
     of a row to a single task. The stored table has what each batch added to each group.
     """
-    spark = rows.sparkSession
+    spark, folder = streams.spark, streams.folder
     # The time is the same throughout a batch, and again if the batch is replayed.
     first_seen, last_seen = F.min("batch_time"), F.max("batch_time")
     seen = (
@@ -42,5 +43,6 @@ def keep_distinct_counts(
     def store(batch: DataFrame, batch_no: int) -> None:
         table.merge(added_by(batch, batch_no))
 
-    run(spark, seen.writeStream.outputMode("update").foreachBatch(store), folder, pace)
+    streams.add(seen.writeStream.outputMode("update").foreachBatch(store))
+    streams.run()
     return table.read().groupBy(*groups).agg(*(F.sum(name).alias(name) for name in counts))
