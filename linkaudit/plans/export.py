@@ -26,11 +26,12 @@ def export_manual(
 
     With a `combined_name`, all reports go into one tab-separated output of that name. Without,
     each report that has rows gets its own, `reports/report=<its name>`. Beside them, `summary`
-    has the counts of `export_coverage`.
+    has the counts of `export_coverage`. An export replaces only earlier ones of its own name.
     """
     check_headers(headers)
     decisions, crosswalk = Catalog(spark, inputs).open("decisions", "crosswalk")
-    with publishing(spark, output, "partner-export") as edition:
+    name = f"partner-export-{combined_name}" if combined_name else "partner-export"
+    with publishing(spark, output, name) as edition:
 
         def write_rows() -> DataFrame:
             rows = materialize(export.export_manual(decisions, crosswalk), "export")

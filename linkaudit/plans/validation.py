@@ -81,7 +81,7 @@ def validate_from_harvest(
     """`validate_body_links` from a cold start, with the registry extract made from the harvest."""
     rules = replace(BODY_RULES, limit=limit, decisions=decisions)
     tables = Catalog(spark, inputs)
-    rows = _validate(tables, rules, output, "validation-bodies", file_format, from_harvest=True)
+    rows = _validate(tables, rules, output, "validation-harvest", file_format, from_harvest=True)
     return rows.select(*_VERDICT_COLUMNS, "score")
 
 

@@ -60,13 +60,21 @@ def test_a_combined_export_does_not_grow_when_run_again(spark, inputs, tmp_path)
     for _ in range(2):
         export.export_manual(spark, inputs, str(tmp_path), combined_name="all", headers="ktx")
 
-    folder = current_output(spark, tmp_path, "partner-export") / "all"
+    folder = current_output(spark, tmp_path, "partner-export-all") / "all"
     parts = [part.read_text().splitlines() for part in folder.glob("part-*")]
     assert {lines[0] for lines in parts} == {"k\tt\tx"}
     rows = sorted(line for lines in parts for line in lines[1:])
     assert rows == ["001\t01X\t", "001\t04X\t", "002\t\t"]
 
 
+def test_exports_of_different_names_are_all_current(spark, inputs, tmp_path):
+    for name in (None, "autumn", "winter"):
+        export.export_manual(spark, inputs, str(tmp_path), combined_name=name)
+    assert "reports" in subfolders(current_output(spark, tmp_path, "partner-export"))
+    for name in ("autumn", "winter"):
+        assert name in subfolders(current_output(spark, tmp_path, f"partner-export-{name}"))
+
+
 def test_additions_and_withdrawals_are_written_apart(spark, tmp_path):
     folder = write_tables(
         tmp_path / "tables",
