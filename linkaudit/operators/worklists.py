@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkaudit.functions.similarity import DISTANCE_LIMIT, edit_ratio
-from linkaudit.functions.text import has_text, normalize_heading
+from linkaudit.functions.text import has_text
 from linkaudit.operators.reports import tag_instance
-from linkaudit.operators.skew import lookup
-from linkaudit.operators.tables import dedup_first, first_rows
+from linkaudit.operators.skew import balanced_join, lookup
+from linkaudit.operators.tables import dedup_first, first_rows, union_tables
+from linkaudit.workspace import materialize
 
 
 def _count_citations(agency_trials: DataFrame) -> DataFrame:
@@ -23,51 +23,44 @@ def rank_pending(undecided: DataFrame, agency_trials: DataFrame, n: int = 100) -
     return ranked.select("instance", "priority", "source_id", "n_bibs")
 
 
+def standing_records(bibliographic_records: DataFrame) -> DataFrame:
+    """The first row of each bibliographic record."""
+    rows = bibliographic_records.select("bib_id", "seq", "title", "publisher", "source_ids")
+    return dedup_first(rows.dropna(subset="bib_id"), ["bib_id"]).drop("seq")
+
+
 def check_citations(
-    non_matches: DataFrame,
-    agency_trials: DataFrame,
-    bibliographic_records: DataFrame | None = None,
-    limit: float = DISTANCE_LIMIT,
+    non_matches: DataFrame, agency_trials: DataFrame, bibliographic_records: DataFrame
 ) -> DataFrame:
-    """Put beside each non-match the target that most of its citing records point to.
+    """One row per non-match and record that cites its source, or one for an uncited non-match.
 
-    `finding` is `likely_match` when more than half of those records point to a target whose name
-    is within the limit, `weak_candidate` for any other target, `no_candidate` when they point to
-    none, and `uncited` without any record. `bib_id` is the first record that names the candidate;
-    its `title` and `publisher` are filled in when bibliographic records are given.
+    The catalogue and the agency's trials both tell citations. `candidate_target` is the one that
+    the trials give with the most citing records. `finding` is `corroborated` if those are of more
+    than one edition, by title and publisher, and else `suggested`, `no_candidate` or `uncited`.
     """
-    citations = agency_trials.select("seq", "source_id", "target_id", "candidate_name", "bib_id")
-    support = (
-        citations.where(has_text("target_id"))
+    records = materialize(standing_records(bibliographic_records), "catalogue")
+    sources = materialize(non_matches.select("source_id").distinct(), "sources")
+    listed = records.select("bib_id", F.explode("source_ids").alias("source_id"))
+    tried = agency_trials.select("bib_id", "source_id", "target_id").dropna(subset="bib_id")
+    mentions = union_tables(listed, tried).join(sources, "source_id", "semi").distinct()
+    mentions = mentions.join(records.drop("source_ids"), "bib_id", "left")
+    mentions = materialize(mentions, "mentions")
+
+    edition = F.when(has_text("title"), F.struct("title", "publisher"))
+    votes = (
+        mentions.dropna(subset="target_id")
         .groupBy("source_id", F.col("target_id").alias("candidate_target"))
-        .agg(
-            F.count_distinct("bib_id").alias("n_supporting"),
-            F.min_by(F.struct("candidate_name", "bib_id"), "seq").alias("first"),
-        )
-        .select("source_id", "candidate_target", "n_supporting", "first.*")
+        .agg(F.count("*").alias("n_votes"), F.count_distinct(edition).alias("n_editions"))
     )
-    most_support = F.struct(-F.col("n_supporting"), "candidate_target")
-    best = _describe(dedup_first(support, ["source_id"], most_support), bibliographic_records)
-    evidence = _count_citations(citations).join(best, "source_id", "left")
-    names = (normalize_heading("source_heading"), normalize_heading("candidate_name"))
-    checked = (
-        lookup(non_matches, evidence, "source_id")
-        .fillna({"n_bibs": 0, "n_supporting": 0})
-        .withColumn("distance", edit_ratio(*names))
-    )
-    convincing = (2 * F.col("n_supporting") > F.col("n_bibs")) & (F.col("distance") <= limit)
+    best = dedup_first(votes, ["source_id"], F.struct(-F.col("n_votes"), "candidate_target"))
+    evidence = _count_citations(mentions).join(best, "source_id", "left")
     finding = (
-        F.when(convincing, "likely_match")
-        .when(F.col("candidate_target").isNotNull(), "weak_candidate")
-        .when(F.col("n_bibs") > 0, "no_candidate")
-        .otherwise("uncited")
+        F.when(F.col("n_bibs").isNull(), "uncited")
+        .when(F.col("candidate_target").isNull(), "no_candidate")
+        .when(F.col("n_editions") > 1, "corroborated")
+        .otherwise("suggested")
     )
-    return checked.withColumn("finding", finding)
-
-
-def _describe(candidates: DataFrame, bibliographic_records: DataFrame | None) -> DataFrame:
-    described = ("title", "publisher")
-    if bibliographic_records is None:
-        return candidates.withColumns(dict.fromkeys(described, F.lit(None).cast("string")))
-    records = bibliographic_records.groupBy("bib_id").agg(*(F.min(c).alias(c) for c in described))
-    return lookup(candidates, records, "bib_id")
+    judged = lookup(non_matches, evidence, "source_id").withColumn("finding", finding)
+    judged = judged.fillna(0, ["n_bibs", "n_votes", "n_editions"])
+    citing = mentions.drop("target_id").distinct()
+    return balanced_join(judged, citing, "source_id", "left", left_like=non_matches)

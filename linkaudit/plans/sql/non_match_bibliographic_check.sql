@@ -1,27 +1,18 @@
--- Without bibliographic records, which only add a title and a publisher.
--- uses: non_match_review_list, one_byte_codes
-WITH cited AS (SELECT source_id, count(DISTINCT bib_id) AS n FROM agency_trials GROUP BY ALL),
+-- uses: non_match_review_list, standing_records
+WITH citing AS (
+    SELECT * FROM (SELECT unnest(source_ids) AS source_id, bib_id FROM standing_records
+                   UNION SELECT source_id, bib_id FROM agency_trials)
+    WHERE bib_id IS NOT NULL),
 best AS (
-    SELECT source_id, target_id, count(DISTINCT bib_id) AS n,
-           first(candidate_name ORDER BY seq) AS name, first(bib_id ORDER BY seq) AS example
-    FROM agency_trials WHERE target_id <> '' GROUP BY source_id, target_id
-    QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY n DESC, target_id) = 1),
-terms AS (
-    SELECT seq, nullif(regexp_replace(
-               regexp_replace(COLUMNS('^(source_heading|name)$'), '[-0-9,.?()]', '', 'g'),
-               '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS '\1'
-    FROM non_match_review_list JOIN best USING (source_id)),
-measured AS (
-    SELECT seq, array_to_string(list_distinct(split(source_heading || name, '')), '') AS letters,
-           levenshtein(translate(source_heading, letters, codes), translate(name, letters, codes))
-               / length(source_heading) AS distance
-    FROM terms, one_byte_codes)
-SELECT seq, report_file, source_id, source_heading, reviewer,
-       CASE WHEN best.n > cited.n / 2 AND distance <= 0.15 THEN 'likely_match'
-            WHEN target_id IS NOT NULL THEN 'weak_candidate'
-            WHEN cited.n > 0 THEN 'no_candidate' ELSE 'uncited' END AS finding,
-       coalesce(cited.n, 0) AS n_bibs, coalesce(best.n, 0) AS n_supporting,
-       target_id AS candidate_target, name AS candidate_name, distance, example AS bib_id,
-       NULL::VARCHAR AS title, NULL::VARCHAR AS publisher
-FROM non_match_review_list LEFT JOIN cited USING (source_id) LEFT JOIN best USING (source_id)
-LEFT JOIN measured USING (seq)
+    SELECT source_id, target_id AS candidate_target, count(DISTINCT bib_id) AS n_votes,
+           count(DISTINCT (title, publisher)) FILTER (title <> '') AS n_editions
+    FROM agency_trials LEFT JOIN standing_records USING (bib_id)
+    WHERE target_id IS NOT NULL AND bib_id IS NOT NULL GROUP BY source_id, target_id
+    QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY n_votes DESC, target_id) = 1)
+SELECT n.seq, source_id, source_heading, bib_id, title, publisher,
+       count(bib_id) OVER (PARTITION BY n.seq) AS n_bibs, candidate_target,
+       coalesce(n_votes, 0) AS n_votes, coalesce(n_editions, 0) AS n_editions,
+       CASE WHEN bib_id IS NULL THEN 'uncited' WHEN candidate_target IS NULL THEN 'no_candidate'
+            WHEN n_editions > 1 THEN 'corroborated' ELSE 'suggested' END AS finding
+FROM non_match_review_list n LEFT JOIN citing USING (source_id) LEFT JOIN best USING (source_id)
+LEFT JOIN standing_records USING (bib_id)

@@ -7,6 +7,7 @@ from linkaudit.operators import namesakes, worklists
 from linkaudit.operators.lookups import list_open_lookups
 from linkaudit.operators.records import local_persons, registry_set
 from linkaudit.operators.reports import non_matches_to_review
+from linkaudit.plans.publishing import log
 from linkaudit.plans.validation import links_to_check
 from linkaudit.sources.catalog import Catalog, InputsOrFolder
 
@@ -24,28 +25,25 @@ def lookup_worklist(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
     return list_open_lookups(links_to_check(tables), records, responses)
 
 
-def non_match_bibliographic_check(
-    spark: SparkSession, inputs: InputsOrFolder, *, limit: float = DISTANCE_LIMIT
-) -> DataFrame:
-    """Check manual non-matches against the bibliographic records that cite their source.
+def non_match_bibliographic_check(spark: SparkSession, inputs: InputsOrFolder) -> DataFrame:
+    """Show the title and publisher of every record that cites a manual non-match's source.
 
-    Title and publisher of a citing record are shown if `bibliographic_records` is an input.
+    Beside them stands the target that most of those records point to, if any does.
     """
     tables = Catalog(spark, inputs)
-    own = ("seq", "report_file", "source_id", "source_heading", "reviewer")
-    non_matches = non_matches_to_review(tables["decisions"]).select(*own)
-    described = tables["bibliographic_records"] if "bibliographic_records" in tables else None
-    return worklists.check_citations(non_matches, tables["agency_trials"], described, limit).select(
-        *own,
-        "finding",
-        "n_bibs",
-        "n_supporting",
-        "candidate_target",
-        "candidate_name",
-        "distance",
+    decisions, trials, records = tables.open("decisions", "agency_trials", "bibliographic_records")
+    non_matches = non_matches_to_review(decisions).select("seq", "source_id", "source_heading")
+    log.info("%d non-matches to review", non_matches.count())
+    return worklists.check_citations(non_matches, trials, records).select(
+        *non_matches.columns,
         "bib_id",
         "title",
         "publisher",
+        "n_bibs",
+        "candidate_target",
+        "n_votes",
+        "n_editions",
+        "finding",
     )
 
 

@@ -29,7 +29,6 @@ def test_a_job_runs_with_its_settings_and_saves_its_result(spark, tmp_path, caps
     described = deliver(tmp_path / "books.csv", layouts.BIBLIOGRAPHIC_RECORDS, books)
     settings = f"""
         output = "{tmp_path}"
-        limit = 0.3
         [inputs]
         folder = "{folder}"
         files.bibliographic_records = "{described}"
@@ -40,7 +39,7 @@ def test_a_job_runs_with_its_settings_and_saves_its_result(spark, tmp_path, caps
     assert "Tides of Osk" in capsys.readouterr().out
     saved = current_output(spark, tmp_path, "non_match_bibliographic_check-result") / "rows"
     (row,) = read_delimited_output(saved)
-    assert (row["finding"], row["publisher"]) == ("likely_match", "Tramor")
+    assert (row["finding"], row["publisher"]) == ("suggested", "Tramor")
 
 
 @pytest.mark.parametrize(
