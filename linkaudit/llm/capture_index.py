@@ -53,7 +53,7 @@ def write_index(
 
 
 def list_shards(folder: Location) -> list[tuple[bytes, str]]:
-    """First key and name of each shard, in order. Both their number and a key's size are bounded."""
+    """First key and name of each shard, in order. Their number and a key's size are bounded."""
     shards = folder.spark.read.parquet((folder / "shards").pattern).select("first_key", "name")
     return sorted((bytes(first_key), name) for first_key, name in shards.collect())
 

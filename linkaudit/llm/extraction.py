@@ -36,13 +36,14 @@ _WRAPPERS = "host string, n_pages long, wrapper string"
 _HOSTS_AT_ONCE = 500
 _PAGES_BETWEEN_TRIMS = 16
 _MERGE_SALTS = 256
+_MOST_BARE_REGIONS = 4
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One `wrapper` per `host` of the pages (`url`, `html`), learned from all `n_pages` of them.
 
-    Each task generalises a wrapper per host over the pages that it reads. Only these wrappers, whose
-    size is bounded, are shuffled; they are aligned with each other in two rounds. So the pages of a
+    Each task generalises a wrapper per host over the pages that it reads. Only these wrappers, of
+    bounded size, are shuffled; they are aligned with each other in two rounds. So the pages of a
     large host never meet. Hosts with one page have nothing to align, and get no wrapper.
     """
     wrappers = map_rows(_by_host(pages).select("host", "html"), _learn, _WRAPPERS)
@@ -54,7 +55,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
-    """Per row: `page_id`, `url`, and as `text` the blocks of the article in its `html`, one per line.
+    """Per row: `page_id`, `url`, and the `text` of the article in its `html`, a block per line.
 
     Each page is matched against its host's wrapper: a stored one, or else one inferred from these
     pages. The article is the branch whose slots hold the most prose across the host. What the host
@@ -80,27 +81,33 @@ def article_blocks(element: Term, term: Term) -> Iterator[str]:
     branches = [part for part in useful if part[0].tag.element not in PROSE]
     prose = [part for part in useful if part[0].tag.element in PROSE - {"h1"}]
     best = max(branches, key=_promise, default=None)
-    is_named = element.tag.element == "main" or element.tag.hint == "article"
-    is_headed = is_named and any(child.tag.element == "h1" for child in element.body)
     if element.tag.element == "article":
         yield from _blocks(parts)
-    elif best and 2 * sum(map(_promise, prose)) < _promise(best) and (best[0].marks or not is_headed):
-        yield from _around(best[0], parts)
+    elif best and 2 * sum(map(_promise, prose)) < _promise(best) and not _is_whole(element, best):
+        yield from _around(best, parts)
     elif useful:
         yield from _blocks(part for part in parts if not _is_bare_menu(part[0], element))
 
 
+def _is_whole(element: Term, best: Part) -> bool:
+    """Whether an element is named as the article and has its title, which no branch then has."""
+    is_named = element.tag.element == "main" or element.tag.hint == "article"
+    has_title = any(child.tag.element == "h1" for child in element.body)
+    return is_named and has_title and not best[0].marks
+
+
 def _is_bare_menu(child: Term, parent: Term) -> bool:
     """Whether links without a container of their own are a list, or stand outside all others."""
     is_apart = parent.tag == PAGE or child.tag.element in ("ul", "ol")
     return child.is_links and is_apart and not child.marks
 
 
-def _around(body: Term, parts: list[Part]) -> Iterator[str]:
-    """The article in `body` and its like, with a title before it and the lead that follows that."""
-    wants_title, in_lead = not body.marks & HAS_TITLE, False
+def _around(best: Part, parts: list[Part]) -> Iterator[str]:
+    """The article in the best part and its like, with the title and the lead before it."""
+    pieces = _pieces_like(best, parts)
+    wants_title, in_lead = not best[0].marks & HAS_TITLE, False
     for element, term in parts:
-        if element is body or (element.tag == body.tag and _continues(element, term, parts, body)):
+        if element in pieces:
             yield from article_blocks(element, term)
             wants_title = False
         elif in_lead and (wants_title or element.tag.element in PROSE):
@@ -116,14 +123,22 @@ def _around(body: Term, parts: list[Part]) -> Iterator[str]:
             in_lead = bool(titles)
 
 
-def _continues(element: Term, term: Term, parts: list[Part], body: Term) -> bool:
-    """Whether an element with the same tag as the article's body is a further piece of it."""
-    if term.is_template or term.is_links:
-        return False
-    if element.tag.name or element.tag.element == "section":
-        return True
-    has_heading = any(other.tag.element == "h1" for other, _ in parts)
-    return has_heading or any(other is body and slot is term for other, slot in parts)
+def _pieces_like(best: Part, parts: list[Part]) -> set[Term]:
+    """The best element, and those with its tag that are further pieces of the same article.
+
+    Containers without a name may as well be separate regions of the page. They count if the wrapper
+    repeats them, if they share a title, or if there are too many to be regions.
+    """
+    body, slot = best
+    alike = [part for part in parts if part[0].tag == body.tag]
+    all_count = (
+        body.tag.name
+        or body.tag.element == "section"
+        or len(alike) > _MOST_BARE_REGIONS
+        or any(element.tag.element == "h1" for element, _ in parts)
+    )
+    own = (part for part in alike if not (part[1].is_template or part[1].is_links))
+    return {body, *(element for element, term in own if all_count or term is slot)}
 
 
 def _promise(part: Part) -> float:

@@ -60,7 +60,7 @@ class Concentration:
 
 
 def fit_mcd(points: DataFrame, settings: Concentration, min_rows: int) -> DataFrame:
-    """`n_vectors`, `center` and flat `precision` for each `stratum` with `min_rows` or more vectors.
+    """`n_vectors`, `center` and flat `precision` of each `stratum` of at least `min_rows`.
 
     Equal values of `vector` count once, so a mass of copies cannot pass for the typical case.
     """

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkaudit.batches import Rows, by_size, map_rows
+from linkaudit.batches import by_size, map_rows
 from linkaudit.errors import InputError
 from linkaudit.llm.texts import fold, or_empty, text_rows, utf8
 from linkaudit.workspace import materialize, save_parquet, share_package
@@ -139,7 +139,7 @@ def match_windows(postings: Postings, windows: np.ndarray, slop: int) -> Iterato
 def _shortest_stretches(
     postings: Postings, windows: np.ndarray, numbers: np.ndarray, origins: np.ndarray, slop: int
 ) -> np.ndarray:
-    """Follow each window's words forwards from its origin to find an end, and back for the start."""
+    """Follow each window's words forwards from its origin to an end, and back to the start."""
     width = windows.shape[1]
     stops, limits = origins, origins + width + slop
     for offset in range(width):

@@ -60,9 +60,10 @@ def write_shards(
     rows = rows.select(F.to_json(key).alias("key"), "source", whole.alias("row"))
     places = assign_shards(rows.select("key", "source"), n_shards, seed, identity=["key"])
     # Repeated rows are interchangeable, so one of them fills the places of all.
-    placed = lookup(materialize(places, "places"), rows.drop("source").dropDuplicates(["key"]), "key")
+    distinct = rows.drop("source").dropDuplicates(["key"])
     in_order = (
-        placed.select("row.*", "shard", "slot")
+        lookup(materialize(places, "places"), distinct, "key")
+        .select("row.*", "shard", "slot")
         .repartitionByRange(count_parts(documents, file_bytes), "shard", "slot")
         .sortWithinPartitions("shard", "slot")
     )

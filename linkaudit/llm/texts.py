@@ -46,7 +46,7 @@ def describe_texts(
     columns: str,
     kept: Sequence[str] = (),
 ) -> DataFrame:
-    """Per row: `doc_id`, the `kept` columns, and the `columns` that `describe` finds in the text."""
+    """Per row: `doc_id`, the `kept` columns, and the `columns` that `describe` gives."""
     return map_rows(
         text_rows(documents, *kept),
         lambda rows: ((*row[:-1], *describe(row[-1])) for row in rows),

@@ -40,7 +40,7 @@ def write_token_files(
     end_id: int,
     part_bytes: int = 32 << 20,
 ) -> DataFrame:
-    """Encode each whole `text`, add `end_id`, write the files into a new folder; gives the manifest.
+    """Write the ids of each whole `text`, then `end_id`, into a new folder; gives the manifest.
 
     A part holds about `part_bytes` of the input. A null or empty text is `end_id` alone. Every row
     is written, repeated ones too: null ids come first, and rows with one id follow the hash of
@@ -72,7 +72,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document in the files: `doc_id`, `start` (the ids of all documents before it) and `ids`."""
+    """Per document in the files: `doc_id`, `start` (how many ids lie before it) and `ids`."""
     source = Location(spark, folder)
     manifest = spark.read.parquet((source / "manifest").pattern)
     parts = manifest.select("name", "dtype", "token_base")
@@ -124,7 +124,9 @@ def _read_parts(parts: Rows, uri: str) -> Rows:
                     yield doc_id, base + start, ids[start - first : stop - first].tobytes()
 
 
-def _documents(keys_file: pa.NativeFile, offsets_file: pa.NativeFile) -> Iterator[tuple[list, list]]:
+def _documents(
+    keys_file: pa.NativeFile, offsets_file: pa.NativeFile
+) -> Iterator[tuple[list, list[int]]]:
     """Batches of document ids, each with its documents' offsets and the one that follows."""
     done = 0
     for keys in pa.ipc.open_stream(keys_file):

@@ -23,6 +23,7 @@ from linkaudit.task_files import TaskFolder
 from linkaudit.workspace import materialize
 
 _BYTES_PER_READER = 32 << 20
+_CAPTURE = "key string, original string, digest string, filename string, offset long, length long"
 _RECORD = "page_id string, url string, record_type string, refers_to string, payload binary"
 
 
@@ -72,8 +73,7 @@ def write_archive(
         date=(captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
         file_bytes=file_bytes,
     )
-    columns = "key string, original string, digest string, filename string, offset long, length long"
-    captures = materialize(map_rows(records, write, columns), "captures")
+    captures = materialize(map_rows(records, write, _CAPTURE), "captures")
     return write_index(captures, archive / "index", block_lines)
 
 

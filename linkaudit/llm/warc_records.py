@@ -1,4 +1,4 @@
-"""Single WARC 1.1 records (ISO 28500), each a gzip member of its own so that it can be read alone."""
+"""Single WARC 1.1 records (ISO 28500), each a gzip member that can be read alone."""
 
 import hashlib
 import string

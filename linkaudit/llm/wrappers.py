@@ -90,8 +90,11 @@ def page_term(tokens: Iterable[Tag | Text | None]) -> Term:
             leaf = Term(TEXT, chars=len(text), link_chars=link_chars, text=text)
             leaf.weight, leaf.digest = len(text) - link_chars, xxh64_intdigest(text.encode())
             opened[-1].body.append(leaf)
+        elif token.element == "article" and _follows_title(opened):
+            # An article within another is how HTML marks a reader's comment.
+            opened.append(Term(token._replace(hint="suspect")))
         else:
-            opened.append(Term(token._replace(hint="suspect") if _is_reply(token, opened) else token))
+            opened.append(Term(token))
     return _summed_up(opened[0])
 
 
@@ -178,10 +181,10 @@ def load_wrapper(dumped: str) -> Term:
     return term(*json.loads(dumped))
 
 
-def _is_reply(tag: Tag, opened: Sequence[Term]) -> bool:
-    """Whether an article begins after the title of another, which is how HTML marks a comment."""
-    outer = (term for term in opened if term.tag.element == "article")
-    return tag.element == "article" and any(c.marks & HAS_TITLE for t in outer for c in t.body[:3])
+def _follows_title(opened: Sequence[Term]) -> bool:
+    """Whether one of the open elements is an article that has begun with its title."""
+    articles = (term for term in opened if term.tag.element == "article")
+    return any(child.marks & HAS_TITLE for article in articles for child in article.body[:3])
 
 
 def _summed_up(element: Term) -> Term:
@@ -273,7 +276,10 @@ def _merged(expected: list[Term], found: list[Term]) -> list[Term]:
         if place is None:
             merged += _optional([term])
         elif place < reached:
-            expected[place].body = _group([expected[place], term]).body
+            # A further round of the last group, which so takes in whatever has interrupted it.
+            start = merged.index(expected[place])
+            expected[place].body = _group([*merged[start:], term]).body
+            del merged[start + 1 :]
         else:
             merged += _optional(expected[reached:place])
             if REPEAT in (expected[place].tag, term.tag):

@@ -58,7 +58,8 @@ def test_the_order_and_repetition_of_deliveries_do_not_matter(spark):
 
 
 def test_a_conversation_as_the_trainer_sees_it(spark):
-    first, last = format_conversations(events(spark, LOG)).where("conv_id = 1").sort("part").collect()
+    parts = format_conversations(events(spark, LOG)).where("conv_id = 1")
+    first, last = parts.orderBy("part").collect()
     assert first.formatted == (
         "<|im_start|>user\nHello<|im_end|>\n<|im_start|>assistant\nHaHa<|im_end|>\n"
     )

@@ -65,8 +65,9 @@ def test_overlapping_windows_across_small_segments_and_blocks_of_items(spark):
 
 
 def test_passages_from_a_stored_index(spark, tmp_path):
-    build_index(documents(spark, [(1, "x A b, c d x x b c d"), (2, "a b")]), str(tmp_path / "index"))
-    index = spark.read.parquet(str(tmp_path / "index"))
+    folder = str(tmp_path / "index")
+    build_index(documents(spark, [(1, "x A b, c d x x b c d"), (2, "a b")]), folder)
+    index = spark.read.parquet(folder)
     passages = find_passages(index, item_table(spark, [(8, "a b c d")]), window=3)
     assert bag(passages) == bag([(1, "8", 1, 5), (1, "8", 7, 10)])
 

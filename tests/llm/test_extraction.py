@@ -6,7 +6,7 @@ import re
 from functools import reduce
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from linkaudit.llm.extraction import article_blocks, extract_main_text, infer_wrappers
@@ -48,6 +48,7 @@ PIECES = [
     *("<div>", "<p>", "<li>", "<h1>", "<td>", "<article>", "<div class=x>", "<div class=y>"),
     *("<a href=x>", "</a>", "<br>", "<!--", "<script>", "<", "&", "one ", "two", "three"),
 ]
+TAG_SOUP = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 
 
 def page(layout: str, seed: int) -> tuple[str, str]:
@@ -118,7 +119,8 @@ def test_mismatches_become_slots_options_and_repeats(first, second, expression):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=4, max_size=7))
+@example(["", "", "a<br>b", "a<td>b</td>c"])
+@given(st.lists(TAG_SOUP, min_size=4, max_size=7))
 def test_a_wrapper_matches_all_pages_that_it_or_its_parts_were_learned_from(pages):
     halves = [load_wrapper(dump_wrapper(learn(*pages[start::2]))) for start in (0, 1)]
     wrapper = generalize(*halves)
@@ -138,7 +140,7 @@ def test_a_single_page_with_named_parts_needs_no_wrapper(name):
     [
         ("<p>a &amp;lt; &#233;&#x20BB7;&nbsp;\n b &copy</p>", "a &lt; é𠮷 b ©"),
         ("<P>un<B>bro</B>ken<br/>next<!-- <p>no</p> --> <a href='a>b'>on</a>", "unbroken\nnext on"),
-        ("<script>a='</p><p>no'</script><style>p{}</style>1 < 2<svg><text>no</text></svg>", "1 < 2"),
+        ("<script>a='</p><p>no'</script><style>p{}</style>1 < 2<svg><g>no</g></svg>", "1 < 2"),
         ("<p>a <span class=ad>no <span>no</span> no</span><button>no</button>b", "a b"),
         ("<article><p><a href=x>only a link</a></p><table><tr><td>1<td>2", "only a link\n1\n2"),
         ("<main><section><p>one</section><section><p>two more</section></main>", "one\ntwo more"),
@@ -149,6 +151,7 @@ def test_a_single_page_with_named_parts_needs_no_wrapper(name):
         ("<article><header><h2>title</h2><p>by nobody</header><p>text", "title\ntext"),
         ("<main><h1>title</h1><table><tr><td>one<td>two<tr><td>3", "title\none\ntwo\n3"),
         ("<p>cut <a href='x", "cut"),
+        ("<div>line</div>" * 20_000, "\n".join(["line"] * 20_000)),
         ("<div>" * 5000 + "deep<p>er", "deep\ner"),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
     ],

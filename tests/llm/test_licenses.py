@@ -11,6 +11,7 @@ from tests.llm.corpus import documents, odd_rows, plain_words, prose
 from tests.support import bag, read_rows
 
 FRAGMENTS = ["cc", "CC-BY", "by", "MIT", "license", "licensed", "apache", "é", " ", "-", "\n", "_"]
+FRAGMENTS += [" cc by", " MIT license ", "SPDX-License-Identifier:"]
 
 
 def plain_base(text: str | None) -> tuple[int, list[int], list[str]]:
@@ -24,7 +25,7 @@ def plain_base(text: str | None) -> tuple[int, list[int], list[str]]:
     return len(words), [at for at, _ in hits], sorted({label for _, label in hits})
 
 
-@given(st.lists(st.sampled_from([*FRAGMENTS, " cc by", " MIT license ", "SPDX-License-Identifier:"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_base_phrases_in_any_text(fragments):
     text = "".join(fragments)
     n_words, places, base_labels, labels, _, score = scan_text(text.encode())

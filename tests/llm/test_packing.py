@@ -55,7 +55,8 @@ def test_it_finds_a_packing_that_first_fit_decreasing_misses():
 def test_odd_rows_and_many_copies_come_back_from_the_sequences(
     spark, as_if_large, vocabulary, library_ids
 ):
-    rows = [*odd_rows(), *((n, prose(n % 40, n % 40)) for n in range(200, 500)), *[(3, "a b")] * 200]
+    rows = [*odd_rows(), *((n, prose(n % 40, n % 40)) for n in range(200, 500))]
+    rows += [(3, "a b")] * 200
     placed = place_pieces(cut_pieces(documents(spark, rows), vocabulary, 2, 100), 100)
     sequences = sequences_of(placed.collect(), 100)
     assembled = {row.sequence_id: row for row in assemble_sequences(placed, 9, 100).collect()}

@@ -38,7 +38,8 @@ def groups_of(nodes, edges) -> dict[int, frozenset]:
 def plain_groups(fingerprints, max_distance: int = 3) -> dict[int, frozenset]:
     nodes = set(fingerprints)
     pairs = ((a, b) for a in nodes for b in nodes)
-    return groups_of(nodes, (p for p in pairs if ((p[0] ^ p[1]) % 2**64).bit_count() <= max_distance))
+    close = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance)
+    return groups_of(nodes, close)
 
 
 def expected_rows(rows) -> list[tuple]:

@@ -32,7 +32,8 @@ def test_other_tokenizers_and_special_tokens_as_plain_text(name):
     tokenizer.encode_special_tokens = True
     encode = text_encoder(Vocabulary.load(name, literal_specials=True))
     for text in filter(None, ODD_TEXTS):
-        assert encode(text.encode()) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(text.encode()) == pack_ids(expected)
 
 
 @pytest.mark.parametrize("end_id, dtype", [(1, "<u2"), (70_000, "<u4")])

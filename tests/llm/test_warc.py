@@ -41,7 +41,8 @@ def records_in(path) -> list[dict]:
 
 def test_odd_pages_and_copies_come_back(spark, as_if_large, tmp_path):
     urls = [None, "", "not a url", "http://a.example/\r\nX: é\t", "http://a.example/" + "p" * 9000]
-    responses = [(n, urls[n % 5], html) for n, html in enumerate([*ODD_TEXTS, FORGED, SHORT, SHORT])]
+    payloads = [*ODD_TEXTS, FORGED, SHORT, SHORT]
+    responses = [(n, urls[n % 5], html) for n, html in enumerate(payloads)]
     responses += [(50, "http://b.example/", prose(1, 70_000)), *[(-3, None, SHARED)] * 2]
     responses += [(None, "http://c.example/", prose(2))] * 2
     revisits = [(n, "http://b.example/", SHARED) for n in (None, 50, *range(100, 160))]
@@ -59,7 +60,8 @@ def test_odd_pages_and_copies_come_back(spark, as_if_large, tmp_path):
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("archive")
     rows = [(n, f"https://s{n % 7}.example/{n // 14}", prose(n % 500, 30)) for n in range(700)]
-    write_archive(page_table(spark, rows), str(folder), datetime(2024, 5, 6, tzinfo=UTC), 100, 10**5, 8)
+    date = datetime(2024, 5, 6, tzinfo=UTC)
+    write_archive(page_table(spark, rows), str(folder), date, file_bytes=10**5, block_lines=8)
     return folder
 
 
@@ -67,7 +69,8 @@ def test_the_files_are_plain_warc(archive):
     files = [records_in(path) for path in (archive / "warc").glob("*.warc.gz")]
     assert len(files) > 3 and all(records[0]["WARC-Type"] == "warcinfo" for records in files)
     by_id = {record["WARC-Record-ID"]: record for records in files for record in records[1:]}
-    assert len(by_id) == 700 and {r["WARC-Date"] for r in by_id.values()} == {"2024-05-06T00:00:00Z"}
+    assert len(by_id) == 700
+    assert {r["WARC-Date"] for r in by_id.values()} == {"2024-05-06T00:00:00Z"}
     revisits = [record for record in by_id.values() if record["WARC-Type"] == "revisit"]
     assert len(revisits) == 200
     for revisit in revisits:
