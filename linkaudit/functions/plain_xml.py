@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+_RETURN = {"\r": "&#13;"}
 _TEXT = r"[^<\x{FFFE}\x{FFFF}]*+"
 _VALUE = r"""=(?:"[^"<>]*+"|'[^'<>]*+')"""
 _ATTRIBUTE = rf"\s++(?:xmlns:)?\w++{_VALUE}"
@@ -74,6 +75,6 @@ def _copies(parent: ElementTree.Element, name: str, attribute: str = "", inner:
     for child in parent.iterfind(f"{{*}}{name}"):
         value = child.get(attribute)
         shown = "" if value is None else f" {attribute}={quoteattr(value)}"
-        text = _copies(child, *inner) if inner else escape("".join(child.itertext()), {"\r": "&#13;"})
+        text = _copies(child, *inner) if inner else escape("".join(child.itertext()), _RETURN)
         copies.append(f"<{name}{shown}>{text}</{name}>")
     return "".join(copies)

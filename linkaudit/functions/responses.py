@@ -38,7 +38,8 @@ def is_one_json_value(text: ColumnOrName) -> Column:
     # its own hash, which is reached only if nothing else comes between.
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
-    return F.slice(F.from_json(sealed, "array<string>", STRICT_JSON), 2, 2).eqNullSafe(F.array(seal))
+    values = F.from_json(sealed, "array<string>", STRICT_JSON)
+    return F.slice(values, 2, 2).eqNullSafe(F.array(seal))
 
 
 def response_has_tag(body: ColumnOrName, tag: str = AUTHOR_TITLE_TAG) -> Column:

@@ -112,8 +112,10 @@ def assess_changes(registry_records: DataFrame, changes: DataFrame) -> DataFrame
 
     deleted = F.col("change.deleted")
     comparable = ~deleted & F.col("stored").isNotNull()
-    fields = sorted((*marc.PERSON_FIELDS, *marc.BODY_FIELDS))
-    differences = {f: comparable & (values("stored", f) != values("change.record", f)) for f in fields}
+    differences = {
+        field: comparable & (values("stored", field) != values("change.record", field))
+        for field in sorted((*marc.PERSON_FIELDS, *marc.BODY_FIELDS))
+    }
     assessed = _pair_versions(registry_records, changes).select(
         "target_id",
         F.when(deleted, "deleted").otherwise("altered").alias("impact"),

@@ -39,12 +39,13 @@ def raise_objections(
     deleted = deleted_ids.select("target_id", F.lit(True).alias("deleted"))
     target = F.col("target_id")
     confirmed = target.eqNullSafe(F.col("lowest")) & target.eqNullSafe(F.col("highest"))
+    contradicted = F.col("lowest").isNotNull() & ~confirmed
     objections = labels_where(
         malformed=F.size("faults") > 0,
         conflict=F.col("in_conflict"),
         other_repository=target.isNotNull() & ~F.col("target_repo").eqNullSafe(repository),
         failed_validation=~F.col("verdict").startswith("ok_"),
-        disputed=is_auto_match() & (F.col("contested") | (F.col("lowest").isNotNull() & ~confirmed)),
+        disputed=is_auto_match() & (F.col("contested") | contradicted),
         deleted_target=F.col("deleted"),
     )
     checked = lookup(find_faults(validated), deleted, "target_id")

@@ -108,7 +108,8 @@ def harvest_change_log(
     parsed = harvest.parse_records(tables["registry_harvest"], tables.inputs.id_prefix)
     named = _only_malformed_xml(parsed).withColumn("name", main_name("datafields"))
     records = number_records(named.drop("datafields"))
-    changes = harvest.as_changes(records).withColumn("name", F.when(~F.col("deleted"), F.col("name")))
+    name = F.when(~F.col("deleted"), F.col("name"))
+    changes = harvest.as_changes(records).withColumn("name", name)
     place = ("file_name", "encoding", "record_no")
     with publishing(spark, output, "harvest-changes") as edition:
         malformed = records.where("malformed").select(*place, "record_xml")

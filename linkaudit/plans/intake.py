@@ -108,8 +108,8 @@ def _line_findings(lines: DataFrame, delivery: Delivery, origin: str) -> DataFra
         F.count_if(F.col(OVERLONG).isNull()).alias("n_accepted"),
         F.count(OVERLONG).alias("n_rejected"),
     )
-    files = lines.sparkSession.createDataFrame(pa.table(listing)).join(counts, "report_file", "left")
-    files = materialize(files.fillna(0), "files")
+    files = lines.sparkSession.createDataFrame(pa.table(listing))
+    files = materialize(files.join(counts, "report_file", "left").fillna(0), "files")
     rejected = lines.dropna(subset=OVERLONG).select("report_file", "line_no", f"{OVERLONG}.*")
     sound = files.where(F.col("n_rejected") == 0)
     findings = union_tables(lookup(rejected, files, "report_file", "inner"), sound)

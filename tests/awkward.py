@@ -234,7 +234,8 @@ class Tables:
         texts = [
             *("", " ", "&#32;\n", " padded ", "a &amp; b&#13;&#x20BB7;", "&lt;record>", "x|y"),
             *("<![CDATA[<subfield> & co]]>", "cut<!-- note -->up", "007", *NAMES[:4]),
-            *("cut<?note here?>up", "/", "a/b/", "Ab<i>c</i>de", "<![CDATA[</record>]]>", *NAMES[6:9]),
+            *("cut<?note here?>up", "/", "a/b/", "Ab<i>c</i>de", "<![CDATA[</record>]]>"),
+            *NAMES[6:9],
         ]
 
         def subfield():

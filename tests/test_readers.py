@@ -76,7 +76,8 @@ def test_a_line_break_in_a_cell_is_not_silently_taken_for_a_new_row(spark, tmp_p
 def test_surplus_cells_stop_the_run_and_name_the_file(spark, tmp_path, multiline, surplus):
     options = ReadOptions(multiline=multiline)
     sound = [HEADER, ['a\t"b"\t', "\t\t"], ["1", "x" * 50_000, "1", "auto"]]
-    assert readers.read_reports(spark, write_delimited(tmp_path / "a.tsv", sound), options).count() == 2
+    path = write_delimited(tmp_path / "a.tsv", sound)
+    assert readers.read_reports(spark, path, options).count() == 2
     path = write_delimited(tmp_path / "b.tsv", [*sound, ["1", "Ana" * 900_000, "2X", "1", surplus]])
     with pytest.raises(PySparkException, match="b.tsv has more cells"):
         readers.read_reports(spark, path, options)
@@ -116,7 +117,8 @@ def test_saved_lookups_serve_as_responses(spark, tmp_path, log_text):
     rejected = spark.read.parquet(str(current_output(spark, tmp_path, "lookups") / "rejected"))
     assert bag(rejected.drop("file_name")) == bag(enumerate(unusable, 1))
     assert " 6 lines of saved lookups are unusable" in log_text()
-    assert bag(lookup_worklist(spark, inputs).select("target_id", "reason")) == bag([("02X", "failed")])
+    to_fetch = lookup_worklist(spark, inputs).select("target_id", "reason")
+    assert bag(to_fetch) == bag([("02X", "failed")])
 
 
 def test_null_texts_headers_and_line_breaks_are_settings(spark, tmp_path):

@@ -83,8 +83,8 @@ def test_links_whose_record_has_changed(spark, any_tables):
         elif fields := sorted(name for name in new if parts(new[name]) != parts(old[name])):
             impacts[target] = ("altered", fields, change.row["changed_at"])
     expected = [
-        (row["seq"], row["source_id"], row["target_id"], row["decision"], *impacts[row["target_id"]])
+        (row["seq"], row["source_id"], row["target_id"], row["decision"], *impact)
         for row in read_rows(any_tables, "decisions")
-        if row["target_repo"] == "registry" and row["target_id"] in impacts
+        if row["target_repo"] == "registry" and (impact := impacts.get(row["target_id"]))
     ]
     assert bag(registry_change_impact(spark, any_tables)) == bag(expected)

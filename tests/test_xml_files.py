@@ -131,8 +131,8 @@ def test_datestamps_and_then_paths_decide_but_file_times_never(spark, tmp_path):
 def test_a_full_run_after_a_trial_reads_every_file(spark, tmp_path):
     inputs = folder_of(tmp_path, {f"{n}.xml": document(record(n, "Vik")) for n in range(3)})
     trial = Inputs(files=inputs.files, max_harvest_files=1)
-    counts = [harvest_extract_persons(spark, each, str(tmp_path)).count() for each in (trial, inputs)]
-    assert counts == [1, 3]
+    assert harvest_extract_persons(spark, trial, str(tmp_path)).count() == 1
+    assert harvest_extract_persons(spark, inputs, str(tmp_path)).count() == 3
 
 
 def test_only_the_malformed_records_of_a_usual_harvest_leave_the_jvm(spark, medium_tables):
