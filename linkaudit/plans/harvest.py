@@ -105,8 +105,7 @@ def harvest_change_log(
     tables = Catalog(spark, inputs)
     if not tables.is_delivered("registry_harvest"):
         raise InputError("give the folder of harvest pages as registry_harvest under `files`")
-    parsed = harvest.parse_records(tables["registry_harvest"], tables.inputs.id_prefix)
-    named = _only_malformed_xml(parsed).withColumn("name", main_name("datafields"))
+    named = _only_malformed_xml(parsed_harvest(tables)).withColumn("name", main_name("datafields"))
     records = number_records(named.drop("datafields"))
     name = F.when(~F.col("deleted"), F.col("name"))
     changes = harvest.as_changes(records).withColumn("name", name)
@@ -118,9 +117,15 @@ def harvest_change_log(
         return save_parquet(rows, f"{edition}/rows")
 
 
+def parsed_harvest(tables: Catalog) -> DataFrame:
+    """The harvest after `parse_records`. A folder of XML is shared among tasks as it is read."""
+    rows = tables["registry_harvest"]
+    rows = rows if tables.is_delivered("registry_harvest") else spread(rows)
+    return harvest.parse_records(rows, tables.inputs.id_prefix)
+
+
 def _flat_records(tables: Catalog, record_sets: Sequence[str]) -> DataFrame:
-    records = harvest.parse_records(spread(tables["registry_harvest"]), tables.inputs.id_prefix)
-    return harvest.extract_fields(records, record_sets).drop("datafields")
+    return harvest.extract_fields(parsed_harvest(tables), record_sets).drop("datafields")
 
 
 def _only_malformed_xml(records: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from linkaudit.operators import harvest, release
 from linkaudit.operators.audit import split_review
 from linkaudit.operators.rule_settings import ALL_RULES, Rules
-from linkaudit.operators.skew import spread
 from linkaudit.operators.validation import validate_alignments
 from linkaudit.operators.worklists import standing_records
+from linkaudit.plans.harvest import parsed_harvest
 from linkaudit.plans.publishing import publishing, report_summary
 from linkaudit.plans.validation import load_records
 from linkaudit.sinks.tables import check_format, write_table
@@ -87,8 +87,8 @@ def _judge_sources(tables: Catalog, rules: Rules) -> DataFrame:
         return materialize(validated.select(*standing.columns, "verdict"), "validated")
 
     def find_deleted() -> DataFrame:
-        parsed = harvest.parse_records(spread(tables["registry_harvest"]), inputs.id_prefix)
-        changes = harvest.as_changes(parsed).select("target_id", "changed_at", "seq", "deleted")
+        changes = harvest.as_changes(parsed_harvest(tables))
+        changes = changes.select("target_id", "changed_at", "seq", "deleted")
         return materialize(harvest.latest_changes(changes).where("deleted"), "deleted")
 
     validated, deleted = run_together(tables.spark, [validate_standing, find_deleted])

@@ -17,6 +17,7 @@ from linkaudit.plans.worklists import lookup_worklist
 from linkaudit.sources import readers
 from linkaudit.sources.catalog import Catalog
 from linkaudit.sources.delimited import ReadOptions
+from linkaudit.sources.layouts import REPORT
 from linkaudit.sources.marcxml import read_authority_xml, read_subfields
 from tests.support import (
     bag,
@@ -146,10 +147,13 @@ def test_a_missing_file_or_column_is_an_input_error(spark, tmp_path):
         Catalog(spark, str(tmp_path)).require("undecided")
 
 
-def test_a_report_loaded_elsewhere_gets_the_same_column_names(spark):
+def test_a_report_loaded_elsewhere_gets_the_same_column_names(spark, tmp_path):
     report = spark.createDataFrame([["x"] * 5], [*HEADER, "note"])
     names = ["source_id", "target_id", "n_candidates", "decision", "note"]
     assert readers.canonicalize_report(report).columns == names
+    converted = spark.createDataFrame([[1, *"abcdefghi"]], ["seq", "report_file", *REPORT.headers])
+    converted.write.parquet(str(tmp_path / "decisions.parquet"))
+    assert in_order(decision_states(spark, str(tmp_path)), "source_id") == [("b",)]
 
 
 def test_partner_extracts_are_latin_1(spark, tmp_path):
