@@ -22,8 +22,11 @@ _OPENER_OR_RECORD = re.compile(
     r"<(?:!--|!\[CDATA\[|\?|(/?)(?:[^\s<>/:]++:)?record"
     r"""(?:\s(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+|/)?(?:>|\Z))"""
 )
-_MARC_FIELD = re.compile(r"<(?:[^\s<>/:]+:)?(?:leader|controlfield|datafield)[\s/>]")
-_OPEN_WRAPPER = re.compile(r"<[^/!?](?:[^<>]*[^/<>])?>(?:\s|<!--.*?-->)*\Z", re.DOTALL)
+# The elements in which one record holds another: those of harvest envelopes and search responses.
+_OPEN_WRAPPER = re.compile(
+    r"<(?:[^\s<>/:]+:)?(metadata|recordData|collection)(?:\s[^<>]*)?>(?:\s|<!--.*?-->)*\Z",
+    re.DOTALL,
+)
 _PREFIX = re.compile(r"[<\s]([^\W\d][\w.-]*+):[^\W\d]")
 _OWN_ENTITY = re.compile(r"&(?!#|(?:amp|lt|gt|quot|apos);)")
 _DOCTYPE = re.compile(r"<!DOCTYPE[^\[>]*\[.*?\]\s*>", re.DOTALL)
@@ -151,12 +154,15 @@ def _pieces(block: str, tags: Iterable[re.Match]) -> Iterator[tuple[str, str]]:
 
 
 def _outermost(pieces: Iterable[tuple[str, str]]) -> Iterator[tuple[str, str]]:
-    """The start tag and the rest of each outermost record; one without an end stops at the next."""
+    """The start tag and the rest of each record or envelope; one cut off stops at the next."""
     held, depth = [], 0
     for kind, text in pieces:
-        if kind == "start" and depth and not (depth == 1 and _is_envelope("".join(held[1:]))):
-            yield held[0], "".join(held[1:])
-            held, depth = [], 0
+        if kind == "start" and depth:
+            wrapper = _OPEN_WRAPPER.search(content := "".join(held[1:]))
+            if not wrapper:
+                yield held[0], content
+            if not wrapper or wrapper[1] != "metadata":
+                held, depth = [], 0
         if depth or kind == "start":
             held.append(text)
             depth += (kind == "start") - (kind == "end")
@@ -165,8 +171,3 @@ def _outermost(pieces: Iterable[tuple[str, str]]) -> Iterator[tuple[str, str]]:
                 held = []
     if held:
         yield held[0], "".join(held[1:])
-
-
-def _is_envelope(content: str) -> bool:
-    """Whether a record with this content so far has just opened an element to hold another."""
-    return not _MARC_FIELD.search(content) and bool(_OPEN_WRAPPER.search(content))

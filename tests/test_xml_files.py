@@ -73,6 +73,13 @@ def test_any_cut_of_a_file_gives_each_record_once(kinds, encoding, step):
     assert [xml.replace(' xmlns:m="urn:m"', "") for xml in found] == records
 
 
+def test_a_record_survives_other_wrappers_and_a_cut_off_header_before_it():
+    inner, cut_off = record(1, "Vik"), "<record><header><identifier>"
+    content = document(f"<m:record><m:recordData>{inner}</m:recordData></m:record>", cut_off, inner)
+    records = XmlFile(pa.BufferReader(content), "a.xml").records(0, len(content), "")
+    assert list(records) == [inner, cut_off, inner]
+
+
 def test_record_tags_in_cdata_and_comments_across_splits(spark, tmp_path):
     texts = [*TRICKY_TEXTS * 5, f"<![CDATA[{record(9, 'no') * 30}]]>", "last"]
     folder_of(tmp_path, {"_p.xml": document(*(record(n, text) for n, text in enumerate(texts)))})
