@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkaudit.batches import Rows, declared, map_rows
@@ -67,11 +67,15 @@ def format_conversations(
     return map_rows(in_order, render, f"{declared(events, 'conv_id')}, {columns}")
 
 
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part of its conversation to which a row's `turn` belongs."""
+    return F.coalesce(F.expr(f"turn div {turns_per_part}"), F.lit(_LAST_PART))
+
+
 def _in_order(events: DataFrame, turns_per_part: int) -> DataFrame:
-    part = F.coalesce(F.expr(f"turn div {turns_per_part}"), F.lit(_LAST_PART))
     log = events.where(F.col("kind").isin(*_KINDS)).select(
         "conv_id",
-        part.alias("part"),
+        part_of_turn(turns_per_part).alias("part"),
         "turn",
         "message_id",
         "seq",
