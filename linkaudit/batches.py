@@ -54,8 +54,15 @@ def by_size(rows: Iterable[R], n_bytes: int) -> Iterator[list[R]]:
         yield gathered
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Rows:
+def small_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few megabytes at a time. At the end, Arrow gives back what it has freed."""
     for batch in batches:
         step = max(1, batch.num_rows * _BATCH_BYTES // max(batch.nbytes, 1))
         for start in range(0, batch.num_rows, step):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
+            yield batch.slice(start, step)
+    pa.default_memory_pool().release_unused()
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Rows:
+    for batch in small_slices(batches):
+        yield from zip(*(column.to_pylist() for column in batch.columns))

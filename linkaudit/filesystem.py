@@ -29,6 +29,12 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_parquet_scan(df: DataFrame) -> bool:
+    """Whether `df` is Parquet files just as they were read, with no step applied."""
+    plan = df._jdf.queryExecution().analyzed()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString().lower() == "parquet"
+
+
 class Location:
     """A file or folder, accessed with the session's Hadoop configuration."""
 

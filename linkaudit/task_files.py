@@ -11,9 +11,15 @@ class TaskFolder:
         self._fs, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         self._prefix = f"{path.rstrip('/')}/"
 
-    def sizes(self) -> dict[str, int]:
-        """The size of every file below the folder, hidden ones too, by its relative path."""
-        found = self._fs.get_file_info(fs.FileSelector(self._prefix, recursive=True))
+    def sizes(self, subfolder: str = "") -> dict[str, int]:
+        """The size of every file below the folder, hidden ones too, by its relative path.
+
+        A `subfolder` that is not there has no files, but the folder itself must exist.
+        """
+        if self._fs.get_file_info(self._prefix).type == fs.FileType.NotFound:
+            raise FileNotFoundError(f"this executor cannot see {self._prefix}")
+        below = fs.FileSelector(self._prefix + subfolder, allow_not_found=True, recursive=True)
+        found = self._fs.get_file_info(below)
         return {info.path.removeprefix(self._prefix): info.size for info in found if info.is_file}
 
     def create(self, name: str) -> pa.NativeFile:
