@@ -1,8 +1,8 @@
 """The operators' verdicts applied: each filter returns the documents that stay, with all columns.
 
-A row is known by its `doc_id` together with a hash of its `text`, `lang` and `source`, so rows with
-null or repeated ids are each judged by what they hold. Only those keys go through the operators.
-Other columns, whatever their names, are passed on untouched, and an empty table stays empty.
+A row is known by its place in its Parquet file, so rows with null or repeated ids are each judged
+by what they hold, and no text is shuffled. Documents that do not come straight from Parquet are
+stored first. Other columns, whatever their names, are passed on, and an empty table stays empty.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,55 +11,36 @@ from pyspark.sql import functions as F
 from linkaudit.llm.decontamination import measure_contamination
 from linkaudit.llm.positional_index import build_index
 from linkaudit.llm.quality import judge_quality
+from linkaudit.llm.row_removal import addressable, row_address, without_rows
 from linkaudit.llm.simhash import group_near_duplicates
-from linkaudit.llm.texts import group_key
-from linkaudit.workspace import materialize
-
-_CONTENT = ("text", "lang", "source")
 
 
 def drop_low_quality(documents: DataFrame, **options) -> DataFrame:
     """The documents that `judge_quality` keeps. Null and empty texts go, being too short."""
-    verdicts = judge_quality(_keyed(documents), **options)
-    return _without(documents, verdicts.where(~F.col("kept")))
+    scan = addressable(documents)
+    verdicts = judge_quality(_keyed(scan, row_address(scan), "lang", "source"), **options)
+    return without_rows(scan, verdicts.where(~F.col("kept")).select("doc_id.*"))
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """One document of each group of `group_near_duplicates`: that with the smallest id.
 
-    Null ids come last, ties go by the hash, and of a repeated row one copy stays. Null and empty
+    Null ids come last, and ties go by address, so of a repeated row one copy stays. Null and empty
     texts are all in one group.
     """
-    groups = group_near_duplicates(_keyed(documents), **options)
-    is_first = (F.col("doc_id") == F.col("component_id")).alias("is_first")
-    surplus = groups.groupBy("doc_id", is_first).count().where("NOT is_first OR count > 1")
-    surplus = materialize(surplus, "duplicates")
-    single = documents.join(surplus, _row_key(documents) == surplus["doc_id"], "left_anti")
-    firsts = surplus.where("is_first")
-    if firsts.isEmpty():
-        return single
-    repeated = documents.join(firsts, _row_key(documents) == firsts["doc_id"], "left_semi")
-    one_copy = F.any_value(F.struct("*")).alias("row")
-    return single.union(repeated.groupBy(_row_key(repeated)).agg(one_copy).select("row.*"))
+    scan, doc_id = addressable(documents), F.col("doc_id")
+    key = F.struct(doc_id.isNull().alias("no_id"), doc_id, row_address(scan).alias("address"))
+    groups = group_near_duplicates(_keyed(scan, key), **options)
+    surplus = groups.where(doc_id != F.col("component_id"))
+    return without_rows(scan, surplus.select("doc_id.address.*"))
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The documents in which `measure_contamination` finds no item. Null and empty texts stay."""
-    findings = measure_contamination(build_index(_keyed(documents)), items, **options)
-    return _without(documents, findings.where("contaminated"))
-
-
-def _row_key(documents: DataFrame) -> Column:
-    content = F.xxhash64(F.col("text").cast("string"), group_key("lang", "source"))
-    doc_id = documents["doc_id"]
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), content.alias("content"))
-
-
-def _keyed(documents: DataFrame) -> DataFrame:
-    return documents.select(_row_key(documents).alias("doc_id"), *_CONTENT)
+    scan = addressable(documents)
+    findings = measure_contamination(build_index(_keyed(scan, row_address(scan))), items, **options)
+    return without_rows(scan, findings.where("contaminated").select("doc_id.*"))
 
 
-def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    # Once the keys are stored, Spark knows their size, and shuffles no text if they are few.
-    keys = materialize(dropped.select("doc_id").distinct(), "dropped")
-    return documents.join(keys, _row_key(documents) == keys["doc_id"], "left_anti")
+def _keyed(scan: DataFrame, key: Column, *others: str) -> DataFrame:
+    return scan.select(key.alias("doc_id"), "text", *others)
