@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkaudit.filesystem import input_bytes
 
-_BUCKETS_PER_PARTITION = 8
+_BUCKETS_PER_PARTITION = 3
 _MOST_PARTS = 200_000
 # Spark's size estimate for data that does not come from files.
 _UNKNOWN_SIZE = 2**63 - 1
