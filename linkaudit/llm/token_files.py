@@ -26,6 +26,7 @@ from linkaudit.llm.outputs import attempt_name, new_folder
 from linkaudit.llm.ranking import count_parts
 from linkaudit.llm.texts import utf8
 from linkaudit.llm.tokens import ID_BYTES, ID_TYPE, Vocabulary, pack_ids, text_encoder
+from linkaudit.session import size_setting
 from linkaudit.task_files import TaskFolder
 from linkaudit.workspace import save_parquet
 
@@ -38,15 +39,17 @@ def write_token_files(
     folder: str,
     vocabulary: Vocabulary,
     end_id: int,
-    part_bytes: int = 32 << 20,
+    part_bytes: int | None = None,
 ) -> DataFrame:
     """Write the ids of each whole `text`, then `end_id`, into a new folder; gives the manifest.
 
-    A part holds about `part_bytes` of the input. A null or empty text is `end_id` alone. Every row
-    is written, repeated ones too: null ids come first, and rows with one id follow the hash of
-    their text. An empty table gives an empty manifest.
+    A part holds about `part_bytes` of the input, by default as much as Spark reads in one task. A
+    null or empty text is `end_id` alone. Every row is written, repeated ones too: null ids come
+    first, and rows with one id follow the hash of their text. An empty table gives no parts.
     """
-    target = new_folder(documents.sparkSession, folder)
+    spark = documents.sparkSession
+    target = new_folder(spark, folder)
+    part_bytes = part_bytes or size_setting(spark, "spark.sql.files.maxPartitionBytes")
     rows = documents.select("doc_id", utf8("text").alias("text"))
     order = ["doc_id", F.xxhash64("text")]
     rows = rows.repartitionByRange(count_parts(rows, part_bytes), *order)
