@@ -90,10 +90,12 @@ def judge_quality(
     estimates = materialize(fit_mcd(points, concentration, min_stratum), "estimates")
     dimensions = len(concentration.floors)
     limit = math.sqrt(chi_square_quantile(1 - significance, dimensions))
+    # Rounding hides the order in which tasks happened to add up their moments.
+    distance = F.round(mahalanobis("vector", "center", "precision", dimensions), 6)
     is_typical = F.coalesce(F.col("distance") <= limit, F.lit(True))
     return (
         lookup(rows, _closest_estimates(rows.select(*levels).distinct(), estimates), "stratum")
-        .withColumn("distance", mahalanobis("vector", "center", "precision", dimensions))
+        .withColumn("distance", distance)
         .withColumn("kept", ~F.col("base_failed") & is_typical)
         .select("doc_id", *STATISTICS[:5], "base_failed", "kept", "distance", *STATISTICS[5:])
     )
