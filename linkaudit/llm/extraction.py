@@ -126,17 +126,16 @@ def _around(best: Part, parts: list[Part]) -> Iterator[str]:
 def _pieces_like(best: Part, parts: list[Part]) -> set[Term]:
     """The best element, and those with its tag that are further pieces of the same article.
 
-    Containers without a name may as well be separate regions of the page. They count if the wrapper
-    repeats them, if they share a title, or if there are too many to be regions.
+    Containers without a class may as well be separate regions of the page. They count if the
+    wrapper repeats them, or if they serve as paragraphs: under one title, or many in a row.
     """
     body, slot = best
-    alike = [part for part in parts if part[0].tag == body.tag]
-    all_count = (
-        body.tag.name
-        or body.tag.element == "section"
-        or len(alike) > _MOST_BARE_REGIONS
-        or any(element.tag.element == "h1" for element, _ in parts)
-    )
+    own_class = body.tag.name.partition("~")[0]
+    sequel = body.tag._replace(name=f"{own_class}~prose") if own_class else body.tag
+    alike = [part for part in parts if part[0].tag in (body.tag, sequel)]
+    under_title = any(element.tag.element == "h1" for element, _ in parts)
+    as_paragraphs = not body.tag.name and (under_title or len(alike) > _MOST_BARE_REGIONS)
+    all_count = own_class or body.tag.element == "section" or as_paragraphs
     own = (part for part in alike if not (part[1].is_template or part[1].is_links))
     return {body, *(element for element, term in own if all_count or term is slot)}
 

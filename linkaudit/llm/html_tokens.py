@@ -64,7 +64,7 @@ _LONGEST_NAME = 40
 
 
 class Tag(NamedTuple):
-    """An opening tag. `name` is its first class or its id, without digits.
+    """An opening tag. `name` is its first class or its id.
 
     `hint` is what the markup says of it: 'furniture', 'suspect' if that is merely likely,
     'article', 'advert', 'hidden', or nothing.
@@ -177,5 +177,6 @@ def _tag(element: str, attributes: str) -> Tag:
         hint = "advert" if words & _ADVERT_WORDS else "suspect"
     else:
         hint = "article" if words & _ARTICLE_WORDS else ""
-    name = re.sub("[0-9]+", "", next(iter(names.split()), ""))
-    return Tag(element, name[:_LONGEST_NAME], hint)
+    name = next(iter(names.split()), "")[:_LONGEST_NAME]
+    # In `post-17` the number changes from page to page; in `col-8` it is what tells regions apart.
+    return Tag(element, re.sub("[0-9]+", "", name) if hint else name, hint)

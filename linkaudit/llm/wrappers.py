@@ -24,6 +24,7 @@ _GENERIC = ("div", "td", "tr", "table", "center")
 _ARTICLE_CHARS = 200
 _FEWEST_TEMPLATE_PAGES = 3
 _WIDEST_REPEAT = 4
+_MOST_REGIONS = 16
 _LONGEST_BODY = 48
 _MOST_TERMS = 600
 
@@ -60,6 +61,12 @@ class Term:
         constant = self.digest is not None and self.article is None
         return constant and self.count >= _FEWEST_TEMPLATE_PAGES
 
+    @property
+    def is_article(self) -> bool:
+        """Whether a page's element has a title, and is either marked as an article or long."""
+        is_ample = self.marks & HAS_LANDMARK or self.weight >= _ARTICLE_CHARS
+        return bool(self.marks & HAS_TITLE and is_ample)
+
     @property
     def is_links(self) -> bool:
         return 3 * self.link_chars > 2 * self.chars
@@ -130,14 +137,17 @@ def generalize(wrapper: Term, sample: Term) -> Term:
 
 
 def match(wrapper: Term, element: Term) -> list[tuple[Term, Term]]:
-    """Each child of a page's element with the wrapper's term for it, or itself if there is none."""
+    """Each child of a page's element with the wrapper's term for it, or itself if there is none.
+
+    An article that is the same on all pages of a host stands for itself too; it is no template.
+    """
     if wrapper is element or not wrapper.body:
         return [(child, child) for child in element.body]
-    places = align(wrapper.body, element.body)
-    return [
-        (child, child if place is None else _member_like(wrapper.body[place], child))
-        for child, place in zip(element.body, places)
-    ]
+    matched = []
+    for child, place in zip(element.body, align(wrapper.body, element.body)):
+        term = child if place is None else _member_like(wrapper.body[place], child)
+        matched.append((child, child if term.is_template and child.is_article else term))
+    return matched
 
 
 def align(expected: Sequence[Term], found: Sequence[Term]) -> list[int | None]:
@@ -202,18 +212,24 @@ def _summed_up(element: Term) -> Term:
             else:
                 heaviest = max(heaviest, child.weight)
     element.weight += heaviest
-    has_title = element.marks & HAS_TITLE
-    if element.is_furniture and tag.hint != "hidden" and has_title:
+    if element.is_furniture and tag.hint != "hidden" and element.is_article:
         # A form around the whole page, or a menu that is never closed, hides no article.
-        is_long = tag.hint != "furniture" and element.weight >= _ARTICLE_CHARS
-        if element.marks & HAS_LANDMARK or is_long:
+        if element.marks & HAS_LANDMARK or tag.hint != "furniture":
             element.tag = tag._replace(hint="")
-    elif tag.element in _GENERIC and not tag.name:
-        # Without classes, a menu and an article differ only in what they hold.
-        element.tag = tag._replace(name="~title" if has_title else "~links" * element.is_links)
+    elif tag.element in _GENERIC and not tag.hint:
+        # Without telling classes, a menu and an article may differ only in what they hold.
+        element.tag = tag._replace(name=f"{tag.name}{_shape(element)}")
     return element
 
 
+def _shape(element: Term) -> str:
+    if element.marks & HAS_TITLE:
+        return "~title"
+    if element.is_links:
+        return "~links"
+    return "~prose" if sum(child.tag.element in PROSE for child in element.body) > 1 else ""
+
+
 def _article_digest(page: Term) -> int:
     """What copies of an article share, whatever stands around it: titles and the longest texts."""
     texts = list(_own_texts(page))
@@ -321,9 +337,9 @@ def _repeating_tail(terms: list[Term]) -> int:
     for width in range(1, min(_WIDEST_REPEAT, len(terms) // 2) + 1):
         square = terms[-2 * width :]
         if all(map(_member_like, square, square[width:])):
-            # Two bare containers may be two fields; they repeat only if their number has varied.
-            bare = all(term.tag == (term.tag.element, "", "") for term in square)
-            if not bare or any(term.optional for term in square):
+            # A few like containers may be separate regions, unless their number has varied.
+            generic = all(term.tag.element in _GENERIC and not term.tag.hint for term in square)
+            if not generic or len(terms) > _MOST_REGIONS or any(term.optional for term in square):
                 return 2 * width
     return 0
 

@@ -42,6 +42,12 @@ OPAQUE = {
     "<div class=c>{title}{body}<div class=d>{fixed}</div></div><div class=e>{comments}</div>",
     "classless": "{sometimes}<div>{menu}</div><div>{title}{body}</div><div><p>{fixed}</p></div>",
     "table": "<table><tr><td colspan=2>{fixed}<tr><td>{menu}<td>{title}{body}<td>{noise}</table>",
+    "numbered": "<div class=c1>{menu}</div><div class=c2>{noise}</div><div class=c3>{body}</div>"
+    "<div class=c4><p>{noise}</p></div><div class=c5>{comments}</div><div class=c6>{fixed}</div>",
+    "boxes": "<div class=box>{noise}</div><div class=box>{title}{body}</div>"
+    "<div class=box>{comments}</div><div class=box>{noise}</div><div class=box>{fixed}</div>",
+    "untitled": "{sometimes}<div>{noise}</div><div>{menu}</div><div>{body}</div><div>{noise}</div>"
+    "<div>{comments}</div><div><p>{fixed}</p><p>{fixed}</p></div>",
 }
 PIECES = [
     *(f"<{slash}{tag}>" for tag in "div p li ul h1 nav article td table".split() for slash in "/ "),
@@ -69,7 +75,8 @@ def page(layout: str, seed: int) -> tuple[str, str]:
         noise=line(10, 20),
         fixed=prose(0, 300),
     )
-    return f"<html><head><title>{title}</title><body>{markup}", "\n".join([title, *lines])
+    article = "\n".join([title, *lines] if "{title}" in layout else lines)
+    return f"<html><head><title>{title}</title><body>{markup}", article
 
 
 def parse(markup: str):
@@ -150,6 +157,7 @@ def test_a_single_page_with_named_parts_needs_no_wrapper(name):
         ("<div class='with-sidebar'><p>text<h2 id=related-work>more</h2></div>", "text\nmore"),
         ("<article><header><h2>title</h2><p>by nobody</header><p>text", "title\ntext"),
         ("<main><h1>title</h1><table><tr><td>one<td>two<tr><td>3", "title\none\ntwo\n3"),
+        ("<div class=x><h1>a</h1><p>b</div><div>n</div><div class=x><p>c<p>d</div>", "a\nb\nc\nd"),
         ("<p>cut <a href='x", "cut"),
         ("<div>line</div>" * 20_000, "\n".join(["line"] * 20_000)),
         ("<div>" * 5000 + "deep<p>er", "deep\ner"),
@@ -173,7 +181,7 @@ def test_a_wrapper_stays_small_on_a_host_without_any_template():
 
 def test_sites_of_all_layouts_are_learned_across_partitions(spark, as_if_large):
     layouts = [*NAMED.values(), *OPAQUE.values()]
-    pages = [(f"http://s{n % 7}.example/{n}", *page(layouts[n % 7], n)) for n in range(140)]
+    pages = [(f"http://s{n % 10}.example/{n}", *page(layouts[n % 10], n)) for n in range(140)]
     pages += [("HTTPS://mixed.example:8/", *page(layouts[n % 5], n)) for n in range(40)]
     pages += [("http://copies.example/", *page(NAMED["classes"], 1))] * 30
     long_text = "\n".join(f"Line {n}." for n in range(20_000))
@@ -194,6 +202,12 @@ def test_only_the_wrapper_tells_a_fixed_notice_from_the_article():
     assert extract(unseen, wrapper) == article != extract(unseen)
 
 
+def test_an_article_on_all_pages_of_a_host_is_no_template():
+    markup, article = page(NAMED["classes"], 1)
+    pages = [f"{markup}<div class=z>{prose(seed, 60)}</div>" for seed in range(5)]
+    assert extract(pages[0], learn(*pages)) == article
+
+
 def test_an_empty_table(spark):
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert extract_main_text(empty).collect() == []
