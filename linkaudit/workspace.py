@@ -21,6 +21,17 @@ T = TypeVar("T")
 
 _CONCURRENT_ACTIONS = 8
 
+# Parquet options for rows of megabytes. Writers and readers hold a whole row group, and by default
+# its size is first measured after 100 rows. Statistics would keep two values of every row group in
+# memory until the file is closed.
+LARGE_ROWS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 4,
+    "parquet.column.statistics.enabled": False,
+    "parquet.enable.dictionary": False,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -39,21 +50,25 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/linkaudit-{label}-{uuid.uuid4().hex}"
 
 
-def save_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def save_parquet(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), **options
+) -> DataFrame:
     """Write a new Parquet table and return it as read back, with the columns in their order."""
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.options(**options).partitionBy(*partition_by).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
     return stored.select(*map(literal_column, df.columns)) if partition_by else stored
 
 
-def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    df: DataFrame, label: str, partition_by: Sequence[str] = (), **options
+) -> DataFrame:
     """Compute `df` once for several consumers and cut its lineage.
 
     The rows go to a new table in the shared folder, where they outlive any executor and keep
     column pruning and size statistics. That table is removed when the application ends.
     """
     path = fresh_folder(df.sparkSession, label)
-    stored = save_parquet(df, path, partition_by)
+    stored = save_parquet(df, path, partition_by, **options)
     Location(df.sparkSession, path).delete_on_exit()
     return stored
 
