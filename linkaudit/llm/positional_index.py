@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from linkaudit.batches import by_size, map_rows
 from linkaudit.errors import InputError
 from linkaudit.llm.texts import fold, or_empty, text_rows, utf8
-from linkaudit.workspace import materialize, save_parquet, share_package
+from linkaudit.workspace import LARGE_ROWS, materialize, save_parquet, share_package
 
 _MATCHES = "segment long, ordinal int, item_id string, start long, stop long"
 _POSITION_BITS = 32
@@ -51,7 +51,9 @@ def build_index(
         lambda rows: map(_index_segment, by_size(rows, segment_bytes)),
         f"doc_ids array<{id_type}>, n_words array<long>, terms binary, counts binary, gaps binary",
     ).withColumn("segment", F.monotonically_increasing_id())
-    return save_parquet(segments, folder) if folder else materialize(segments, "postings")
+    if folder:
+        return save_parquet(segments, folder, **LARGE_ROWS)
+    return materialize(segments, "postings", **LARGE_ROWS)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkaudit.llm.decontamination import find_passages, measure_contamination
@@ -72,6 +73,17 @@ def test_passages_from_a_stored_index(spark, tmp_path):
     assert bag(passages) == bag([(1, "8", 1, 5), (1, "8", 7, 10)])
 
 
+def test_a_task_stores_its_postings_in_row_groups_of_a_few_megabytes(spark, tmp_path):
+    words = "transform(sequence(1, 500), n -> sha2(concat(id, ' ', n), 256))"
+    corpus = spark.range(0, 1400, numPartitions=1)
+    corpus = corpus.selectExpr("0 AS doc_id", f"array_join({words}, ' ') AS text")
+    build_index(corpus, str(tmp_path / "index"))
+    files = [pq.read_metadata(path) for path in (tmp_path / "index").glob("*.parquet")]
+    groups = [file.row_group(n) for file in files for n in range(file.num_row_groups)]
+    sizes = [group.total_byte_size for group in groups]
+    assert sum(sizes) > 40 << 20 and max(sizes) < 16 << 20
+
+
 @pytest.mark.parametrize("slop", [1, 3])
 def test_proximity_matches_are_the_shortest_stretches_in_order(spark, slop):
     draw, phrase = random.Random(slop), list("abad")
