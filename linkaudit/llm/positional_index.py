@@ -74,7 +74,8 @@ def search_index(
     count. Each result is a run of matches that touch or overlap: `segment`, `ordinal`, `item_id` as
     a string (empty for null), and word numbers from `start` up to before `stop`.
 
-    Items are broadcast in blocks of `block_bytes`, and the index is read once per block.
+    Items are broadcast in blocks of `block_bytes`, and the index is read once per block. A block's
+    matches are stored before the next is sent, so no machine ever holds more than one.
     """
     if window < 1 or slop < 0:
         raise InputError("a window needs a word at least, and slop cannot be negative")
@@ -85,7 +86,9 @@ def search_index(
     found = []
     for block in by_size(listed, block_bytes):
         phrases = spark.sparkContext.broadcast(_compile(block, window))
-        found.append(postings.mapInArrow(partial(_search, phrases=phrases, slop=slop), _MATCHES))
+        matches = postings.mapInArrow(partial(_search, phrases=phrases, slop=slop), _MATCHES)
+        found.append(materialize(matches, "matches"))
+        phrases.destroy()
     return reduce(DataFrame.union, found) if found else spark.createDataFrame([], _MATCHES)
 
 
