@@ -1,16 +1,14 @@
 """Near-duplicate detection by SimHash (Charikar, 2002) over word shingles."""
 
-from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from linkaudit.errors import InputError
-from linkaudit.llm.gray_index import link_fingerprints, spanning_roots
+from linkaudit.llm.gray_index import link_fingerprints
 from linkaudit.llm.texts import describe_texts
 from linkaudit.operators.components import connected_components
 from linkaudit.operators.skew import lookup
@@ -25,7 +23,6 @@ def group_near_duplicates(
     shingle_words: int = 3,
     max_distance: int = 3,
     segment_rows: int = 1 << 18,
-    edges_per_task: int = 500_000,
 ) -> DataFrame:
     """Per row: `doc_id`, the `fingerprint` of its `text` as a long, and its `component_id`.
 
@@ -33,7 +30,9 @@ def group_near_duplicates(
     link is missed. `component_id` is the smallest `doc_id` that links lead to, the row's own
     included. Equal fingerprints are merged first, so a mass of copies is one node.
 
-    No task holds more than two segments of `segment_rows` fingerprints, or `edges_per_task` edges.
+    No task holds more than two segments of `segment_rows` fingerprints, and the links are
+    contracted across tasks, however few or many there are.
+
     Texts without words, null among them, have fingerprint zero, which links like any other.
     Repeated rows each get their result. A null id names no component: one of null ids alone has a
     null `component_id`. An empty table gives no rows.
@@ -46,9 +45,9 @@ def group_near_duplicates(
     rows = materialize(rows, "fingerprints")
     nodes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     nodes = materialize(nodes, "distinct-fingerprints")
-    edges = materialize(link_fingerprints(nodes, max_distance, segment_rows), "close-fingerprints")
+    edges = link_fingerprints(nodes, max_distance, segment_rows)
 
-    components = _components(edges, edges_per_task).withColumnRenamed("node", "fingerprint")
+    components = connected_components(edges).withColumnRenamed("node", "fingerprint")
     members = nodes.join(components, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
@@ -73,17 +72,3 @@ def simhash(text: bytes, shingle_words: int) -> int:
         bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
         votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), signed=True)
-
-
-def _components(edges: DataFrame, edges_per_task: int) -> DataFrame:
-    """The `component` of each `node`; a graph too small to be worth contracting takes one task."""
-    if edges.count() > edges_per_task:
-        return connected_components(edges)
-    return edges.coalesce(1).mapInArrow(_label_nodes, "node long, component long")
-
-
-def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if ends := [np.array([column.to_numpy() for column in batch.columns]) for batch in batches]:
-        nodes, numbers = np.unique(np.hstack(ends), return_inverse=True)
-        roots = spanning_roots(len(nodes), [numbers.reshape(2, -1)])
-        yield pa.record_batch({"node": nodes, "component": nodes[roots]})

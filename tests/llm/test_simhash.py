@@ -11,7 +11,7 @@ from linkaudit.llm.gray_index import close_pairs, gray_rank, link_fingerprints
 from linkaudit.llm.queries import near_duplicate_groups
 from linkaudit.llm.simhash import group_near_duplicates
 from tests.llm.corpus import documents, lower_ascii, odd_rows, prose, spaced_words
-from tests.support import bag, read_rows
+from tests.support import AS_IF_LARGE, bag, read_rows, session_settings
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -88,14 +88,14 @@ def test_gray_rank_undoes_the_gray_code(spark):
     assert spark.range(100).where(gray_rank(code) != rank).isEmpty()
 
 
-@pytest.mark.parametrize("edges_per_task", [500_000, 1])
-def test_odd_rows_and_a_chain_of_near_copies(spark, edges_per_task):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["plain", "salted"])
+def test_odd_rows_and_a_chain_of_near_copies(spark, settings):
     words = prose(1, 900).split()
     chain = [(60 - n, " ".join(["new"] * n + words[2 * n :])) for n in range(30)]
     rows = [*odd_rows(), *chain, *((n, chain[0][1].upper()) for n in range(300, 400))]
     expected = [(doc_id, signed(value), group) for doc_id, value, group in expected_rows(rows)]
-    groups = group_near_duplicates(documents(spark, rows), edges_per_task=edges_per_task)
-    assert bag(groups) == bag(expected)
+    with session_settings(spark, settings):
+        assert bag(group_near_duplicates(documents(spark, rows))) == bag(expected)
     assert len({row[2] for row in expected}) < len({row[1] for row in expected}) - 5
 
 
