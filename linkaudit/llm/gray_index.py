@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkaudit.batches import Rows, map_rows
-from linkaudit.workspace import materialize, share_package
+from linkaudit.workspace import LARGE_ROWS, materialize, share_package
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -52,7 +52,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, segment_rows:
         partial(_cut_segments, width=width, segment_rows=segment_rows),
         ", ".join(f"{name} long" for name in _SEGMENT_KEYS) + ", codes binary",
     )
-    segments = materialize(segments, "segments")
+    segments = materialize(segments, "segments", **LARGE_ROWS)
     alone = segments.select("rotation", "codes", F.lit(None).cast("binary").alias("other_codes"))
     forests = map_rows(
         alone.unionByName(_close_segments(segments, max_distance)),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from linkaudit.batches import Rows, map_rows
 from linkaudit.operators.skew import lookup
-from linkaudit.workspace import materialize, share_package
+from linkaudit.workspace import LARGE_ROWS, materialize, share_package
 
 _ESTIMATE = "center array<double>, scatter array<double>, log_det double"
 _MOST_STEPS = 50
@@ -79,7 +79,7 @@ def fit_mcd(points: DataFrame, settings: Concentration, min_rows: int) -> DataFr
         .groupBy("stratum", "block")
         .applyInArrow(fit_block, f"stratum string, n_vectors long, {_ESTIMATE}, vectors binary")
     )
-    blocks = materialize(blocks, "blocks")
+    blocks = materialize(blocks, "blocks", **LARGE_ROWS)
     is_split = F.col("n_vectors") > settings.block_rows
     estimates = [blocks.where(~is_split).drop("vectors")]
     estimates += _concentrate_together(blocks.where(is_split), settings)
