@@ -20,6 +20,7 @@ from linkaudit.task_files import TaskFolder
 from linkaudit.workspace import fresh_folder, materialize, share_package
 
 _REGION_BITS = 20
+_ROW_GROUP_BYTES = 1 << 20
 
 
 def addressable(table: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def without_rows(scan: DataFrame, addresses: DataFrame) -> DataFrame:
     folder = Location(spark, fresh_folder(spark, "removed-rows"))
     bucketed = addresses.select("region", "row", F.pmod("region", F.lit(n_buckets)).alias("bucket"))
     in_order = bucketed.repartition("bucket").sortWithinPartitions("bucket", "region", "row")
-    in_order.write.partitionBy("bucket").parquet(folder.path)
+    writer = in_order.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("bucket").parquet(folder.path)
     folder.delete_on_exit()
 
     rows = scan.select(F.struct("*").alias("values"), row_address(scan).alias("address"))
@@ -62,8 +64,7 @@ def _remove(
         for name in folder.sizes(f"bucket={region % n_buckets}"):
             if name.endswith(".parquet"):
                 with folder.open(name) as file:
-                    regions, rows = map(np.asarray, pq.ParquetFile(file).read().columns)
-                found.append(rows[regions == region])
+                    found.extend(_rows_of_region(pq.ParquetFile(file), region))
         return np.concatenate(found)
 
     for batch in small_slices(batches):
@@ -72,3 +73,12 @@ def _remove(
         for region in np.unique(regions).tolist():
             stays &= (regions != region) | ~np.isin(rows, removed_in(region))
         yield batch.select(["values"]).filter(stays)
+
+
+def _rows_of_region(addresses: pq.ParquetFile, region: int) -> Iterator[np.ndarray]:
+    """A bucket is sorted by region, so only a few of its row groups are read, whatever its size."""
+    for group in range(addresses.num_row_groups):
+        bounds = addresses.metadata.row_group(group).column(0).statistics
+        if bounds is None or not bounds.has_min_max or bounds.min <= region <= bounds.max:
+            regions, rows = map(np.asarray, addresses.read_row_group(group).columns)
+            yield rows[regions == region]

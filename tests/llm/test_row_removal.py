@@ -33,3 +33,11 @@ def test_one_of_several_copies_goes_without_a_shuffle(spark, capsys):
     kept = without_rows(scan, scan.agg(F.min(row_address(scan)).alias("a")).select("a.*"))
     kept.explain()
     assert kept.count() == 4 and "Exchange" not in capsys.readouterr().out
+
+
+def test_a_bucket_with_many_row_groups_and_regions(spark):
+    scan = addressable(spark.range(0, 2_400_000, numPartitions=2))
+    surplus = scan.where("id % 3 > 0").select(row_address(scan).alias("a")).select("a.*")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        kept = without_rows(scan, surplus)
+    assert tuple(kept.selectExpr("count(*)", "max(id % 3)").first()) == (800_000, 0)
