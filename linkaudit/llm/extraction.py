@@ -127,9 +127,12 @@ def _pieces_like(best: Part, parts: list[Part]) -> set[Term]:
     """The best element, and those with its tag that are further pieces of the same article.
 
     Containers without a class may as well be separate regions of the page. They count if the
-    wrapper repeats them, or if they serve as paragraphs: under one title, or many in a row.
+    wrapper repeats them, or if they serve as paragraphs: under one title, or many in a row. Beside
+    an `article` element with a title, those without one are teasers or comments.
     """
     body, slot = best
+    if body.tag.element == "article" and body.marks & HAS_TITLE:
+        parts = [part for part in parts if part[0].marks & HAS_TITLE]
     own_class = body.tag.name.partition("~")[0]
     sequel = body.tag._replace(name=f"{own_class}~prose") if own_class else body.tag
     alike = [part for part in parts if part[0].tag in (body.tag, sequel)]
@@ -141,12 +144,13 @@ def _pieces_like(best: Part, parts: list[Part]) -> set[Term]:
 
 
 def _promise(part: Part) -> float:
-    """The prose that a part usually holds, raised by each sign that it is an article."""
+    """The prose that a part usually holds, weighted by the signs for and against an article."""
     element, term = part
     signs = (
         (8 if element.marks & HAS_LANDMARK else 1)
         * (3 if element.marks & HAS_TITLE and len(element.body) > 1 else 1)
         * (2 if element.tag.hint == "article" else 1)
+        / (8 if term.is_constant and not element.marks else 1)
     )
     return signs * term.weight / term.count
 

@@ -45,6 +45,13 @@ _FURNITURE_WORDS = _ADVERT_WORDS | _names(
     "comment comments reply replies respond responses discussion disqus"
 )
 _ARTICLE_WORDS = _names("article main content post entry story text prose")
+# A word for furniture is often run together with a place, a shape or a number: `topnav`, `adbox2`.
+_COMPOUND = re.compile(
+    "(?:site|page|main|sub|top|bottom|left|right|user|reader)?"
+    f"({'|'.join(sorted(_FURNITURE_WORDS))})"
+    "(?:box|bar|list|links|area|block|slot|unit|form|section|wrap|wrapper|container)?"
+    "(?:[0-9]|(?<=[a-z]{4})[0-9]+)?"
+)
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
@@ -140,11 +147,12 @@ def _raw_tokens(page: str) -> Iterator[Tag | Text | str]:
         if element is None:
             continue
         element = element.lower()
-        if element in _BLOCKS or element in _BREAKS:
+        is_block = element in _BLOCKS or ("-" in element and _is_custom_furniture(element))
+        if is_block or element in _BREAKS:
             if pieces and (block := " ".join("".join(pieces).split())):
                 yield Text(block, min(link_chars, len(block)))
             pieces, link_chars = [], 0
-            if element in _BLOCKS:
+            if is_block:
                 in_link, muted_by = in_link and not closing, []
                 yield element if closing else _tag(element, attributes)
         elif element == "a":
@@ -160,14 +168,30 @@ def _is_mute(element: str, attributes: str) -> bool:
     """Whether the text of an inline element is no part of the block around it."""
     if element in ("span", "ins") and attributes:
         return _tag(element, attributes).hint in ("hidden", "advert")
-    return element == "button"
+    return element in ("button", "label")
+
+
+@lru_cache(4096)
+def _is_custom_furniture(element: str) -> bool:
+    """Whether a site's own element, such as `site-footer`, is named as furniture."""
+    return not _FURNITURE_WORDS.isdisjoint(_name_words(element))
+
+
+def _name_words(names: str) -> set[str]:
+    words = (word.lower() for word in _NAME_WORD.findall(_ABOUT_OTHERS.sub("", names)))
+    return {compound[1] if (compound := _COMPOUND.fullmatch(word)) else word for word in words}
 
 
 @lru_cache(4096)
 def _tag(element: str, attributes: str) -> Tag:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(_ABOUT_OTHERS.sub("", names))}
+    own_name = element if "-" in element else ""
+    words = _name_words(f"{own_name} {names} {values.get('itemprop', '')}")
+    if any(key == "data-ad" or key.startswith("data-ad-") for key in values):
+        words.add("ad")
+    # A label may be a whole title, so it counts only if it is a single telling word.
+    words.add(values.get("aria-label", "").lower())
     style = values.get("style", "").replace(" ", "").lower()
     if "hidden" in values or "display:none" in style or "visibility:hidden" in style:
         hint = "hidden"

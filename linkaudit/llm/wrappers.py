@@ -7,13 +7,14 @@ tags that one side lacks become optional.
 """
 
 import json
+import re
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 from xxhash import xxh64_intdigest
 
-from linkaudit.llm.html_tokens import END, PROSE, Tag, Text
+from linkaudit.llm.html_tokens import END, HEADINGS, PROSE, Tag, Text
 
 PAGE, TEXT, REPEAT = Tag("#page"), Tag("#text"), Tag("#repeat")
 # Bits that say what an element holds, outside of furniture.
@@ -21,6 +22,13 @@ HAS_TITLE, HAS_LANDMARK = 1, 2
 
 _MARKS = {"h1": HAS_TITLE, "article": HAS_LANDMARK, "main": HAS_LANDMARK}
 _GENERIC = ("div", "td", "tr", "table", "center")
+# Headings that announce reader comments, adverts or other articles, in four languages.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader |user )?comments|replies|leave a (?:comment|reply)|advertisement"
+    r"|related (?:articles|posts|stories)|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
+    r"|1 comment",
+    re.IGNORECASE,
+)
 _ARTICLE_CHARS = 200
 _FEWEST_TEMPLATE_PAGES = 3
 _WIDEST_REPEAT = 4
@@ -56,10 +64,14 @@ class Term:
         return self.tag.hint not in ("", "article")
 
     @property
-    def is_template(self) -> bool:
+    def is_constant(self) -> bool:
         """Whether its text was the same on several pages, although their articles were not."""
-        constant = self.digest is not None and self.article is None
-        return constant and self.count >= _FEWEST_TEMPLATE_PAGES
+        return self.digest is not None and self.article is None and self.count > 1
+
+    @property
+    def is_template(self) -> bool:
+        """Whether it has been constant on enough pages to be left out for that reason alone."""
+        return self.is_constant and self.count >= _FEWEST_TEMPLATE_PAGES
 
     @property
     def is_article(self) -> bool:
@@ -216,12 +228,19 @@ def _summed_up(element: Term) -> Term:
         # A form around the whole page, or a menu that is never closed, hides no article.
         if element.marks & HAS_LANDMARK or tag.hint != "furniture":
             element.tag = tag._replace(hint="")
+    elif tag.element in ("div", "section") and not element.marks and _announces_furniture(element):
+        element.tag = tag._replace(hint=tag.hint if element.is_furniture else "suspect")
     elif tag.element in _GENERIC and not tag.hint:
         # Without telling classes, a menu and an article may differ only in what they hold.
         element.tag = tag._replace(name=f"{tag.name}{_shape(element)}")
     return element
 
 
+def _announces_furniture(element: Term) -> bool:
+    first = element.body[0]
+    return first.tag.element in HEADINGS and bool(_FURNITURE_HEADING.fullmatch(first.body[0].text))
+
+
 def _shape(element: Term) -> str:
     if element.marks & HAS_TITLE:
         return "~title"

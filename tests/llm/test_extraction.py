@@ -36,6 +36,18 @@ NAMED = {
     "<article>{noise}</article></article></form>",
     "bare": "<nav>{menu}</nav>{title}{body}<footer>{fixed}</footer>",
 }
+# Furniture in or beside the article that is named in less usual ways.
+INTRUDERS = {
+    "teaser": "<main><article>{title}{body}</article>"
+    "<article><h2><a href=x>Read on</a></h2><p>{noise}</p></article></main>",
+    "heading": "<main>{title}{body}<section><h3>12 Comments</h3>{comments}</section></main>",
+    "compounds": "<div id=maincontent>{title}{body}<div class=adbox>{noise}</div>"
+    "<div id=commentlist>{comments}</div><div class=ad1>{noise}</div><p id=comment17>{noise}</div>",
+    "attributes": "<article>{title}{body}<div aria-label=Advertisement>{noise}</div>"
+    "<div data-ad-slot=1>{noise}</div><div itemprop=comment>{noise}</div></article>",
+    "own elements": "<app-nav>{noise}</app-nav>{title}{body}<site-footer>{noise}</site-footer>",
+    "label": "<article>{title}{body}<div><label>{noise}</label><input></div></article>",
+}
 # Layouts that only the comparison of pages explains.
 OPAQUE = {
     "opaque": "<div class=a>{menu}</div><div class=b><p>{fixed}</p><p>{fixed}</p></div>"
@@ -142,9 +154,27 @@ def test_a_single_page_with_named_parts_needs_no_wrapper(name):
         assert extract(markup) == article
 
 
+@pytest.mark.parametrize("name", INTRUDERS)
+def test_intruders_are_left_out_with_or_without_a_wrapper(name):
+    pages = [page(INTRUDERS[name], seed) for seed in range(12)]
+    wrapper = learn(*(markup for markup, _ in pages))
+    for markup, article in pages:
+        assert extract(markup) == extract(markup, wrapper) == article
+
+
+@pytest.mark.parametrize("name", ["numbered", "untitled"])
+def test_two_pages_are_enough_to_prefer_the_article_to_a_longer_notice_beside_it(name):
+    pages = [page(OPAQUE[name], seed) for seed in range(2)]
+    wrapper = learn(*(markup for markup, _ in pages))
+    assert all(extract(markup, wrapper) == article for markup, article in pages)
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [
+        ("<p>at <local-time>noon</local-time> sharp", "at noon sharp"),
+        ("<article><h1>a</h1><h2>Comments</h2><p>b<div class=ad39f>c", "a\nComments\nb\nc"),
+        ("<article><h1>a</h1><section aria-label='Social life'><p>b", "a\nb"),
         ("<p>a &amp;lt; &#233;&#x20BB7;&nbsp;\n b &copy</p>", "a &lt; é𠮷 b ©"),
         ("<P>un<B>bro</B>ken<br/>next<!-- <p>no</p> --> <a href='a>b'>on</a>", "unbroken\nnext on"),
         ("<script>a='</p><p>no'</script><style>p{}</style>1 < 2<svg><g>no</g></svg>", "1 < 2"),
