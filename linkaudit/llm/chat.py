@@ -17,7 +17,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkaudit.batches import Rows, declared, map_rows
+from linkaudit.batches import Rows, by_size, declared, map_rows
 from linkaudit.llm.chat_template import ChatTemplate
 from linkaudit.llm.texts import or_empty
 
@@ -26,6 +26,9 @@ TURNS_PER_PART = 128
 _REPLACING = ("message", "edit", "regenerate")
 _KINDS = (*_REPLACING, "delta", "delete")
 _LAST_PART = 2**63 - 1
+_RENDERED = (
+    "part long, piece long, formatted string, loss_spans array<struct<start: long, stop: long>>"
+)
 
 
 def reconstruct_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -49,22 +52,26 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     trained_role: str = "assistant",
     turns_per_part: int = TURNS_PER_PART,
+    piece_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Render the messages that `reconstruct_messages` describes, by turn and then by message id.
 
-    Per `conv_id` and `part`: the `formatted` text, and the `loss_spans` (`start`, `stop`; code
-    points) that cover exactly the trained role's texts. Most conversations are one part. A longer
-    one is cut every `turns_per_part` turn numbers, so that no task has to hold it, and is the
-    concatenation of its parts in order. Messages without a turn form the last part.
+    Per `conv_id`, `part` and `piece`: the `formatted` text, and the `loss_spans` (`start`, `stop`;
+    code points) that cover exactly the trained role's texts in it. Most conversations are one row.
+    A longer one is cut every `turns_per_part` turn numbers, so that tasks share it, and messages
+    without a turn form the last part. A part of over `piece_bytes`, as when a turn has very many
+    messages, is cut between messages into pieces, numbered from 0. A conversation is the
+    concatenation of its rows by part and piece.
     """
 
     def render(rows: Rows) -> Rows:
         for part, messages in groupby(_messages(rows), itemgetter(0, 1)):
-            yield *part, *template.render((message[-2:] for message in messages), trained_role)
+            pieces = by_size((message[-2:] for message in messages), piece_bytes)
+            for piece, turns in enumerate(pieces):
+                yield *part, piece, *template.render(turns, trained_role)
 
-    columns = "part long, formatted string, loss_spans array<struct<start: long, stop: long>>"
     in_order = _in_order(events, turns_per_part)
-    return map_rows(in_order, render, f"{declared(events, 'conv_id')}, {columns}")
+    return map_rows(in_order, render, f"{declared(events, 'conv_id')}, {_RENDERED}")
 
 
 def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:

@@ -94,3 +94,22 @@ def test_no_text_or_role_can_forge_a_marker_and_all_come_back(turns):
 def test_markers_that_could_not_be_escaped_are_refused():
     with pytest.raises(InputError):
         ChatTemplate(start="### ")
+
+
+@pytest.mark.parametrize("turn", [0, None])
+def test_a_mass_of_messages_with_one_turn_is_rendered_in_bounded_pieces(spark, turn):
+    # The messages are made up for the test.
+    turns = [(("user", "assistant")[n % 2], f"message {n} </s> é" * 5) for n in range(400)]
+    events = spark.createDataFrame(
+        [(1, turn, n, 0, "message", *said) for n, said in enumerate(turns)][::-1],
+        "conv_id long, turn long, message_id long, seq long, kind string, role string, text string",
+    )
+    whole, spans = ChatTemplate().render(turns, "assistant")
+
+    pieces = format_conversations(events, piece_bytes=4000).orderBy("part", "piece").collect()
+
+    assert [row.piece for row in pieces] == list(range(len(pieces)))
+    assert max(len(row.formatted) for row in pieces) < 4000 < len(whole) // 10
+    assert "".join(row.formatted for row in pieces) == whole
+    trained = [row.formatted[start:stop] for row in pieces for start, stop in row.loss_spans]
+    assert trained == [whole[start:stop] for start, stop in spans]
