@@ -18,13 +18,16 @@ from linkaudit.llm.wrappers import (
     PAGE,
     TEXT,
     Term,
+    article_digest,
     as_wrapper,
     bounded,
     dump_wrapper,
     generalize,
     load_wrapper,
     match,
+    name_keys,
     page_term,
+    with_wildcards,
 )
 from linkaudit.operators.skew import lookup, spread
 from linkaudit.workspace import materialize
@@ -37,6 +40,7 @@ _HOSTS_AT_ONCE = 500
 _PAGES_BETWEEN_TRIMS = 16
 _MERGE_SALTS = 256
 _MOST_BARE_REGIONS = 4
+_TO_SIGNED = 2**63
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -45,8 +49,13 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     Each task generalises a wrapper per host over the pages that it reads. Only these wrappers, of
     bounded size, are shuffled; they are aligned with each other in two rounds. So the pages of a
     large host never meet. Hosts with one page have nothing to align, and get no wrapper.
+
+    A first pass finds the classes and ids that a host uses with more than one article. All others,
+    such as the anchors of subheadings, are learned as a wildcard, however the pages are dealt out.
     """
-    wrappers = map_rows(_by_host(pages).select("host", "html"), _learn, _WRAPPERS)
+    rows = _by_host(pages).select("host", "html")
+    rows = lookup(rows, materialize(_recurring_names(rows), "names"), "host")
+    wrappers = map_rows(rows.select("host", "html", "names"), _learn, _WRAPPERS)
     salt = F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SALTS))
     for keys in (["host", salt], ["host"]):
         in_order = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
@@ -194,10 +203,34 @@ def _parse(html: bytes) -> Term:
     return page_term(tokenize(html.decode("utf-8-sig", errors="replace")))
 
 
+def _recurring_names(pages: DataFrame) -> DataFrame:
+    """Per `host`, the keys of the `names` that occur with different articles."""
+    uses = map_rows(pages, _list_names, "host string, article long, names array<long>")
+    return (
+        uses.select("host", "article", F.explode("names").alias("name"))
+        .groupBy("host", "name")
+        .agg((F.min("article") != F.max("article")).alias("recurs"))
+        .where("recurs")
+        .groupBy("host")
+        .agg(F.array_join(F.collect_list(F.col("name").cast("string")), " ").alias("names"))
+    )
+
+
+def _list_names(pages: Rows) -> Rows:
+    for host, html in pages:
+        page = _parse(html)
+        yield host, article_digest(page) - _TO_SIGNED, [key - _TO_SIGNED for key in name_keys(page)]
+
+
+def _load_names(listed: str | None) -> set[int]:
+    return {int(key) + _TO_SIGNED for key in (listed or "").split()}
+
+
 def _learn(pages: Rows) -> Rows:
     wrappers: dict[str, Term] = {}
-    for host, html in pages:
-        wrapper = as_wrapper(_parse(html))
+    load = lru_cache(_HOSTS_AT_ONCE)(_load_names)
+    for host, html, names in pages:
+        wrapper = as_wrapper(with_wildcards(_parse(html), load(names)))
         if known := wrappers.pop(host, None):
             wrapper = generalize(known, wrapper)
         wrappers[host] = bounded(wrapper) if wrapper.count % _PAGES_BETWEEN_TRIMS == 1 else wrapper

@@ -3,14 +3,14 @@
 A page is the expression that matches only itself. Aligning a wrapper with another page, or with
 another wrapper, generalises it (after Crescenzi, Mecca and Merialdo, "RoadRunner", 2001): texts
 that differ become a slot, tags that repeat their neighbours become a repeated group, and other
-tags that one side lacks become optional.
+tags that one side lacks become optional. Names that vary from page to page become a wildcard.
 """
 
 import json
 import re
-from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from collections import defaultdict, deque
+from collections.abc import Container, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 
 from xxhash import xxh64_intdigest
 
@@ -21,6 +21,7 @@ PAGE, TEXT, REPEAT = Tag("#page"), Tag("#text"), Tag("#repeat")
 HAS_TITLE, HAS_LANDMARK = 1, 2
 
 _MARKS = {"h1": HAS_TITLE, "article": HAS_LANDMARK, "main": HAS_LANDMARK}
+_ANY_NAME = "*"
 _GENERIC = ("div", "td", "tr", "table", "center")
 # Headings that announce reader comments, adverts or other articles, in four languages.
 _FURNITURE_HEADING = re.compile(
@@ -33,7 +34,6 @@ _ARTICLE_CHARS = 200
 _FEWEST_TEMPLATE_PAGES = 3
 _WIDEST_REPEAT = 4
 _MOST_REGIONS = 16
-_LONGEST_BODY = 48
 _MOST_TERMS = 600
 
 
@@ -117,9 +117,22 @@ def page_term(tokens: Iterable[Tag | Text | None]) -> Term:
     return _summed_up(opened[0])
 
 
+def name_keys(page: Term) -> set[int]:
+    """A key for each class or id of a page, at its place among the elements."""
+    return {key for key, _ in _named_elements(page)}
+
+
+def with_wildcards(page: Term, recurring: Container[int]) -> Term:
+    """Give one common name to those elements of a page whose `name_keys` are not `recurring`."""
+    for key, element in _named_elements(page):
+        if key not in recurring:
+            element.tag = _wildcard(element.tag)
+    return page
+
+
 def as_wrapper(page: Term) -> Term:
     """Turn a page's expression into a first wrapper: forget its texts, and fold plain repeats."""
-    article = _article_digest(page)
+    article = article_digest(page)
 
     def convert(term: Term) -> Term:
         term.article, term.text = article, ""
@@ -155,9 +168,16 @@ def match(wrapper: Term, element: Term) -> list[tuple[Term, Term]]:
     """
     if wrapper is element or not wrapper.body:
         return [(child, child) for child in element.body]
+    known = {member.tag for term in wrapper.body for member in term.members}
+    sought = [
+        child if child.tag in known else replace(child, tag=_wildcard(child.tag))
+        for child in element.body
+    ]
     matched = []
-    for child, place in zip(element.body, align(wrapper.body, element.body)):
-        term = child if place is None else _member_like(wrapper.body[place], child)
+    for child, like, place in zip(element.body, sought, align(wrapper.body, sought)):
+        term = child if place is None else _member_like(wrapper.body[place], like)
+        if term.tag != child.tag:
+            term = _sized_like(term, child)
         matched.append((child, child if term.is_template and child.is_article else term))
     return matched
 
@@ -203,6 +223,32 @@ def load_wrapper(dumped: str) -> Term:
     return term(*json.loads(dumped))
 
 
+def _named_elements(page: Term) -> Iterator[tuple[int, Term]]:
+    waiting = [("", page)]
+    while waiting:
+        path, element = waiting.pop()
+        path = f"{path} {element.tag.element}"
+        if element.tag.name.partition("~")[0]:
+            yield xxh64_intdigest(f"{path}/{element.tag.hint}/{element.tag.name}".encode()), element
+        waiting += [(path, child) for child in element.body if child.tag != TEXT]
+
+
+def _wildcard(tag: Tag) -> Tag:
+    own_name = tag.name.partition("~")[0]
+    return tag._replace(name=_ANY_NAME + tag.name[len(own_name) :]) if own_name else tag
+
+
+def _sized_like(wildcard: Term, element: Term) -> Term:
+    """A wildcard may stand for unlike regions, so it tells what is fixed but not what is heavy."""
+    return replace(
+        wildcard,
+        chars=element.chars * wildcard.count,
+        link_chars=element.link_chars * wildcard.count,
+        weight=element.weight * wildcard.count,
+        digest=wildcard.digest if wildcard.digest == element.digest else None,
+    )
+
+
 def _follows_title(opened: Sequence[Term]) -> bool:
     """Whether one of the open elements is an article that has begun with its title."""
     articles = (term for term in opened if term.tag.element == "article")
@@ -249,7 +295,7 @@ def _shape(element: Term) -> str:
     return "~prose" if sum(child.tag.element in PROSE for child in element.body) > 1 else ""
 
 
-def _article_digest(page: Term) -> int:
+def article_digest(page: Term) -> int:
     """What copies of an article share, whatever stands around it: titles and the longest texts."""
     texts = list(_own_texts(page))
     long_enough = min(max((text.weight for text in texts), default=0), _ARTICLE_CHARS)
@@ -266,41 +312,52 @@ def _own_texts(term: Term) -> Iterator[Term]:
 
 def _member_like(expected: Term, found: Term) -> Term | None:
     """The expected term, or the member of an expected group, that has a tag of the found one."""
+    tags = {member.tag for member in found.body} if found.tag == REPEAT else (found.tag,)
     for member in expected.members:
-        for other in found.members:
-            if member.tag == other.tag:
-                return member
+        if member.tag in tags:
+            return member
     return None
 
 
 def _affinity(expected: Term, found: Term) -> float:
-    if not (member := _member_like(expected, found)):
-        return 0.0
+    member = _member_like(expected, found)
     shorter, longer = sorted((member.chars / member.count, found.chars / found.count))
     same_text = found.digest is not None and member.digest == found.digest
     return 1 + 2 * same_text + (shorter + 1) / (longer + 1)
 
 
 def _best_alignment(expected: Sequence[Term], found: Sequence[Term]) -> list[int | None]:
-    """Settle a mismatch by skipping, on either side, the terms whose loss costs least."""
-    best = [[0.0] * (len(found) + 1) for _ in range(len(expected) + 1)]
-    for i in reversed(range(len(expected))):
-        onward = best[i if expected[i].tag == REPEAT else i + 1]
-        for j in reversed(range(len(found))):
-            taken = _affinity(expected[i], found[j]) + onward[j + 1]
-            best[i][j] = max(taken, best[i + 1][j], best[i][j + 1])
-    places, i = [], 0
-    while (j := len(places)) < len(found):
-        if i == len(expected) or best[i][j] == best[i][j + 1]:
-            places.append(None)
-            continue
-        onward = i if expected[i].tag == REPEAT else i + 1
-        gain = _affinity(expected[i], found[j])
-        if gain and best[i][j] == gain + best[onward][j + 1]:
-            places.append(i)
-            i = onward
-        else:
-            i += 1
+    """Settle a mismatch by skipping, on either side, the terms whose loss costs least.
+
+    Only pairs that share a tag are tried, so wide elements stay cheap. A chain of pairs is its
+    gain, its first pair and its rest; a Fenwick tree has the best chain from each place onward.
+    """
+    places_of = defaultdict(set)
+    for place, term in enumerate(expected):
+        for member in term.members:
+            places_of[member.tag].add(place)
+    size = len(expected)
+    tree = [(0.0,)] * (size + 1)
+
+    def best_from(place: int) -> tuple:
+        chain, node = tree[0], size - place
+        while node:
+            chain, node = max(chain, tree[node]), node & (node - 1)
+        return chain
+
+    for at in reversed(range(len(found))):
+        term = found[at]
+        # In rising order, so that no chain goes on with another pair of the same found term.
+        for place in sorted({place for member in term.members for place in places_of[member.tag]}):
+            rest, node = best_from(place + (expected[place].tag != REPEAT)), size - place
+            chain = _affinity(expected[place], term) + rest[0], at, node, rest
+            while node <= size:
+                tree[node] = max(tree[node], chain)
+                node += node & -node
+    places, chain = [None] * len(found), best_from(0)
+    while chain[0]:
+        _, at, node, chain = chain
+        places[at] = size - node
     return places
 
 
@@ -334,14 +391,14 @@ def _optional(terms: list[Term]) -> list[Term]:
     return terms
 
 
-def _folded(terms: Iterable[Term]) -> list[Term] | None:
-    """Replace the runs that repeat by groups; None if the sequence stays too varied to learn."""
+def _folded(terms: Iterable[Term]) -> list[Term]:
+    """Replace the runs that repeat by groups."""
     folded = []
     for term in terms:
         folded.append(term)
         while len(folded) > 1 and (length := _repeating_tail(folded)):
             folded[-length:] = [_group(folded[-length:])]
-    return folded if sum(len(term.members) for term in folded) <= _LONGEST_BODY else None
+    return folded
 
 
 def _repeating_tail(terms: list[Term]) -> int:
@@ -364,8 +421,8 @@ def _repeating_tail(terms: list[Term]) -> int:
 
 
 def _is_running_text(term: Term) -> bool:
-    tags = (member.tag for member in term.members)
-    return any(tag.element in PROSE and tag.element != "h1" and not tag.name for tag in tags)
+    tags = (member.tag for member in term.members if member.tag.name in ("", _ANY_NAME))
+    return any(tag.element in PROSE and tag.element != "h1" for tag in tags)
 
 
 def _group(rounds: Sequence[Term]) -> Term:

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter
 from functools import reduce
 
 import pytest
@@ -104,6 +105,15 @@ def extract(markup: str, wrapper=None) -> str:
     return "\n".join(article_blocks(parsed, wrapper or parsed))
 
 
+def wrong_pages(spark, hosts: dict[str, list[tuple[str, str]]]) -> dict[str, int]:
+    """For each host that has any, the number of pages whose text is not their article."""
+    pages = [(host, *each) for host, own in hosts.items() for each in own]
+    rows = [(n, f"http://{host}.example/{n}", markup) for n, (host, markup, _) in enumerate(pages)]
+    texts = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    found = dict(texts.select("page_id", "text").collect())
+    return dict(Counter(host for n, (host, _, text) in enumerate(pages) if found[n] != text))
+
+
 def accepts(term, element) -> bool:
     """Whether a wrapper's term matches a page's element, read strictly as a regular expression."""
     if term.tag != element.tag or term.body is None:
@@ -226,6 +236,28 @@ def test_sites_of_all_layouts_are_learned_across_partitions(spark, as_if_large):
     assert sizes["mixed.example"] == 40 and sum(sizes.values()) == len(rows)
 
 
+def anchored_page(seed: int, n_blocks: int = 0) -> tuple[str, str]:
+    """A page whose article ends with a subheading and further blocks, each with its own id."""
+    lines = [f"Step {n} of guide {seed}" for n in range(n_blocks + 1)]
+    ending = f"<h2 id=guide-{seed}>{lines[0]}</h2>"
+    ending += "".join(f"<div id=s{seed}-{n}>{line}</div>" for n, line in enumerate(lines[1:]))
+    markup, article = page(OPAQUE["opaque"].replace("{body}", "{body}" + ending), seed)
+    return markup, "\n".join([article, *lines])
+
+
+def test_ids_of_single_pages_and_wide_elements_do_not_hide_a_fixed_notice(spark):
+    anchored = [anchored_page(seed) for seed in range(200)]
+    notices = "".join(f"<div class=n{n}>Rule {n} applies.</div>" for n in range(60))
+    hosts = {
+        "small": anchored[:5],
+        "large": [*anchored, anchored_page(200, n_blocks=300)],
+        "odd": [*anchored[:5], anchored_page(5, n_blocks=49)],
+        "nodes": [page(OPAQUE["opaque"].replace("class=c", f"id=node-{n}"), n) for n in range(99)],
+        "wide": [page(f"<div class=c>{{title}}{{body}}{notices}</div>", n) for n in range(9)],
+    }
+    assert wrong_pages(spark, hosts) == {}
+
+
 def test_only_the_wrapper_tells_a_fixed_notice_from_the_article():
     wrapper = learn(*(page(OPAQUE["opaque"], seed)[0] for seed in range(5)))
     unseen, article = page(OPAQUE["opaque"], 99)
