@@ -1,7 +1,7 @@
 """Main text of web pages, found with a wrapper that is inferred from all pages of each host."""
 
 from collections.abc import Collection, Iterable, Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache, partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,13 +20,15 @@ from linkaudit.llm.wrappers import (
     Term,
     article_digest,
     as_wrapper,
-    bounded,
     dump_wrapper,
     generalize,
+    hollow_furniture,
+    hollow_singles,
     load_wrapper,
     match,
     name_keys,
     page_term,
+    pool_regions,
     with_wildcards,
 )
 from linkaudit.operators.skew import lookup, spread
@@ -37,7 +39,6 @@ Part = tuple[Term, Term]
 
 _WRAPPERS = "host string, n_pages long, wrapper string"
 _HOSTS_AT_ONCE = 500
-_PAGES_BETWEEN_TRIMS = 16
 _MERGE_SALTS = 256
 _MOST_BARE_REGIONS = 4
 _TO_SIGNED = 2**63
@@ -46,9 +47,10 @@ _TO_SIGNED = 2**63
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One `wrapper` per `host` of the pages (`url`, `html`), learned from all `n_pages` of them.
 
-    Each task generalises a wrapper per host over the pages that it reads. Only these wrappers, of
-    bounded size, are shuffled; they are aligned with each other in two rounds. So the pages of a
-    large host never meet. Hosts with one page have nothing to align, and get no wrapper.
+    Each task generalises a wrapper per host over the pages that it reads. Only these wrappers are
+    shuffled; they are aligned with each other in two steps. So the pages of a large host never
+    meet. No term is dropped for lack of room: a wrapper grows with the variety of its host's
+    layouts. Hosts with one page have nothing to align, and get no wrapper.
 
     A first pass finds the classes and ids that a host uses with more than one article. All others,
     such as the anchors of subheadings, are learned as a wildcard, however the pages are dealt out.
@@ -57,9 +59,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     rows = lookup(rows, materialize(_recurring_names(rows), "names"), "host")
     wrappers = map_rows(rows.select("host", "html", "names"), _learn, _WRAPPERS)
     salt = F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SALTS))
-    for keys in (["host", salt], ["host"]):
+    for keys, is_last in ((["host", salt], False), (["host"], True)):
         in_order = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = map_rows(in_order, _merge, _WRAPPERS)
+        wrappers = map_rows(in_order, partial(_merge, is_last=is_last), _WRAPPERS)
     return wrappers.where(F.col("n_pages") > 1)
 
 
@@ -218,7 +220,7 @@ def _recurring_names(pages: DataFrame) -> DataFrame:
 
 def _list_names(pages: Rows) -> Rows:
     for host, html in pages:
-        page = _parse(html)
+        page = hollow_furniture(_parse(html))
         yield host, article_digest(page) - _TO_SIGNED, [key - _TO_SIGNED for key in name_keys(page)]
 
 
@@ -230,20 +232,21 @@ def _learn(pages: Rows) -> Rows:
     wrappers: dict[str, Term] = {}
     load = lru_cache(_HOSTS_AT_ONCE)(_load_names)
     for host, html, names in pages:
-        wrapper = as_wrapper(with_wildcards(_parse(html), load(names)))
+        wrapper = as_wrapper(with_wildcards(hollow_furniture(_parse(html)), load(names)))
         if known := wrappers.pop(host, None):
             wrapper = generalize(known, wrapper)
-        wrappers[host] = bounded(wrapper) if wrapper.count % _PAGES_BETWEEN_TRIMS == 1 else wrapper
+        wrappers[host] = wrapper
         if len(wrappers) > _HOSTS_AT_ONCE:
             idlest = next(iter(wrappers))
             yield _wrapper_row(idlest, wrappers.pop(idlest))
     yield from (_wrapper_row(host, wrapper) for host, wrapper in wrappers.items())
 
 
-def _merge(partial_wrappers: Rows) -> Rows:
+def _merge(partial_wrappers: Rows, is_last: bool) -> Rows:
     for host, rows in groupby(partial_wrappers, itemgetter(0)):
         wrappers = (load_wrapper(dumped) for _, _, dumped in rows)
-        yield _wrapper_row(host, reduce(lambda a, b: bounded(generalize(a, b)), wrappers))
+        wrapper = reduce(lambda a, b: pool_regions(generalize(a, b)), map(pool_regions, wrappers))
+        yield _wrapper_row(host, hollow_singles(wrapper) if is_last else wrapper)
 
 
 def _wrapper_row(host: str, wrapper: Term) -> tuple[str, int, str]:

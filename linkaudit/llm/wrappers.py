@@ -8,7 +8,9 @@ tags that one side lacks become optional. Names that vary from page to page beco
 
 import json
 import re
-from collections import defaultdict, deque
+import zlib
+from base64 import b64decode, b64encode
+from collections import defaultdict
 from collections.abc import Container, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -34,21 +36,21 @@ _ARTICLE_CHARS = 200
 _FEWEST_TEMPLATE_PAGES = 3
 _WIDEST_REPEAT = 4
 _MOST_REGIONS = 16
-_MOST_TERMS = 600
 
 
 @dataclass(slots=True, eq=False)
 class Term:
-    """A text, an element with its `body`, or a repeated group. A body of None matches anything.
+    """A text, an element with its `body`, or a repeated group.
 
     The figures are sums over the `count` occurrences that the term stands for. `weight` is the
     prose of the element itself and of its heaviest part, so a list of many short records is light.
     `digest` is that of all the text inside, and `article` that of the page's chief texts. Each is
-    None once it has differed: a text without a digest is a slot.
+    None once it has differed: a text without a digest is a slot. So is `ordinal`, which says of a
+    named region which it is of how many siblings with its tag.
     """
 
     tag: Tag
-    body: list["Term"] | None = field(default_factory=list)
+    body: list["Term"] = field(default_factory=list)
     optional: bool = False
     count: int = 1
     chars: int = 0
@@ -56,6 +58,7 @@ class Term:
     weight: int = 0
     digest: int | None = None
     article: int | None = None
+    ordinal: str | None = None
     marks: int = 0
     text: str = ""
 
@@ -137,7 +140,7 @@ def as_wrapper(page: Term) -> Term:
     def convert(term: Term) -> Term:
         term.article, term.text = article, ""
         if term.body:
-            term.body = _folded(map(convert, term.body))
+            term.body = _folded(map(convert, _numbered(term.body)))
         return term
 
     return convert(page)
@@ -154,9 +157,9 @@ def generalize(wrapper: Term, sample: Term) -> Term:
         wrapper.digest = None
     if wrapper.article != sample.article:
         wrapper.article = None
-    if wrapper.body is None or sample.body is None:
-        wrapper.body = None
-    elif wrapper.body or sample.body:
+    if wrapper.ordinal != sample.ordinal:
+        wrapper.ordinal = None
+    if wrapper.body or sample.body:
         wrapper.body = _folded(_merged(wrapper.body, sample.body))
     return wrapper
 
@@ -173,9 +176,16 @@ def match(wrapper: Term, element: Term) -> list[tuple[Term, Term]]:
         child if child.tag in known else replace(child, tag=_wildcard(child.tag))
         for child in element.body
     ]
-    matched = []
-    for child, like, place in zip(element.body, sought, align(wrapper.body, sought)):
-        term = child if place is None else _member_like(wrapper.body[place], like)
+    matched, places, elsewhere = [], align(wrapper.body, sought), {}
+    if None in places:
+        _numbered(sought)
+        elsewhere = {_identity(member): member for term in wrapper.body for member in term.members}
+    for child, like, place in zip(element.body, sought, places):
+        if place is None:
+            same_text = elsewhere.get((like.tag, like.digest), child)
+            term = elsewhere.get((like.tag, like.ordinal), same_text)
+        else:
+            term = _member_like(wrapper.body[place], like)
         if term.tag != child.tag:
             term = _sized_like(term, child)
         matched.append((child, child if term.is_template and child.is_article else term))
@@ -194,33 +204,94 @@ def align(expected: Sequence[Term], found: Sequence[Term]) -> list[int | None]:
     return places if place == len(expected) - 1 else _best_alignment(expected, found)
 
 
-def bounded(wrapper: Term) -> Term:
-    """Keep the 600 outermost terms, and let the elements at the edge match anything."""
-    room, waiting = _MOST_TERMS, deque([wrapper])
-    while waiting:
-        term = waiting.popleft()
-        inside = [member for child in term.body or () for member in child.members]
-        if len(inside) > room:
-            term.body = None
-        else:
-            room -= len(inside)
-            waiting += inside
+def pool_regions(wrapper: Term) -> Term:
+    """Make one term of those that stand for the same region at several places of an element.
+
+    Alignment keeps order, so regions that were met in different orders have their pages divided
+    among several terms, of which none may have enough to be a template.
+    """
+    firsts: dict[tuple, Term] = {}
+    body = []
+    for term in wrapper.body:
+        kept = []
+        for member in term.members:
+            key = _identity(member)
+            if key and firsts.setdefault(key, member) is not member:
+                generalize(firsts[key], member)
+            else:
+                kept.append(member)
+        if kept:
+            body.append(replace(term, body=kept) if term.tag == REPEAT else term)
+    wrapper.body = body
+    for term in body:
+        for member in term.members:
+            pool_regions(member)
+    return wrapper
+
+
+def hollow_furniture(element: Term) -> Term:
+    """Empty those menus, footers and the like of a page from which no title is ever taken."""
+    for child in element.body:
+        tag = child.tag
+        is_heading = tag.element in HEADINGS or tag.element == "header" or "header" in tag.name
+        if not child.is_furniture:
+            hollow_furniture(child)
+        elif not (is_heading or child.marks & HAS_TITLE):
+            child.body = []
+    return element
+
+
+def hollow_singles(wrapper: Term) -> Term:
+    """Empty the elements that occurred once: their own page tells as much about what is inside.
+
+    This is for a finished wrapper only, since a further page could make any of them recur.
+    """
+    for term in wrapper.body:
+        for member in term.members:
+            if member.count > 1:
+                hollow_singles(member)
+            else:
+                member.body = []
     return wrapper
 
 
 def dump_wrapper(wrapper: Term) -> str:
+    """All terms of a wrapper, compressed because it travels with each page of its host."""
+
     def fields(term: Term) -> list:
         figures = term.count, term.chars, term.link_chars, term.weight, term.digest, term.article
-        return [term.tag, term.body, term.optional, *figures]
+        return [term.tag, term.body, term.optional, *figures, term.ordinal]
 
-    return json.dumps(bounded(wrapper), default=fields, separators=(",", ":"))
+    listed = json.dumps(wrapper, default=fields, separators=(",", ":"))
+    return b64encode(zlib.compress(listed.encode())).decode()
 
 
 def load_wrapper(dumped: str) -> Term:
-    def term(tag: list, body: list | None, *others) -> Term:
-        return Term(Tag(*tag), body and [term(*child) for child in body], *others)
-
-    return term(*json.loads(dumped))
+    def term(tag: list, body: list, *others) -> Term:
+        return Term(Tag(*tag), [term(*child) for child in body], *others)
+
+    return term(*json.loads(zlib.decompress(b64decode(dumped))))
+
+
+def _numbered(children: list[Term]) -> list[Term]:
+    """Give an `ordinal` to the children that have a name of their own, a title or a landmark."""
+    by_tag = defaultdict(list)
+    for child in children:
+        own_name, _, shape = child.tag.name.partition("~")
+        if own_name not in ("", _ANY_NAME) or shape == "title" or child.tag.element in _MARKS:
+            by_tag[child.tag].append(child)
+    for alike in by_tag.values():
+        for number, child in enumerate(alike, 1):
+            child.ordinal = f"{number}/{len(alike)}"
+    return children
+
+
+def _identity(term: Term) -> tuple | None:
+    """What tells a region from its siblings wherever it stands, if anything does."""
+    if term.ordinal:
+        return term.tag, term.ordinal
+    is_plain = term.tag.element in PROSE and not term.tag.name
+    return None if is_plain or term.digest is None else (term.tag, term.digest)
 
 
 def _named_elements(page: Term) -> Iterator[tuple[int, Term]]:

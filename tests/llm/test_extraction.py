@@ -258,6 +258,20 @@ def test_ids_of_single_pages_and_wide_elements_do_not_hide_a_fixed_notice(spark)
     assert wrong_pages(spark, hosts) == {}
 
 
+def sectioned_page(section: int, seed: int) -> tuple[str, str]:
+    """A page with its section's own layout: twenty small boxes, and the article two levels down."""
+    boxes = "".join(f"<div class=b{section}-{n}>Box {n}</div>" for n in range(20))
+    return page(f"<div class=s{section}>{boxes}<div class=w>{OPAQUE['opaque']}</div></div>", seed)
+
+
+def test_every_layout_of_a_host_keeps_its_template_however_many_there_are(spark, as_if_large):
+    hosts = {
+        f"layouts{n}": [sectioned_page(seed % n, seed) for seed in range(5 * n)]
+        for n in (2, 20, 100)
+    }
+    assert wrong_pages(spark, hosts) == {}
+
+
 def test_only_the_wrapper_tells_a_fixed_notice_from_the_article():
     wrapper = learn(*(page(OPAQUE["opaque"], seed)[0] for seed in range(5)))
     unseen, article = page(OPAQUE["opaque"], 99)
