@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -21,6 +21,7 @@ _CONTAINERS = _names(
     "table thead tbody tfoot tr td th"
 )
 _BLOCKS = PROSE | _FURNITURE | _CONTAINERS
+_LANDMARKS = _names("h1 article main")
 _BREAKS = _names("br hr body")
 # An opening tag ends these open elements, unless one of the others lies in between.
 _IMPLIED_ENDS = {
@@ -67,6 +68,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z0-9]+(?![a-z])|[0-9][a-z0-9]*
 _ABOUT_OTHERS = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S+")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _DEEPEST = 100
+_DEEPEST_TELLING = 130
 _LONGEST_NAME = 40
 
 
@@ -81,6 +83,10 @@ class Tag(NamedTuple):
     name: str = ""
     hint: str = ""
 
+    @property
+    def is_furniture(self) -> bool:
+        return self.hint not in ("", "article")
+
 
 class Text(NamedTuple):
     """A block of decoded text with single spaces, and how many of its characters are in links."""
@@ -94,41 +100,50 @@ END = None
 
 
 def tokenize(page: str) -> Iterator[Tag | Text | None]:
-    """Tags, texts and ends, nested properly and at most 100 deep; deeper tags only end a block."""
+    """Tags, texts and ends, nested properly and to a bounded depth.
+
+    Below 100 open elements, a tag only ends a block, unless it marks furniture, a title or an
+    article. Where even those nest too deep, the text of further furniture is muted until it closes.
+    """
     opened: list[str] = []
-    too_deep: Counter = Counter()
+    depths: dict[str, list[int]] = defaultdict(lambda: [-1])
+    given: list[int] = []
+    muted_at = None
     for token in _raw_tokens(page):
         if isinstance(token, Text):
-            yield token
+            if muted_at is None:
+                yield token
             continue
         if isinstance(token, Tag):
-            depth = _depth_for(token.element, opened)
-        elif too_deep[token]:
-            too_deep[token] -= 1
+            depth = _depth_for(token.element, opened, depths)
+        elif (depth := depths[token][-1]) < 0:
             continue
-        else:
-            depth = len(opened) - (opened[::-1].index(token) + 1 if token in opened else 0)
         while len(opened) > depth:
-            opened.pop()
-            too_deep.clear()
+            depths[opened.pop()].pop()
+        while given and given[-1] >= depth:
+            given.pop()
             yield END
-        if isinstance(token, Tag) and depth < _DEEPEST:
-            opened.append(token.element)
+        if muted_at is not None and muted_at >= depth:
+            muted_at = None
+        if not isinstance(token, Tag):
+            continue
+        opened.append(token.element)
+        depths[token.element].append(depth)
+        is_wanted = depth < _DEEPEST or token.is_furniture or token.element in _LANDMARKS
+        if is_wanted and len(given) < _DEEPEST_TELLING:
+            given.append(depth)
             yield token
-        elif isinstance(token, Tag):
-            too_deep[token.element] += 1
-    yield from [END] * len(opened)
+        elif token.is_furniture and muted_at is None:
+            muted_at = depth
+    yield from [END] * len(given)
 
 
-def _depth_for(element: str, opened: list[str]) -> int:
+def _depth_for(element: str, opened: list[str], depths: dict[str, list[int]]) -> int:
     """How many of the open elements stay open when this one begins."""
     if element in _IMPLIED_ENDS:
-        ended, fences = _IMPLIED_ENDS[element]
-        for depth in reversed(range(len(opened))):
-            if opened[depth] in ended:
-                return depth
-            if opened[depth] in fences:
-                break
+        ended, fence = (max(depths[name][-1] for name in names) for names in _IMPLIED_ENDS[element])
+        if ended > fence:
+            return ended
     ends_last = bool(opened) and (
         opened[-1] == "p" or (opened[-1] in HEADINGS and element in PROSE)
     )

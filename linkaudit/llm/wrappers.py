@@ -64,7 +64,7 @@ class Term:
 
     @property
     def is_furniture(self) -> bool:
-        return self.tag.hint not in ("", "article")
+        return self.tag.is_furniture
 
     @property
     def is_constant(self) -> bool:

@@ -209,6 +209,18 @@ def test_markup_and_references(markup, text):
     assert extract(markup) == text
 
 
+@pytest.mark.parametrize(
+    "unclosed", ["<div>" * 100, "<div>" * 5000, "<div>" * 200 + "<form>", "<main>" * 200], ids=len
+)
+def test_furniture_is_left_out_at_any_depth(unclosed):
+    markup = (
+        f"{unclosed}<nav><div>no</div>no</nav><article><h1>title</h1><p>one"
+        "<div class=ad><div>no</div>no</div><p hidden>no<p>two<aside><p>no</aside></article>"
+    )
+    wrapper = load_wrapper(dump_wrapper(learn(markup, markup)))
+    assert extract(markup) == extract(markup, wrapper) == "title\none\ntwo"
+
+
 def test_a_wrapper_stays_small_on_a_host_without_any_template():
     draw = random.Random(0)
 
