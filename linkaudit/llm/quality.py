@@ -26,10 +26,11 @@ STATISTICS = (
 )
 
 # Part, whole, and the spread of the transformed share that is granted even where a stratum shows
-# none. With these, a phone number or a repeated heading does not make an outlier.
+# none. With these, a phone number or a repeated heading does not make an outlier. Good prose
+# may repeat one paragraph of three, which is what keeps both repetition floors from being lower.
 _SHARES = (
     ("n_symbols", "word_chars", 0.03),
-    ("n_dup_lines", "n_lines", 0.15),
+    ("n_dup_lines", "n_lines", 0.125),
     ("n_repeat_words", "n_words", 0.15),
     ("n_capitals", "word_chars", 0.05),
     ("n_digits", "word_chars", 0.08),

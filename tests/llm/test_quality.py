@@ -66,6 +66,16 @@ def test_documents_are_judged_within_their_language_and_source(spark, as_if_larg
     assert {row.doc_id for row in verdicts if not row.kept} == {row[0] for row in outliers}
 
 
+def test_a_text_of_mostly_repeated_short_lines_is_rejected(spark):
+    # The repetitions are made up: six lines of ten, against one paragraph of three.
+    first, second, third = (prose(seed, 90).replace("\n", " ") for seed in (1000, 1001, 1002))
+    rows = [(n, prose(n, 90 + n)) for n in range(80)]
+    rows.append((1000, "\n".join([first, second, third, *[prose(1003, 9)] * 7])))
+    rows.append((1001, "\n".join([prose(1004, 9), first, prose(1004, 9)])))
+    rejected = judge_quality(documents(spark, rows)).where("NOT kept")
+    assert bag(rejected.select("doc_id", "base_failed")) == bag([(1000, False)])
+
+
 @pytest.mark.parametrize("block_rows", [10_000, 150])
 def test_the_estimate_resists_a_quarter_of_outliers_in_one_block_or_many(spark, block_rows):
     draw, covariance = np.random.default_rng(1), np.array([[1.0, 0.8], [0.8, 1.0]])
