@@ -6,11 +6,18 @@ tables. All but the last return the documents that stay, with their columns unch
 whole, further columns never clash, and an empty table passes through every stage.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkaudit.llm.filters import drop_contaminated, drop_low_quality, drop_near_duplicates
-from linkaudit.llm.queries import packing_layout, read_table
-from linkaudit.workspace import materialize
+from linkaudit.llm.queries import read_table, write_sequences
+from linkaudit.workspace import fresh_folder, materialize
+
+log = logging.getLogger("linkaudit.corpus_pipeline")
+
+# The session setting that names a new folder for the training sequences.
+SEQUENCES_FOLDER = "spark.linkaudit.sequences.folder"
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +36,15 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4096; a null text is the end id alone."""
-    return packing_layout(docs)
+    """Write every row's tokens in sequences of 4096, and return where each piece lies.
+
+    A null text is the end id alone. The sequences go to the folder in `SEQUENCES_FOLDER`, or else
+    to a new one in the shared folder, and stay there when the application ends.
+    """
+    output = spark.conf.get(SEQUENCES_FOLDER, None) or fresh_folder(spark, "sequences")
+    layout = write_sequences(docs, output)
+    log.info("the training sequences are in %s", output)
+    return layout
 
 
 STAGES = [

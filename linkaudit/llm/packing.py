@@ -4,8 +4,10 @@
 """
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,13 +48,16 @@ def cut_pieces(
     return map_rows(text_rows(documents), cut, f"{declared(documents, 'doc_id')}, {columns}")
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, seed: int = 0) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, seed: int = 0, **storage
+) -> DataFrame:
     """Give each piece (`doc_id`, `start`, `length`) a `sequence_id` and an `offset` in it.
 
     Sequences are numbered from 0, and their pieces follow each other without gaps. One plan is made
     for the whole table, from the histogram of lengths, which has at most `capacity` rows. Pieces of
     one length take its places in a seeded order, repeated ones too. Other columns are passed on,
-    but for those two. An empty table gives no sequence.
+    but for those two. An empty table gives no sequence. `storage` has Parquet options for the
+    scratch copy of the pieces.
     """
     pieces = pieces.drop("sequence_id", "offset")
     shuffled = pieces.select(
@@ -60,7 +65,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, seed: int = 0) ->
         unit_hash(F.lit(seed), "doc_id", "start").alias("place"),
         F.struct("*").alias("piece"),
     )
-    shuffled = materialize(shuffled, "pieces")
+    shuffled = materialize(shuffled, "pieces", **storage)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(shuffled.groupBy(fitting).count().collect())
     if None in histogram:
@@ -81,22 +86,53 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, seed: int = 0) ->
     )
 
 
-def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
+def assemble_sequences(
+    placed: DataFrame, pad_id: int, capacity: int = CAPACITY, listed: Sequence[str] = ()
+) -> DataFrame:
     """Per `sequence_id`: `n_tokens`, the `offsets` at which its pieces start, and its `ids`.
 
     The ids are padded to `capacity`, unless their number is a power of two: trainers batch such
-    sequences by length.
+    sequences by length. If columns are `listed`, `pieces` has them for each piece, by `offset`.
     """
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "ids", *listed)))
     sequences = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), in_order.alias("pieces")
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda front, piece: F.concat(front, piece))
     width = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
     padded = F.rpad(ids, (width * ID_BYTES).cast("int"), F.lit(pack_ids([pad_id])))
-    return sequences.select(
-        "sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids")
-    )
+    columns = [F.col("pieces.offset").alias("offsets"), padded.alias("ids")]
+    if listed:
+        columns.append(F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"))
+    return sequences.select("sequence_id", "n_tokens", *columns)
+
+
+def pack_sequences(pieces: DataFrame, pad_id: int, listed: Sequence[str], **storage) -> DataFrame:
+    """`place_pieces` and then `assemble_sequences`, for pieces with `ids` and the `listed` columns.
+
+    On their way, a piece's ids are laid out as all first bytes, then all second ones, and so on.
+    The high bytes are mostly zero, so scratch tables and shuffles compress far better.
+    """
+    pieces = pieces.select("ids", *listed)
+    planes = map_rows(pieces, _to_planes, declared(pieces, *pieces.columns))
+    sequences = assemble_sequences(place_pieces(planes, **storage), pad_id, listed=listed)
+    return map_rows(sequences, _from_planes, declared(sequences, *sequences.columns))
+
+
+def _to_planes(pieces: Rows) -> Rows:
+    for ids, *others in pieces:
+        yield _transposed(ids, (-1, ID_BYTES)), *others
+
+
+def _from_planes(sequences: Rows) -> Rows:
+    for sequence_id, n_tokens, offsets, planes, *others in sequences:
+        bounds = [offset * ID_BYTES for offset in (*offsets, n_tokens)]
+        ids = [_transposed(planes[start:stop], (ID_BYTES, -1)) for start, stop in pairwise(bounds)]
+        yield sequence_id, n_tokens, offsets, b"".join([*ids, planes[bounds[-1] :]]), *others
+
+
+def _transposed(cells: bytes, shape: tuple[int, int]) -> bytes:
+    return np.frombuffer(cells, np.uint8).reshape(shape).T.tobytes()
 
 
 def _slots(patterns: Iterable[Pattern]) -> pa.Table:

@@ -7,7 +7,7 @@ from linkaudit.filesystem import Location
 from linkaudit.llm.decontamination import measure_contamination
 from linkaudit.llm.extraction import extract_main_text
 from linkaudit.llm.licenses import scan_licenses
-from linkaudit.llm.packing import cut_pieces, place_pieces
+from linkaudit.llm.packing import cut_pieces, pack_sequences, place_pieces
 from linkaudit.llm.positional_index import build_index
 from linkaudit.llm.quality import judge_quality
 from linkaudit.llm.sharding import assign_shards
@@ -16,13 +16,17 @@ from linkaudit.llm.texts import utf8
 from linkaudit.llm.token_files import read_token_files, write_token_files
 from linkaudit.llm.tokens import ID_BYTES, Vocabulary
 from linkaudit.llm.warc import fetch_pages, write_archive
-from linkaudit.workspace import fresh_folder
+from linkaudit.workspace import LARGE_ROWS, fresh_folder, save_parquet
 
 TOKENIZER = "word_bpe_49k.json"
 PACKED_END_ID = 2
+PAD_ID = 0
 FILE_END_ID = 1
 N_SHARDS = 16
 
+_PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
+_ID_STORAGE = {**LARGE_ROWS, "compression": "zstd"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet((Location(spark, folder) / f"{name}.parquet").pattern)
@@ -57,6 +61,16 @@ def packing_layout(documents: DataFrame) -> DataFrame:
     return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def write_sequences(documents: DataFrame, output: str) -> DataFrame:
+    """Write the padded training sequences to a new folder, and return their `packing_layout`."""
+    pieces = cut_pieces(documents, Vocabulary.load(TOKENIZER), PACKED_END_ID)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    sequences = pack_sequences(pieces, PAD_ID, _PIECE_COLUMNS, **_ID_STORAGE)
+    stored = save_parquet(sequences, output, **_ID_STORAGE)
+    pieces = stored.select("sequence_id", F.inline("pieces"))
+    return pieces.select(*_PIECE_COLUMNS, "sequence_id", "offset")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in passages of test items, and of which items."""
     index = build_index(read_table(spark, folder, "documents"))

@@ -5,9 +5,11 @@ from itertools import pairwise
 import pytest
 
 import corpus_pipeline
+from linkaudit.llm.queries import PACKED_END_ID, PAD_ID, packing_layout
+from linkaudit.llm.tokens import pack_ids
 from linkaudit.workspace import materialize
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import bag
+from tests.support import bag, session_settings
 
 PASSAGE = prose(500, 12)
 STAGES = dict(corpus_pipeline.STAGES)
@@ -64,6 +66,22 @@ def test_packing_on_odd_rows(spark, folder, library_ids):
     assert bag(pieces.where("start = 0").select("doc_id", "doc_tokens")) == bag(expected)
 
 
+def test_packing_writes_every_token_into_padded_sequences(spark, folder, library_ids, tmp_path):
+    texts = {1: prose(1, 5000), 2: prose(2), 3: None}
+    table, output = documents(spark, texts.items()), str(tmp_path / "sequences")
+    with session_settings(spark, {"spark.linkaudit.sequences.folder": output}):
+        layout = STAGES["packing"](spark, table, folder)
+
+    expected = {}
+    for piece in layout.orderBy("offset").collect():
+        ids = [*library_ids(texts[piece.doc_id]), PACKED_END_ID]
+        expected.setdefault(piece.sequence_id, []).extend(ids[piece.start :][: piece.length])
+    assert bag(spark.read.parquet(output).select("sequence_id", "ids")) == bag(
+        (number, pack_ids(ids + [PAD_ID] * (4096 - len(ids)))) for number, ids in expected.items()
+    )
+    assert bag(layout) == bag(packing_layout(table))
+
+
 def test_an_empty_table_passes_through_every_stage(spark, folder):
     tables = [documents(spark, [])]
     for name, stage in STAGES.items():
