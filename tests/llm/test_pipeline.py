@@ -37,6 +37,14 @@ def test_planted_cases_go_and_clean_documents_are_packed(spark, folder, library_
     assert bag(packed) == bag((doc_id, len(library_ids(text)) + 1) for doc_id, text in clean)
 
 
+def test_the_search_index_takes_no_disk_from_later_stages(spark, folder, tmp_path, monkeypatch):
+    table = documents(spark, [(1, prose(1)), (2, f"{prose(2)} {PASSAGE}")])
+    monkeypatch.setattr("linkaudit.workspace.shared_folder", lambda _: str(tmp_path))
+    kept = STAGES["decontamination"](spark, table, folder)
+    assert list(tmp_path.glob("*removed-rows*")) and not list(tmp_path.glob("*postings*"))
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def kept_by(spark, folder: str, stage: str):
     table = documents(spark, odd_rows())
     kept = STAGES[stage](spark, table, folder)
