@@ -14,15 +14,17 @@ an `other` that waits to be found.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkaudit.errors import InputError
 from linkaudit.functions.similarity import DISTANCE_LIMIT, edit_budget, edits_within
-from linkaudit.operators.skew import balanced_join, lookup, spread
+from linkaudit.operators.name_buckets import PAIRS, TIMES, pair_entries
+from linkaudit.operators.skew import balanced_join, spread
 from linkaudit.operators.tables import evaluate_once, union_tables
-from linkaudit.workspace import materialize
+from linkaudit.workspace import materialize, share_package
 
 # A bucket with more indexed names than this is cut again, up to `_MAX_CUTS` times in all.
 CROWDED_BUCKET = 1024
@@ -31,7 +33,13 @@ _LEAST_WEIGHT = 0.01
 # The segments to try grow with the cube of the edits allowed, so very long names use chunks.
 _MAX_SEGMENT_EDITS = 8
 _MAX_LIMIT = 0.5
-_TIMES = ("once", "twice", "thrice")
+# A name has dozens of entries in buckets. Spark cannot tell that from the size of its files, so
+# tasks are sized by counts.
+_NAMES_PER_TASK = 25_000
+_ENTRIES_PER_TASK = 500_000
+# A task takes this many times the names of a crowded bucket from each side of any one bucket.
+_CROWDS_PER_PART = 64
+_SAMPLED_PER_PART = 100
 
 
 def similar_names(
@@ -49,11 +57,10 @@ def similar_names(
         raise InputError(f"the distance limit must lie between 0 and {_MAX_LIMIT}")
     edits = edits_within("name", "other", "budget")
     if others is None:
-        # As a filter, this would end up in the joins, in front of the much cheaper letter test.
         longer = F.length("name") - F.length("other")
         edits = F.when((longer > 0) | ((longer == 0) & (F.col("name") < F.col("other"))), edits)
-    pairs = candidate_pairs(names, others, limit, crowded_bucket).where(_letters_allow())
-    measured = evaluate_once(pairs.select("name", "other", "budget"), {"edits": edits})
+    pairs = candidate_pairs(names, others, limit, crowded_bucket, screened=True)
+    measured = evaluate_once(pairs, {"edits": edits})
     distance = (F.col("edits") / F.length("name")).alias("distance")
     return measured.where(F.col("edits") >= 0).select("name", "other", distance).distinct()
 
@@ -63,8 +70,12 @@ def candidate_pairs(
     others: DataFrame | None = None,
     limit: float = DISTANCE_LIMIT,
     crowded_bucket: int = CROWDED_BUCKET,
+    screened: bool = False,
 ) -> DataFrame:
-    """The pairs that meet in a bucket, once per bucket, before any of them is tested."""
+    """The pairs that meet in a bucket, once per bucket, before any of them is measured.
+
+    If `screened`, those are left out whose letters alone show that they are too far apart.
+    """
     self_join = others is None
     probes = _distinct_names(names)
     indexed = (probes if self_join else _distinct_names(others)).toDF("other", "other_letters")
@@ -72,14 +83,24 @@ def candidate_pairs(
 
     is_long = F.col("budget") > _MAX_SEGMENT_EDITS
     candidates = _segment_candidates(
-        _with_gaps(probes.where(~is_long), self_join),
-        _with_budgets(indexed, limit, self_join),
+        _with_gaps(_in_portions(probes.where(~is_long), "name"), self_join),
+        _with_budgets(_in_portions(indexed, "other"), limit, self_join),
         crowded_bucket,
+        screened,
     )
     if not probes.where(is_long).isEmpty():
-        candidates.append(_chunk_candidates(probes.where(is_long), indexed, limit))
-    columns = ("name", "letters", "budget", "other", "other_letters")
-    return union_tables(*(found.select(*columns) for found in candidates))
+        found = _chunk_candidates(probes.where(is_long), indexed, limit)
+        candidates.append(found.where(_letters_allow()) if screened else found)
+    return union_tables(*(found.select("name", "budget", "other") for found in candidates))
+
+
+def _in_portions(names: DataFrame, key: str) -> DataFrame:
+    return _dealt_out(names, key, names.count() / _NAMES_PER_TASK)
+
+
+def _dealt_out(rows: DataFrame, key: str, n_tasks: float) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(n_tasks)), key)
 
 
 def _distinct_names(names: DataFrame) -> DataFrame:
@@ -87,10 +108,10 @@ def _distinct_names(names: DataFrame) -> DataFrame:
 
     def add_letter(seen: Column, letter: Column) -> Column:
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter))
-        reached = [bit, *(bit.bitwiseAND(seen[times]) for times in _TIMES)]
-        return F.struct(*(seen[t].bitwiseOR(new).alias(t) for t, new in zip(_TIMES, reached)))
+        reached = [bit, *(bit.bitwiseAND(seen[times]) for times in TIMES)]
+        return F.struct(*(seen[t].bitwiseOR(new).alias(t) for t, new in zip(TIMES, reached)))
 
-    none = F.struct(*(F.lit(0).cast("long").alias(times) for times in _TIMES))
+    none = F.struct(*(F.lit(0).cast("long").alias(times) for times in TIMES))
     letters = F.aggregate(F.split("name", ""), none, add_letter)
     distinct = spread(names.select("name").distinct(), "name")
     return materialize(distinct.withColumn("letters", letters), "names")
@@ -102,8 +123,8 @@ def _letters_allow() -> Column:
     What two names share cancels out, so a long common forename does not weaken the test.
     """
     ours, theirs = F.col("letters"), F.col("other_letters")
-    most = F.greatest(*(sum(F.bit_count(side[t]) for t in _TIMES) for side in (ours, theirs)))
-    shared = sum(F.bit_count(ours[times].bitwiseAND(theirs[times])) for times in _TIMES)
+    most = F.greatest(*(sum(F.bit_count(side[t]) for t in TIMES) for side in (ours, theirs)))
+    shared = sum(F.bit_count(ours[times].bitwiseAND(theirs[times])) for times in TIMES)
     return most - shared <= F.col("budget")
 
 
@@ -111,7 +132,7 @@ def _with_gaps(probes: DataFrame, self_join: bool) -> DataFrame:
     """One row per probe and `gap`: how much longer it is than the names it looks for."""
     budget = F.col("budget")
     gaps = F.sequence(F.lit(0) if self_join else -budget, budget)
-    return spread(probes, "name").withColumn("gap", F.explode(gaps))
+    return probes.withColumn("gap", F.explode(gaps))
 
 
 def _with_budgets(indexed: DataFrame, limit: float, self_join: bool) -> DataFrame:
@@ -121,32 +142,79 @@ def _with_budgets(indexed: DataFrame, limit: float, self_join: bool) -> DataFram
     lowest = edit_budget(shortest, limit)
     highest = F.least(edit_budget(F.rint(length / (1 - limit)), limit), F.lit(_MAX_SEGMENT_EDITS))
     budgets = F.when(lowest <= highest, F.sequence(lowest, highest))
-    return spread(indexed, "other").withColumn("budget", F.explode(budgets))
+    return indexed.withColumn("budget", F.explode(budgets))
 
 
 def _segment_candidates(
-    probes: DataFrame, indexed: DataFrame, crowded_bucket: int
+    probes: DataFrame, indexed: DataFrame, crowded_bucket: int, screened: bool
 ) -> list[DataFrame]:
+    share_package(probes.sparkSession)
     probes = probes.withColumns({"rest": F.col("name"), "bucket": F.lit(0)})
     indexed = indexed.withColumns({"rest": F.col("other"), "bucket": F.lit(0)})
+    part_size = _CROWDS_PER_PART * max(crowded_bucket, 1)
+    pair = partial(pair_entries, screened=screened)
     candidates = []
     for cuts in range(1, _MAX_CUTS + 1):
         probes, indexed = _cut_probes(probes), _cut_indexed(indexed)
-        left = probes.select("bucket", "name", "letters", "budget")
-        right = indexed.select("bucket", "other", "other_letters")
+        entries = _entries(probes, indexed)
+        sizes = _bucket_sizes(entries, part_size)
         if cuts == _MAX_CUTS:
             break
-        sizes = indexed.groupBy("bucket").count()
-        crowded = materialize(sizes.where(F.col("count") > crowded_bucket), "crowded-buckets")
+        crowded = indexed.groupBy("bucket").count().where(F.col("count") > crowded_bucket)
+        crowded = F.broadcast(materialize(crowded.select("bucket"), "crowded-buckets"))
         if crowded.isEmpty():
             break
-        left, right = (side.join(crowded, "bucket", "left_anti") for side in (left, right))
-        candidates.append(balanced_join(left, right, "bucket"))
-        probes = spread(materialize(probes.join(crowded, "bucket", "semi"), "probes"), "name")
-        indexed = spread(materialize(indexed.join(crowded, "bucket", "semi"), "names"), "other")
-        borders = materialize(_telling_borders(indexed), "borders")
-        probes, indexed = (lookup(side, borders, "bucket", "inner") for side in (probes, indexed))
-    return [*candidates, balanced_join(left, right, "bucket")]
+        entries, sizes = (rows.join(crowded, "bucket", "left_anti") for rows in (entries, sizes))
+        candidates.append(_by_bucket(entries, sizes, part_size).mapInArrow(pair, PAIRS))
+        probes = _in_portions(materialize(probes.join(crowded, "bucket", "semi"), "probes"), "name")
+        indexed = materialize(indexed.join(crowded, "bucket", "semi"), "names")
+        indexed = _in_portions(indexed, "other")
+        borders = F.broadcast(materialize(_telling_borders(indexed), "borders"))
+        probes, indexed = (side.join(borders, "bucket") for side in (probes, indexed))
+    return [*candidates, _by_bucket(entries, sizes, part_size).mapInArrow(pair, PAIRS)]
+
+
+def _entries(probes: DataFrame, indexed: DataFrame) -> DataFrame:
+    """Both sides in one table, in which only probes have a `gap`."""
+    return union_tables(
+        probes.select("bucket", "name", "budget", "letters.*", "gap"),
+        indexed.select("bucket", F.col("other").alias("name"), "budget", "other_letters.*"),
+    )
+
+
+def _bucket_sizes(entries: DataFrame, part_size: int) -> DataFrame:
+    """`n_probes` and `n_indexed` by a sample. They share out the work, and change no result."""
+    fraction = min(1.0, _SAMPLED_PER_PART / part_size)
+    sampled = entries.select("bucket", "gap").sample(fraction, seed=0)
+    sizes = sampled.groupBy("bucket").agg(
+        (F.count("gap") / fraction).alias("n_probes"),
+        (F.count_if(F.isnull("gap")) / fraction).alias("n_indexed"),
+    )
+    return materialize(sizes, "bucket-sizes")
+
+
+def _by_bucket(entries: DataFrame, sizes: DataFrame, part_size: int) -> DataFrame:
+    """Deal the entries out by bucket, to as many tasks as it takes to keep each one small.
+
+    A side of a bucket with more than `part_size` entries is split. Each part of the probes then
+    makes a bucket with each part of the indexed names, so all still meet.
+    """
+    sides = ("n_probes", "n_indexed")
+    is_large = F.greatest(*sides) > part_size
+    total, n_large = sizes.agg(F.sum(sum(map(F.col, sides))), F.count_if(is_large)).first()
+    if n_large:
+        across, down = (F.greatest(F.ceil(F.col(n) / part_size), F.lit(1)) for n in sides)
+        is_probe, own, part = F.isnotnull("gap"), F.xxhash64("name"), F.col("part")
+        other_parts = F.sequence(F.lit(0), F.when(is_probe, down).otherwise(across) - 1)
+        cell = F.when(is_probe, F.pmod(own, across) * down + part)
+        cell = cell.otherwise(part * down + F.pmod(own, down))
+        entries = (
+            entries.join(F.broadcast(sizes.where(is_large)), "bucket", "left")
+            .withColumn("part", F.explode(other_parts))
+            .withColumn("bucket", F.xxhash64("bucket", cell))
+            .select(entries.columns)
+        )
+    return _dealt_out(entries, "bucket", (total or 0) / _ENTRIES_PER_TASK)
 
 
 def _telling_borders(indexed: DataFrame) -> DataFrame:

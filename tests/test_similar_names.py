@@ -5,6 +5,7 @@ import string
 
 import pytest
 
+from linkaudit.operators import similar_names as search
 from linkaudit.operators.similar_names import CROWDED_BUCKET, candidate_pairs, similar_names
 from tests.support import bag, edit_distance
 
@@ -77,3 +78,22 @@ def test_one_table(spark, case):
     expected = [(a, b, distance) for a, b, distance in pairs if (-len(a), a) < (-len(b), b)]
     found = similar_names(table(spark, names), None, limit, crowded)
     assert expected and bag(found) == bag(expected)
+
+
+def test_more_names_make_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    cores, draw = spark.sparkContext.defaultParallelism, random.Random(6)
+    monkeypatch.setattr(search, "_ENTRIES_PER_TASK", 1_000, raising=False)
+    names = ["".join(draw.choices(string.ascii_lowercase, k=21)) for _ in range(150 * cores)]
+    few, many = (
+        candidate_pairs(table(spark, some), crowded_bucket=4).rdd.getNumPartitions()
+        for some in (names[::3], names)
+    )
+    assert many >= 2 * few > 2 * cores
+
+
+def test_buckets_too_large_for_one_task_lose_no_pair(spark):
+    # Made-up names that differ in one place, so that no cut tells them apart.
+    names = [f"Martin, {chr(0x4E00 + n)}" for n in range(100)]
+    expected = all_close_pairs(names, names, 0.15)
+    found = similar_names(table(spark, names), table(spark, names), crowded_bucket=1)
+    assert bag(found) == bag(expected)
