@@ -6,19 +6,25 @@ a probe is longer than the names it looks for, or null for an indexed name. Belo
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 PAIRS = "name string, budget int, other string"
 TIMES = ("once", "twice", "thrice")
+# The weight, in a cut, of a place at which all names have the same letter.
+LEAST_WEIGHT = 0.01
 
 Sides = tuple[np.ndarray, np.ndarray]
 
 _PAIRS_AT_ONCE = 1 << 16
+_HASH_FACTOR = 0x9E3779B97F4A7C15
 
 
-def pair_entries(batches: Iterable[pa.RecordBatch], screened: bool) -> Iterator[pa.RecordBatch]:
+def pair_entries(
+    batches: Iterable[pa.RecordBatch], crowded_bucket: int, screened: bool
+) -> Iterator[pa.RecordBatch]:
     """The `PAIRS` within each bucket; if `screened`, only those whose letters allow a match."""
     batches = list(batches)
     if not batches:
@@ -31,6 +37,7 @@ def pair_entries(batches: Iterable[pa.RecordBatch], screened: bool) -> Iterator[
     letters = [np.asarray(entries[times]).view(np.uint64) for times in TIMES]
     probes, indexed = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
     groups = _by_key(probes, buckets[probes], indexed, buckets[indexed])
+    groups = _thinned(groups, names, budgets, crowded_bucket)
 
     # A substitution flips two bits of the folded sets at most, and an insertion or deletion one.
     once, twice, thrice = letters
@@ -61,6 +68,49 @@ def _by_key(
         yield probes[start:stop], indexed[first:end]
 
 
+def _thinned(
+    groups: Iterable[Sides], names: pa.Array, budgets: np.ndarray, crowded_bucket: int
+) -> Iterator[Sides]:
+    """Cut crowded groups again, for as long as that halves the pairs to look at."""
+    for probes, indexed in groups:
+        if len(indexed) > crowded_bucket:
+            smaller = _cut(probes, indexed, names, int(budgets[probes].max()))
+            if 2 * sum(len(a) * len(b) for a, b in smaller) <= len(probes) * len(indexed):
+                yield from _thinned(smaller, names, budgets, crowded_bucket)
+                continue
+        yield probes, indexed
+
+
+def _cut(probes: np.ndarray, indexed: np.ndarray, names: pa.Array, budget: int) -> list[Sides]:
+    """The groups that share one of `budget` + 1 segments, each as telling as the others."""
+    (ours, lengths), (theirs, sizes) = _code_points(names, probes), _code_points(names, indexed)
+    if np.ptp(sizes):
+        # Indexed names of different lengths meet only where two buckets have the same hash.
+        return [(probes, indexed)]
+    counts = (np.unique(place, return_counts=True)[1] for place in theirs.T)
+    weights = LEAST_WEIGHT - np.log([np.square(n / len(indexed)).sum() for n in counts])
+    shares = (np.cumsum(weights) - weights / 2) / weights.sum()
+    borders = np.searchsorted(shares * (budget + 1), np.arange(budget + 2))
+
+    gaps, seekers, sought, offered = lengths - sizes[0], [], [], []
+    for segment, (start, end) in enumerate(pairwise(borders)):
+        factors = np.cumprod(np.full(end - start, _HASH_FACTOR, np.uint64))
+        offered.append(theirs[:, start:end] @ factors + segment)
+        # Some intact segment has no more edits on either side than there are segments there.
+        for shift in range(-min(segment, start), min(segment, ours.shape[1] - end) + 1):
+            fits = (abs(gaps - shift) <= budget - segment) & (end + shift <= lengths)
+            seekers.append(probes[fits])
+            sought.append(ours[fits, start + shift : end + shift] @ factors + segment)
+    return list(_by_key(*map(np.concatenate, (seekers, sought, [indexed] * len(offered), offered))))
+
+
+def _code_points(names: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some of the names as the lines of a matrix, filled up with zeros, and their lengths."""
+    texts = names.take(rows).to_pylist()
+    lengths = np.fromiter(map(len, texts), np.int64)
+    return np.array(texts, f"U{lengths.max()}").view(np.uint32).reshape(len(texts), -1), lengths
+
+
 def _close_pairs(
     groups: Iterable[Sides], bits: np.ndarray, most_flips: np.ndarray
 ) -> Iterator[Sides]:

@@ -4,10 +4,14 @@ If two names are at most k edits apart and one is cut into k + 1 segments, some
 unchanged in the other, close to the same position (Li, Deng, Wang and Feng, "Pass-Join", 2011).
 So names meet in buckets keyed by segment, and only names that share a bucket are compared.
 
-A common forename or surname would crowd its bucket. There the shared segment is taken out of both
-names, which leaves them no more than k edits apart, and what remains is cut again. Any cut will do,
-so each crowded bucket gets its own, which shares out evenly the letters in which its names differ.
-What they have in common then never makes a segment by itself.
+A common forename or surname would crowd its bucket, so there the names are cut again. Any cut will
+do, so each crowded bucket gets its own, which shares out evenly the letters in which its names
+differ. What they have in common then never makes a segment by itself.
+
+Each cut multiplies a name's entries, and the more names there are, the more buckets are crowded.
+So the task that holds a bucket cuts it, after the shuffle. Only a bucket too large for one task is
+cut before: the shared segment is taken out of both names, which leaves them no more than k edits
+apart, and what remains is cut again.
 
 Below, a probe is a `name` that looks for partners within its edit `budget`, and an indexed name is
 an `other` that waits to be found.
@@ -21,15 +25,15 @@ from pyspark.sql import functions as F
 
 from linkaudit.errors import InputError
 from linkaudit.functions.similarity import DISTANCE_LIMIT, edit_budget, edits_within
-from linkaudit.operators.name_buckets import PAIRS, TIMES, pair_entries
+from linkaudit.operators.name_buckets import LEAST_WEIGHT, PAIRS, TIMES, pair_entries
 from linkaudit.operators.skew import balanced_join, spread
 from linkaudit.operators.tables import evaluate_once, union_tables
 from linkaudit.workspace import materialize, share_package
 
-# A bucket with more indexed names than this is cut again, up to `_MAX_CUTS` times in all.
+# A bucket with more indexed names than this is cut again.
 CROWDED_BUCKET = 1024
+# How often in all a name is cut before it is dealt to a task.
 _MAX_CUTS = 4
-_LEAST_WEIGHT = 0.01
 # The segments to try grow with the cube of the edits allowed, so very long names use chunks.
 _MAX_SEGMENT_EDITS = 8
 _MAX_LIMIT = 0.5
@@ -152,22 +156,20 @@ def _segment_candidates(
     probes = probes.withColumns({"rest": F.col("name"), "bucket": F.lit(0)})
     indexed = indexed.withColumns({"rest": F.col("other"), "bucket": F.lit(0)})
     part_size = _CROWDS_PER_PART * max(crowded_bucket, 1)
-    pair = partial(pair_entries, screened=screened)
+    pair = partial(pair_entries, crowded_bucket=crowded_bucket, screened=screened)
     candidates = []
     for cuts in range(1, _MAX_CUTS + 1):
         probes, indexed = _cut_probes(probes), _cut_indexed(indexed)
         entries = _entries(probes, indexed)
         sizes = _bucket_sizes(entries, part_size)
-        if cuts == _MAX_CUTS:
-            break
-        crowded = indexed.groupBy("bucket").count().where(F.col("count") > crowded_bucket)
-        crowded = F.broadcast(materialize(crowded.select("bucket"), "crowded-buckets"))
-        if crowded.isEmpty():
+        huge = sizes.where(F.col("n_indexed") > part_size).select("bucket")
+        if cuts == _MAX_CUTS or huge.isEmpty():
             break
-        entries, sizes = (rows.join(crowded, "bucket", "left_anti") for rows in (entries, sizes))
+        huge = F.broadcast(huge)
+        entries, sizes = (rows.join(huge, "bucket", "left_anti") for rows in (entries, sizes))
         candidates.append(_by_bucket(entries, sizes, part_size).mapInArrow(pair, PAIRS))
-        probes = _in_portions(materialize(probes.join(crowded, "bucket", "semi"), "probes"), "name")
-        indexed = materialize(indexed.join(crowded, "bucket", "semi"), "names")
+        probes = _in_portions(materialize(probes.join(huge, "bucket", "semi"), "probes"), "name")
+        indexed = materialize(indexed.join(huge, "bucket", "semi"), "names")
         indexed = _in_portions(indexed, "other")
         borders = F.broadcast(materialize(_telling_borders(indexed), "borders"))
         probes, indexed = (side.join(borders, "bucket") for side in (probes, indexed))
@@ -227,7 +229,7 @@ def _telling_borders(indexed: DataFrame) -> DataFrame:
     counts = counts.groupBy(*counts.columns).count()
     chance_alike = F.sum(F.pow("count", 2)) / F.pow(F.sum("count"), 2)
     weights = counts.groupBy("bucket", "budget", "place").agg(
-        (_LEAST_WEIGHT - F.log(chance_alike)).alias("weight")
+        (LEAST_WEIGHT - F.log(chance_alike)).alias("weight")
     )
     bucket, weight = Window.partitionBy("bucket"), F.col("weight")
     share = (F.sum(weight).over(bucket.orderBy("place")) - weight / 2) / F.sum(weight).over(bucket)

@@ -3,6 +3,7 @@
 import random
 import string
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkaudit.operators import similar_names as search
@@ -97,3 +98,20 @@ def test_buckets_too_large_for_one_task_lose_no_pair(spark):
     expected = all_close_pairs(names, names, 0.15)
     found = similar_names(table(spark, names), table(spark, names), crowded_bucket=1)
     assert bag(found) == bag(expected)
+
+
+def test_a_crowded_bucket_adds_nothing_to_the_shuffle(spark, tmp_path, monkeypatch):
+    draw, n = random.Random(7), 3 * CROWDED_BUCKET
+    surnames = ("".join(draw.choices(string.ascii_lowercase, k=8)) for _ in range(n))
+    names = table(spark, [f"{surname}, Jean-Baptiste" for surname in surnames])
+
+    def costs(crowded_bucket: int) -> tuple[int, int, int]:
+        scratch = tmp_path / str(crowded_bucket)
+        monkeypatch.setattr("linkaudit.workspace.shared_folder", lambda _: str(scratch))
+        pairs = candidate_pairs(names, crowded_bucket=crowded_bucket)
+        n_shuffles = pairs._jdf.queryExecution().executedPlan().toString().count("Exchange")
+        n_stored = sum(pq.read_metadata(file).num_rows for file in scratch.glob("*/part-*"))
+        return pairs.count(), n_shuffles, n_stored
+
+    (n_cut, cut_shuffles, cut_stored), (n_whole, shuffles, _) = costs(CROWDED_BUCKET), costs(n)
+    assert n_cut < n_whole / 10 and cut_shuffles == shuffles and cut_stored < 2 * n
