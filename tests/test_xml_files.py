@@ -18,7 +18,7 @@ from linkaudit.plans.harvest import (
     registry_extract_refresh,
 )
 from linkaudit.sources.catalog import Catalog
-from linkaudit.sources.marcxml import read_subfields
+from linkaudit.sources.marcxml import read_authority_xml, read_subfields
 from linkaudit.sources.xml_splits import XmlFile
 from tests import plain_marc
 from tests.support import bag, current_output, moment, session_settings, write_tables
@@ -89,6 +89,38 @@ def test_record_tags_in_cdata_and_comments_across_splits(spark, tmp_path):
     assert bag(rows) == bag(("pages/_p.xml", n, text) for n, text in enumerate(contents, 1))
 
 
+def records_per_task(spark, folder) -> list[int]:
+    tasks = read_authority_xml(spark, str(folder)).groupBy(F.spark_partition_id()).count()
+    return [n_records for _, n_records in tasks.collect()]
+
+
+def test_small_files_share_tasks_and_keep_their_own_numbers(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    names = [f"{number}.xml" for number in range(20 * cores)]
+    page = document(record(1, "Vik"), "<record><leader>", record(1, ""))
+    without_records = {"1-empty.xml": b"", "2-bare.xml": document()}
+    inputs = folder_of(tmp_path, dict.fromkeys(names, page) | without_records)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        assert len(records_per_task(spark, tmp_path)) == cores
+        changes = harvest_change_log(spark, inputs).select("file_name", "record_no", "name")
+    assert bag(changes) == bag((name, *own) for name in names for own in [(1, "Vik"), (3, None)])
+
+
+def test_two_small_files_make_two_tasks_however_many_cores_are_free(spark, tmp_path):
+    folder_of(tmp_path, dict.fromkeys(["a.xml", "b.xml"], document(record(1, "Vik"))))
+    assert read_authority_xml(spark, str(tmp_path)).rdd.getNumPartitions() == 2
+
+
+def test_tasks_get_even_shares_of_a_large_file_among_small_ones(spark, tmp_path):
+    one = record(1, "Vik")
+    small = {f"{number}.xml": document(one) for number in range(200)}
+    folder_of(tmp_path, small | {"large.xml": document(one * 1000)})
+    split_bytes = {"spark.sql.files.maxPartitionBytes": str(50 * len(one))}
+    with session_settings(spark, split_bytes | {"spark.sql.files.openCostInBytes": "0"}):
+        counts = records_per_task(spark, tmp_path)
+    assert sum(counts) == 1200 and max(counts) <= 100
+
+
 def test_encodings_entities_and_cut_off_records(spark, tmp_path, log_text):
     whole = record(1, "Émile")
     cut_off = whole[: whole.index("<datafield")]
