stream_audit_reviews: salt a source only once it turns hot

Symptom: The audit stream spent most of its CPU on writing and probing join state.
Evidence: Every row was copied four times in case its source turned hot, so 217,042 rows became 868,168 state rows; the join took 20 of 22 JVM CPU seconds.
Fix: Look for hot sources in each batch and store it before the join. Only those are salted, as many ways as before, and their earlier rows are sent again so that each pair still appears once. Outputs that were already begun resume with their old salts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 516 -> 461 s, shuffle 0.33 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1739 -> 816 s, shuffle 1.97 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.83 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 507 -> 464 s, shuffle 0.33 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.31 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -9,10 +9,10 @@ from linkaudit.sinks.merged_table import MergedTable
 from linkaudit.streaming.runner import Streams
 
 
-def keep_rows(streams: Streams, rows: DataFrame) -> DataFrame:
+def keep_rows(streams: Streams, rows: DataFrame, checkpoint: str = "checkpoint") -> DataFrame:
     """Append the rows of a stream through Spark's transactional file sink; returns them all."""
     path = f"{streams.folder}/rows"
-    streams.add(rows.writeStream.format("parquet").option("path", path))
+    streams.add(rows.writeStream.format("parquet").option("path", path), checkpoint)
     streams.run()
     return streams.spark.read.schema(rows.schema).parquet(path)
 
